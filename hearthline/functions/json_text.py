@@ -7,63 +7,67 @@ from pyspark.sql import functions as F
 
 from hearthline.schemas import text_ddl
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Name of a text field in which a parsed struct keeps its input if that was broken or did not fit the schema.
+UNREAD = "unread_text"
+# Single quotes and text after the value are tolerated.
+TOLERANT = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": UNREAD}
+
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def strict_json(text: Column) -> Column:
-    """The text as compact JSON if it is exactly one strict JSON value, else null.
+    """The text as compact JSON if it is exactly one strict JSON value, else null. A bare string gives ``""``.
 
     Spark stops reading after the first value, so trailing text would go unnoticed. The text is therefore
     read as the first element of an array whose second and last element must be the text's own checksum.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
-    whole = F.get(F.filter(F.array(sealed), lambda pair: (F.size(pair) == 2) & (F.get(pair, 1) == seal)), 0)
-    value = F.get(whole, 0)
-    # A bare string comes back without its quotes; restore them so that it cannot pass for an object.
-    quoted = F.regexp_extract(F.to_json(F.slice(whole, 1, 1)), r"(?s)\A\[(.*)\]\z", 1)
-    return F.when(text.rlike(r'\A\s*"'), quoted).otherwise(value)
 
+    def unseal(pair: Column) -> Column:
+        value = F.when(text.rlike(r'\A\s*"'), '""').otherwise(F.coalesce(F.get(pair, 0), F.lit("null")))
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1) == seal), value)
 
-def json_members(text: Column, keys: Iterable[str]) -> Column:
-    """A struct of an object's values as text. The last repeat of a key wins; other types become compact JSON."""
-    return F.from_json(text, text_ddl(keys), _STRICT)
+    return F.transform(F.array(sealed), unseal)[0]
 
 
-def json_elements(text: Column) -> Column:
-    """An array's elements as text, or null if the text is no array."""
-    return F.from_json(text, "array<string>", _STRICT)
+def is_json_object(text: Column) -> Column:
+    """Whether the text starts with a well-formed object, by the tolerant reading."""
+    nothing_unread = F.struct(F.lit(None).cast("string").alias(UNREAD))
+    return F.from_json(text, text_ddl([UNREAD]), TOLERANT).eqNullSafe(nothing_unread)
 
 
-def json_outline(compact: Column) -> Column:
-    """A copy of compact JSON for asking about structure only.
+def json_members(text: Column, keys: Iterable[str]) -> Column:
+    """A struct of an object's values as text. The last repeat of a key wins; other types become compact JSON."""
+    return F.from_json(text, text_ddl(keys), TOLERANT)
+
+
+def json_entries(text: Column) -> Column:
+    """An object's members in order as (``key``, ``value``) texts, repeated keys included."""
+    return F.map_entries(F.from_json(text, "map<string, string>", TOLERANT))
 
-    Nulls become ``true``, so a key is present exactly when its value reads as non-null. Strings that could
-    be taken for objects or arrays get a prefix, so a value that starts with a bracket really is one.
-    """
-    return F.replace(F.regexp_replace(compact, r'"(?=[ \\\[{])', '"_'), F.lit("null"), F.lit("true"))
 
+def json_elements(text: Column) -> Column:
+    """An array's elements as text, or null if the text is no array."""
+    return F.from_json(text, "array<string>", TOLERANT)
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, array, object or null."""
-    kinds = {"STRI": "string", "BOOL": "boolean", "ARRA": "array", "OBJE": "object", "VOID": "null"}
-    by_prefix = F.create_map(*[F.lit(word) for entry in kinds.items() for word in entry])
-    prefix = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 4)
-    return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
 
+def json_skeleton(text: Column) -> Column:
+    """Well-formed JSON with every string value emptied. Read as text, its values give away their types."""
+    double, single = r"""(?:[^"\\]++|\\.)*+""", r"""(?:[^'\\]++|\\.)*+"""
+    key = rf"""((?:"{double}"|'{single}')\s*:)"""
+    return F.regexp_replace(text, rf"""(?s){key}|("){double}(")|('){single}(')""", "$1$2$3$4$5")
 
-def member_types(text: Column) -> Column:
-    """``field`` and ``json_type`` of each member of an object, repeats included; null if the text is no object.
 
-    Single quotes and trailing text are tolerated, as they are when a message is decoded.
-    """
-    tolerant = {"allowNonNumericNumbers": "false"}
-    # Variants refuse an inner object with a repeated key. Such a text is read again with all its inner members gone.
-    hollow = F.regexp_replace(text, r"""(?<=[:,\[])\s*\{(?:[^{}"']++|"(?:[^"\\]++|\\.)*+"|'[^']*+')*+\}""", "{}")
-    members = F.coalesce(*[F.from_json(source, "map<string, variant>", tolerant) for source in (text, hollow)])
-    return F.transform(
-        F.map_entries(members),
-        lambda member: F.struct(member["key"].alias("field"), json_type(member["value"]).alias("json_type")),
+def json_type(skeleton_value: Column) -> Column:
+    """The type of a value of a skeleton: string, number, boolean, array, object or null."""
+    return (
+        F.when(skeleton_value.isNull(), "null")
+        .when(skeleton_value == "", "string")
+        .when(skeleton_value.isin("true", "false"), "boolean")
+        .when(skeleton_value.startswith("["), "array")
+        .when(skeleton_value.startswith("{"), "object")
+        .otherwise("number")
     )
 
 

@@ -5,14 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.json_text import join_objects
+from hearthline.functions.json_text import TOLERANT, UNREAD, join_objects
 from hearthline.schemas import LISTING_COLUMNS, listing_ddl, text_ddl
 
 MAX_LINK_BYTES = 65_535
 
-_UNREAD = "unread_text"
-_TOLERANT = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREAD}
-
 
 def listing_json(extras: Column | None = None) -> Column:
     """The row's non-null listing columns as a JSON object, followed by the members of ``extras``."""
@@ -27,7 +24,7 @@ def message_text(value: Column) -> Column:
 
 def parse_listing(text: Column, columns: Sequence[str] = LISTING_COLUMNS) -> Column:
     """First reading of a JSON listing. Pass the result to ``settle_listing``."""
-    return F.from_json(text, f"{listing_ddl(columns)}, {_UNREAD} string", _TOLERANT)
+    return F.from_json(text, f"{listing_ddl(columns)}, {UNREAD} string", TOLERANT)
 
 
 def settle_listing(parsed: Column, text: Column, columns: Sequence[str] = LISTING_COLUMNS) -> Column:
@@ -36,13 +33,13 @@ def settle_listing(parsed: Column, text: Column, columns: Sequence[str] = LISTIN
     Spark flags broken JSON and a ``pictures`` value that is no array alike, and may keep part of either.
     The few flagged texts are read again with every value as text, which only broken JSON fails.
     """
-    again = F.from_json(text, text_ddl([*columns, _UNREAD]), _TOLERANT)
+    again = F.from_json(text, text_ddl([*columns, UNREAD]), TOLERANT)
 
     def salvaged(name: str) -> Column:
         return F.when(again[name].startswith("["), parsed[name]) if name == "pictures" else parsed[name]
 
-    return F.when(parsed[_UNREAD].isNull(), parsed.dropFields(_UNREAD)).when(
-        again[_UNREAD].isNull(), F.struct(*[salvaged(name).alias(name) for name in columns])
+    return F.when(parsed[UNREAD].isNull(), parsed.dropFields(UNREAD)).when(
+        again[UNREAD].isNull(), F.struct(*[salvaged(name).alias(name) for name in columns])
     )
 
 

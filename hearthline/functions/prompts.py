@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.json_text import json_elements, json_members, json_type
+from hearthline.functions.json_text import json_elements, json_members
 from hearthline.schemas import ATTRIBUTES, LISTING_COLUMNS
 
 PROMPT_HEAD = "The HTML between the two lines of dashes describes one home for sale.\n-----\n"
@@ -33,7 +33,7 @@ def reply_text(body: Column) -> Column:
     candidate = F.get(json_elements(json_members(body, ["candidates"])["candidates"]), 0)
     parts = F.from_json(candidate, "content struct<parts: array<string>>")["content"]["parts"]
     piecewise = F.when(F.try_parse_json(body).isNull(), F.from_json(F.get(parts, 0), "text variant")["text"])
-    strings = F.filter(F.array(F.coalesce(text, piecewise)), lambda value: json_type(value) == "string")
+    strings = F.filter(F.array(F.coalesce(text, piecewise)), lambda value: F.schema_of_variant(value) == "STRING")
     return F.get(strings, 0).cast("string")
 
 

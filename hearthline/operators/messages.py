@@ -46,6 +46,16 @@ def accepted_messages(messages: DataFrame, columns: Sequence[str] = LISTING_COLU
     return accepted_deliveries(messages, columns).distinct()
 
 
+def count_messages(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The exact number of ``messages`` per key, with redelivered copies counted once.
+
+    Offsets are dense, so each task marks them as bits in words of 64, and only the words are shuffled.
+    """
+    bit = F.expr("shiftleft(1L, int(msg_offset & 63))")
+    words = deliveries.groupBy(*keys, "msg_partition", F.shiftright("msg_offset", 6)).agg(F.bit_or(bit).alias("seen"))
+    return words.groupBy(*keys).agg(F.sum(F.bit_count("seen")).alias("messages"))
+
+
 def refused_messages(decoded: DataFrame) -> DataFrame:
     """Every refused message once, with its reason and its original bytes."""
     refused = decoded.where(F.col("reason").isNotNull())

@@ -5,7 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.json_text import json_elements, json_members, json_outline, strict_json
+from hearthline.functions.json_text import (
+    TOLERANT,
+    UNREAD,
+    json_elements,
+    json_entries,
+    json_members,
+    json_skeleton,
+    strict_json,
+)
 from hearthline.functions.text import is_filled
 from hearthline.functions.times import SECOND_US, micros_between
 from hearthline.operators.rows import with_computed
@@ -42,9 +50,9 @@ def _branches(paths: Iterable[str]) -> dict[str, list[str]]:
     return branches
 
 
-def _nested_type(paths: Iterable[str]) -> str:
-    fields = (f"`{key}`: {_nested_type(rest) if rest else 'string'}" for key, rest in _branches(paths).items())
-    return f"struct<{', '.join(fields)}>"
+def _nested_ddl(paths: Iterable[str]) -> str:
+    types = {key: f"struct<{_nested_ddl(rest)}>" if rest else "string" for key, rest in _branches(paths).items()}
+    return ", ".join(f"`{key}` {kind}" for key, kind in types.items())
 
 
 def first_result(body: Column) -> Column:
@@ -52,15 +60,15 @@ def first_result(body: Column) -> Column:
     return F.get(json_elements(json_members(body, ["results"])["results"]), 0)
 
 
-def _first_missing_path(outline: Column) -> Column:
-    """The first of ``PROFILE_PATHS`` that is absent from the outline of a profile."""
+def _first_missing_path(skeleton: Column) -> Column:
+    """The first of ``PROFILE_PATHS`` that is absent from the skeleton of a profile."""
 
     def member(parent: Column, key: Column) -> Column:
-        repeats = F.map_filter(F.from_json(parent, "map<string, string>"), lambda name, _: name == key)
-        return F.try_element_at(F.map_values(repeats), F.lit(-1))
+        last = F.try_element_at(F.filter(json_entries(parent), lambda entry: entry["key"] == key), F.lit(-1))
+        return last["value"]
 
-    paths = F.lit(list(PROFILE_PATHS))
-    return F.get(F.filter(paths, lambda path: F.aggregate(F.split(path, r"\."), outline, member).isNull()), 0)
+    paths, without_nulls = F.lit(list(PROFILE_PATHS)), F.replace(skeleton, F.lit("null"), F.lit("true"))
+    return F.get(F.filter(paths, lambda path: F.aggregate(F.split(path, r"\."), without_nulls, member).isNull()), 0)
 
 
 def within_run(run_seconds: int = RUN_SECONDS) -> Column:
@@ -81,23 +89,24 @@ def check_responses(responses: DataFrame, run_seconds: int = RUN_SECONDS) -> Dat
     A null leaf is fine but a missing one is not, and a parsed struct shows both as null. Only a response with
     such a null is looked at again, to name its ``missing_path``.
     """
-    compact, profile, outline = F.col("compact"), F.col("profile"), F.col("outline")
+    compact, skeleton = F.col("compact"), F.col("skeleton")
     rows = with_computed(responses, compact=strict_json(F.col("body")))
     rows = with_computed(rows, result=first_result(compact))
-    rows = with_computed(rows, profile=F.from_json("result", _nested_type(PROFILE_PATHS)))
-    leaves = F.array(*[F.col(f"profile.{path}") for path in PROFILE_PATHS])
-    whole = F.forall(leaves, lambda leaf: leaf.isNotNull()) & compact.contains(F.col("result"))
-    rows = with_computed(rows, whole=whole, outline=F.when(~whole, first_result(json_outline(compact))))
-    rows = with_computed(rows, missing_path=F.when(outline.startswith("{"), _first_missing_path(outline)))
+    rows = with_computed(rows, profile=F.from_json("result", f"{_nested_ddl(PROFILE_PATHS)}, {UNREAD} string", TOLERANT))
+    leaves = F.concat(*[f"profile.{path}" for path in PROFILE_PATHS])
+    # A result that is a string of JSON would stand in the body with its quotes escaped.
+    whole = leaves.isNotNull() & F.col("profile")[UNREAD].isNull() & compact.contains(F.col("result"))
+    rows = with_computed(rows, whole=whole, skeleton=F.when(~whole, first_result(json_skeleton(compact))))
+    is_object = skeleton.startswith("{").eqNullSafe(True)
+    rows = with_computed(rows, missing_path=F.when(within_run(run_seconds) & is_object, _first_missing_path(skeleton)))
     reason = (
         F.when(~within_run(run_seconds), "outside_run")
         .when(F.col("body").isNull(), "no_body")
         .when(compact.isNull(), "malformed")
-        .when(~F.col("whole") & ~outline.startswith("{").eqNullSafe(True), "no_result")
+        .when(~F.col("whole") & ~is_object, "no_result")
         .when(F.col("missing_path").isNotNull(), "missing_field")
     )
-    missing_path = F.when(reason == "missing_field", F.col("missing_path"))
-    return rows.select(*responses.columns, "result", "profile", reason.alias("reason"), missing_path.alias("missing_path"))
+    return rows.select(*responses.columns, "result", "profile", reason.alias("reason"), "missing_path")
 
 
 def skipped_responses(checked: DataFrame) -> DataFrame:

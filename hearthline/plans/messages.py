@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.json_text import member_types
+from hearthline.functions.json_text import is_json_object, json_entries, json_skeleton, json_type
+from hearthline.functions.listings import message_text
 from hearthline.functions.times import micros_between, utc_week
-from hearthline.operators.messages import decode_messages, refused_messages
+from hearthline.operators.messages import count_messages, decode_messages, refused_messages
 from hearthline.operators.ordered import SlicedWindow, max_before, previous
 from hearthline.operators.rows import with_computed
 from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID
@@ -31,21 +32,25 @@ def listing_message_rejects(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys and JSON types the topic really carries each week, and whether the schema expects them."""
-    typed = with_computed(read_messages(spark, data_dir), members=member_types(F.col("msg_value").cast("string")))
-    # Most messages have the same keys and types, so they are counted by shape before anything is exploded.
-    shapes = materialize(
-        typed.where(F.col("members").isNotNull()).groupBy(utc_week(F.col("msg_time")).alias("week"), "members").count()
+    text = message_text(F.col("msg_value"))
+    shaped = with_computed(
+        read_messages(spark, data_dir),
+        week=utc_week(F.col("msg_time")),
+        skeleton=F.when(is_json_object(text), json_skeleton(text)),
     )
-    fields = F.col("members.field")
+    # Most messages have the same keys and types, so they are counted by skeleton before anything is exploded.
+    shapes = materialize(count_messages(shaped.dropna(subset="skeleton"), ["week", "skeleton"]))
+    keys = F.col("members.key")
     last_repeats = F.filter(
-        "members", lambda member, index: ~F.array_contains(F.slice(fields, index + 2, F.size(fields)), member["field"])
+        "members", lambda member, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), member["key"])
     )
     counts = (
-        shapes.select("week", "count", F.inline(last_repeats))
-        .groupBy("week", "field", "json_type")
-        .agg(F.sum("count").alias("messages"))
+        with_computed(shapes, members=json_entries(F.col("skeleton")))
+        .select("week", "messages", F.inline(last_repeats))
+        .groupBy("week", F.col("key").alias("field"), json_type(F.col("value")).alias("json_type"))
+        .agg(F.sum("messages").alias("messages"))
     )
-    weeks = shapes.groupBy("week").agg(F.sum("count").alias("objects"))
+    weeks = shapes.groupBy("week").agg(F.sum("messages").alias("objects"))
     field, kind = F.col("field"), F.col("json_type")
     declared = F.when(field == "pictures", "array").otherwise("string")
     expected = field.isin(*LISTING_COLUMNS) & ((kind == "null") | (kind == declared))

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -121,10 +122,15 @@ def save_once(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All complete Parquet folders below a path as one table, which is empty if there are none."""
     if not exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 

@@ -7,7 +7,7 @@ from hearthline.functions.listings import listing_json
 from hearthline.functions.times import snapshot_name
 from hearthline.operators.rows import last_per_key
 from hearthline.schemas import listing_ddl
-from hearthline.sources.folders import children, write_once
+from hearthline.sources.folders import children, no_rows, write_once
 
 
 def save_snapshots(runs: DataFrame, records: DataFrame, folder: str, save: int | None = None) -> None:
@@ -35,9 +35,11 @@ def save_snapshots(runs: DataFrame, records: DataFrame, folder: str, save: int |
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's last saved snapshot: ``run_id``, ``snapshot_name`` and the array of its ``listings``."""
-    files = spark.read.schema("value string, save int, run_id bigint, snapshot_name string").text(folder)
-    listings = F.from_json("value", f"array<struct<{listing_ddl()}>>")
-    return last_per_key(files, ["run_id"], ["save"]).select("run_id", "snapshot_name", listings.alias("listings"))
+    files = spark.read.text(folder)
+    if "run_id" not in files.columns:
+        files = no_rows(spark, "value string, save int, run_id bigint, snapshot_name string")
+    listings = F.from_json("value", f"array<struct<{listing_ddl()}>>").alias("listings")
+    return last_per_key(files, ["run_id"], ["save"]).select(F.col("run_id").cast("bigint"), "snapshot_name", listings)
 
 
 def read_snapshot_files(spark: SparkSession, folder: str, location_id: int) -> DataFrame:
