@@ -5,23 +5,22 @@ from pyspark.sql import functions as F
 
 MAX_AMOUNT = 1_000_000_000
 
-_NUMBER = r"\d++(?:,\d++)*+(?:\.\d++)?+"
+_AMOUNT = r"(?i)\d++(?:,\d++)*+(?:\.\d++)?+(?:[km](?![a-z]))?"
 # Beyond twelve decimals, only the next digit and the first that differs from it can decide a tie.
-_LONG_FRACTION = r"(\.\d{12})(\d)\2*+(\d?)\d*+"
+_IDLE_DECIMALS_OR_UNIT = r"(\.\d{12})(\d)\2*+(\d?)\d*+|[kKmM]"
 
 
 def _amount(text: Column, times: Column) -> Column:
     """The text's first number, scaled by a following k or m and by ``times``, to the nearest whole, half up."""
-    digits = F.replace(F.regexp_extract(text, _NUMBER, 0), F.lit(","))
-    number = F.regexp_replace(digits, _LONG_FRACTION, "$1$2$3").try_cast("decimal(24,14)")
-    scale = (
-        F.when(text.rlike(rf"(?i)\A\D*+{_NUMBER}k(?![a-z])"), 1_000)
-        .when(text.rlike(rf"(?i)\A\D*+{_NUMBER}m(?![a-z])"), 1_000_000)
-        .otherwise(1)
+    amount = F.replace(F.regexp_extract(text, _AMOUNT, 0), F.lit(","))
+    unit = F.right(amount, F.lit(1))
+    factor = F.when(unit.isin("k", "K"), 1_000).when(unit.isin("m", "M"), 1_000_000).otherwise(1) * times
+    number = F.regexp_replace(amount, _IDLE_DECIMALS_OR_UNIT, "$1$2$3").try_cast("decimal(24,14)")
+    # Most amounts are plain digits, which need no decimal arithmetic.
+    whole = F.when(amount.rlike(r"\A\d{1,10}\z"), amount.cast("bigint") * times).when(
+        amount != "", F.round(number * factor.cast("decimal(8,0)")).cast("bigint")
     )
-    whole = F.round(number * (scale * times).cast("decimal(8,0)")).cast("bigint")
-    too_large = F.lit(MAX_AMOUNT + 1)
-    return F.nullif(F.least(whole, too_large), too_large)
+    return F.when(whole <= MAX_AMOUNT, whole)
 
 
 def price_gbp(price: Column) -> Column:

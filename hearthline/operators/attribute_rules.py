@@ -33,3 +33,9 @@ def rule_attributes(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataF
     blocks = scanned.where(F.col("block_texts").isNotNull())
     lined = with_computed(blocks, lines=F.array_join(clean_pieces(F.col("block_texts")), "\n"))
     return lined.select("detail_id", *[or_empty(_read(name)).alias(name) for name in ATTRIBUTES])
+
+
+def rule_answers(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The rules' readings in the form of model answers, so that the extraction can run on them."""
+    answer = F.to_json(F.struct(*ATTRIBUTES))
+    return rule_attributes(detail_pages, site).select("detail_id", F.lit("ok").alias("outcome"), answer.alias("answer"))

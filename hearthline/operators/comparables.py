@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.operators.joins import join_salted
 from hearthline.operators.ordered import SlicedWindow, nearest
 from hearthline.sources.folders import materialize
 
@@ -16,10 +17,11 @@ def nearest_in_price(listings: DataFrame, peer_keys: Sequence[str], count: int)
     prices on each side can supply them. The shortlist is thus made once per price, and each listing takes it
     without itself.
     """
-    level_keys = [*peer_keys, "price_gbp"]
+    listings, level_keys = materialize(listings), [*peer_keys, "price_gbp"]
     rank = F.row_number().over(Window.partitionBy(*level_keys).orderBy("link"))
     firsts = listings.withColumn("rank", rank).where(F.col("rank") <= count + 1)
-    levels = materialize(firsts.groupBy(*level_keys).agg(F.collect_list(F.struct("price_gbp", "link")).alias("homes")))
+    packed = firsts.groupBy(*level_keys).agg(F.collect_list(F.struct("price_gbp", "link")).alias("homes"))
+    levels = materialize(packed.join(listings.groupBy(*level_keys).count(), level_keys))
     by_price = SlicedWindow.fit(levels, peer_keys, ["price_gbp"])
     around = by_price.scan(levels, cheaper=nearest("homes", -count), dearer=nearest("homes", count))
 
@@ -30,5 +32,6 @@ def nearest_in_price(listings: DataFrame, peer_keys: Sequence[str], count: int)
     candidates = F.transform(F.concat(F.flatten("cheaper"), "homes", F.flatten("dearer")), by_distance)
     shortlists = around.select(*level_keys, F.slice(F.sort_array(candidates), 1, count + 1).alias("shortlist"))
     others = F.slice(F.filter("shortlist", lambda match: match["comparable_link"] != F.col("link")), 1, count)
-    matches = listings.join(shortlists, level_keys).select("link", F.posexplode(others).alias("index", "match"))
+    listed = join_salted(listings, shortlists, level_keys, size="count", row_id="link")
+    matches = listed.select("link", F.posexplode(others).alias("index", "match"))
     return matches.select("link", (F.col("index") + 1).alias("place"), "match.comparable_link", "match.gap_gbp")

@@ -2,7 +2,8 @@
 
 In each step every node merges into whichever of itself and its neighbours hashes lowest. Any component
 shrinks by a constant share per step, so a chain takes steps logarithmic in its length, on ever fewer edges.
-No step gathers a component or a node's neighbours in one task.
+A node's neighbours are reduced by an aggregate, and every join is between saved tables, where adaptive
+execution can split the partition of a node with very many.
 """
 
 from collections.abc import Iterator
@@ -12,11 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.session import FINISH_EDGES
 from hearthline.sources.folders import materialize
 
-FINISH_EDGES_SETTING = "spark.hearthline.finishEdges"
-DEFAULT_FINISH_EDGES = 50_000
-
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(name: str) -> Column:
@@ -61,12 +60,11 @@ def _finish(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` of the edges (``a``, ``b``), which are texts, one ``leader`` shared by its component."""
-    finish_edges = int(edges.sparkSession.conf.get(FINISH_EDGES_SETTING, str(DEFAULT_FINISH_EDGES)))
     edges, steps = materialize(edges), []
     for seed in count():
         steps.append(materialize(_leaders(edges, seed)))
         edges = materialize(_contract(edges, steps[-1]))
-        if edges.count() <= finish_edges:
+        if edges.count() <= FINISH_EDGES.get(edges.sparkSession):
             break
     leaders = _finish(edges)
     for step in reversed(steps):

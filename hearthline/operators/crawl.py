@@ -5,6 +5,7 @@ walk's order is data. Repeated fetches are reduced by aggregates first, so every
 planned pages of one run, and joins are on run and link, so a promoted link spreads over all its runs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,30 +19,45 @@ from hearthline.operators.model_calls import model_answers
 from hearthline.operators.pages import explode_cards, page_media, scan_search_pages
 from hearthline.operators.rows import last_per_key, with_computed
 from hearthline.schemas import LISTING_COLUMNS
+from hearthline.session import BROADCAST_ROWS
 from hearthline.website import DEFAULT_SITE, Site
 
 CARD_ID = ("run_id", "page_num", "card_pos")
 
+# Takes detail pages and gives their ``detail_id``, ``outcome`` and ``answer``, like ``model_answers``.
+AttributeReader = Callable[[DataFrame, Site], DataFrame]
+
 
 @dataclass(frozen=True)
 class Crawl:
-    """What the crawler stored about a site."""
+    """What the crawler stored about a site. Attributes come from recorded ``replies`` or else from a ``reader``."""
 
     runs: DataFrame
     search_pages: DataFrame
     detail_pages: DataFrame
-    replies: DataFrame
+    replies: DataFrame | None = None
+    reader: AttributeReader | None = None
     site: Site = DEFAULT_SITE
 
+    def answers(self) -> DataFrame:
+        return self.reader(self.detail_pages, self.site) if self.replies is None else model_answers(self.replies)
+
     def of_runs(self, runs: DataFrame) -> "Crawl":
-        """The part that belongs to some runs. Their id range reaches the scans, which skip all older files."""
-        lowest, highest = runs.agg(F.min("run_id"), F.max("run_id")).first()
+        """The crawl of some runs. Other runs' rows are dropped early where that needs no shuffle of markup.
 
-        def own(pages: DataFrame) -> DataFrame:
-            return pages.where(F.col("run_id").between(lowest, highest)).join(runs, "run_id", "left_semi")
+        The id ranges reach the scans, which skip all older files.
+        """
+        count, lowest, highest = runs.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
 
-        details = own(self.detail_pages)
-        replies = self.replies.join(details, "detail_id", "left_semi")
+        def own(pages: DataFrame) -> DataFrame:
+            in_range = pages.where(F.col("run_id").between(lowest, highest))
+            few = count <= BROADCAST_ROWS.get(runs.sparkSession)
+            return in_range.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi") if few else in_range
+
+        details, replies = own(self.detail_pages), self.replies
+        if replies is not None:
+            detail_ids = details.agg(F.min("detail_id"), F.max("detail_id")).first()
+            replies = replies.where(F.col("detail_id").between(*detail_ids))
         return replace(self, runs=runs, search_pages=own(self.search_pages), detail_pages=details, replies=replies)
 
 
@@ -59,7 +75,7 @@ def frontier(locations: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 def walk_pages(crawl: Crawl) -> DataFrame:
     """Every planned page of every run with its last fetch: ``status``, ``cards`` and whether it is ``used``.
 
-    A loaded page without a results container ends the run; a missing or failed page does not.
+    From a loaded page without a results container on, the run has ``ended``; a missing or failed page ends nothing.
     """
     fetches = crawl.search_pages.where(F.col("page_num").between(1, crawl.site.pages_per_run))
     scanned = scan_search_pages(
@@ -75,13 +91,8 @@ def walk_pages(crawl: Crawl) -> DataFrame:
         .otherwise("no_results")
     )
     ended = F.count_if(~found).over(Window.partitionBy("run_id").orderBy("page_num")) > 0
-    used = found.eqNullSafe(True) & ~ended
-    return pages.select("run_id", "page_num", "search_id", status.alias("status"), used.alias("used"), "cards")
-
-
-def used_cards(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The cards on the used pages of ``walk_pages``."""
-    return explode_cards(pages.where("used").select("run_id", "page_num", "cards"), site)
+    walked = pages.select("run_id", "page_num", "search_id", status.alias("status"), ended.alias("ended"), "cards")
+    return walked.withColumn("used", (F.col("status") == "results") & ~F.col("ended"))
 
 
 def last_detail_fetches(crawl: Crawl, with_pictures: bool = True) -> DataFrame:
@@ -90,44 +101,46 @@ def last_detail_fetches(crawl: Crawl, with_pictures: bool = True) -> DataFrame:
     return last_per_key(media, ["run_id", "link"], ["detail_id"])
 
 
-def follow_cards(crawl: Crawl, pages: DataFrame | None = None, with_pictures: bool = True) -> DataFrame:
-    """Every used card with its detail fetch, its model answer, its ``error`` and its ``fate``.
+def trace_runs(crawl: Crawl, with_pictures: bool = True) -> DataFrame:
+    """The walk of every run: a row per card of a used page, and one with a null ``card_pos`` per other page.
 
-    A card with an error has 'failed', and the later cards of its page are 'skipped'; the others are 'sent'.
-    Pass ``pages`` to reuse a saved result of ``walk_pages``.
+    A card comes with its detail fetch, its model answer, its ``error`` and its ``fate``. With an error it has
+    'failed', and the later cards of its page are 'skipped'; the others are 'sent'. ``sent_so_far`` and
+    ``skipped_so_far`` count along the run.
     """
-    cards = used_cards(walk_pages(crawl) if pages is None else pages, crawl.site)
+    pages = walk_pages(crawl).withColumn("cards", F.when(F.col("used"), F.col("cards")))
     # Answers join the fetches first: cards without a fetch would all meet in the partition of the null id.
-    details = last_detail_fetches(crawl, with_pictures).join(model_answers(crawl.replies), "detail_id", "left")
+    details = last_detail_fetches(crawl, with_pictures).join(crawl.answers(), "detail_id", "left")
+    is_card = F.col("card_pos").isNotNull()
     error = F.coalesce(
         F.when(~F.col("complete"), "bad_card").when(F.col("detail_id").isNull(), "no_detail"),
         "error",
         F.when(F.col("outcome") == "bad_reply", "bad_reply"),
     )
-    crawl_order = Window.partitionBy("run_id").orderBy("page_num", "card_pos")
-    last_failed_page = F.max(F.when(F.col("error").isNotNull(), F.col("page_num"))).over(crawl_order)
+    so_far = Window.partitionBy("run_id").orderBy("page_num", "card_pos").rowsBetween(Window.unboundedPreceding, 0)
+    last_failed_page = F.max(F.when(F.col("error").isNotNull(), F.col("page_num"))).over(so_far)
     fate = (
         F.when(F.col("error").isNotNull(), "failed")
         .when(last_failed_page == F.col("page_num"), "skipped")
-        .otherwise("sent")
+        .when(is_card, "sent")
     )
-    return cards.join(details, ["run_id", "link"], "left").withColumn("error", error).withColumn("fate", fate)
+    counts = {f"{name}_so_far": F.count_if(F.col("fate") == name).over(so_far) for name in ("sent", "skipped")}
+    followed = explode_cards(pages, crawl.site).join(details, ["run_id", "link"], "left")
+    return followed.withColumn("error", F.when(is_card, error)).withColumn("fate", fate).withColumns(counts)
 
 
-def failed_cards(cards: DataFrame) -> DataFrame:
-    return cards.where(F.col("fate") == "failed").select(*CARD_ID, "link", "detail_id", "error")
+def failed_cards(trace: DataFrame) -> DataFrame:
+    return trace.where(F.col("fate") == "failed").select(*CARD_ID, "link", "detail_id", "error")
 
 
-def failed_pages(pages: DataFrame) -> DataFrame:
-    """The pages that a run should have read but could not. Pages after the end of its results don't count."""
-    ended = F.count_if(F.col("status") == "no_results").over(Window.partitionBy("run_id").orderBy("page_num")) > 0
+def failed_pages(trace: DataFrame) -> DataFrame:
+    """The pages that failed to load, and those that are missing although the run's results had not ended."""
     lost = (F.col("status") == "failed") | ((F.col("status") == "missing") & ~F.col("ended"))
-    unread = pages.withColumn("ended", ended).where(lost)
-    return unread.select("run_id", "page_num", "search_id", F.col("status").alias("error"))
+    return trace.where(lost).select("run_id", "page_num", "search_id", F.col("status").alias("error"))
 
 
-def listing_records(cards: DataFrame, lenient: bool = False) -> DataFrame:
-    """The records of the cards of ``follow_cards``, numbered per run by ``seq``. Repeated links stay.
+def listing_records(trace: DataFrame, lenient: bool = False) -> DataFrame:
+    """The records of the sent cards of ``trace_runs``, numbered per run by ``seq``. Repeated links stay.
 
     Every listing column that is a key of the model's answer takes its value, even a null, and then the page's
     floor plan is set. Without an answer a record has only address, title, link and pictures. ``extras`` holds
@@ -135,10 +148,10 @@ def listing_records(cards: DataFrame, lenient: bool = False) -> DataFrame:
 
     With ``lenient``, skipped cards are kept too, and the floor plan does not depend on an answer.
     """
-    kept = cards.where(F.col("fate") != "failed" if lenient else F.col("fate") == "sent")
-    numbered = kept.select(
+    fates = ("sent", "skipped") if lenient else ("sent",)
+    numbered = trace.where(F.col("fate").isin(*fates)).select(
         *CARD_ID,
-        F.row_number().over(Window.partitionBy("run_id").orderBy("page_num", "card_pos")).alias("seq"),
+        sum(F.col(f"{fate}_so_far") for fate in fates).cast("int").alias("seq"),
         F.struct("address", "title", "link", "pictures", "floor_plan").alias("page"),
         "answer",
         "fate",

@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.folds import HELD_OUT
+from hearthline.operators.folds import HELD_OUT, with_fold
 from hearthline.operators.rows import with_computed
 
-EFFECTS_DDL = "fold int, term string, effect double"
 MEAN_TERM = "mean"
 
 _LABEL_UNITS = 10_000
@@ -31,14 +30,17 @@ def _terms(features: Mapping[str, Column]) -> dict[str, Column]:
     return {f"_{name}": F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items()}
 
 
-def _solve(first: np.ndarray, second: np.ndarray, overlap: np.ndarray, diagonal: np.ndarray, target: np.ndarray):
+def _solve(
+    first: np.ndarray, second: np.ndarray, overlap: np.ndarray, diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
     """Conjugate gradients on a symmetric system, given its diagonal and its entries on one side of it."""
     size = len(diagonal)
     solution, residual, direction, last_error = np.zeros(size), target, np.zeros(size), 1.0
     while (error := residual @ (residual / diagonal)) > _SOLVER_TOLERANCE**2 * (target @ (target / diagonal)):
         direction, last_error = residual / diagonal + error / last_error * direction, error
         image = diagonal * direction
-        image += np.bincount(first, overlap * direction[second], size) + np.bincount(second, overlap * direction[first], size)
+        image += np.bincount(first, overlap * direction[second], size)
+        image += np.bincount(second, overlap * direction[first], size)
         step = error / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
     return solution
@@ -69,7 +71,10 @@ def fit_effects(
     weight = F.when(F.lit(True) if trusted is None else trusted, _TRUSTED_WEIGHT).otherwise(1)
     units = F.rint(label * _LABEL_UNITS).cast("bigint") * weight
     examples = with_computed(rows.where(label.isNotNull()), _weight=weight, _label=units, **terms)
-    pairs = [F.struct(F.col(a).alias("first"), F.col(b).alias("second")) for a, b in combinations_with_replacement(terms, 2)]
+    pairs = [
+        F.struct(F.col(first).alias("first"), F.col(second).alias("second"))
+        for first, second in combinations_with_replacement(terms, 2)
+    ]
     sums = (
         examples.select("fold", "_weight", "_label", F.inline(F.array(*pairs)))
         .groupBy("fold", "first", "second")
@@ -91,7 +96,7 @@ def fit_effects(
 def with_prediction(rows: DataFrame, features: Mapping[str, Column], effects: DataFrame, name: str) -> DataFrame:
     """Add the prediction of the model for each row's ``fold``. Unseen values have no effect; no model gives null."""
     lookups = {"_mean": F.lit(MEAN_TERM), **_terms(features)}
-    looked_up = with_computed(rows, **lookups)
+    looked_up = with_computed(with_fold(rows), **lookups)
     for term in lookups:
         looked_up = looked_up.join(F.broadcast(effects.toDF("fold", term, f"{term}_effect")), ["fold", term], "left")
     known = sum(F.coalesce(f"_{feature}_effect", F.lit(0.0)) for feature in features)

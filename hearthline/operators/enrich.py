@@ -42,11 +42,6 @@ def with_facts(listings: DataFrame, facts: Iterable[str]) -> DataFrame:
     return with_computed(listings, **{fact: parse(F.col(source)) for fact, (source, parse) in wanted.items()})
 
 
-def listing_facts(listings: DataFrame, *facts: str) -> DataFrame:
-    """``link`` and the named facts of every listing."""
-    return with_facts(listings, facts).select("link", *facts)
-
-
 def delivery_facts(messages: DataFrame, *facts: str) -> DataFrame:
     """``link``, the named facts and the message order of every accepted delivery, redelivered copies included."""
     deliveries = accepted_deliveries(messages, ["link", *source_columns(facts)])

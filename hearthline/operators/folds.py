@@ -3,7 +3,7 @@
 A learner fits one model per held-out fold, and one on all folds that is used for new rows.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDS = 5
@@ -14,3 +14,8 @@ HELD_OUT = (NO_FOLD, *range(FOLDS))
 def fold_of(key: str) -> Column:
     """The fold of a row. Rows with the same key share it, so none learns from a copy of itself."""
     return F.pmod(F.xxhash64(key), F.lit(FOLDS)).cast("int")
+
+
+def with_fold(rows: DataFrame) -> DataFrame:
+    """Rows that bring no ``fold`` were not trained on, and get the model that saw all folds."""
+    return rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(NO_FOLD))

@@ -1,7 +1,7 @@
 """An attribute extractor that learns from the language model's past answers, by wrapper induction.
 
 Every text piece of a block offers a few candidate values, each under a cue that says where it stood: after a
-label, before a word, inside the n-th tag of a kind, or as a certain text. Training counts how often a cue's
+label, before a word, behind certain tags, or as a certain text. Training counts how often a cue's
 value was the model's answer for an attribute. The extractor is the table of the reliable cues, so it knows no
 label or layout in advance and follows a redesign once the model has answered some of the new pages.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import ascii_lower, or_empty, squeeze_spaces
-from hearthline.operators.folds import HELD_OUT
+from hearthline.operators.folds import HELD_OUT, with_fold
 from hearthline.operators.pages import scan_detail_pages
 from hearthline.operators.rows import with_computed
 from hearthline.schemas import ATTRIBUTES
@@ -21,27 +21,26 @@ CUES_PER_EXTRACTOR = 1_000
 MIN_CONFIDENCE = 0.5
 
 
+def _candidate(kind: str, context: Column, value: Column) -> Column:
+    cue = F.xxhash64(F.lit(kind), context)
+    return F.when(context.isNotNull() & (value != ""), F.struct(cue.alias("cue"), value.alias("value")))
+
+
 def _offers(pieces: Column, piece: Column, index: Column) -> Column:
     """The candidates of one piece. Cues ignore case and the digits of numbers."""
     text, shape = piece["text"], piece["shape"]
-    before = F.get(pieces, index - 1)["shape"]
+    shape_before = F.get(pieces, index - 1)["shape"]
     has_label = text.contains(":")
-    label = F.substring_index(F.when(has_label, shape).when(before.endswith(":"), before), ":", 1)
-    same_tags_before = F.size(F.filter(F.slice(pieces["tag"], 1, index), lambda tag: tag == piece["tag"]))
-    offers = {
-        "after": (label, F.trim(F.substr(text, F.instr(text, ":") + 1))),
-        "before": (F.when(~has_label & text.contains(" "), F.substr(shape, F.instr(shape, " "))), F.substring_index(text, " ", 1)),
-        "inside": (F.when(label.isNull(), F.concat_ws(" ", piece["tag"], same_tags_before)), text),
-        "text": (F.when(label.isNull(), shape), text),
-    }
-    return F.array_compact(
-        F.array(
-            *[
-                F.when(context.isNotNull() & (value != ""), F.struct(F.xxhash64(F.lit(kind), context).alias("cue"), value.alias("value")))
-                for kind, (context, value) in offers.items()
-            ]
-        )
+    label = F.substring_index(F.when(has_label, shape).when(shape_before.endswith(":"), shape_before), ":", 1)
+    later_words = F.when(~has_label & text.contains(" "), F.substr(shape, F.instr(shape, " ")))
+    tags = F.concat_ws(" ", F.get(pieces, index - 1)["tag"], piece["tag"])
+    candidates = F.array(
+        _candidate("after", label, F.trim(F.substr(text, F.instr(text, ":") + 1))),
+        _candidate("before", later_words, F.substring_index(text, " ", 1)),
+        _candidate("inside", F.when(label.isNull(), tags), text),
+        _candidate("text", F.when(label.isNull(), shape), text),
     )
+    return F.array_compact(candidates)
 
 
 def page_candidates(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -65,7 +64,9 @@ def fit_extractor(examples: DataFrame) -> DataFrame:
     """
     tallies = [
         F.struct(
-            F.lit(name).alias("attribute"), F.count_if(F.col(name) == F.col("value")).alias("hits"), F.count(name).alias("seen")
+            F.lit(name).alias("attribute"),
+            F.count_if(F.col(name) == F.col("value")).alias("hits"),
+            F.count(name).alias("seen"),
         )
         for name in ATTRIBUTES
     ]
@@ -92,8 +93,8 @@ def fit_extractor(examples: DataFrame) -> DataFrame:
 
 
 def extract_attributes(pages: DataFrame, extractor: DataFrame) -> DataFrame:
-    """The attributes of pages with ``candidates`` and a ``fold``: each the first value under its surest cue."""
-    offers = pages.select("detail_id", "fold", F.posexplode_outer("candidates")).select("*", "col.*")
+    """The attributes of pages with ``candidates``: each the first value under its surest cue."""
+    offers = with_fold(pages).select("detail_id", "fold", F.posexplode_outer("candidates")).select("*", "col.*")
     known = offers.join(F.broadcast(extractor), ["fold", "cue"], "left")
     finding = F.when(F.col("attribute").isNotNull(), F.struct(-F.col("confidence"), "pos", "attribute", "value"))
     found = known.groupBy("detail_id").agg(F.sort_array(F.collect_list(finding)).alias("found"))

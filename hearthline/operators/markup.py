@@ -8,14 +8,14 @@ import re
 from collections.abc import Collection, Iterator
 from html import unescape
 
-_IN_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _TAG = re.compile(
-    rf"""(<(?: (script|style)(?=[\s/>]){_IN_TAG}> .*? (?:</\2\s*>|\Z)
-             | (/?[a-z][^\s/>]*+){_IN_TAG}>
+    rf"""(<(?: ((?i:script|style))(?=[\s/>]){_IN_TAG}> .*? (?:</(?i:\2)\s*>|\Z)
+             | (/?[a-zA-Z][^\s/>]*+)(?:>|{_IN_TAG}>)
              | !--.*?(?:-->|\Z)
              | [!?/][^>]*+>?
-             | [a-z].* ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+             | [a-zA-Z].* ))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 # The elements of HTML that have no content and no end tag.
@@ -29,49 +29,53 @@ class _Page:
     def __init__(self, html: str):
         parts = _TAG.split(html)
         self.texts, self.tags = parts[0::4], parts[1::4]
-        self.names = [name.lower() if name else "" for name in parts[3::4]]
-        self.ends = [len(self.tags)] * (len(self.tags) + 1)
-        open_elements, open_names = [], []
-        for position, name in enumerate(self.names):
+        self.names = names = [name.lower() if name else "" for name in parts[3::4]]
+        self.ends = ends = [len(names)] * (len(names) + 1)
+        open_elements, open_by_name = [], {}
+        for position, name in enumerate(names):
             if not name or name in _VOID:
-                self.ends[position] = position
+                ends[position] = position
             elif name[0] != "/":
                 open_elements.append(position)
-                open_names.append("/" + name)
-            elif name in open_names:
-                self.ends[open_elements.pop()] = position
-                while open_names.pop() != name:
-                    self.ends[open_elements.pop()] = position
-
-    def find_all(self, within: int, name: str) -> Iterator[int]:
-        return (position for position in range(within + 1, self.ends[within]) if self.names[position] == name)
+                open_by_name[name] = open_by_name.get(name, 0) + 1
+            elif open_by_name.get(name := name[1:]):
+                closed = None
+                while closed != name:
+                    element = open_elements.pop()
+                    ends[element], closed = position, names[element]
+                    open_by_name[closed] -= 1
+
+    def find_all(self, within: int, name: str, hint: str = "") -> Iterator[int]:
+        """The elements of that name inside another, without those whose tag cannot contain ``hint``."""
+        element = within
+        for _ in range(self.names[within + 1 : self.ends[within]].count(name)):
+            element = self.names.index(name, element + 1)
+            if hint in self.tags[element] or "&" in self.tags[element]:
+                yield element
 
     def find(self, within: int | None, name: str, attribute: str = "", value: str = "") -> int | None:
         if within is not None:
-            for element in self.find_all(within, name):
-                if not attribute or self.attribute(element, attribute) == value:
+            for element in self.find_all(within, name, value):
+                if not attribute or self.attributes(element).get(attribute) == value:
                     return element
         return None
 
-    def attribute(self, element: int | None, name: str) -> str | None:
-        if element is not None:
-            for key, double, single, bare in _ATTRIBUTE.findall(self.tags[element], len(self.names[element]) + 1):
-                if key.lower() == name:
-                    return unescape(double or single or bare)
-        return None
+    def attributes(self, element: int | None) -> dict[str, str]:
+        found = [] if element is None else _ATTRIBUTE.findall(self.tags[element], len(self.names[element]) + 1)
+        return {key.lower(): unescape(double or single or bare) for key, double, single, bare in reversed(found)}
 
     def pieces(self, element: int) -> list[tuple[str, str]]:
         """The element's texts from one tag to the next, each with the name of the tag before it."""
-        inside = slice(element + 1, self.ends[element] + 1)
-        return [(unescape(text), name) for text, name in zip(self.texts[inside], self.names[element:]) if text]
+        inside = range(element, self.ends[element])
+        return [(unescape(text), self.names[tag]) for tag in inside if (text := self.texts[tag + 1])]
 
     def text(self, element: int | None) -> str | None:
-        return None if element is None else "".join(text for text, _ in self.pieces(element))
+        return None if element is None else "".join(map(unescape, self.texts[element + 1 : self.ends[element] + 1]))
 
     def markup(self, element: int) -> str:
         end = self.ends[element]
         closed = end < len(self.tags) and self.names[end] == "/" + self.names[element]
-        body = "".join(self.tags[position] + self.texts[position + 1] for position in range(element, end))
+        body = "".join([self.tags[tag] + self.texts[tag + 1] for tag in range(element, end)])
         return body + self.tags[end] if closed else body
 
 
@@ -85,10 +89,10 @@ def search_page_parts(html: str, site: dict, wanted: Collection[str]) -> dict:
             (
                 page.text(page.find(card, "h2")),
                 page.text(page.find(card, "address")),
-                page.attribute(page.find(card, "a"), "href"),
+                page.attributes(page.find(card, "a")).get("href"),
             )
-            for card in page.find_all(container, "div")
-            if site["card_class"] in (page.attribute(card, "class") or "").split()
+            for card in page.find_all(container, "div", site["card_class"])
+            if site["card_class"] in page.attributes(card).get("class", "").split()
         ]
     return parts
 
@@ -105,11 +109,11 @@ def detail_page_parts(html: str, site: dict, wanted: Collection[str]) -> dict:
         "has_gallery": gallery is not None,
         "has_block": block is not None,
         "has_thumbnail": thumbnail is not None,
-        "plan_srcset": page.attribute(page.find(page.find(thumbnail, "picture"), "source"), "srcset"),
+        "plan_srcset": page.attributes(page.find(page.find(thumbnail, "picture"), "source")).get("srcset"),
     }
     if gallery is not None and "sources" in wanted:
         parts["sources"] = [
-            (page.attribute(source, "type"), page.attribute(source, "srcset"))
+            page.attributes(source)
             for picture in page.find_all(gallery, "picture")
             for source in page.find_all(picture, "source")
         ]

@@ -1,10 +1,11 @@
 """Asking a language model about details blocks, and making attributes of its replies."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,36 +38,37 @@ def with_request(asked: DataFrame) -> DataFrame:
     return asked.withColumn("request", prompts.model_request(prompts.extraction_prompt(F.col("markup"))))
 
 
-def call_model(
-    requests: DataFrame,
-    key: str,
-    client: ModelClient,
-    replies_dir: str,
-    policy: RetryPolicy = DEFAULT_RETRIES,
-    concurrency: int | None = None,
-) -> DataFrame:
-    """Send every ``request`` whose ``key`` has no saved reply yet, and return all saved attempts.
+@dataclass(frozen=True)
+class ReplyLog:
+    """The saved attempts of all calls, by the ``key`` of their request.
 
-    Calls cost money and are not repeatable, so their results are written before anything reads them; later
-    steps and reruns use the saved copy. A task makes one call at a time, so ``concurrency`` tasks bound the
-    load on the service.
+    Calls cost money and are not repeatable, so their results are written before anything reads them.
     """
-    spark = requests.sparkSession
-    ddl = f"{key} {requests.schema[key].dataType.simpleString()}, {ATTEMPT_DDL}"
-    arrow_schema = to_arrow_schema(StructType.fromDDL(ddl))
 
-    def call_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            attempts = [
-                {key: row[key], **attempt} for row in batch.to_pylist() for attempt in policy.call(client, row["request"])
-            ]
-            yield pa.RecordBatch.from_pylist(attempts, arrow_schema)
+    spark: SparkSession
+    path: str
+    key: str = "detail_id"
+    key_type: str = "bigint"
 
-    pending = requests.select(key, "request").join(read_batches(spark, replies_dir, ddl), key, "left_anti")
-    if concurrency:
-        pending = pending.repartition(concurrency, key)
-    write_once(pending.mapInArrow(call_batches, ddl), f"{replies_dir}/calls-{unique_suffix()}")
-    return read_batches(spark, replies_dir, ddl)
+    @property
+    def schema(self) -> str:
+        return f"{self.key} {self.key_type}, {ATTEMPT_DDL}"
+
+    def attempts(self) -> DataFrame:
+        return read_batches(self.spark, self.path, self.schema)
+
+    def call(self, requests: DataFrame, client: ModelClient, policy: RetryPolicy = DEFAULT_RETRIES) -> None:
+        """Send every ``request`` and save the attempts. Each partition makes one call at a time."""
+        key, arrow_schema = self.key, to_arrow_schema(StructType.fromDDL(self.schema))
+
+        def call_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = batch.to_pylist()
+                made = [{key: row[key], **attempt} for row in rows for attempt in policy.call(client, row["request"])]
+                yield pa.RecordBatch.from_pylist(made, arrow_schema)
+
+        attempts = requests.select(key, "request").mapInArrow(call_batches, self.schema)
+        write_once(attempts, f"{self.path}/calls-{unique_suffix()}")
 
 
 def playback_requests(replies: DataFrame, policy: RetryPolicy = DEFAULT_RETRIES) -> DataFrame:
@@ -128,9 +130,9 @@ def model_answers(attempts: DataFrame, key: str = "detail_id", policy: RetryPoli
     )
 
 
-def with_attributes(answers: DataFrame, columns: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def with_attributes(answers: DataFrame) -> DataFrame:
     """Replace ``answer`` by the attribute columns, which are null without one."""
-    return with_fields(answers, json_members(F.col("answer"), columns)).drop("answer")
+    return with_fields(answers, json_members(F.col("answer"), ATTRIBUTES)).drop("answer")
 
 
 def usable_answers(replies: DataFrame) -> DataFrame:

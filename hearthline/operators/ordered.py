@@ -12,11 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hearthline.session import SLICE_ROWS
 from hearthline.sources.folders import materialize
 
-SLICE_ROWS_SETTING = "spark.hearthline.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
-
 _CUT_BITS = 12
 _MAX_CUTS = 2**_CUT_BITS - 1
 _SAMPLES_PER_SLICE = 16
@@ -121,12 +119,12 @@ class SlicedWindow:
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedWindow":
-        """Choose cuts that leave about ``spark.hearthline.sliceRows`` rows in a slice.
+        """Choose cuts that leave about ``SLICE_ROWS`` rows in a slice.
 
         On a huge table the slices grow, so that there are never more than 4,095 cuts to broadcast. The sample
         depends on the order columns only, so it is drawn at the scan, before any decoding.
         """
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = SLICE_ROWS.get(rows.sparkSession)
         step = min(slice_rows, _SAMPLES_PER_SLICE)
         draw = F.xxhash64(*order) / 2.0**64 + 0.5
         sample = rows.where(draw <= step / slice_rows).select(*keys, *order).orderBy(draw).limit(_MAX_CUTS * step)

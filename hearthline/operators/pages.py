@@ -62,10 +62,10 @@ def scan_detail_pages(pages: DataFrame, parts: Sequence[str], site: Site = DEFAU
 
 
 def explode_cards(scanned: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One row per element of ``cards``, numbered from 1, with the page's other columns."""
+    """One row per element of ``cards``, numbered from 1. A page without any keeps a row with a null ``card_pos``."""
     card = F.col("card")
     link = urls.absolute_link(card["href"], site)
-    return scanned.select("*", F.posexplode("cards").alias("index", "card")).select(
+    return scanned.select("*", F.posexplode_outer("cards").alias("index", "card")).select(
         *scanned.drop("cards").columns,
         (F.col("index") + 1).alias("card_pos"),
         "card.title",
@@ -78,7 +78,7 @@ def explode_cards(scanned: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 def listing_cards(search_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The cards of every fetch of a search page."""
     fetches = search_pages.select("search_id", "run_id", "page_num", "html")
-    return explode_cards(scan_search_pages(fetches, ["cards"], site), site)
+    return explode_cards(scan_search_pages(fetches, ["cards"], site), site).dropna(subset="card_pos")
 
 
 def image_sources(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -12,11 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.session import DIRECT_QUANTILE_VALUES
 from hearthline.sources.folders import materialize
 
-DIRECT_VALUES_SETTING = "spark.hearthline.directQuantileValues"
-DEFAULT_DIRECT_VALUES = 200_000
-
 # Amounts are whole pounds up to a few billion: some ten thousand bands of some ten thousand values.
 POUND_BAND = 2.0**15
 
@@ -47,7 +45,7 @@ class Tally:
         rows = self.rows
         quantiles = [measure for measure in measures.values() if isinstance(measure, Quantile)]
         ranked = {quantile.column: quantile.column for quantile in quantiles}
-        if self.size > int(rows.sparkSession.conf.get(DIRECT_VALUES_SETTING, str(DEFAULT_DIRECT_VALUES))):
+        if self.size > DIRECT_QUANTILE_VALUES.get(rows.sparkSession):
             for column in ranked:
                 band = F.floor(F.col(column) / band_width) * band_width
                 fractions = [quantile.fraction for quantile in quantiles if quantile.column == column]

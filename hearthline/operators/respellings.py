@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.operators.joins import join_salted, lookup_side
+from hearthline.session import shuffle_partitions
 from hearthline.sources.folders import materialize
 
 CROWDED_ABOVE_TEXTS = 64
@@ -56,8 +58,9 @@ def close_texts(texts: DataFrame, max_edits: int, crowded_above: int = CROWDED_A
         # Texts whose rest is within the edit budget all match each other, so splitting them gains nothing.
         splittable = entries.where(F.col("own") & (F.length("rest") > max_edits))
         crowded = materialize(splittable.groupBy("bucket").count().where(F.col("count") > crowded_above))
-        if crowded.isEmpty():
+        if not (buckets := crowded.count()):
             break
+        crowded = lookup_side(crowded, buckets)
         settled.append(entries.join(crowded, "bucket", "left_anti"))
         entries = _split(materialize(entries.join(crowded, "bucket", "left_semi").distinct()), max_edits)
     entries = reduce(DataFrame.unionByName, settled, entries)
@@ -76,14 +79,14 @@ def close_links(listings: DataFrame, max_edits: int) -> DataFrame:
     """
     texts = materialize(listings.groupBy("block", "text").count())
     chunk = F.pmod(F.xxhash64("link"), F.ceil(F.col("count") / LINKS_PER_CHUNK)).alias("chunk")
-    chunks = listings.join(texts, ["block", "text"]).groupBy("block", "text", chunk).agg(F.collect_list("link"))
+    counted = join_salted(listings, texts, ["block", "text"], size="count", row_id="link")
+    chunks = counted.groupBy("block", "text", chunk).agg(F.collect_list("link"))
     repeated = texts.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
     matches = close_texts(texts.drop("count"), max_edits).union(repeated)
     for side in "ab":
         named = chunks.toDF("block", f"text_{side}", f"chunk_{side}", f"links_{side}")
         matches = matches.join(named, ["block", f"text_{side}"])
-    tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = matches.repartition(tasks, "text_a", "chunk_a", "text_b", "chunk_b")
+    dealt = matches.repartition(shuffle_partitions(listings.sparkSession), "text_a", "chunk_a", "text_b", "chunk_b")
     pairs = dealt.withColumn("a", F.explode("links_a")).withColumn("b", F.explode("links_b"))
     return pairs.where((F.col("edits") > 0) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("link_a"), F.greatest("a", "b").alias("link_b"), "block", "edits"

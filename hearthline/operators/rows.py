@@ -6,10 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.sources.folders import materialize
-
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add a struct's fields as columns, replacing namesakes, and evaluate it once per row.
@@ -38,14 +34,6 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return last.select(*[name if name in keys else f"_last.{name}" for name in rows.columns])
 
 
-def lookup_side(rows: DataFrame, at_most: int) -> DataFrame:
-    """Narrow rows, no more than ``at_most``, prepared for a join: broadcast if they are few, else shuffled."""
-    if at_most > MAX_BROADCAST_ROWS:
-        rows = materialize(rows)
-        at_most = rows.count()
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the actions in a ``with`` block. Blocks lost with an executor are recomputed.

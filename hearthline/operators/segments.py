@@ -1,4 +1,8 @@
-"""Market segments: k-means on standardised log price, bedrooms and bathrooms."""
+"""Market segments: k-means on standardised log price, bedrooms and bathrooms.
+
+The listings are read once, into weighted cells a hundredth wide in log price, and MLlib iterates over those.
+The cells are dealt out in a fixed order, so the same listings always give the same segments.
+"""
 
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -10,50 +14,64 @@ from hearthline.sources.folders import materialize
 
 SEGMENT_FACTS = ("price_gbp", "beds", "baths")
 
-_PRICE_DECIMALS = 2
+_AXES = range(len(SEGMENT_FACTS))
+_CELLS_PER_LOG_UNIT = 100
 _CELL_PARTITIONS = 4
 _MODEL_SCHEMA = pa.schema({"segment": pa.int32(), **dict.fromkeys(("centre", "mean", "scale"), pa.list_(pa.float64()))})
 
 
-def _coordinates() -> Column:
-    return F.array(F.log("price_gbp"), "beds", "baths")
+def _cell() -> Column:
+    return F.array(F.rint(F.log("price_gbp") * _CELLS_PER_LOG_UNIT) / _CELLS_PER_LOG_UNIT, "beds", "baths")
 
 
-def _standardised(point: Column, mean: list[float], scale: list[float]) -> list[Column]:
-    return [(point[axis] - mean[axis]) * scale[axis] for axis in range(len(SEGMENT_FACTS))]
+def _scaling(cells: DataFrame) -> tuple[list[float], list[float]]:
+    """The mean of each axis and the inverse of its standard deviation, or 0 where it does not vary."""
 
+    def moments(power: int) -> Column:
+        sums = [F.sum(F.col("cell")[axis] ** power * F.col("listings")) for axis in _AXES]
+        return F.array(*[F.round(total / F.sum("listings"), 10) for total in sums])
 
-def fit_segments(listings: DataFrame, segments: int) -> DataFrame:
-    """One row per segment, numbered by rising price: its ``centre``, and the ``mean`` and ``scale`` of the axes.
+    means, squares = cells.agg(moments(1), moments(2)).first()
+    variances = [square - mean**2 for mean, square in zip(means, squares)]
+    return means, [variance**-0.5 if variance > 1e-8 else 0.0 for variance in variances]
 
-    The listings are read once, into weighted cells a hundredth wide in log price, and MLlib iterates over
-    those. The cells are dealt out in a fixed order, so the same listings give the same segments.
-    """
-    cell = F.transform(_coordinates(), lambda axis: F.round(axis, _PRICE_DECIMALS)).alias("cell")
-    counted = listings.select(cell).groupBy("cell").count()
-    cells = materialize(counted.repartition(_CELL_PARTITIONS, "cell").sortWithinPartitions("cell"))
 
-    def moments(power: int) -> Column:
-        sums = [F.sum(F.col("cell")[axis] ** power * F.col("count")) for axis in range(len(SEGMENT_FACTS))]
-        return F.array(*[F.round(total / F.sum("count"), 10) for total in sums])
+def _standardised(cell: Column, mean: list[float], scale: list[float]) -> Column:
+    return F.array(*[(cell[axis] - mean[axis]) * scale[axis] for axis in _AXES])
 
-    size, mean, squares = cells.agg(F.count("*"), moments(1), moments(2)).first()
+
+def _nearest(point: Column, centres: list[list[float]]) -> Column:
+    """The number, from 1, of the centre that is nearest to a point."""
+    distances = F.array(*[sum((point[axis] - centre[axis]) ** 2 for axis in _AXES) for centre in centres])
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def fit_segments(listings: DataFrame, segments: int) -> DataFrame:
+    """One row per segment, numbered by rising price: its ``centre``, and the ``mean`` and ``scale`` of the axes."""
+    counted = listings.groupBy(_cell().alias("cell")).agg(
+        F.count("*").alias("listings"), F.sum(F.log("price_gbp")).alias("log_prices")
+    )
+    cells = materialize(counted.repartition(_CELL_PARTITIONS, "cell").sortWithinPartitions("cell"))
     rows = []
-    if size:
-        variances = [square - centre**2 for centre, square in zip(mean, squares)]
-        scale = [variance**-0.5 if variance > 1e-8 else 0.0 for variance in variances]
-        points = cells.withColumn("features", array_to_vector(F.array(*_standardised(F.col("cell"), mean, scale))))
-        fitted = KMeans(k=segments, weightCol="count", seed=0, maxIter=100, tol=1e-3).fit(points)
-        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
-        rows = [dict(segment=number, centre=centre, mean=mean, scale=scale) for number, centre in enumerate(centres, 1)]
+    if size := cells.count():
+        mean, scale = _scaling(cells)
+        point = _standardised(F.col("cell"), mean, scale)
+        if size <= segments:
+            centres = [centre for (centre,) in cells.select(point).collect()]
+        else:
+            k_means = KMeans(k=segments, weightCol="listings", seed=0, maxIter=100, tol=1e-3)
+            fitted = k_means.fit(cells.withColumn("features", array_to_vector(point)))
+            centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        levels = cells.groupBy(_nearest(point, centres)).agg(F.sum("log_prices") / F.sum("listings")).collect()
+        by_price = [centres[number - 1] for number, _ in sorted(levels, key=lambda level: (level[1], level[0]))]
+        rows = [dict(segment=place, centre=centre, mean=mean, scale=scale) for place, centre in enumerate(by_price, 1)]
     return listings.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _MODEL_SCHEMA)).coalesce(1)
 
 
 def with_segment(listings: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the ``segment`` with the nearest centre."""
-    choices = []
-    for row in model.collect():
-        offsets = [axis - centre for axis, centre in zip(_standardised(_coordinates(), row.mean, row.scale), row.centre)]
-        distance = sum(offset * offset for offset in offsets)
-        choices.append(F.struct(distance.alias("distance"), F.lit(row.segment).alias("segment")))
-    return listings.withColumn("segment", F.array_min(F.array(*choices))["segment"] if choices else F.lit(1))
+    """Add the ``segment`` with the nearest centre; null if the model was fitted on nothing."""
+    segments = model.orderBy("segment").collect()
+    if not segments:
+        return listings.withColumn("segment", F.lit(None).cast("int"))
+    point = _standardised(_cell(), segments[0].mean, segments[0].scale)
+    return listings.withColumn("segment", _nearest(point, [segment.centre for segment in segments]))

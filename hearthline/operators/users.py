@@ -60,14 +60,14 @@ def first_result(body: Column) -> Column:
     return F.get(json_elements(json_members(body, ["results"])["results"]), 0)
 
 
-def _first_missing_path(skeleton: Column) -> Column:
-    """The first of ``PROFILE_PATHS`` that is absent from the skeleton of a profile."""
+def _first_missing(paths: Column, skeleton: Column) -> Column:
+    """The first of the paths that is absent from the skeleton of a profile."""
 
     def member(parent: Column, key: Column) -> Column:
         last = F.try_element_at(F.filter(json_entries(parent), lambda entry: entry["key"] == key), F.lit(-1))
         return last["value"]
 
-    paths, without_nulls = F.lit(list(PROFILE_PATHS)), F.replace(skeleton, F.lit("null"), F.lit("true"))
+    without_nulls = F.replace(skeleton, F.lit("null"), F.lit("true"))
     return F.get(F.filter(paths, lambda path: F.aggregate(F.split(path, r"\."), without_nulls, member).isNull()), 0)
 
 
@@ -90,27 +90,29 @@ def check_responses(responses: DataFrame, run_seconds: int = RUN_SECONDS) -> Dat
     such a null is looked at again, to name its ``missing_path``.
     """
     compact, skeleton = F.col("compact"), F.col("skeleton")
+    schema = f"{_nested_ddl(PROFILE_PATHS)}, {UNREAD} string"
     rows = with_computed(responses, compact=strict_json(F.col("body")))
     rows = with_computed(rows, result=first_result(compact))
-    rows = with_computed(rows, profile=F.from_json("result", f"{_nested_ddl(PROFILE_PATHS)}, {UNREAD} string", TOLERANT))
-    leaves = F.concat(*[f"profile.{path}" for path in PROFILE_PATHS])
+    rows = with_computed(rows, profile=F.from_json("result", schema, TOLERANT))
     # A result that is a string of JSON would stand in the body with its quotes escaped.
-    whole = leaves.isNotNull() & F.col("profile")[UNREAD].isNull() & compact.contains(F.col("result"))
-    rows = with_computed(rows, whole=whole, skeleton=F.when(~whole, first_result(json_skeleton(compact))))
-    is_object = skeleton.startswith("{").eqNullSafe(True)
-    rows = with_computed(rows, missing_path=F.when(within_run(run_seconds) & is_object, _first_missing_path(skeleton)))
+    well_typed = F.col("profile")[UNREAD].isNull() & compact.contains(F.col("result"))
+    null_leaves = F.array_compact(F.array(*[F.when(F.isnull(f"profile.{path}"), path) for path in PROFILE_PATHS]))
+    rows = with_computed(rows, doubts=F.when(well_typed, null_leaves).otherwise(F.lit(list(PROFILE_PATHS))))
+    doubtful, is_object = within_run(run_seconds) & (F.size("doubts") > 0), skeleton.startswith("{").eqNullSafe(True)
+    rows = with_computed(rows, skeleton=F.when(doubtful, first_result(json_skeleton(compact))))
+    rows = with_computed(rows, missing_path=F.when(is_object, _first_missing(F.col("doubts"), skeleton)))
     reason = (
         F.when(~within_run(run_seconds), "outside_run")
         .when(F.col("body").isNull(), "no_body")
         .when(compact.isNull(), "malformed")
-        .when(~F.col("whole") & ~is_object, "no_result")
+        .when(doubtful & ~is_object, "no_result")
         .when(F.col("missing_path").isNotNull(), "missing_field")
     )
     return rows.select(*responses.columns, "result", "profile", reason.alias("reason"), "missing_path")
 
 
 def skipped_responses(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull()).select("request_id", "feed_run_id", "reason", "missing_path", "body")
+    return checked.dropna(subset="reason").select("request_id", "feed_run_id", "reason", "missing_path", "body")
 
 
 def flat_users(checked: DataFrame) -> DataFrame:

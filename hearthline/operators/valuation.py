@@ -1,7 +1,7 @@
 """Models of what a home is worth, which tax band it is in, and whether its price will be cut.
 
-``fit_*`` returns a model's effects. ``with_*`` applies them to rows that have the needed facts and a ``fold``:
-the row's own for training rows, ``NO_FOLD`` for new ones.
+``fit_*`` returns a model's effects. ``with_*`` applies them to rows that have the needed facts. Training
+rows carry their ``fold``; new rows need none.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,8 @@ def _clamp(value: Column, low: float, high: float) -> Column:
 
 
 def _kind_of_home() -> dict[str, Column]:
-    return {**{name: F.col(name) for name in ("district", "area", "property_type")}, "beds": _clamp(F.col("beds"), 0, 8)}
+    named = {name: F.col(name) for name in ("district", "area", "property_type")}
+    return {**named, "beds": _clamp(F.col("beds"), 0, 8)}
 
 
 def _value_features() -> dict[str, Column]:
@@ -44,7 +45,8 @@ def fit_values(listings: DataFrame) -> DataFrame:
 
 def with_estimate(listings: DataFrame, effects: DataFrame) -> DataFrame:
     """Add ``estimate_gbp``, the price that the home's attributes suggest."""
-    return with_prediction(listings, _value_features(), effects, "estimate_gbp").withColumn("estimate_gbp", F.exp("estimate_gbp"))
+    logarithmic = with_prediction(listings, _value_features(), effects, "estimate_gbp")
+    return logarithmic.withColumn("estimate_gbp", F.exp("estimate_gbp"))
 
 
 def _tax_band_features() -> dict[str, Column]:

@@ -10,9 +10,12 @@ from hearthline.functions.times import utc_day
 from hearthline.operators import model_calls
 from hearthline.operators.attribute_rules import rule_attributes
 from hearthline.operators.folds import fold_of
+from hearthline.operators.joins import join_salted
 from hearthline.operators.learned_extractor import extract_attributes, fit_extractor, page_candidates
+from hearthline.operators.live_model import DEFAULT_CONCURRENCY, LiveModel
 from hearthline.operators.pages import scan_detail_pages
 from hearthline.operators.rows import with_computed
+from hearthline.plans.inputs import read_detail_pages, read_replies
 from hearthline.schemas import ATTRIBUTES
 from hearthline.sources.folders import job_folder, materialize, save_table
 from hearthline.sources.model_service import (
@@ -25,42 +28,33 @@ from hearthline.sources.model_service import (
     RetryPolicy,
     playback_client,
 )
-from hearthline.sources.tables import read_for_parsing, read_table
 
-DEFAULT_CONCURRENCY = 8
 LATENCY_PERCENTS = (50, 95, 99)
-
-
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "detail_pages")
-
-
-def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "model_replies")
+_COMPARISONS = ("agree", "differ", "model_only", "rules_only", "both_blank")
 
 
 def model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the request that asks the model for the attributes of each detail page."""
-    return model_calls.with_request(model_calls.asked_markup(_pages(spark, data_dir)))
+    return model_calls.with_request(model_calls.asked_markup(read_detail_pages(spark, data_dir)))
 
 
 def model_call_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the retry policy against the recorded replies, save what it received, and tell how each call ended."""
-    replies_dir = f"{job_folder(spark, 'model_call_outcomes', out_dir)}/replies"
-    requests = model_calls.playback_requests(_replies(spark, data_dir))
-    attempts = model_calls.call_model(requests, "detail_id", playback_client, replies_dir, PLAYBACK_RETRIES)
-    return model_calls.settle_calls(attempts)
+    saved = model_calls.ReplyLog(spark, f"{job_folder(spark, 'model_call_outcomes', out_dir)}/replies")
+    requests = model_calls.playback_requests(read_replies(spark, data_dir))
+    saved.call(requests.join(saved.attempts(), "detail_id", "left_anti"), playback_client, PLAYBACK_RETRIES)
+    return model_calls.settle_calls(saved.attempts())
 
 
 def model_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the recorded responses into attributes, telling failed calls from unusable replies."""
-    answers = model_calls.model_answers(_replies(spark, data_dir))
+    answers = model_calls.model_answers(read_replies(spark, data_dir))
     return model_calls.with_attributes(answers.withColumn("reply_keys", answer_keys(F.col("answer"))))
 
 
-def _hashed_blocks(detail_pages: DataFrame) -> DataFrame:
+def _block_markup(detail_pages: DataFrame) -> DataFrame:
     scanned = scan_detail_pages(detail_pages.select("detail_id", "fetched_at", "html"), ["details_html"])
-    return scanned.dropna(subset="details_html").withColumn("block_hash", F.sha2("details_html", 256))
+    return scanned.withColumnRenamed("details_html", "markup").dropna(subset="markup")
 
 
 def attributes_by_live_model(
@@ -74,25 +68,22 @@ def attributes_by_live_model(
 ) -> DataFrame:
     """Ask a hosted model about every details block, and return each page's outcome and attributes.
 
-    Equal blocks share one call, and replies are saved, so a rerun into the same folder pays only for new blocks.
+    Equal blocks share one call, and replies are saved, so a rerun into the same folder pays only for the unanswered.
     """
     replies_dir = f"{job_folder(spark, 'attributes_by_live_model', out_dir)}/replies"
-    blocks = materialize(_hashed_blocks(_pages(spark, data_dir)))
-    requests = model_calls.with_request(blocks.select("block_hash", F.col("details_html").alias("markup")).distinct())
-    attempts = model_calls.call_model(requests, "block_hash", client, replies_dir, policy, concurrency)
-    answers = model_calls.with_attributes(model_calls.model_answers(attempts, "block_hash", policy))
-    return blocks.join(answers, "block_hash").select("detail_id", "outcome", *ATTRIBUTES)
+    asked = _block_markup(read_detail_pages(spark, data_dir)).drop("fetched_at")
+    return model_calls.with_attributes(LiveModel(client, replies_dir, concurrency, policy).answers(asked))
 
 
 def attributes_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the attributes off each details block by fixed rules, with no model call."""
-    return rule_attributes(_pages(spark, data_dir))
+    return rule_attributes(read_detail_pages(spark, data_dir))
 
 
 def attributes_by_trained_extractor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a cheap extractor on the model's past answers, and read each page with one that never saw its URL."""
-    labels = model_calls.usable_answers(_replies(spark, data_dir))
-    candidates = page_candidates(_pages(spark, data_dir)).withColumn("fold", fold_of("url")).drop("url")
+    labels = model_calls.usable_answers(read_replies(spark, data_dir))
+    candidates = page_candidates(read_detail_pages(spark, data_dir)).withColumn("fold", fold_of("url")).drop("url")
     pages = materialize(candidates.join(labels, "detail_id", "left"))
     extractor = fit_extractor(model_calls.with_attributes(pages.dropna(subset="answer")))
     saved = save_table(extractor, f"{job_folder(spark, 'attributes_by_trained_extractor', out_dir)}/models/extractor")
@@ -102,36 +93,34 @@ def attributes_by_trained_extractor(spark: SparkSession, data_dir: str, out_dir:
 
 def model_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the model's answers against the rule-based reading of the same pages, attribute by attribute."""
-    by_rules = rule_attributes(_pages(spark, data_dir)).select("detail_id", F.struct(*ATTRIBUTES).alias("rules"))
-    pages = by_rules.join(model_calls.usable_answers(_replies(spark, data_dir)), "detail_id")
+    by_rules = attributes_by_rules(spark, data_dir).select("detail_id", F.struct(*ATTRIBUTES).alias("rules"))
+    pages = by_rules.join(model_calls.usable_answers(read_replies(spark, data_dir)), "detail_id")
     cells = [cell for name in ATTRIBUTES for cell in (F.lit(name), F.col("model")[name], F.col("rules")[name])]
     readings = with_computed(pages, model=json_members(F.col("answer"), ATTRIBUTES)).select(
         F.stack(F.lit(len(ATTRIBUTES)), *cells).alias("attribute", "model", "rules")
     )
     model, rules = (or_empty(ascii_trim(F.col(side))) for side in ("model", "rules"))
-    verdict = (
+    finding = (
         F.when((model == "") & (rules == ""), "both_blank")
         .when(model == "", "rules_only")
         .when(rules == "", "model_only")
         .when((model == rules) | (ascii_lower(model) == ascii_lower(rules)), "agree")
         .otherwise("differ")
     )
-    # One row without a verdict keeps each attribute in the audit when there are no pages to compare.
+    # One row without a finding keeps each attribute in the audit when there are no pages to compare.
     every_attribute = spark.range(1).select(F.explode(F.lit(list(ATTRIBUTES))), F.lit(None))
-    verdicts = ("agree", "differ", "model_only", "rules_only", "both_blank")
-    counts = (
-        readings.select("attribute", verdict.alias("verdict"))
-        .union(every_attribute)
-        .groupBy("attribute")
-        .agg(F.count("verdict").alias("pages"), *[F.count_if(F.col("verdict") == name).alias(name) for name in verdicts])
+    compared = readings.select("attribute", finding.alias("finding")).union(every_attribute)
+    counts = compared.groupBy("attribute").agg(
+        F.count("finding").alias("pages"), *[F.count_if(F.col("finding") == name).alias(name) for name in _COMPARISONS]
     )
     return counts.withColumn("agreement", F.try_divide("agree", F.col("pages") - F.col("both_blank")))
 
 
 def model_answer_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the first usable answer for each distinct details block, and count the calls that this saves."""
-    blocks = _hashed_blocks(_pages(spark, data_dir)).drop("details_html")
-    fetches = materialize(blocks.join(model_calls.usable_answers(_replies(spark, data_dir)), "detail_id", "left"))
+    blocks = _block_markup(read_detail_pages(spark, data_dir)).withColumn("block_hash", F.sha2("markup", 256))
+    answers = model_calls.usable_answers(read_replies(spark, data_dir))
+    fetches = materialize(blocks.drop("markup").join(answers, "detail_id", "left"))
     order = F.struct("fetched_at", "detail_id")
     answered = F.when(F.col("answer").isNotNull(), F.struct(order.alias("order"), "answer"))
     entries = materialize(
@@ -139,7 +128,8 @@ def model_answer_cache(spark: SparkSession, data_dir: str, out_dir: str | None =
             F.count("*").alias("fetches"), F.min("fetched_at").alias("first_fetched_at"), F.min(answered).alias("first")
         )
     )
-    needless = fetches.join(entries, "block_hash").where(order > F.col("first.order")).groupBy("block_hash").count()
+    placed = join_salted(fetches, entries, ["block_hash"], size="fetches", row_id="detail_id")
+    needless = placed.where(order > F.col("first.order")).groupBy("block_hash").count()
     cache = entries.join(needless, "block_hash", "left").select(
         "block_hash",
         "fetches",
@@ -153,7 +143,7 @@ def model_answer_cache(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the daily load, retries, failures and latency of the model service."""
-    replies = _replies(spark, data_dir).withColumn("day", utc_day(F.col("sent_at")))
+    replies = read_replies(spark, data_dir).withColumn("day", utc_day(F.col("sent_at")))
     attempts = replies.select("day", "detail_id", "attempt", "http_status", "latency_ms").distinct()
     status = F.col("http_status")
     counted = {
@@ -171,7 +161,8 @@ def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.count_if(condition).alias(name) for name, condition in counted.items()],
     )
     day = Window.partitionBy("day")
-    ranked = histogram.withColumns({"rank": F.sum("timed").over(day.orderBy("latency_ms")), "of": F.sum("timed").over(day)})
+    timed = F.sum("timed")
+    ranked = histogram.withColumns({"rank": timed.over(day.orderBy("latency_ms")), "of": timed.over(day)})
     latencies = [
         F.min(F.when(F.col("rank") * 100 >= F.col("of") * percent, F.col("latency_ms"))).alias(f"p{percent}_ms")
         for percent in LATENCY_PERCENTS

@@ -9,13 +9,14 @@ from hearthline.functions.times import whole_days_between
 from hearthline.functions.urls import canonical_link, distinct_urls
 from hearthline.operators.enrich import with_facts
 from hearthline.operators.images import STOCK_ABOVE_LINKS, image_uses, overlapping_galleries, with_home
+from hearthline.operators.joins import join_salted
 from hearthline.operators.messages import accepted_deliveries
 from hearthline.operators.respellings import close_links
 from hearthline.operators.rows import with_computed
-from hearthline.plans.messages import read_messages
+from hearthline.plans.inputs import read_messages, read_store
 from hearthline.schemas import MESSAGE_ORDER
 from hearthline.sources.folders import materialize
-from hearthline.sources.tables import read_for_parsing, read_table
+from hearthline.sources.tables import read_for_parsing
 
 MAX_ADDRESS_EDITS = 2
 MIN_GALLERY_SIMILARITY = 0.5
@@ -23,7 +24,7 @@ MIN_GALLERY_SIMILARITY = 0.5
 
 def link_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find listings that are stored several times because their links differ only by a tracking suffix."""
-    listings = read_table(spark, data_dir, "stored_listings").withColumn("canonical_link", canonical_link(F.col("link")))
+    listings = read_store(spark, data_dir).withColumn("canonical_link", canonical_link(F.col("link")))
     groups = listings.groupBy("canonical_link").agg(
         F.count("*").alias("variants"),
         F.sort_array(F.collect_list("link")).alias("links"),
@@ -69,7 +70,7 @@ def duplicate_property_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     images = F.array_append(F.coalesce("pictures", F.array()), F.col("floor_plan"))
     links = materialize(with_home(listings.select("link"), image_uses(listings, images)))
     homes = links.groupBy("home").agg(F.min("link").alias("group_link"), F.count("*").alias("group_size"))
-    return links.join(materialize(homes), "home").drop("home")
+    return join_salted(links, materialize(homes), ["home"], size="group_size", row_id="link").drop("home")
 
 
 def property_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:

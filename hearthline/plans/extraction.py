@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.listings import listing_json
 from hearthline.functions.text import is_filled
-from hearthline.operators.crawl import Crawl, failed_cards, failed_pages, follow_cards, listing_records, walk_pages
+from hearthline.operators.crawl import Crawl, failed_cards, failed_pages, listing_records, trace_runs
 from hearthline.operators.messages import decode_messages
-from hearthline.schemas import listing_ddl
+from hearthline.plans.inputs import read_crawl
 from hearthline.sources.folders import (
     children,
     exists,
@@ -22,20 +22,8 @@ from hearthline.sources.folders import (
     write_once,
 )
 from hearthline.sources.snapshots import read_snapshots, save_snapshots
-from hearthline.sources.tables import read_for_parsing, read_table
 from hearthline.sources.topics import LISTING_TOPIC, FolderTopic, Topic, as_messages
 
-_RECORD_DDL = f"run_id bigint, seq int, page_num int, card_pos int, {listing_ddl()}"
-
-
-def read_crawl(spark: SparkSession, data_dir: str) -> Crawl:
-    return Crawl(
-        runs=read_table(spark, data_dir, "crawl_runs"),
-        search_pages=read_table(spark, data_dir, "search_pages"),
-        detail_pages=read_for_parsing(spark, data_dir, "detail_pages"),
-        replies=read_table(spark, data_dir, "model_replies"),
-    )
-
 
 def record_messages(records: DataFrame, runs: DataFrame) -> DataFrame:
     """One message per record, keyed by link. Message order is the run's start, then the run, then ``seq``."""
@@ -48,8 +36,8 @@ def record_messages(records: DataFrame, runs: DataFrame) -> DataFrame:
 class Extraction:
     """Publishes every crawl run once, however often the job is stopped and started.
 
-    Work goes in numbered sittings. A sitting first saves the list of its runs, then writes each output to a
-    folder named after it that appears whole or not at all, and lastly records its runs as done. A restart
+    Work goes in numbered sittings. A sitting first saves its runs and their trace, then writes each output to
+    a folder named after it that appears whole or not at all, and lastly records its runs as done. A restart
     completes an open sitting from what it saved before it takes new runs.
     """
 
@@ -62,7 +50,8 @@ class Extraction:
 
     def records(self) -> DataFrame:
         """The records of all sittings."""
-        return read_batches(self.spark, f"{self.folder}/records", _RECORD_DDL)
+        trace = self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.folder}/trace")
+        return listing_records(trace).drop("extras", "fate")
 
     def run(self, crawl: Crawl, only: Column | None = None) -> None:
         """Extract and publish the runs that are not done; given ``only``, just those that satisfy it."""
@@ -82,19 +71,15 @@ class Extraction:
         return f"{self.folder}/{output}/sitting-{sitting:06d}"
 
     def _sit(self, crawl: Crawl, sitting: int) -> None:
-        runs, pages = side_by_side(
-            self.spark,
-            lambda: save_once(crawl.runs, self._path("runs", sitting)),
-            lambda: materialize(walk_pages(crawl)),
-        )
-        cards = materialize(follow_cards(crawl, pages))
-        records = save_once(listing_records(cards), self._path("records", sitting))
+        runs = save_once(crawl.runs, self._path("runs", sitting))
+        trace = save_once(trace_runs(crawl), self._path("trace", sitting))
+        records = listing_records(trace)
         side_by_side(
             self.spark,
             lambda: self.topic.publish(record_messages(records, runs), f"sitting-{sitting:06d}"),
             lambda: save_snapshots(runs, records, f"{self.folder}/snapshots", sitting),
-            lambda: write_once(failed_cards(cards), self._path("quarantine/cards", sitting)),
-            lambda: write_once(failed_pages(pages), self._path("quarantine/pages", sitting)),
+            lambda: write_once(failed_cards(trace), self._path("quarantine/cards", sitting)),
+            lambda: write_once(failed_pages(trace), self._path("quarantine/pages", sitting)),
         )
         write_once(runs.select("run_id"), self._path("done", sitting))
 
@@ -129,12 +114,12 @@ def listing_extraction_resume(spark: SparkSession, data_dir: str, out_dir: str |
 def listing_extraction_lenient(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract without needless loss: a bad card drops only itself, and a failed model call keeps the floor plan."""
     folder = job_folder(spark, "listing_extraction_lenient", out_dir)
-    cards = materialize(follow_cards(read_crawl(spark, data_dir)))
-    records = listing_records(cards, lenient=True).withColumn("recovered", F.col("fate") == "skipped")
+    trace = materialize(trace_runs(read_crawl(spark, data_dir)))
+    records = listing_records(trace, lenient=True).withColumn("recovered", F.col("fate") == "skipped")
     saved, _ = side_by_side(
         spark,
         lambda: save_table(records.drop("fate"), f"{folder}/records"),
-        lambda: save_table(failed_cards(cards), f"{folder}/quarantine/cards"),
+        lambda: save_table(failed_cards(trace), f"{folder}/quarantine/cards"),
     )
     return saved.drop("extras")
 
@@ -143,7 +128,7 @@ def run_snapshot_export(spark: SparkSession, data_dir: str, out_dir: str | None
     """Save each finished run's records as a JSON snapshot, and describe the snapshots as read back."""
     folder = f"{job_folder(spark, 'run_snapshot_export', out_dir)}/snapshots"
     crawl = read_crawl(spark, data_dir)
-    save_snapshots(crawl.runs, listing_records(follow_cards(crawl)), folder)
+    save_snapshots(crawl.runs, listing_records(trace_runs(crawl)), folder)
     links = F.col("listings.link")
     return read_snapshots(spark, folder).select(
         "run_id",

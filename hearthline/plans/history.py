@@ -16,10 +16,9 @@ from hearthline.operators.ordered import SlicedWindow, following, group_size, po
 from hearthline.operators.price_index import fit_repeat_index
 from hearthline.operators.quantiles import Quantile, Tally, count_where
 from hearthline.operators.rows import last_per_key
-from hearthline.plans.messages import read_messages
+from hearthline.plans.inputs import read_messages, read_store
 from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, VALUE_COLUMNS
 from hearthline.sources.folders import job_folder, save_table
-from hearthline.sources.tables import read_table
 
 
 def listing_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +46,8 @@ def listing_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = altered.select("*", F.stack(F.lit(len(VALUE_COLUMNS)), *cells).alias("field", "old_value", "new_value"))
     old, new = F.col("old_value"), F.col("new_value")
     kind = F.when(~is_filled(new), "erased").when(~is_filled(old), "filled").otherwise("changed")
-    return fields.where(~old.eqNullSafe(new)).select(*MESSAGE_ID, "field", "link", "msg_time", old, new, kind.alias("kind"))
+    changes = fields.where(~old.eqNullSafe(new))
+    return changes.select(*MESSAGE_ID, "field", "link", "msg_time", old, new, kind.alias("kind"))
 
 
 def _known_values() -> Column:
@@ -56,7 +56,7 @@ def _known_values() -> Column:
 
 def listing_best_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair what failed model calls erased: keep the last real value of every field of each listing."""
-    stored = read_table(spark, data_dir, "stored_listings")
+    stored = read_store(spark, data_dir)
     # Stored rows get a null message order, which puts them before every message.
     entries = accepted_deliveries(read_messages(spark, data_dir)).unionByName(stored, allowMissingColumns=True)
     real = {name: (stored_pictures if name == "pictures" else empty_as_null)(F.col(name)) for name in VALUE_COLUMNS}
@@ -99,7 +99,8 @@ def weekly_market_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the market as of every Monday: the homes seen in the two weeks before, by district."""
     weeks = _last_of_week(delivery_facts(read_messages(spark, data_dir), "district", "price_gbp"))
     by_week = Window.partitionBy("link").orderBy("week")
-    placed = weeks.withColumns({"first": F.lag("week").over(by_week).isNull(), "next_week": F.lead("week").over(by_week)})
+    first, next_week = F.lag("week").over(by_week).isNull(), F.lead("week").over(by_week)
+    placed = weeks.withColumns({"first": first, "next_week": next_week})
     # A week's last message speaks for the next Monday, and for the one after unless a newer message does.
     monday = F.date_add("week", 7)
     cutoffs = F.when(F.col("next_week") == monday, F.array(monday)).otherwise(F.array(monday, F.date_add("week", 14)))
@@ -114,7 +115,9 @@ def weekly_market_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a weekly asking-price index from repeated sightings, free of changes in the mix of homes."""
     weeks = _last_of_week(priced_deliveries(read_messages(spark, data_dir)))
-    pairs = weeks.withColumn("later", F.lead(F.struct("week", "price_gbp")).over(Window.partitionBy("link").orderBy("week")))
+    by_week = Window.partitionBy("link").orderBy("week")
+    pairs = weeks.withColumn("later", F.lead(F.struct("week", "price_gbp")).over(by_week))
     earlier, later = F.col("price_gbp"), F.col("later.price_gbp")
     plausible = pairs.where((later <= 2 * earlier) & (earlier <= 2 * later))
-    return fit_repeat_index(plausible.select("week", F.col("later.week").alias("later_week"), F.log(later / earlier).alias("growth")))
+    growth = F.log(later / earlier).alias("growth")
+    return fit_repeat_index(plausible.select("week", F.col("later.week").alias("later_week"), growth))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hearthline.operators import valuation
 from hearthline.operators.enrich import source_columns, with_facts
 from hearthline.operators.folds import fold_of
+from hearthline.operators.joins import join_salted
 from hearthline.operators.messages import accepted_deliveries
 from hearthline.operators.segments import SEGMENT_FACTS, fit_segments, with_segment
-from hearthline.plans.messages import read_messages
-from hearthline.plans.store import stored_facts
+from hearthline.plans.inputs import read_messages, stored_facts
 from hearthline.schemas import MESSAGE_ORDER
 from hearthline.sources.folders import job_folder, materialize, save_table
 
@@ -40,14 +40,16 @@ def first_sightings(messages: DataFrame) -> DataFrame:
     A fall to less than half is a misreading rather than a cut.
     """
     texts = source_columns(valuation.VALUE_FACTS)
-    priced = with_facts(accepted_deliveries(messages, ["link", "price", *texts]), ["price_gbp"]).dropna(subset="price_gbp")
+    deliveries = with_facts(accepted_deliveries(messages, ["link", "price", *texts]), ["price_gbp"])
     sighting = F.struct(*MESSAGE_ORDER, "price_gbp", *texts)
-    amounts = materialize(priced.groupBy("link", "price_gbp").agg(F.min(sighting).alias("first")))
-    firsts = amounts.groupBy("link").agg(F.min("first").alias("first"))
-    later, asked = F.col("later_gbp"), F.col("first.price_gbp")
-    compared = firsts.join(amounts.select("link", F.col("price_gbp").alias("later_gbp")), "link")
-    labelled = compared.groupBy("link", "first").agg(F.bool_or((later < asked) & (later * 2 >= asked)).alias("was_cut"))
-    return with_facts(labelled.select("link", "first.*", "was_cut"), valuation.VALUE_FACTS).drop(*texts)
+    by_amount = deliveries.dropna(subset="price_gbp").groupBy("link", F.col("price_gbp").alias("any_gbp"))
+    amounts = materialize(by_amount.agg(F.min(sighting).alias("first")))
+    firsts = materialize(amounts.groupBy("link").agg(F.min("first").alias("first"), F.count("*").alias("amounts")))
+    compared = join_salted(amounts.drop("first"), firsts, ["link"], size="amounts", row_id="any_gbp")
+    later, asked = F.col("any_gbp"), F.col("first.price_gbp")
+    was_cut = F.bool_or((later < asked) & (later * 2 >= asked)).alias("was_cut")
+    labelled = compared.groupBy("link", "first").agg(was_cut).select("link", "first.*", "was_cut")
+    return with_facts(labelled, valuation.VALUE_FACTS).drop(*texts)
 
 
 def price_cut_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.operators.comparables import nearest_in_price
+from hearthline.operators.joins import lookup_side
 from hearthline.operators.median_polish import price_multipliers
 from hearthline.operators.quantiles import Quantile, Tally, count_where, mean, total
-from hearthline.operators.rows import lookup_side
-from hearthline.plans.store import stored_facts
+from hearthline.plans.inputs import stored_facts
 
 SIMILAR_HOMES = ("district", "property_type", "beds")
 MIN_PEERS = 5

@@ -9,13 +9,10 @@ from hearthline.functions.times import micros_between, utc_week
 from hearthline.operators.messages import count_messages, decode_messages, refused_messages
 from hearthline.operators.ordered import SlicedWindow, max_before, previous
 from hearthline.operators.rows import with_computed
+from hearthline.plans.inputs import read_messages
 from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID
 from hearthline.sources.folders import job_folder, materialize, save_table
-from hearthline.sources.tables import read_for_parsing, read_table
-
-
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "listing_messages")
+from hearthline.sources.tables import read_table
 
 
 def listing_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from hearthline.functions import urls
 from hearthline.functions.times import SECOND_US, micros_between, utc_day
 from hearthline.operators import pages
-from hearthline.operators.crawl import CARD_ID, follow_cards, frontier, walk_pages
-from hearthline.plans.extraction import read_crawl
-from hearthline.sources.folders import materialize
-from hearthline.sources.tables import read_for_parsing, read_table
+from hearthline.operators.crawl import CARD_ID, frontier, trace_runs, walk_pages
+from hearthline.plans.inputs import read_crawl, read_detail_pages, read_search_pages
+from hearthline.sources.tables import read_table
 
 DRIFT_BASELINE_DAYS = 7
 
@@ -21,18 +20,18 @@ def search_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_page_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each run's planned search pages to the stored fetches, and find where its results end."""
-    return walk_pages(read_crawl(spark, data_dir)).drop("cards")
+    return walk_pages(read_crawl(spark, data_dir)).drop("cards", "ended")
 
 
 def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every stored search page into listing cards with title, address and link."""
-    cards = pages.listing_cards(read_for_parsing(spark, data_dir, "search_pages"))
+    cards = pages.listing_cards(read_search_pages(spark, data_dir))
     return cards.select("search_id", "card_pos", "run_id", "page_num", "title", "address", "link", "complete")
 
 
 def gallery_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every image source of each page's gallery, and mark the large webp pictures that a listing keeps."""
-    return pages.image_sources(read_for_parsing(spark, data_dir, "detail_pages")).select(
+    return pages.image_sources(read_detail_pages(spark, data_dir)).select(
         "detail_id",
         "source_pos",
         urls.mime_subtype(F.col("type")).alias("subtype"),
@@ -43,17 +42,17 @@ def gallery_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_page_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the pictures and the floor plan of every detail page, or say why the page is unusable."""
-    return pages.page_media(read_for_parsing(spark, data_dir, "detail_pages"))
+    return pages.page_media(read_detail_pages(spark, data_dir))
 
 
 def details_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the details block out of each detail page, as markup and as plain text pieces."""
-    return pages.page_blocks(read_for_parsing(spark, data_dir, "detail_pages"))
+    return pages.page_blocks(read_detail_pages(spark, data_dir))
 
 
 def card_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each card whether it is sent, fails, or is lost to an earlier failure on its page."""
-    cards = follow_cards(read_crawl(spark, data_dir), with_pictures=False)
+    cards = trace_runs(read_crawl(spark, data_dir), with_pictures=False).dropna(subset="card_pos")
     return cards.select(*CARD_ID, "link", "detail_id", "error", "fate")
 
 
@@ -64,7 +63,7 @@ def _sent(answered: bool) -> Column:
 def recrawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the links to fetch again because their latest run gave no full record."""
     crawl = read_crawl(spark, data_dir)
-    cards = follow_cards(crawl, with_pictures=False).where(F.col("link").isNotNull())
+    cards = trace_runs(crawl, with_pictures=False).dropna(subset="link")
     reason = F.coalesce("error", F.when(F.col("fate") == "skipped", "skipped").otherwise("no_answer"))
     visits = cards.groupBy("run_id", "link").agg(
         F.bool_or(_sent(answered=True)).alias("succeeded"),
@@ -86,23 +85,21 @@ def recrawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each run how many pages and cards it handled and how many listings it lost."""
     crawl = read_crawl(spark, data_dir)
-    walked = materialize(walk_pages(crawl))
-    page_counts = walked.groupBy("run_id").agg(
-        F.count_if("used").alias("pages_used"), F.count_if(F.col("status") == "failed").alias("pages_failed")
-    )
-    card_counts = (
-        follow_cards(crawl, walked, with_pictures=False)
+    page_start = F.coalesce("card_pos", F.lit(1)) == 1
+    counts = (
+        trace_runs(crawl, with_pictures=False)
         .groupBy("run_id")
         .agg(
-            F.count("*").alias("cards"),
+            F.count_if(page_start & F.col("used")).alias("pages_used"),
+            F.count_if(F.col("status") == "failed").alias("pages_failed"),
+            F.count("card_pos").alias("cards"),
             *[F.count_if(F.col("fate") == fate).alias(fate) for fate in ("sent", "failed", "skipped")],
             F.count_if(_sent(answered=False)).alias("without_attributes"),
         )
     )
     duration = micros_between(F.col("started_at"), F.col("finished_at")) / SECOND_US
     runs = crawl.runs.join(read_table(spark, data_dir, "search_locations"), "location_id", "left")
-    report = runs.select("run_id", "place_name", duration.alias("duration_s")).join(page_counts, "run_id")
-    return report.join(card_counts, "run_id", "left").fillna(0, subset=card_counts.columns)
+    return runs.select("run_id", "place_name", duration.alias("duration_s")).join(counts, "run_id")
 
 
 def _daily_hits(scanned: DataFrame, **found: Column) -> DataFrame:
@@ -114,8 +111,8 @@ def _daily_hits(scanned: DataFrame, **found: Column) -> DataFrame:
 
 def selector_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect site redesigns: alert when a selector's daily match rate falls a tenth below the week before."""
-    searches = read_table(spark, data_dir, "search_pages").select("fetched_at", "html")
-    details = read_for_parsing(spark, data_dir, "detail_pages").select("fetched_at", "html")
+    searches = read_search_pages(spark, data_dir).select("fetched_at", "html")
+    details = read_detail_pages(spark, data_dir).select("fetched_at", "html")
     inside_root = ("gallery", "block", "thumbnail")
     search_hits = _daily_hits(
         pages.scan_search_pages(searches, ["has_container", "cards"]),

@@ -1,15 +1,16 @@
 """Jobs on the snapshots that earlier runs saved: load them, compare them, rebuild the store from them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.listings import stored_pictures
 from hearthline.functions.text import is_filled
 from hearthline.operators.ordered import SlicedWindow, following, previous
 from hearthline.operators.snapshots import dated_records, last_records, open_snapshots, records_of, unusable_files
+from hearthline.plans.inputs import read_store
 from hearthline.schemas import LISTING_COLUMNS, VALUE_COLUMNS
 from hearthline.sources.folders import job_folder, materialize, save_table, side_by_side
-from hearthline.sources.tables import read_for_parsing, read_table
+from hearthline.sources.tables import read_for_parsing
 
 
 def _opened(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,16 +79,14 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the listings that snapshots hold but that are missing from the store or differ there."""
     saved = last_records(dated_records(_opened(spark, data_dir)))
-    store = read_table(spark, data_dir, "stored_listings").withColumn("pictures", stored_pictures(F.col("pictures")))
+    store = read_store(spark, data_dir).withColumn("pictures", stored_pictures(F.col("pictures")))
     stored = F.col("stored")
-    differing = F.array_compact(
-        F.array(*[F.when(stored.isNotNull() & ~stored[name].eqNullSafe(F.col(name)), name) for name in sorted(VALUE_COLUMNS)])
-    )
+    names = [F.when(stored.isNotNull() & ~stored[name].eqNullSafe(F.col(name)), name) for name in sorted(VALUE_COLUMNS)]
     compared = saved.join(store.select("link", F.struct(*VALUE_COLUMNS).alias("stored")), "link", "left")
     return compared.where(~stored.eqNullSafe(F.struct(*VALUE_COLUMNS))).select(
         "link",
         F.when(stored.isNull(), "missing").otherwise("different").alias("finding"),
-        differing.alias("differing"),
+        F.array_compact(F.array(*names)).alias("differing"),
         "snapshot_id",
         "taken_at",
     )

@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from hearthline.functions import prompts, urls
 from hearthline.functions.listings import listing_json, message_text
 from hearthline.operators import crawl, messages, model_calls, pages, users
-from hearthline.plans.extraction import read_crawl
-from hearthline.plans.messages import read_messages
-from hearthline.plans.users import checked_responses
+from hearthline.plans.inputs import (
+    checked_responses,
+    read_crawl,
+    read_detail_pages,
+    read_messages,
+    read_replies,
+    read_search_pages,
+    read_store,
+)
 from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID, USER_COLUMNS
 from hearthline.sources.folders import job_folder
 from hearthline.sources.listing_store import CatalogStore
-from hearthline.sources.tables import read_for_parsing, read_table
+from hearthline.sources.tables import read_table
 
 
 def fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +34,18 @@ def fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each search fetch has a results container; null if it failed to load."""
-    fetches = read_for_parsing(spark, data_dir, "search_pages").select("search_id", "html")
+    fetches = read_search_pages(spark, data_dir).select("search_id", "html")
     return pages.scan_search_pages(fetches, ["has_container"])
 
 
 def cards_before_last_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that each run reaches before its results end."""
-    return crawl.used_cards(crawl.walk_pages(read_crawl(spark, data_dir)))
+    used = crawl.walk_pages(read_crawl(spark, data_dir)).where("used").select("run_id", "page_num", "cards")
+    return pages.explode_cards(used).dropna(subset="card_pos")
 
 
 def _detail_parts(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
-    return pages.scan_detail_pages(read_for_parsing(spark, data_dir, "detail_pages").select("detail_id", "html"), parts)
+    return pages.scan_detail_pages(read_detail_pages(spark, data_dir).select("detail_id", "html"), parts)
 
 
 def detail_page_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,42 +61,43 @@ def floor_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every used card beside the media of its run's last fetch of its link."""
-    stored = read_crawl(spark, data_dir)
-    return crawl.used_cards(crawl.walk_pages(stored)).join(crawl.last_detail_fetches(stored), ["run_id", "link"], "left")
+    fetches = crawl.last_detail_fetches(read_crawl(spark, data_dir))
+    return cards_before_last_page(spark, data_dir).join(fetches, ["run_id", "link"], "left")
 
 
 def sent_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of each used page that come before its first failure."""
-    cards = crawl.follow_cards(read_crawl(spark, data_dir), with_pictures=False)
+    cards = crawl.trace_runs(read_crawl(spark, data_dir), with_pictures=False)
     return cards.where(F.col("fate") == "sent").select(*crawl.CARD_ID, "link", "detail_id")
 
 
 def merged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in crawl order, with the unasked members of their answers, before anything is published."""
-    return crawl.listing_records(crawl.follow_cards(read_crawl(spark, data_dir))).drop("fate")
+    return crawl.listing_records(crawl.trace_runs(read_crawl(spark, data_dir))).drop("fate")
 
 
 def extraction_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt for each page that gets as far as the model."""
-    asked = model_calls.asked_markup(read_for_parsing(spark, data_dir, "detail_pages"))
+    asked = model_calls.asked_markup(read_detail_pages(spark, data_dir))
     return asked.select("detail_id", prompts.extraction_prompt(F.col("markup")).alias("prompt"))
 
 
 def reply_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model wrote in each answered call, with and without its code fence."""
-    calls = model_calls.settle_calls(read_table(spark, data_dir, "model_replies")).where(F.col("outcome") == "answered")
+    calls = model_calls.settle_calls(read_replies(spark, data_dir)).where(F.col("outcome") == "answered")
     unfenced = prompts.strip_code_fence(F.col("text")).alias("unfenced")
     return model_calls.with_reply_text(calls).select("detail_id", "text", unfenced)
 
 
 def encoded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message bytes of every stored listing."""
-    return read_table(spark, data_dir, "stored_listings").select("link", listing_json().cast("binary").alias("msg_value"))
+    return read_store(spark, data_dir).select("link", listing_json().cast("binary").alias("msg_value"))
 
 
 def message_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of every delivery as text."""
-    return read_table(spark, data_dir, "listing_messages").select(*MESSAGE_ID, message_text(F.col("msg_value")).alias("text"))
+    deliveries = read_table(spark, data_dir, "listing_messages")
+    return deliveries.select(*MESSAGE_ID, message_text(F.col("msg_value")).alias("text"))
 
 
 def decoded_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +112,8 @@ def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seeded_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The store as a consumer finds it at its start: registered in the catalog, with the earlier rows kept."""
-    store = CatalogStore(spark, f"{job_folder(spark, 'seeded_store', out_dir)}/store")
-    store.seed(read_table(spark, data_dir, "stored_listings"))
+    store = CatalogStore.under_free_name(spark, f"{job_folder(spark, 'seeded_store', out_dir)}/store")
+    store.seed(read_store(spark, data_dir))
     store.ensure()
     return spark.table(store.name)
 

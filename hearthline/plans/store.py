@@ -5,26 +5,25 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.listings import listing_json, message_text
 from hearthline.functions.text import is_filled
-from hearthline.operators.enrich import AMOUNTS, FEATURES, listing_facts
+from hearthline.operators.enrich import AMOUNTS, FEATURES
 from hearthline.operators.messages import current_listings, decode_messages, refused_messages
+from hearthline.plans.inputs import read_store, stored_facts
 from hearthline.schemas import LISTING_COLUMNS, TEXT_COLUMNS, VALUE_COLUMNS
 from hearthline.sources.folders import job_folder, save_table, side_by_side, unique_suffix
-from hearthline.sources.tables import read_for_parsing, read_table, table_path
+from hearthline.sources.tables import read_for_parsing, table_path
 from hearthline.sources.topics import LISTING_TOPIC, FolderTopic, as_messages
 
 
-def stored_facts(spark: SparkSession, data_dir: str, *facts: str) -> DataFrame:
-    """``link`` and the named facts of every stored listing."""
-    return listing_facts(read_for_parsing(spark, data_dir, "stored_listings"), *facts)
-
-
 def merge_listings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Both tables' links, each with its incoming row if it has one, and the ``action`` that this amounts to."""
     old, new = F.col("old"), F.col("new")
     values = F.struct(*VALUE_COLUMNS)
     both = stored.select("link", values.alias("old")).join(incoming.select("link", values.alias("new")), "link", "full")
     action = (
-        F.when(old.isNull(), "inserted").when(new.isNull(), "untouched").when(old == new, "unchanged").otherwise("updated")
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "untouched")
+        .when(old == new, "unchanged")
+        .otherwise("updated")
     )
     merged = both.select("link", F.coalesce(new, old).alias("row"), action.alias("action"))
     return merged.select("link", "row.*", "action").select(*LISTING_COLUMNS, "action")
@@ -38,7 +37,7 @@ def listing_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     folder = job_folder(spark, "listing_store_merge", out_dir)
     messages = read_for_parsing(spark, data_dir, "listing_messages")
-    merged = merge_listings(read_table(spark, data_dir, "stored_listings"), current_listings(messages))
+    merged = merge_listings(read_store(spark, data_dir), current_listings(messages))
     path = table_path(folder, "stored_listings")
     side_by_side(
         spark,
@@ -57,7 +56,7 @@ def store_messages(listings: DataFrame) -> DataFrame:
 def listing_store_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the whole store as JSON messages, to fill a new topic, and return them as read back."""
     topic = FolderTopic(f"{job_folder(spark, 'listing_store_publish', out_dir)}/topics", LISTING_TOPIC)
-    topic.publish(store_messages(read_table(spark, data_dir, "stored_listings")), f"store-{unique_suffix()}")
+    topic.publish(store_messages(read_store(spark, data_dir)), f"store-{unique_suffix()}")
     text = message_text(F.col("msg_value"))
     return topic.read(spark).select(
         message_text(F.col("msg_key")).alias("link"),
@@ -68,7 +67,7 @@ def listing_store_publish(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def store_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the store's text columns, keeping values that never arrived apart from those that were not found."""
-    cells = read_table(spark, data_dir, "stored_listings").unpivot([], list(TEXT_COLUMNS), "field", "value")
+    cells = read_store(spark, data_dir).unpivot([], list(TEXT_COLUMNS), "field", "value")
     # One weightless row per column keeps it in the profile of an empty store.
     every_field = spark.range(1).select(F.explode(F.lit(list(TEXT_COLUMNS))), F.lit(None), F.lit(0))
     counts = cells.groupBy("field", "value").count().union(every_field)

@@ -7,10 +7,8 @@ from hearthline.functions.times import utc_day, utc_week
 from hearthline.operators.link_filter import save_link_filter, with_maybe_stored
 from hearthline.operators.messages import accepted_messages
 from hearthline.operators.pages import listing_cards
-from hearthline.plans.messages import read_messages
-from hearthline.plans.store import stored_facts
+from hearthline.plans.inputs import read_messages, read_search_pages, read_store, stored_facts
 from hearthline.sources.folders import job_folder, save_table
-from hearthline.sources.tables import read_for_parsing, read_table
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 DISTINCT_SKETCH_BITS = 14
@@ -26,8 +24,8 @@ HOT_LINK_SHARE = 0.0075
 def seen_link_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save a compact summary of the stored links, and tell from it which crawled links may be known already."""
     path = f"{job_folder(spark, 'seen_link_filter', out_dir)}/link_filter"
-    save_link_filter(read_table(spark, data_dir, "stored_listings"), path)
-    cards = listing_cards(read_for_parsing(spark, data_dir, "search_pages")).dropna(subset="link")
+    save_link_filter(read_store(spark, data_dir), path)
+    cards = listing_cards(read_search_pages(spark, data_dir)).dropna(subset="link")
     return with_maybe_stored(cards.groupBy("link").agg(F.count("*").alias("cards")), path)
 
 

@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.times import age_on, leading_date
-from hearthline.operators.users import check_responses, flat_users, latest_profiles, skipped_responses
+from hearthline.operators.users import flat_users, latest_profiles, skipped_responses
+from hearthline.plans.inputs import checked_responses
 from hearthline.sources.folders import job_folder, save_table
-from hearthline.sources.tables import read_for_parsing
 
 AGE_BAND_YEARS = 10
 
 
-def checked_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_responses(read_for_parsing(spark, data_dir, "user_responses"))
-
-
 def user_response_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the profile responses that the user feed skips, with the reason."""
     skipped = skipped_responses(checked_responses(spark, data_dir)).distinct()

@@ -53,6 +53,7 @@ def text_ddl(columns: Iterable[str]) -> str:
     return ", ".join(f"`{name}` string" for name in columns)
 
 
+# The first column of each table is its id, or a part of it.
 TABLES = {
     "search_locations": "location_id bigint, slug string, place_name string",
     "crawl_runs": "run_id bigint, location_id bigint, started_at timestamp, finished_at timestamp",
@@ -66,7 +67,7 @@ TABLES = {
         "msg_offset bigint, msg_partition int, topic string, msg_key binary, msg_value binary, "
         "msg_time timestamp, time_type int"
     ),
-    "stored_listings": listing_ddl(),
+    "stored_listings": listing_ddl(("link", *VALUE_COLUMNS)),
     "snapshot_files": "snapshot_id bigint, location_id bigint, file_name string, file_text string",
     "user_responses": (
         "request_id bigint, feed_run_id bigint, run_started_at timestamp, requested_at timestamp, body string"

@@ -1,17 +1,43 @@
-"""A Spark session with the settings that suit these jobs. The library also runs in any other session."""
+"""Session settings. The library runs in any session; ``build_session`` makes one that suits it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+
+class Threshold(NamedTuple):
+    """A size at which an operator changes its strategy. No result depends on it."""
+
+    key: str
+    default: int
+
+    def get(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# The rows of one key that a task takes, in a window or a join, before the key is split.
+SLICE_ROWS = Threshold("spark.hearthline.sliceRows", 50_000)
+# The counted rows up to which a narrow lookup table is broadcast.
+BROADCAST_ROWS = Threshold("spark.hearthline.broadcastRows", 1_000_000)
+# The distinct values up to which exact quantiles are taken without a histogram first.
+DIRECT_QUANTILE_VALUES = Threshold("spark.hearthline.directQuantileValues", 200_000)
+# The edges at which contraction stops and one task joins up what is left of a graph.
+FINISH_EDGES = Threshold("spark.hearthline.finishEdges", 50_000)
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a join's oversized partitions even where that costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compressed markup and JSON hold much work per byte, so even small inputs deserve several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every Column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans, and these have more generated classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -19,3 +45,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which chooses it."""
     builder = SparkSession.builder.appName("hearthline").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself, for the length of a ``with`` block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,5 +1,8 @@
 """The listing store: one row per link, in the Spark catalog or in Cassandra."""
 
+import hashlib
+import json
+import logging
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ORDER, VALUE_COLUMNS, li
 from hearthline.sources.folders import make_folder, qualified
 from hearthline.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 NAMESPACE = "property_streams"
 TABLE = "properties"
 
@@ -45,10 +50,27 @@ class CatalogStore:
         self.path = qualified(spark, path)
         self.rows = KeyedTable(spark, f"{self.path}/{TABLE}", _LOG_DDL, ["link"], MESSAGE_ORDER)
 
+    @classmethod
+    def under_free_name(cls, spark: SparkSession, path: str) -> "CatalogStore":
+        """The store at a path under the usual name or, if another store has that, under one made from the path."""
+        store = cls(spark, path)
+        if store._name_is_taken():
+            store = cls(spark, path, table=f"{TABLE}_{hashlib.sha256(store.path.encode()).hexdigest()[:12]}")
+            log.info("%s.%s belongs to another store, so %s is registered as %s", NAMESPACE, TABLE, path, store.name)
+        return store
+
+    def _name_is_taken(self) -> bool:
+        if not self.spark.catalog.tableExists(f"{self.name}_log"):
+            return self.spark.catalog.tableExists(self.name)
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self.name}_log AS JSON").first()[0]
+        return not qualified(self.spark, json.loads(description)["location"]).startswith(f"{self.rows.path}/")
+
     def ensure(self) -> None:
+        if self._name_is_taken():
+            raise ValueError(f"{self.name} already names a table that is not the store in {self.path}.")
         location = self.rows.location()
         make_folder(self.spark, location)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_sql_text(self.path)}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name}_log ({_LOG_DDL}) USING parquet "
             f"OPTIONS (recursiveFileLookup true) LOCATION {_sql_text(location)}"
@@ -103,7 +125,9 @@ class CassandraStore:
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} "
             f"WITH DBPROPERTIES (class = 'SimpleStrategy', replication_factor = '{self.replicas}')"
         )
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({listing_ddl()}) USING cassandra PARTITIONED BY (link)")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({listing_ddl()}) USING cassandra PARTITIONED BY (link)"
+        )
 
     def upsert(self, listings: DataFrame, batch_name: str | None = None) -> None:
         newest = last_per_key(listings.select(*LISTING_COLUMNS, *MESSAGE_ORDER), ["link"], MESSAGE_ORDER)

@@ -7,47 +7,54 @@ from hearthline.functions.listings import listing_json
 from hearthline.functions.times import snapshot_name
 from hearthline.operators.rows import last_per_key
 from hearthline.schemas import listing_ddl
-from hearthline.sources.folders import children, no_rows, write_once
+from hearthline.session import default_settings, shuffle_partitions
+from hearthline.sources.folders import children, no_rows, read_batches, write_once
 
 
 def save_snapshots(runs: DataFrame, records: DataFrame, folder: str, save: int | None = None) -> None:
-    """Write the snapshot of every finished run to ``folder/save=N/run_id=R/snapshot_name=NAME``.
+    """Write the snapshot of every finished run to ``folder/save=N/snapshot=NAME.RUN_ID``.
 
     A run without records gets an empty array. A run's records come from its few planned pages, so the array
     is small. Each call is a new numbered save: saving a run again supersedes its earlier snapshot and touches
     no other file. Repeating an explicit ``save`` number does nothing.
     """
+    spark = runs.sparkSession
     numbered = F.struct("seq", listing_json(F.col("extras")).alias("text"))
     arrays = records.groupBy("run_id").agg(F.sort_array(F.collect_list(numbered))["text"].alias("texts"))
-    finished = runs.where(F.col("finished_at").isNotNull()).join(arrays, "run_id", "left")
+    finished = runs.dropna(subset="finished_at").join(arrays, "run_id", "left")
     files = finished.select(
         F.concat(F.lit("["), F.concat_ws(",", "texts"), F.lit("]")).alias("value"),
-        "run_id",
-        snapshot_name(F.col("finished_at")).alias("snapshot_name"),
+        F.concat_ws(".", snapshot_name(F.col("finished_at")), "run_id").alias("snapshot"),
     )
     if save is None:
-        saves = [int(name.removeprefix("save=")) for name in children(runs.sparkSession, folder)]
-        save = max(saves, default=-1) + 1
-    # The cost lies in opening files, not in their bytes, so every core should take part.
-    tasks = runs.sparkSession.sparkContext.defaultParallelism
-    write_once(files.repartition(tasks, "run_id"), f"{folder}/save={save}", "text", ["run_id", "snapshot_name"])
+        save = max((int(name.removeprefix("save=")) for name in children(spark, folder)), default=-1) + 1
+    # The cost lies in opening files, not in their bytes, so adaptive execution must not merge these tasks.
+    write_once(files.repartition(shuffle_partitions(spark), "snapshot"), f"{folder}/save={save}", "text", ["snapshot"])
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's last saved snapshot: ``run_id``, ``snapshot_name`` and the array of its ``listings``."""
-    files = spark.read.text(folder)
-    if "run_id" not in files.columns:
-        files = no_rows(spark, "value string, save int, run_id bigint, snapshot_name string")
-    listings = F.from_json("value", f"array<struct<{listing_ddl()}>>").alias("listings")
-    return last_per_key(files, ["run_id"], ["save"]).select(F.col("run_id").cast("bigint"), "snapshot_name", listings)
-
-
-def read_snapshot_files(spark: SparkSession, folder: str, location_id: int) -> DataFrame:
-    """A folder of one location's loose ``*.json`` snapshots, in the shape of the ``snapshot_files`` table."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("snapshot_id"),
+    # By default Spark starts a task for every folder that it lists.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+    with default_settings(spark, listing_tasks):
+        files = spark.read.text(folder)
+    if "snapshot" not in files.columns:
+        files = no_rows(spark, "value string, save int, snapshot string")
+    named = files.withColumn("run_id", F.substring_index("snapshot", ".", -1).cast("bigint"))
+    return last_per_key(named, ["run_id"], ["save"]).select(
+        "run_id",
+        F.substring_index("snapshot", ".", 1).alias("snapshot_name"),
+        F.from_json("value", f"array<struct<{listing_ddl()}>>").alias("listings"),
+    )
+
+
+def import_snapshot_files(spark: SparkSession, folder: str, location_id: int, table_dir: str) -> None:
+    """Append one location's loose ``*.json`` snapshots to a ``snapshot_files`` table, unless they are in it."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
+        F.xxhash64(F.lit(location_id), "_metadata.file_name").alias("snapshot_id"),
         F.lit(location_id).cast("bigint").alias("location_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("file_text"),
     )
+    known = read_batches(spark, table_dir, "snapshot_id bigint")
+    files.join(known, "snapshot_id", "left_anti").write.mode("append").parquet(table_dir)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.schemas import TABLES
 from hearthline.sources.folders import is_file, write_once
 
-BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+_MIN_BUSY_CORES = 0.7
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,28 +24,26 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """Read a table whose rows are costly to parse.
 
     Markup and JSON compress so well that a few megabytes, which Spark reads as one task, hold seconds of
-    work. A table that would leave most cores idle is dealt out by its id; a larger one is never shuffled.
+    work. A table that would leave many cores idle is dealt out by its id; a larger one is never shuffled.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if 2 * table.rdd.getNumPartitions() < cores:
+    if table.rdd.getNumPartitions() < _MIN_BUSY_CORES * cores:
         return table.repartition(cores, table.columns[0])
     return table
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str, batches: int = 1) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: str, batches: int = 1, **options: bool) -> DataFrame:
     """Follow a folder of Parquet files, taking the files that are already there in about ``batches`` steps."""
     per_batch = MAX_FILES_PER_BATCH
     if batches > 1:
-        backlog = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path).inputFiles()
+        backlog = spark.read.schema(schema).options(**options).parquet(path).inputFiles()
         per_batch = min(per_batch, math.ceil(len(backlog) / batches) or per_batch)
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch).parquet(path)
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=per_batch, **options).parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = BACKLOG_BATCHES
-) -> DataFrame:
-    """Read a table as a stream, from its beginning.
+def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = 2) -> DataFrame:
+    """Read a table as a stream, from its beginning, taking what it holds now in about ``batches`` steps.
 
     A folder is followed where it lies. A stream cannot stop in the middle of a file, so a table that is a
     single file is first cut into several below ``work_dir``, once.

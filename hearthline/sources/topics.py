@@ -6,7 +6,6 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.schemas import MESSAGE_ORDER
 from hearthline.sources.folders import make_folder, read_batches, write_once
 from hearthline.sources.tables import stream_folder
 
@@ -15,6 +14,8 @@ USER_TOPIC = "users_created"
 
 MESSAGE_DDL = "msg_key binary, msg_value binary, msg_time timestamp, msg_partition bigint, msg_offset bigint"
 
+_ORIGIN_HEADER = "hearthline-origin"
+
 
 def as_messages(rows: DataFrame, key: Column, text: Column, time: Column, source: Column, number: Column) -> DataFrame:
     """Wrap JSON texts as UTF-8 messages.
@@ -48,7 +49,6 @@ class FolderTopic:
 
     root: str
     name: str
-    backlog_batches: int = 1
 
     @property
     def path(self) -> str:
@@ -62,7 +62,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         make_folder(spark, self.path)
-        return stream_folder(spark, self.path, MESSAGE_DDL, self.backlog_batches)
+        return stream_folder(spark, self.path, MESSAGE_DDL, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ class KafkaTopic:
     max_messages_per_batch: int = 50_000_000
 
     def _options(self, **own: str | int) -> dict:
-        return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
+        return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **own, **self.options}
 
     def publish(self, messages: DataFrame, batch_name: str) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._options(topic=self.name)).save()
@@ -91,17 +91,20 @@ class KafkaTopic:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages in the Kafka sink's columns. One task sends each source, in order, so the offsets keep that order."""
-    in_order = messages.repartition("msg_partition").sortWithinPartitions(*MESSAGE_ORDER)
-    return in_order.selectExpr("msg_key AS key", "msg_value AS value")
+    """Messages in the Kafka sink's columns. Tasks send in parallel, so the message order travels in a header."""
+    origin = F.to_json(F.array(F.unix_micros("msg_time"), "msg_partition", "msg_offset")).cast("binary")
+    headers = F.array(F.struct(F.lit(_ORIGIN_HEADER).alias("key"), origin.alias("value")))
+    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), headers.alias("headers"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as messages."""
-    return records.selectExpr(
-        "key AS msg_key",
-        "value AS msg_value",
-        "timestamp AS msg_time",
-        "CAST(partition AS bigint) AS msg_partition",
-        "offset AS msg_offset",
+    """Rows of the Kafka source as messages. Those of other producers are ordered by the broker's own columns."""
+    header = F.get(F.filter("headers", lambda header: header["key"] == _ORIGIN_HEADER), 0)
+    origin = F.from_json(header["value"].cast("string"), "array<bigint>")
+    return records.select(
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.coalesce(F.timestamp_micros(F.get(origin, 0)), "timestamp").alias("msg_time"),
+        F.coalesce(F.get(origin, 1), "partition").alias("msg_partition"),
+        F.coalesce(F.get(origin, 2), "offset").alias("msg_offset"),
     )

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.messages import admitted, decode_messages
 from hearthline.operators.rows import cached
-from hearthline.plans.extraction import Extraction, read_crawl
+from hearthline.plans.extraction import Extraction
+from hearthline.plans.inputs import read_crawl, read_store
 from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ORDER
 from hearthline.sources.folders import job_folder, read_batches, side_by_side, unique_suffix, write_once
 from hearthline.sources.listing_store import CatalogStore, ListingStore
-from hearthline.sources.tables import read_table, stream_table
+from hearthline.sources.tables import stream_table
 from hearthline.sources.topics import LISTING_TOPIC, FolderTopic
 from hearthline.streaming.runner import CAUGHT_UP, Until, batch_name, run_stream
 
 MAIN_POSITION = "main"
+BACKLOG_BATCHES = 3
 
 _QUARANTINE_DDL = "msg_time timestamp, msg_partition bigint, msg_offset bigint, reason string, msg_value binary"
 _LEDGER_DDL = "msg_partition bigint, deliveries bigint, refused bigint, last_offset bigint, batch_id bigint"
@@ -70,13 +72,17 @@ class Consumer:
 
 def catalog_consumer(spark: SparkSession, folder: str) -> Consumer:
     """A consumer whose store lies in its own folder."""
-    return Consumer(spark, CatalogStore(spark, f"{folder}/store"), folder)
+    return Consumer(spark, CatalogStore.under_free_name(spark, f"{folder}/store"), folder)
+
+
+def _stored_topic(consumer: Consumer, data_dir: str) -> DataFrame:
+    return stream_table(consumer.spark, data_dir, "listing_messages", consumer.folder, BACKLOG_BATCHES)
 
 
 def listing_consumer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Consume the listing topic into the store, and return the store: each link's last accepted message."""
     consumer = catalog_consumer(spark, job_folder(spark, "listing_consumer", out_dir))
-    consumer.run(stream_table(spark, data_dir, "listing_messages", consumer.folder))
+    consumer.run(_stored_topic(consumer, data_dir))
     return consumer.store.read()
 
 
@@ -85,8 +91,8 @@ def listing_consumer_replay(spark: SparkSession, data_dir: str, out_dir: str | N
     consumer = catalog_consumer(spark, job_folder(spark, "listing_consumer_replay", out_dir))
     _, messages = side_by_side(
         spark,
-        lambda: consumer.store.seed(read_table(spark, data_dir, "stored_listings")),
-        lambda: stream_table(spark, data_dir, "listing_messages", consumer.folder),
+        lambda: consumer.store.seed(read_store(spark, data_dir)),
+        lambda: _stored_topic(consumer, data_dir),
     )
     consumer.run(messages, until=Until(batches=1))
     consumer.run(messages, position=f"replay-{unique_suffix()}")
@@ -96,7 +102,7 @@ def listing_consumer_replay(spark: SparkSession, data_dir: str, out_dir: str | N
 def listing_consumer_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop the consumer after a batch, resume it, and return its ledger per partition over both sittings."""
     consumer = catalog_consumer(spark, job_folder(spark, "listing_consumer_resume", out_dir))
-    messages = stream_table(spark, data_dir, "listing_messages", consumer.folder)
+    messages = _stored_topic(consumer, data_dir)
     consumer.run(messages, until=Until(batches=1))
     consumer.run(messages)
     totals = (
@@ -130,7 +136,7 @@ def crawl_to_store(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     side_by_side(
         spark,
         lambda: Extraction(spark, topic, folder).run(read_crawl(spark, data_dir)),
-        lambda: consumer.store.seed(read_table(spark, data_dir, "stored_listings")),
+        lambda: consumer.store.seed(read_store(spark, data_dir)),
     )
     consumer.run(topic.stream(spark))
     return consumer.store.rows.read().select(*LISTING_COLUMNS, F.col("msg_partition").alias("run_id"))

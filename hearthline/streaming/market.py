@@ -11,9 +11,10 @@ from hearthline.functions.times import DAY_S, SECOND_US, micros_between, period_
 from hearthline.operators.enrich import delivery_facts, priced_deliveries
 from hearthline.operators.messages import accepted_deliveries
 from hearthline.operators.rows import cached, last_per_key
+from hearthline.plans.inputs import read_store
 from hearthline.schemas import MESSAGE_ID, MESSAGE_ORDER
 from hearthline.sources.folders import job_folder, side_by_side
-from hearthline.sources.tables import read_table, stream_table
+from hearthline.sources.tables import stream_table
 from hearthline.streaming.live_table import LiveTable, keep_current
 from hearthline.streaming.runner import CAUGHT_UP, Until, run_stream
 
@@ -30,7 +31,7 @@ def stream_new_listings(
     deliveries = accepted_deliveries(stream_table(spark, data_dir, "listing_messages", folder), ["link", *shown])
     first = F.min_by(F.struct(F.col("msg_time").alias("first_seen"), *shown), F.struct(*MESSAGE_ORDER))
     sightings = deliveries.groupBy("link").agg(first.alias("first")).select("link", "first.*")
-    stored = read_table(spark, data_dir, "stored_listings").select("link")
+    stored = read_store(spark, data_dir).select("link")
     table = LiveTable(spark, f"{folder}/table", sightings.schema.toDDL(), ["link"])
 
     def announce(batch: DataFrame, batch_id: int) -> None:
@@ -79,7 +80,9 @@ def merge_spells(spells: DataFrame) -> DataFrame:
     seen_until = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     flagged = spells.withColumn("starts", micros_between(seen_until, F.col("first_seen")) > SPELL_GAP_S * SECOND_US)
     spell = F.struct(
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("messages").alias("messages")
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("messages").alias("messages"),
     )
     numbered = flagged.withColumn("number", F.count_if("starts").over(in_time))
     merged = numbered.groupBy("link", "number").agg(spell.alias("spell"))
@@ -108,10 +111,11 @@ def stream_market_spells(
     return table.read().select("link", F.inline("spells"))
 
 
-def _contribution(offer: Column, sign: int) -> Column:
-    price = offer["price_gbp"]
+def _contribution(offer: str, sign: int) -> Column:
+    """What an offer adds to the sums of its district, or with a negative sign takes from them."""
+    price = F.col(offer)["price_gbp"]
     return F.struct(
-        offer["district"].alias("district"),
+        F.col(offer)["district"].alias("district"),
         F.lit(sign).alias("listings"),
         (sign * price.isNotNull().cast("int")).alias("priced"),
         (sign * F.coalesce(price, F.lit(0))).alias("total_gbp"),
@@ -138,7 +142,7 @@ def stream_district_prices(
         with cached(last_per_key(batch, ["link"], ["offer"])) as fresh:
             compared = fresh.join(links.before(batch_id, fresh).toDF("link", "held"), "link", "left")
             with cached(compared.where(F.col("held").isNull() | (F.col("offer") > F.col("held")))) as newer:
-                moves = newer.select(F.inline(F.array(_contribution(F.col("offer"), 1), _contribution(F.col("held"), -1))))
+                moves = newer.select(F.inline(F.array(_contribution("offer", 1), _contribution("held", -1))))
                 entries = figures.before(batch_id).drop("mean_gbp").unionByName(moves.dropna(subset="district"))
                 totals = entries.groupBy("district").agg(*[F.sum(name).alias(name) for name in sums])
                 side_by_side(

@@ -54,9 +54,10 @@ def stream_model_error_rate(
 ) -> DataFrame:
     """Alert when at least half of the attempts to reach the model fail within a sliding hour."""
     folder = job_folder(spark, "stream_model_error_rate", out_dir)
-    replies = stream_table(spark, data_dir, "model_replies", folder).select("detail_id", "attempt", "sent_at", "http_status")
+    replies = stream_table(spark, data_dir, "model_replies", folder)
     counts = (
-        replies.dropDuplicates(["detail_id", "attempt"])
+        replies.select("detail_id", "attempt", "sent_at", "http_status")
+        .dropDuplicates(["detail_id", "attempt"])
         .groupBy(F.window("sent_at", "1 hour", "15 minutes"))
         .agg(F.count("*").alias("attempts"), F.count_if(~F.col("http_status").eqNullSafe(OK)).alias("errors"))
     )

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hearthline.session import default_settings
 from hearthline.sources.folders import qualified
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -33,23 +34,10 @@ class Until:
 CAUGHT_UP = Until()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself, for the length of a ``with`` block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @contextmanager
 def _started(spark: SparkSession, writer: DataStreamWriter, position_dir: str) -> Iterator[StreamingQuery]:
     mounted = qualified(spark, position_dir).startswith("file:")
-    with _defaults(spark, _STATE_SETTINGS | (_MOUNTED_SETTINGS if mounted else {})):
+    with default_settings(spark, _STATE_SETTINGS | (_MOUNTED_SETTINGS if mounted else {})):
         query = writer.option("checkpointLocation", position_dir).start()
     try:
         yield query
@@ -75,7 +63,7 @@ def run_stream(
         for _ in range(until.batches):
             # The first trigger fires at once and the second never, which leaves a clean moment to stop.
             with _started(spark, writer.trigger(processingTime="100000 days"), position_dir) as query:
-                while query.lastProgress is None and not query.awaitTermination(0.05):
+                while not query.awaitTermination(0.05) and not query.status["message"].startswith("Waiting"):
                     continue
     else:
         live = until.forever or until.seconds is not None

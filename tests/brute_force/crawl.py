@@ -5,7 +5,18 @@ from collections import Counter
 
 from hearthline.schemas import ATTRIBUTES, LISTING_COLUMNS
 from tests.brute_force import pages
-from tests.brute_force.common import INVALID, as_listing, as_stored, as_text, grouped, lower, pick, refusal, strict, trim
+from tests.brute_force.common import (
+    INVALID,
+    as_listing,
+    as_stored,
+    as_text,
+    grouped,
+    lower,
+    pick,
+    refusal,
+    strict,
+    trim,
+)
 
 
 def model_call_outcomes(tables):

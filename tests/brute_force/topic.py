@@ -9,7 +9,19 @@ from statistics import median
 import numpy as np
 
 from hearthline.schemas import LISTING_COLUMNS, VALUE_COLUMNS
-from tests.brute_force.common import as_listing, as_stored, connected, district, grouped, monday, once, pick, price, refusal, tolerant
+from tests.brute_force.common import (
+    as_listing,
+    as_stored,
+    connected,
+    district,
+    grouped,
+    monday,
+    once,
+    pick,
+    price,
+    refusal,
+    tolerant,
+)
 
 WEEK, FORTNIGHT = timedelta(days=7), timedelta(days=14)
 ENVELOPE = ("msg_partition", "msg_offset", "msg_time")

@@ -3,8 +3,8 @@ import os
 import pytest
 
 from hearthline.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_rows import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,17 +31,17 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(spark, tmp_path_factory):
-    from tests.odd_rows import odd_tables
-    from tests.support import write_tables
+def large_sample_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
-    from tests.support import write_tables
-
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
