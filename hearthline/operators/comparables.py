@@ -30,7 +30,8 @@ def nearest_in_price(listings: DataFrame, peer_keys: Sequence[str], count: int)
         return F.struct(F.abs(gap).alias("distance"), home["link"].alias("comparable_link"), gap.alias("gap_gbp"))
 
     candidates = F.transform(F.concat(F.flatten("cheaper"), "homes", F.flatten("dearer")), by_distance)
-    shortlists = around.select(*level_keys, F.slice(F.sort_array(candidates), 1, count + 1).alias("shortlist"))
+    shortlist = F.slice(F.sort_array(candidates), 1, count + 1).alias("shortlist")
+    shortlists = around.select(*level_keys, "count", shortlist)
     others = F.slice(F.filter("shortlist", lambda match: match["comparable_link"] != F.col("link")), 1, count)
     listed = join_salted(listings, shortlists, level_keys, size="count", row_id="link")
     matches = listed.select("link", F.posexplode(others).alias("index", "match"))

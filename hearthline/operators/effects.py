@@ -90,7 +90,7 @@ def fit_effects(
         for term, effect in _fit(training, shrinkage).items()
     ]
     schema = pa.schema({"fold": pa.int32(), "term": pa.string(), "effect": pa.float64()})
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(effects, schema)).coalesce(1)
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(effects, schema))
 
 
 def with_prediction(rows: DataFrame, features: Mapping[str, Column], effects: DataFrame, name: str) -> DataFrame:

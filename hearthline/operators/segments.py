@@ -65,7 +65,7 @@ def fit_segments(listings: DataFrame, segments: int) -> DataFrame:
         levels = cells.groupBy(_nearest(point, centres)).agg(F.sum("log_prices") / F.sum("listings")).collect()
         by_price = [centres[number - 1] for number, _ in sorted(levels, key=lambda level: (level[1], level[0]))]
         rows = [dict(segment=place, centre=centre, mean=mean, scale=scale) for place, centre in enumerate(by_price, 1)]
-    return listings.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _MODEL_SCHEMA)).coalesce(1)
+    return listings.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _MODEL_SCHEMA))
 
 
 def with_segment(listings: DataFrame, model: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every planned search URL with the markup of its stored fetches; nulls if it was never fetched."""
     planned = crawl.frontier(read_table(spark, data_dir, "search_locations"))
     fetches = read_table(spark, data_dir, "search_pages").join(read_table(spark, data_dir, "crawl_runs"), "run_id")
-    return planned.join(fetches.select("location_id", "url", "search_id", "html"), ["location_id", "url"], "left")
+    matched = planned.join(fetches.drop("page_num"), ["location_id", "url"], "left")
+    return matched.select(*planned.columns, "search_id", "html")
 
 
 def results_containers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.session import is_local
+
 log = logging.getLogger(__name__)
 
 
@@ -72,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthline-"))
     return context.getCheckpointDir()

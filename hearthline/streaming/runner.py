@@ -11,15 +11,6 @@ from hearthline.session import default_settings
 from hearthline.sources.folders import qualified
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-# No row is ever too late, so state only grows; it belongs on disk rather than on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# On a mounted file system the default manager starts several processes for every file that it renames.
-_MOUNTED_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-}
 
 
 @dataclass(frozen=True)
@@ -34,10 +25,25 @@ class Until:
 CAUGHT_UP = Until()
 
 
+def _stream_settings(spark: SparkSession, position_dir: str) -> dict[str, str]:
+    settings = {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+        # No row is ever too late, so state only grows; it belongs on disk rather than on the heap.
+        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if qualified(spark, position_dir).startswith("file:"):
+        # On a mounted file system the default manager starts several processes for each file that it renames,
+        # and Hadoop already keeps a checksum beside every file.
+        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
+        settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
+    return settings
+
+
 @contextmanager
 def _started(spark: SparkSession, writer: DataStreamWriter, position_dir: str) -> Iterator[StreamingQuery]:
-    mounted = qualified(spark, position_dir).startswith("file:")
-    with default_settings(spark, _STATE_SETTINGS | (_MOUNTED_SETTINGS if mounted else {})):
+    with default_settings(spark, _stream_settings(spark, position_dir)):
         query = writer.option("checkpointLocation", position_dir).start()
     try:
         yield query

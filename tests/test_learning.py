@@ -30,7 +30,7 @@ JOBS = [
 def test_effects_equal_a_dense_ridge_regression_without_the_own_fold(spark):
     chance = np.random.default_rng(3)
     a, b, fold = chance.integers(0, [[6], [3], [5]], (3, 200))
-    label = (a * 0.5 - b + chance.normal(size=200)).round(4)
+    label = a * 0.5 - b + chance.integers(-100, 100, 200) / 100
     columns = zip(range(200), a.tolist(), b.tolist(), fold.tolist(), label.tolist())
     rows = spark.createDataFrame(list(columns), "id int, a int, b int, fold int, label double")
     features = {"a": F.col("a"), "b": F.col("b")}
