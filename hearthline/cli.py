@@ -38,8 +38,23 @@ from hearthline.streaming import users as live_users
 from hearthline.streaming.runner import Until
 
 _JOB_MODULES = (
-    *(extraction, consumer, live_users, pages, attributes, messages, store, snapshots, users),
-    *(history, market, duplicates, summaries, learning, monitors, live_market, steps),
+    extraction,
+    consumer,
+    live_users,
+    pages,
+    attributes,
+    messages,
+    store,
+    snapshots,
+    users,
+    history,
+    market,
+    duplicates,
+    summaries,
+    learning,
+    monitors,
+    live_market,
+    steps,
 )
 
 # A job is a public function of a session and a data folder.
@@ -87,12 +102,13 @@ def run_job(args: Namespace) -> None:
 
 
 def extract(args: Namespace) -> None:
-    """Publish the listings of the crawl runs that are not done yet."""
+    """Publish the listings of the crawl runs that are over and not yet published."""
     reader = rule_answers if args.rules else None
     if args.model_url:
         reader = LiveModel(_client(args), f"{args.out}/replies", args.concurrency)
     spark = build_session()
-    extraction.Extraction(spark, _topic(args, LISTING_TOPIC), args.out).run(read_crawl(spark, args.data, reader))
+    job = extraction.Extraction(spark, _topic(args, LISTING_TOPIC), args.out)
+    job.run(read_crawl(spark, args.data, reader), only=extraction.is_over())
 
 
 def _catalog_store(spark: SparkSession, args: Namespace) -> CatalogStore:

@@ -18,7 +18,8 @@ def absolute_link(href: Column, site: Site = DEFAULT_SITE) -> Column:
 
 def canonical_link(link: Column) -> Column:
     """The link without padding, query string, fragment and trailing slashes."""
-    return F.rtrim(F.substring_index(F.substring_index(ascii_trim(link), "?", 1), "#", 1), F.lit("/"))
+    path = F.substring_index(F.substring_index(ascii_trim(link), "?", 1), "#", 1)
+    return F.regexp_replace(path, r"(?<!/)/++\z", "")
 
 
 def mime_subtype(mime_type: Column) -> Column:

@@ -20,9 +20,15 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 # The elements of HTML that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CODE_POINT = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _DOCUMENT = -1
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Eight digits are already no code point, and Python refuses to read thousands."""
+    return unescape(_CODE_POINT.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _Page:
     """A page as a list of tags with the text before each. An element is the position of its start tag."""
 
@@ -62,15 +68,15 @@ class _Page:
 
     def attributes(self, element: int | None) -> dict[str, str]:
         found = [] if element is None else _ATTRIBUTE.findall(self.tags[element], len(self.names[element]) + 1)
-        return {key.lower(): unescape(double or single or bare) for key, double, single, bare in reversed(found)}
+        return {key.lower(): _decode(double or single or bare) for key, double, single, bare in reversed(found)}
 
     def pieces(self, element: int) -> list[tuple[str, str]]:
         """The element's texts from one tag to the next, each with the name of the tag before it."""
         inside = range(element, self.ends[element])
-        return [(unescape(text), self.names[tag]) for tag in inside if (text := self.texts[tag + 1])]
+        return [(_decode(text), self.names[tag]) for tag in inside if (text := self.texts[tag + 1])]
 
     def text(self, element: int | None) -> str | None:
-        return None if element is None else "".join(map(unescape, self.texts[element + 1 : self.ends[element] + 1]))
+        return None if element is None else "".join(map(_decode, self.texts[element + 1 : self.ends[element] + 1]))
 
     def markup(self, element: int) -> str:
         end = self.ends[element]

@@ -40,7 +40,7 @@ def _scan(pages: DataFrame, find_parts: Callable, parts: Sequence[str], site: Si
     kept = pages.drop("html").schema
     kept_names, selectors = kept.names, asdict(site)
     added = StructType.fromDDL(", ".join(f"{part} {PART_TYPES[part]}" for part in parts))
-    arrow_type = to_arrow_type(added)
+    arrow_type, schema = to_arrow_type(added), StructType(kept.fields + added.fields)
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,7 +48,7 @@ def _scan(pages: DataFrame, find_parts: Callable, parts: Sequence[str], site: Si
             found = pa.array([{} if html is None else find_parts(html, selectors, parts) for html in htmls], arrow_type)
             yield pa.record_batch([*batch.select(kept_names).columns, *found.flatten()], names=[*kept_names, *parts])
 
-    return pages.mapInArrow(scan_batches, StructType(kept.fields + added.fields))
+    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(scan_batches, schema)
 
 
 def scan_search_pages(pages: DataFrame, parts: Sequence[str], site: Site = DEFAULT_SITE) -> DataFrame:

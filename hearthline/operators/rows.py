@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add a struct's fields as columns, replacing namesakes, and evaluate it once per row.
+    """Add a struct's fields as new columns, and evaluate it once per row.
 
     Catalyst copies a projected expression into every later filter that mentions it, which repeats JSON and
     regex parsing. It does not look through a generator, so the struct passes through one of a single row.
     Filters on the other columns still reach the scan.
     """
-    packed = rows.select("*", record.alias("_record"))
-    added = packed.schema["_record"].dataType.names
-    return packed.select(*[name for name in rows.columns if name not in added], F.inline(F.array("_record")))
+    return rows.withColumn("_record", record).selectExpr("* EXCEPT (_record)", "inline(array(_record))")
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but each column is evaluated once per row; see ``with_fields``."""
+    """Add new columns, each evaluated once per row; see ``with_fields``."""
     return with_fields(rows, F.struct(*[column.alias(name) for name, column in columns.items()]))
 
 

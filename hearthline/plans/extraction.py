@@ -24,6 +24,14 @@ from hearthline.sources.folders import (
 from hearthline.sources.snapshots import read_snapshots, save_snapshots
 from hearthline.sources.topics import LISTING_TOPIC, FolderTopic, Topic, as_messages
 
+CRASHED_AFTER_HOURS = 12
+
+
+def is_over() -> Column:
+    """Whether a run can get no more pages: it has finished, or it started so long ago that it must have crashed."""
+    crashed = F.timestamp_diff("HOUR", "started_at", F.current_timestamp()) >= CRASHED_AFTER_HOURS
+    return F.col("finished_at").isNotNull() | crashed
+
 
 def record_messages(records: DataFrame, runs: DataFrame) -> DataFrame:
     """One message per record, keyed by link. Message order is the run's start, then the run, then ``seq``."""

@@ -57,7 +57,10 @@ class KeyedTable:
         write_once(rows, f"{self.location()}/changes/{batch_name or unique_suffix()}")
 
     def upsert(self, rows: DataFrame, batch_name: str | None = None) -> None:
+        """Write the last of the rows of each key, and compact the table if that is due."""
         self.append(last_per_key(rows, self.keys, self.order), batch_name)
+        if self.needs_compaction():
+            self.compact()
 
     def needs_compaction(self) -> bool:
         """Whether the changes have outgrown the base, so that rewriting costs no more than they did."""

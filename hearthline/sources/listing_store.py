@@ -84,6 +84,7 @@ class CatalogStore:
         self._point_catalog_at_files()
 
     def _point_catalog_at_files(self) -> None:
+        """Let SQL readers see the newest generation and its newest files."""
         self.spark.sql(f"ALTER TABLE {self.name}_log SET LOCATION {_sql_text(self.rows.location())}")
 
     def seed(self, listings: DataFrame) -> None:
@@ -92,12 +93,8 @@ class CatalogStore:
         self.rows.seed(listings.select(*LISTING_COLUMNS).withColumns(no_order))
 
     def upsert(self, listings: DataFrame, batch_name: str | None = None) -> None:
-        wide_partition = F.col("msg_partition").cast("bigint")
-        rows = listings.select(*LISTING_COLUMNS, *MESSAGE_ORDER).withColumn("msg_partition", wide_partition)
-        self.rows.upsert(rows, batch_name)
-        if self.rows.needs_compaction():
-            self.compact()
-        self.spark.catalog.refreshTable(f"{self.name}_log")
+        self.rows.upsert(listings.select(*LISTING_COLUMNS, *MESSAGE_ORDER), batch_name)
+        self._point_catalog_at_files()
 
     def compact(self) -> None:
         self.rows.compact()

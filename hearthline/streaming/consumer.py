@@ -14,13 +14,13 @@ from hearthline.sources.folders import job_folder, read_batches, side_by_side, u
 from hearthline.sources.listing_store import CatalogStore, ListingStore
 from hearthline.sources.tables import stream_table
 from hearthline.sources.topics import LISTING_TOPIC, FolderTopic
-from hearthline.streaming.runner import CAUGHT_UP, Until, batch_name, run_stream
+from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
 MAIN_POSITION = "main"
 BACKLOG_BATCHES = 3
 
 _QUARANTINE_DDL = "msg_time timestamp, msg_partition bigint, msg_offset bigint, reason string, msg_value binary"
-_LEDGER_DDL = "msg_partition bigint, deliveries bigint, refused bigint, last_offset bigint, batch_id bigint"
+_LEDGER_DDL = "msg_partition bigint, deliveries bigint, refused bigint, last_offset bigint, batch string"
 
 
 @dataclass(frozen=True)
@@ -31,34 +31,33 @@ class Consumer:
     store: ListingStore
     folder: str
 
+    def position(self, name: str = MAIN_POSITION) -> Position:
+        return Position(self.spark, f"{self.folder}/positions/{name}")
+
     def run(self, messages: DataFrame, position: str = MAIN_POSITION, until: Until = CAUGHT_UP) -> None:
-        """Consume from the saved position of that name. A new name replays from the earliest message."""
+        """Consume from the saved position of that name. Without one, replay from the earliest message."""
         self.store.ensure()
-        run_stream(
-            messages,
-            lambda batch, batch_id: self.apply_batch(batch, batch_id, position),
-            f"{self.folder}/positions/{position}",
-            until,
-        )
-
-    def apply_batch(self, messages: DataFrame, batch_id: int, position: str = MAIN_POSITION) -> None:
-        """Decode a batch once and write its three outputs. Each is named after the batch, so a repeat is harmless."""
-        name, refused = batch_name(batch_id, position), F.col("reason").isNotNull()
         decoded = decode_messages(messages.withColumn("msg_partition", F.col("msg_partition").cast("bigint")))
-        original = F.when(refused, F.col("msg_value")).alias("msg_value")
-        with cached(decoded.select(*LISTING_COLUMNS, *MESSAGE_ORDER, "reason", original)) as batch:
-            rejects = batch.where(refused).select(*MESSAGE_ORDER, "reason", "msg_value")
-            entries = batch.groupBy("msg_partition").agg(
-                F.count("*").alias("deliveries"),
-                F.count_if(refused).alias("refused"),
-                F.max("msg_offset").alias("last_offset"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-            )
+        refused_value = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
+        stream = decoded.select(*LISTING_COLUMNS, *MESSAGE_ORDER, "reason", refused_value)
+        saved = self.position(position)
+        run_stream(stream, lambda batch, batch_id: self.apply_batch(batch, saved.batch_name(batch_id)), saved, until)
+
+    def apply_batch(self, batch: DataFrame, name: str) -> None:
+        """Write a decoded batch to store, quarantine and ledger, under its name, so that a repeat is harmless."""
+        rejects = batch.dropna(subset="reason").select(*MESSAGE_ORDER, "reason", "msg_value")
+        entries = batch.groupBy("msg_partition").agg(
+            F.count("*").alias("deliveries"),
+            F.count("reason").alias("refused"),
+            F.max("msg_offset").alias("last_offset"),
+            F.lit(name).alias("batch"),
+        )
+        with cached(batch):
             side_by_side(
-                batch.sparkSession,
+                self.spark,
                 lambda: self.store.upsert(admitted(batch), name),
                 lambda: write_once(rejects, f"{self.folder}/quarantine/messages/{name}"),
-                lambda: write_once(entries, f"{self.folder}/ledger/{position}/{name}"),
+                lambda: write_once(entries, f"{self.folder}/ledger/{name}"),
             )
 
     def quarantine(self) -> DataFrame:
@@ -67,7 +66,7 @@ class Consumer:
 
     def ledger(self, position: str = MAIN_POSITION) -> DataFrame:
         """What each batch of a position took from each partition."""
-        return read_batches(self.spark, f"{self.folder}/ledger/{position}", _LEDGER_DDL)
+        return read_batches(self.spark, f"{self.folder}/ledger/{self.position(position).id}", _LEDGER_DDL)
 
 
 def catalog_consumer(spark: SparkSession, folder: str) -> Consumer:

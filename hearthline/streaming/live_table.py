@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.rows import last_per_key
 from hearthline.sources.keyed_table import KeyedTable
-from hearthline.streaming.runner import CAUGHT_UP, Until, run_stream
+from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
 
 class LiveTable:
@@ -19,6 +19,8 @@ class LiveTable:
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Upsert the rows that a batch changed, one per key."""
+        if batch_id == 0 and not self._rows.log().where("batch_id > 0").isEmpty():
+            raise ValueError(f"The stream of {self._rows.path} has lost its position; start it in a new folder.")
         if self._rows.needs_compaction():
             self._rows.compact(settled=F.col("batch_id") < batch_id)
         self._rows.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
@@ -36,6 +38,7 @@ class LiveTable:
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, until: Until = CAUGHT_UP) -> DataFrame:
     """Run a streaming aggregate, upsert the groups that each batch changes, and return the table as read back."""
-    table = LiveTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema.toDDL(), keys)
-    run_stream(aggregate, table.write, f"{folder}/position", until, mode="update")
+    spark = aggregate.sparkSession
+    table = LiveTable(spark, f"{folder}/table", aggregate.schema.toDDL(), keys)
+    run_stream(aggregate, table.write, Position(spark, f"{folder}/position"), until, mode="update")
     return table.read()

@@ -16,7 +16,7 @@ from hearthline.schemas import MESSAGE_ID, MESSAGE_ORDER
 from hearthline.sources.folders import job_folder, side_by_side
 from hearthline.sources.tables import stream_table
 from hearthline.streaming.live_table import LiveTable, keep_current
-from hearthline.streaming.runner import CAUGHT_UP, Until, run_stream
+from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
 WATCH_AT_PERCENT = 95
 SPELL_GAP_S = 14 * DAY_S
@@ -39,7 +39,7 @@ def stream_new_listings(
             # Narrowing the store to the batch first spares a small batch the shuffle of the whole store.
             table.write(batch.join(stored.join(batch, "link", "left_semi"), "link", "left_anti"), batch_id)
 
-    run_stream(sightings, announce, f"{folder}/position", until, mode="update")
+    run_stream(sightings, announce, Position(spark, f"{folder}/position"), until, mode="update")
     return table.read()
 
 
@@ -107,7 +107,7 @@ def stream_market_spells(
             known = table.before(batch_id, fresh).select("link", F.inline("spells"))
             table.write(merge_spells(known.unionByName(fresh)), batch_id)
 
-    run_stream(deliveries.dropDuplicates(list(MESSAGE_ID)), extend, f"{folder}/position", until)
+    run_stream(deliveries.dropDuplicates(list(MESSAGE_ID)), extend, Position(spark, f"{folder}/position"), until)
     return table.read().select("link", F.inline("spells"))
 
 
@@ -151,5 +151,5 @@ def stream_district_prices(
                     lambda: figures.write(totals.withColumn("mean_gbp", F.try_divide("total_gbp", "priced")), batch_id),
                 )
 
-    run_stream(offers, adjust, f"{folder}/position", until)
+    run_stream(offers, adjust, Position(spark, f"{folder}/position"), until)
     return figures.read().where(F.col("listings") > 0)

@@ -16,7 +16,7 @@ from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.model_service import OK
 from hearthline.sources.tables import stream_table
 from hearthline.streaming.live_table import keep_current
-from hearthline.streaming.runner import CAUGHT_UP, Until, run_stream
+from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
 REPLY_WITHIN_S = 60
 ALERT_MIN_ATTEMPTS = 20
@@ -93,5 +93,5 @@ def stream_page_reply_join(
     promptness = F.struct((-delay).alias("delay"), (-F.col("attempt").cast("bigint")).alias("attempt"))
     rows = matches.unionByName(pages, allowMissingColumns=True).withColumn("promptness", promptness)
     table = KeyedTable(spark, f"{folder}/table", rows.schema.toDDL(), ["detail_id"], ["promptness"])
-    run_stream(rows, lambda batch, _: table.upsert(batch), f"{folder}/position", until)
+    run_stream(rows, lambda batch, _: table.upsert(batch), Position(spark, f"{folder}/position"), until)
     return table.read().drop("promptness").withColumn("in_time", F.col("attempt").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthline.session import default_settings, shuffle_partitions
-from hearthline.sources.folders import qualified
+from hearthline.sources.folders import children, make_folder, qualified, unique_suffix
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -25,14 +25,30 @@ class Until:
 CAUGHT_UP = Until()
 
 
-def _stream_settings(spark: SparkSession, position_dir: str) -> dict[str, str]:
+class Position:
+    """A stream's saved progress in a folder. A used one resumes; a new one starts from the beginning.
+
+    Batch numbers start again when a position is lost, so each position has an ``id`` of its own, which keeps
+    the outputs of its batches apart from those of its predecessor.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.id = next(iter(children(spark, folder)), unique_suffix())
+        self.checkpoint = qualified(spark, f"{folder}/{self.id}")
+        make_folder(spark, self.checkpoint)
+
+    def batch_name(self, batch_id: int) -> str:
+        return f"{self.id}/batch-{batch_id:09d}"
+
+
+def _stream_settings(spark: SparkSession, position: Position) -> dict[str, str]:
     settings = {
         "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
         # No row is ever too late, so state only grows; it belongs on disk rather than on the heap.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    if qualified(spark, position_dir).startswith("file:"):
+    if position.checkpoint.startswith("file:"):
         # On a mounted file system the default manager starts several processes for each file that it renames,
         # and Hadoop already keeps a checksum beside every file.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -42,9 +58,9 @@ def _stream_settings(spark: SparkSession, position_dir: str) -> dict[str, str]:
 
 
 @contextmanager
-def _started(spark: SparkSession, writer: DataStreamWriter, position_dir: str) -> Iterator[StreamingQuery]:
-    with default_settings(spark, _stream_settings(spark, position_dir)):
-        query = writer.option("checkpointLocation", position_dir).start()
+def _started(spark: SparkSession, writer: DataStreamWriter, position: Position) -> Iterator[StreamingQuery]:
+    with default_settings(spark, _stream_settings(spark, position)):
+        query = writer.option("checkpointLocation", position.checkpoint).start()
     try:
         yield query
     finally:
@@ -54,28 +70,23 @@ def _started(spark: SparkSession, writer: DataStreamWriter, position_dir: str) -
 def run_stream(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
-    position_dir: str,
+    position: Position,
     until: Until = CAUGHT_UP,
     mode: str = "append",
 ) -> None:
     """Hand every micro-batch and its number to ``apply_batch``, and return when the stream has stopped.
 
-    A used ``position_dir`` resumes after the last finished batch; a new one starts from the beginning. The
-    batch that was running at a crash comes again under the same number, so ``apply_batch`` must tolerate that.
+    The batch that was running at a crash comes again under the same number, so ``apply_batch`` must tolerate that.
     """
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch)
     if until.batches is not None:
         for _ in range(until.batches):
             # The first trigger fires at once and the second never, which leaves a clean moment to stop.
-            with _started(spark, writer.trigger(processingTime="100000 days"), position_dir) as query:
+            with _started(spark, writer.trigger(processingTime="100000 days"), position) as query:
                 while not query.awaitTermination(0.05) and not query.status["message"].startswith("Waiting"):
                     continue
     else:
         live = until.forever or until.seconds is not None
-        with _started(spark, writer if live else writer.trigger(availableNow=True), position_dir) as query:
+        with _started(spark, writer if live else writer.trigger(availableNow=True), position) as query:
             query.awaitTermination(until.seconds)
-
-
-def batch_name(batch_id: int, position: str = "batch") -> str:
-    return f"{position}-{batch_id:09d}"

@@ -11,7 +11,7 @@ from hearthline.sources.folders import job_folder, side_by_side, write_once
 from hearthline.sources.tables import stream_table
 from hearthline.sources.topics import USER_TOPIC, FolderTopic, Topic, as_messages
 from hearthline.streaming.live_table import keep_current
-from hearthline.streaming.runner import CAUGHT_UP, Until, batch_name, run_stream
+from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
 
 def _checked_once(responses: DataFrame) -> DataFrame:
@@ -26,9 +26,10 @@ def user_messages(users: DataFrame) -> DataFrame:
 
 def feed_users(responses: DataFrame, topic: Topic, folder: str, until: Until = CAUGHT_UP) -> None:
     """Publish a stream of responses as users and quarantine the rest. The same ``folder`` continues after a stop."""
+    position = Position(responses.sparkSession, f"{folder}/position")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
+        name = position.batch_name(batch_id)
         with cached(batch):
             side_by_side(
                 batch.sparkSession,
@@ -36,7 +37,7 @@ def feed_users(responses: DataFrame, topic: Topic, folder: str, until: Until = C
                 lambda: write_once(skipped_responses(batch), f"{folder}/quarantine/responses/{name}"),
             )
 
-    run_stream(_checked_once(responses), apply_batch, f"{folder}/position", until)
+    run_stream(_checked_once(responses), apply_batch, position, until)
 
 
 def user_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, until: Until = CAUGHT_UP) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import string
 from collections import defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from fractions import Fraction
 
 from hearthline.schemas import LISTING_COLUMNS
@@ -97,7 +98,7 @@ def amount(text, times=1):
     match = re.search(r"([0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?)([a-z]*)", lower(text or ""))
     if not match:
         return None
-    exact = Fraction(match[1].replace(",", "")) * {"k": 10**3, "m": 10**6}.get(match[2], 1) * times
+    exact = Fraction(Decimal(match[1].replace(",", ""))) * {"k": 10**3, "m": 10**6}.get(match[2], 1) * times
     whole = math.floor(exact + Fraction(1, 2))
     return whole if whole <= 10**9 else None
 
@@ -113,7 +114,9 @@ def district(listing):
 
 def connected(images_by_link):
     """The groups of links that non-stock images connect."""
-    holders = grouped(((image, link) for link, images in images_by_link.items() for image in images), lambda use: use[0])
+    holders = grouped(
+        ((image, link) for link, images in images_by_link.items() for image in images), lambda use: use[0]
+    )
     group_of = {link: {link} for link in images_by_link}
     for uses in holders.values():
         if len(uses) <= 20:

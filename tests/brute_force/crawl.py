@@ -77,7 +77,12 @@ def model_rule_agreement(tables):
             else:
                 counts["model_only" if model else "rules_only" if rules else "both_blank"] += 1
         filled = len(compared) - counts["both_blank"]
-        yield {"attribute": name, "pages": len(compared), **counts, "agreement": counts["agree"] / filled if filled else None}
+        yield {
+            "attribute": name,
+            "pages": len(compared),
+            **counts,
+            "agreement": counts["agree"] / filled if filled else None,
+        }
 
 
 def model_answer_cache(tables):
@@ -188,7 +193,9 @@ def run_snapshot_export(tables):
 def crawl_to_store(tables):
     started = {run["run_id"]: run["started_at"] for run in tables["crawl_runs"]}
     store = {row["link"]: pick(row, *LISTING_COLUMNS) | {"run_id": None} for row in tables["stored_listings"]}
-    for record in sorted(listing_extraction(tables), key=lambda row: (started[row["run_id"]], row["run_id"], row["seq"])):
+    for record in sorted(
+        listing_extraction(tables), key=lambda row: (started[row["run_id"]], row["run_id"], row["seq"])
+    ):
         if not refusal(record):
             store[record["link"]] = as_stored(record) | pick(record, "run_id")
     return store.values()

@@ -89,7 +89,9 @@ def cards(page):
     for card in (div for div in divs if "dkr2t83" in div.attributes.get("class", "").split()):
         title, address = (element and "".join(element.texts()) for element in map(card.first, ("h2", "address")))
         href = card.first("a") and card.first("a").attributes.get("href")
-        fields = {"title": title, "address": address, "link": None if href is None else "https://listings.example" + href}
+        fields = {
+            "title": title, "address": address, "link": None if href is None else "https://listings.example" + href
+        }
         found.append({"card_pos": len(found) + 1, **fields, "complete": None not in fields.values()})
     return found
 
@@ -135,7 +137,9 @@ def media(page):
         if not source or "srcset" not in source.attributes:
             return unusable("bad_floor_plan")
         plan = source.attributes["srcset"].partition(" ")[0]
-    return {"pictures": [each["picture_url"] for each in sources(page) if each["kept"]], "floor_plan": plan, "error": None}
+    return {
+        "pictures": [each["picture_url"] for each in sources(page) if each["kept"]], "floor_plan": plan, "error": None
+    }
 
 
 def by_rules(page):
@@ -177,7 +181,11 @@ def detail_page_media(tables):
 
 def details_blocks(tables):
     return [
-        {"detail_id": page["detail_id"], "details_html": block_markup(page), "pieces": block(page) and block(page).pieces()}
+        {
+            "detail_id": page["detail_id"],
+            "details_html": block_markup(page),
+            "pieces": block(page) and block(page).pieces(),
+        }
         for page in tables["detail_pages"]
         if root(page)
     ]

@@ -34,7 +34,9 @@ def _dated(tables):
 def snapshot_records(tables):
     for file in _readable(tables):
         for number, record in enumerate(file["records"], 1):
-            yield {"snapshot_id": file["snapshot_id"], "record_pos": number} | pick(file, "location_id", "taken_at") | record
+            yield {
+                "snapshot_id": file["snapshot_id"], "record_pos": number
+            } | pick(file, "location_id", "taken_at") | record
 
 
 def snapshot_backfill(tables):

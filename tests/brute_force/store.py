@@ -36,6 +36,8 @@ def district_price_levels(tables):
 
 
 def duplicate_property_groups(tables):
-    images = {row["link"]: {*(row["pictures"] or []), row["floor_plan"]} - {None, ""} for row in tables["stored_listings"]}
+    images = {
+        row["link"]: {*(row["pictures"] or []), row["floor_plan"]} - {None, ""} for row in tables["stored_listings"]
+    }
     for links in connected(images):
         yield from ({"link": link, "group_link": min(links), "group_size": len(links)} for link in links)

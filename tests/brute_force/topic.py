@@ -264,4 +264,6 @@ def stream_district_prices(tables):
     for name, rows in grouped(listing_consumer(tables), lambda row: district(row) or "unknown").items():
         prices = [price(row) for row in rows if price(row)]
         mean = sum(prices) / len(prices) if prices else None
-        yield {"district": name, "listings": len(rows), "priced": len(prices), "total_gbp": sum(prices), "mean_gbp": mean}
+        yield {
+            "district": name, "listings": len(rows), "priced": len(prices), "total_gbp": sum(prices), "mean_gbp": mean
+        }

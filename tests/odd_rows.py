@@ -14,18 +14,20 @@ START = datetime(2024, 9, 23, tzinfo=UTC)
 BASE = "https://listings.example"
 
 PRICES = [
-    *["£450,000", "Guide price £1.25m", "£450,000 - £475,000", "450000", "£450K", "£427,500", "£427,501", "£225,000"],
-    *["POA", "£0", "", " ", None, "£1,200 pcm", "£5 million", "£2km", "1,,2", "£0.5", "£0.49", "-7.", "٣٤", "1.5.5k"],
-    *["£1,000,000,000", "£1,000,000,000.5", "£1000.0000004m", "9" * 45, "0" * 45 + "12", "0.4" + "9" * 27, "3mé"],
+    "£450,000", "Guide price £1.25m", "£450,000 - £475,000", "450000", "£450K", "£427,500", "£427,501", "£225,000",
+    "POA", "£0", "", " ", None, "£1,200 pcm", "£5 million", "£2km", "1,,2", "£0.5", "£0.49", "-7.", "٣٤", "1.5.5k",
+    "£1,000,000,000", "£1,000,000,000.5", "£1000.0000004m", "9" * 45, "0" * 45 + "12", "0.4" + "9" * 27, "3mé",
 ]
 CHARGES = [
-    *["£1,800 per year", "£20.83 per MONTH", "£29 PCM", "£112.125 per quarter", "1k a quarter, billed monthly", "£0"],
-    *["Peppercorn", "", None, "£100month", "0.041" + "6" * 24 + "7 pcm", "0.041" + "6" * 25 + " pcm", "£90m pcm"],
+    "£1,800 per year", "£20.83 per MONTH", "£29 PCM", "£112.125 per quarter", "1k a quarter, billed monthly", "£0",
+    "Peppercorn", "", None, "£100month", "0.041" + "6" * 24 + "7 pcm", "0.041" + "6" * 25 + " pcm", "£90m pcm",
 ]
 ADDRESSES = [
-    *["7 Mill Lane, Northtown QG1", "7 Mill Ln, Northtown qg1", " 7 MILL LANE NORTHTOWN,QG1\n", "7 Mïll Läne, Northtown QG1"],
-    *["07 Mill Lane, Northtown QG1", "Flat 1, 7 Mill Lane QG1", "Flat 17 Mill Lane QG1", "7 Mill Lane, Northtown Q2"],
-    *["7 QG1", "7a QG1", "7🏡🏡 QG1", "a7bc QG1", "QG1", "Mill Lane\tQG1", "1 Road QGX1", "1 Road QG123", "1 Road ÉG1", "", None],
+    "7 Mill Lane, Northtown QG1", "7 Mill Ln, Northtown qg1", " 7 MILL LANE NORTHTOWN,QG1\n",
+    "7 Mïll Läne, Northtown QG1",
+    "07 Mill Lane, Northtown QG1", "Flat 1, 7 Mill Lane QG1", "Flat 17 Mill Lane QG1", "7 Mill Lane, Northtown Q2",
+    "7 QG1", "7a QG1", "7🏡🏡 QG1", "a7bc QG1", "QG1", "Mill Lane\tQG1",
+    "1 Road QGX1", "1 Road QG123", "1 Road ÉG1", "", None,
 ]
 TEXTS = {
     "title": ["2 bed flat for sale", "Semi-Detached house", "STUDIO flat", "Island view", "Castle", "", None],
@@ -41,9 +43,11 @@ TEXTS = {
 }
 
 MESSAGE_VALUES = [
-    *[None, b"", b" ", b"oops", b"null", b"42", b"[]", b"{}", b'[{"link":"a"}]', b'"{\\"link\\":\\"a\\"}"'],
-    *[b'{"link":"a",', b'{"link":"a","price":"\\q}', b'{"link":"a","pictures":[x],"price":"1"}', b'{"link":"a","price":NaN}'],
-    *[b'{"link":"a","title":"line\nbreak"}', b'{"link":"a","pictures":["u"', b'{"LINK":"a"}', b'{"link":""}', b'{"link":" "}'],
+    None, b"", b" ", b"oops", b"null", b"42", b"[]", b"{}", b'[{"link":"a"}]', b'"{\\"link\\":\\"a\\"}"',
+    b'{"link":"a",', b'{"link":"a","price":"\\q}', b'{"link":"a","pictures":[x],"price":"1"}',
+    b'{"link":"a","price":NaN}',
+    b'{"link":"a","title":"line\nbreak"}', b'{"link":"a","pictures":["u"', b'{"LINK":"a"}',
+    b'{"link":""}', b'{"link":" "}',
     b"{'link':'quoted','title':'say \"hi\"'}",
     b'{"link":"trailed"} sent',
     b'{"link":"first"}{"link":"second"}',
@@ -62,6 +66,7 @@ MESSAGE_VALUES = [
     b'{"link":7,"pictures":[]}',
     json.dumps({"link": "é" * 32_767 + "x"}).encode(),
     json.dumps({"link": "é" * 32_768}).encode(),
+    json.dumps({"link": "long", "title": 'a"' * 50_000, "price": "1," * 50_000}).encode(),
 ]
 
 
@@ -87,7 +92,10 @@ GALLERY = (
     '<section aria-labelledby="listing-gallery-heading"><picture>'
     '<source type="image/webp" srcset="/1024/a.webp 1024w, /480/a.webp 480w"><img></picture></section>'
 )
-BLOCK = '<div class="_14bi3x331"><p>£450,000</p><address>7 Mill Lane</address><li>2 beds</li><li>Tenure: Freehold</li></div>'
+BLOCK = (
+    '<div class="_14bi3x331"><p>£450,000</p><address>7 Mill Lane</address>'
+    "<li>2 beds</li><li>Tenure: Freehold</li></div>"
+)
 PLAN = '<div data-testid="floorplan-thumbnail-0"><picture><source srcset="plan.png 480w"></picture></div>'
 
 
@@ -101,7 +109,7 @@ def response(text):
 
 
 ODD_DETAIL_PAGES = [
-    *[None, "", "plain text", detail_page(gallery=""), detail_page(block=""), detail_page(plan="")],
+    None, "", "plain text", detail_page(gallery=""), detail_page(block=""), detail_page(plan=""),
     GALLERY + BLOCK + PLAN + detail_page(GALLERY.replace("picture>", "video>"), "", ""),
     f"<!-- {detail_page()} --><script>'{detail_page()}'</script><style>{detail_page()}</style>",
     detail_page().replace("<div", "<DIV").replace("data-testid", "DATA-TESTID").replace('"', "'"),
@@ -120,31 +128,38 @@ ODD_DETAIL_PAGES = [
         gallery='<section aria-labelledby="listing-gallery-heading"><picture><source type=webp srcset=/f1024e.webp>'
         '<source type="image/WEBP" srcset="/1024/b"><source srcset="/1024/c"><source type="image/webp">'
         '<picture><source type="a/b/webp" title="a > b" srcset="/1024/d?x=1&amp;y=2,/e"/></picture>'
-        '<source type="image/webp" srcset=" /1024/g"><source type="image/webp" srcset="/480/h 1024w, /1024/h"></section>'
+        '<source type="image/webp" srcset=" /1024/g">'
+        '<source type="image/webp" srcset="/480/h 1024w, /1024/h"></section>'
     ),
     detail_page(
         block='<div class="_14bi3x331"><b>Ground rent:</b> <i>£5</i><p>Deposit: £9</p><p>£ 1</p></span>'
-        "<p>Offers&nbsp;over\n&pound;1m</p><address>1 <b>High</b><!-- x -->St<script>no</script></address><li>STUDIO<li>3 beds"
-        "<li>2 BATHS<li>1 reception room<li>EPC RATING:C<li>1 < 2 \u2028 3<li>Tenure:</li><li>Council tax band:</li></div>"
+        "<p>Offers&nbsp;over\n&pound;1m</p><address>1 <b>High</b><!-- x -->St<script>no</script></address>"
+        "<li>STUDIO<li>3 beds<li>2 BATHS<li>1 reception room<li>EPC RATING:C"
+        "<li>1 < 2 \u2028 3<li>Tenure:</li><li>Council tax band:</li></div>"
     ),
     detail_page(block='<div class="_14bi3x331"><p>Price:</p><p>poa</p><p>£1</p><div>Tenure : x</div></div>'),
 ]
 ODD_BODIES = [
-    *[None, "", "<html>gateway</html>", "{}", '{"candidates": []}', '{"candidates": [{"index": 0}]}', response(7)],
+    None, "", "<html>gateway</html>", "{}", '{"candidates": []}', '{"candidates": [{"index": 0}]}', response(7),
     response({"price": "1"}) + " trailing",
     response({"price": "1"}).replace('{"candidates"', '{"note": 1, "note": 2, "candidates"'),
     json.dumps({"candidates": [{"content": {"parts": [{"text": {"price": "1"}}]}}]}),
     json.dumps({"candidates": [{"content": {"parts": [{"text": "{}"}, 5]}}, "later"]}),
-    *map(response, ["prose", "", "null", "[{}]", '"{}"', " 5 ", "{'price': '1'}", '{"price": "1"} more', '{"price": "1"}]']),
-    *map(response, ['{"price": NaN}', '{"a": 1}, {"b": 2}', '```\n{"price": "1"}\n```', '```JSON\n{"price": "1"}\n```']),
+    *map(
+        response,
+        ["prose", "", "null", "[{}]", '"{}"', " 5 ", "{'price': '1'}", '{"price": "1"} more', '{"price": "1"}]'],
+    ),
+    *map(
+        response, ['{"price": NaN}', '{"a": 1}, {"b": 2}', '```\n{"price": "1"}\n```', '```JSON\n{"price": "1"}\n```']
+    ),
     response('```json\n{"price": "1", "price": "£2 ✓", "Price": 3}\n``` \n'),
     response({"address": "", "title": None, "bedrooms": 2, "service_charge": {"z": 1.5, "a": [True]}}),
     response({"address": None, "floor_plan": "model.png", "garden": True, "rooms": [1, None], "parking": None}),
     *map(response, [{"link": None}, {"link": "a"}, {"pictures": ""}, {"pictures": [None]}, {"pictures": ["x", 1]}]),
 ]
 STATUS_SEQUENCES = [
-    *[{1: 503, 2: None, 3: 200}, {1: 503, 2: 503, 3: 503, 4: 200}, {1: 429, 2: 200}, {1: 200, 2: 500}, {2: 200}],
-    *[{1: None}, {0: 200, 5: 200}, {1: 503, 3: 400}, {}],
+    {1: 503, 2: None, 3: 200}, {1: 503, 2: 503, 3: 503, 4: 200}, {1: 429, 2: 200}, {1: 200, 2: 500}, {2: 200},
+    {1: None}, {0: 200, 5: 200}, {1: 503, 3: 400}, {},
 ]
 
 
@@ -165,15 +180,21 @@ def _crawl():
 
     def add_detail(href, html=detail_page(), statuses=None, body=good):
         detail_id, fetched = len(details), runs[-1]["started_at"]
-        details.append(dict(detail_id=detail_id, run_id=runs[-1]["run_id"], url=BASE + href, fetched_at=fetched, html=html))
+        details.append(
+            dict(detail_id=detail_id, run_id=runs[-1]["run_id"], url=BASE + href, fetched_at=fetched, html=html)
+        )
         for attempt, status in ({1: 200} if statuses is None else statuses).items():
             sent = fetched + timedelta(seconds=(0, 60, 60.000001, -0.000001, 5)[detail_id % 5])
-            reply = {"sent_at": sent, "http_status": status, "latency_ms": status and detail_id, "body": status and body}
+            reply = {
+                "sent_at": sent, "http_status": status, "latency_ms": status and detail_id, "body": status and body
+            }
             replies.extend([{"detail_id": detail_id, "attempt": attempt} | reply] * (1 + detail_id % 2))
 
     for first in range(0, len(cases), 5):
         batch = list(enumerate(cases[first : first + 5], 1))
-        add_run(*[(page, search_page(card("/hot"), card(f"/{first % 15}-{page}"), card("/after"))) for page, _ in batch])
+        add_run(
+            *[(page, search_page(card("/hot"), card(f"/{first % 15}-{page}"), card("/after"))) for page, _ in batch]
+        )
         add_detail("/hot", html=None)
         add_detail("/hot")
         add_detail("/after")
@@ -182,10 +203,14 @@ def _crawl():
     listed = search_page(card("/hot"))
     add_run((1, listed), (2, "<p>No more homes</p>"), (3, listed), (4, None), finished=False)
     add_detail("/hot")
-    add_run((0, "<p>wait</p>"), (1, listed), (1, None), (3, search_page()), (4, "<p>wait</p>"), (4, listed), (6, listed))
+    add_run(
+        (0, "<p>wait</p>"), (1, listed), (1, None), (3, search_page()), (4, "<p>wait</p>"), (4, listed), (6, listed)
+    )
     add_detail("/hot")
     add_detail("/hot", html=None)
-    decoys = card("/outside") + search_page(card("/x", classes="dkr2t83x"), f"<!--{card('/y')}-->", card("/hot")) + listed
+    decoys = card("/outside") + search_page(
+        card("/x", classes="dkr2t83x"), f"<!--{card('/y')}-->", card("/hot")
+    ) + listed
     unclosed = search_page(card("/hot").removesuffix("</div>"), card("/none?a=1&amp;b=2"), card("/hot"))
     add_run((1, decoys), (2, unclosed), (3, search_page(card("/hot", title=""), card("/hot").replace("href", "name"))))
     add_detail("/hot")
@@ -212,7 +237,9 @@ def _stored_listings(chance):
     links += ["l20/", " l20?ref=1#x", "l20//#a?b", "L20", "?a", "/", "\uffff", "🏡"]
     listings = [_listing(chance, link) for link in links]
     listings += [{"link": f"chain{step * 7 % 45}", "pictures": [f"c{step}", f"c{step + 1}"]} for step in range(45)]
-    listings += [{"link": f"on{size}-{number}", "pictures": [None, f"on{size}"]} for size in (20, 21) for number in range(size)]
+    listings += [
+        {"link": f"on{size}-{number}", "pictures": [None, f"on{size}"]} for size in (20, 21) for number in range(size)
+    ]
     listings += [{"link": f"price{number}", "price": price} for number, price in enumerate(PRICES)]
     return [dict.fromkeys(LISTING_COLUMNS) | listing for listing in listings]
 
@@ -225,7 +252,9 @@ def _listing_messages(chance):
             changed = chance.choice(["price", "price", *LISTING_COLUMNS])
             listing = listing | {changed: _listing(chance, link)[changed]}
             timed.append((listing, at(days=3.5 * chance.randrange(24), microseconds=chance.choice([0, 0, 1, -1]))))
-    timed += [({"link": "lonely", "price": price}, at(days=day)) for price, day in (("100", 700), ("200", 707), ("401", 714))]
+    timed += [
+        ({"link": "lonely", "price": price}, at(days=day)) for price, day in (("100", 700), ("200", 707), ("401", 714))
+    ]
     timed.append(({"link": "hot", "pictures": [None]}, at(days=800)))
     timed.append(({"link": "early", "address": "Z1"}, datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=UTC)))
     offsets = chance.sample(range(2**33, 2**33 + len(timed) + 20), len(timed))
@@ -234,8 +263,16 @@ def _listing_messages(chance):
 
 
 def _snapshot_files(chance, stored):
-    texts = ["[]", " [ ]\n", "", "{}", '{"link": "a"}', '[{"link": "a"}', '[{"link": "a"}] x', "[{'link': 'a'}]", '"[]"']
-    texts += ['[{"link": "a"}, null]', '[{"link": "a"}, 1]', '[{"link": "a"}, "{}"]', '[{"link": "a"}, ""]', '[[{"link": "a"}]]']
+    texts = [
+        "[]", " [ ]\n", "", "{}", '{"link": "a"}', '[{"link": "a"}', '[{"link": "a"}] x', "[{'link': 'a'}]", '"[]"'
+    ]
+    texts += [
+        '[{"link": "a"}, null]',
+        '[{"link": "a"}, 1]',
+        '[{"link": "a"}, "{}"]',
+        '[{"link": "a"}, ""]',
+        '[[{"link": "a"}]]',
+    ]
     texts += ['[{}, {"link": ""}, {"link": "l21", "pictures": [null]}, {"link": 5, "pictures": "x", "price": 1.50}]']
     for _ in range(14):
         records = [_listing(chance, f"l{chance.randrange(15, 25)}") for _ in range(8)] + chance.sample(stored, 3)
@@ -245,7 +282,12 @@ def _snapshot_files(chance, stored):
     bad_stamps = ["latest", "31-06-2024_10-00-00", "01-06-2024_24-00-00", "1-6-2024_10-00-00", "01-06-2024_10-00-60"]
     names += [f"listings_data_{stamp}.json" for stamp in bad_stamps] + [f"{stamps[0]}.json\n", f"{stamps[0]}.json"]
     return [
-        {"snapshot_id": -number, "location_id": number % 2, "file_name": name, "file_text": texts[min(number, len(texts) - 1)]}
+        {
+            "snapshot_id": -number,
+            "location_id": number % 2,
+            "file_name": name,
+            "file_text": texts[min(number, len(texts) - 1)],
+        }
         for number, name in enumerate(names)
     ]
 
@@ -290,26 +332,43 @@ def _user_responses():
     bodies = [None, "", "<html>", good[:-1], good + " x", good.replace('"', "'"), "[]", "null", json.dumps(good)]
     results = [[], None, PROFILE, [None], [[PROFILE]], [json.dumps(PROFILE)], json.dumps([PROFILE]), [{}], [PROFILE, 5]]
     bodies += [json.dumps({"results": value}) for value in results]
-    bodies += [good.replace('"gender"', repeat + ', "gender"') for repeat in ('"gender": 1', '"name": "x"', '"name": null')]
+    bodies += [
+        good.replace('"gender"', repeat + ', "gender"') for repeat in ('"gender": 1', '"name": "x"', '"name": null')
+    ]
     bodies += [good.replace('"name"', '"name": 5, "name"', 1), good.replace("email", "Email")]
-    edits = [(path, value) for path in ("name.last", "location.street", "location.city", "picture") for value in (ABSENT, None)]
-    edits += [("name", json.dumps(PROFILE["name"])), ("name", " " + json.dumps(PROFILE["name"])), ("name", [PROFILE["name"]])]
+    edits = [
+        (path, value)
+        for path in ("name.last", "location.street", "location.city", "picture")
+        for value in (ABSENT, None)
+    ]
+    edits += [
+        ("name", json.dumps(PROFILE["name"])), ("name", " " + json.dumps(PROFILE["name"])), ("name", [PROFILE["name"]])
+    ]
     edits += [("location.postcode", value) for value in ("01", None, 1.5, True, ["a"], "{")]
     edits += [("login.username", value) for value in ("ZOE", "", None, 7)] + [("location.country", None), ("dob", "")]
-    edits += [("dob.date", day) for day in ("1990-03-08", "2000-02-29", "1990-02-30", "1990-3-7", "2021-01-01", "2020-03-07", None)]
+    edits += [
+        ("dob.date", day)
+        for day in ("1990-03-08", "2000-02-29", "1990-02-30", "1990-3-7", "2021-01-01", "2020-03-07", None)
+    ]
     edits += [("phone", {"z": 1, "a": None})]
     bodies += [profile_with(path, value, f"user{number}") for number, (path, value) in enumerate(edits)]
     responses = [user_response(number, body) for number, body in enumerate(bodies)]
-    responses += [user_response(-1 - number, good, seconds) for number, seconds in enumerate((0, 180, 180.000001, -0.000001))]
+    responses += [
+        user_response(-1 - number, good, seconds) for number, seconds in enumerate((0, 180, 180.000001, -0.000001))
+    ]
     return responses + responses[::3]
 
 
 def odd_tables():
     chance = random.Random(7)
     stored = _stored_listings(chance)
-    places = [("a", "St Mary's & Côte ~*._-+%"), ("a", " a "), ("b c", "🏡"), ("", "x"), (None, "x"), ("d", ""), ("e", None)]
+    places = [
+        ("a", "St Mary's & Côte ~*._-+%"), ("a", " a "), ("b c", "🏡"), ("", "x"), (None, "x"), ("d", ""), ("e", None)
+    ]
     return _crawl() | {
-        "search_locations": [dict(location_id=number, slug=slug, place_name=name) for number, (slug, name) in enumerate(places)],
+        "search_locations": [
+            dict(location_id=number, slug=slug, place_name=name) for number, (slug, name) in enumerate(places)
+        ],
         "stored_listings": stored,
         "listing_messages": _listing_messages(chance),
         "snapshot_files": _snapshot_files(chance, stored),

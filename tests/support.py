@@ -60,7 +60,10 @@ def assert_same_rows(actual, expected):
     actual, expected = sorted(actual, key=exact_part), sorted(expected, key=exact_part)
     for found, wanted in zip(actual, expected):
         assert list(found) == list(wanted)
-        assert found == {name: pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for name, value in wanted.items()}
+        assert found == {
+            name: pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+            for name, value in wanted.items()
+        }
     assert len(actual) == len(expected)
 
 

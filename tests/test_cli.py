@@ -58,4 +58,6 @@ def test_loose_snapshot_files_are_imported_once(hearthline, spark, tmp_path):
     for _ in range(2):
         hearthline("import-snapshots", tmp_path, "--location-id", 4, "--data", tmp_path / "data")
     records = rows_of(snapshots.snapshot_records(spark, f"{tmp_path}/data").orderBy("record_pos"))
-    assert [(row["location_id"], row["taken_at"].day, row["price"]) for row in records] == [(4, 19, "£1"), (4, 19, None)]
+    assert [
+        (row["location_id"], row["taken_at"].day, row["price"]) for row in records
+    ] == [(4, 19, "£1"), (4, 19, None)]

@@ -1,5 +1,6 @@
 """The consumer across batches, stops, crashes and replays, and the store that it keeps."""
 
+import shutil
 import time
 
 import pytest
@@ -53,7 +54,8 @@ def test_a_stopped_consumer_resumes_without_reading_a_batch_again(consumer):
         deliver(consumer.folder, "listing_messages", [message(offset, {"link": str(offset)})])
     assert len(consume(consumer, batches=3, until=Until(batches=1))) == 1
     assert len(consume(consumer, batches=3)) == 3
-    assert sorted(entry["batch_id"] for entry in rows_of(consumer.ledger())) == [0, 1, 2]
+    batches = [consumer.position().batch_name(batch_id) for batch_id in (0, 1, 2)]
+    assert sorted(entry["batch"] for entry in rows_of(consumer.ledger())) == batches
     consume(consumer, until=Until(batches=1))
     assert deliveries(consumer) == 3
 
@@ -77,6 +79,13 @@ def test_a_replay_changes_neither_store_nor_quarantine(consumer):
     assert consumer.quarantine().count() == 1
 
 
+def test_a_lost_position_loses_no_message(consumer):
+    consume(consumer, message(0, {"link": "a"}))
+    shutil.rmtree(f"{consumer.folder}/positions")
+    assert sorted(consume(consumer, message(1, {"link": "b"}))) == ["a", "b"]
+    assert deliveries(consumer) == 2
+
+
 def test_a_timed_run_ends(consumer):
     started = time.monotonic()
     assert list(consume(consumer, message(0, {"link": "a"}))) == ["a"]

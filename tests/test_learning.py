@@ -117,14 +117,17 @@ def test_the_extractor_reproduces_most_labels(spark, sample_dir):
 
 def test_the_extractor_learns_a_layout_that_no_rule_knows(spark, tmp_path):
     def page(number):
-        block = f'<div class="_14bi3x331"><h4>{number} €</h4><i>{number % 7} Zimmer</i><i>Besitz: Art {number}</i></div>'
+        facts = f"<h4>{number} €</h4><i>{number % 7} Zimmer</i><i>Besitz: Art {number}</i>"
+        block = f'<div class="_14bi3x331">{facts}</div>'
         return dict(detail_id=number, run_id=1, url=str(number), fetched_at=START, html=detail_page(block=block))
 
     def labels(number):
         filled = {"price": f"{number} €", "bedrooms": str(number % 7), "tenure": f"Art {number}"}
         return dict.fromkeys(ATTRIBUTES, "") | filled
 
-    replies = [dict(detail_id=n, attempt=1, sent_at=START, http_status=200, body=response(labels(n))) for n in range(30)]
+    replies = [
+        dict(detail_id=n, attempt=1, sent_at=START, http_status=200, body=response(labels(n))) for n in range(30)
+    ]
     data = write_tables(tmp_path / "old", detail_pages=list(map(page, range(30))), model_replies=replies)
     attributes.attributes_by_trained_extractor(spark, data, str(tmp_path))
     fresh = read_detail_pages(spark, write_tables(tmp_path / "new", detail_pages=[page(999)]))

@@ -2,8 +2,10 @@
 
 import json
 import random
+import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hearthline.schemas import USER_COLUMNS
 from hearthline.sources import keyed_table
@@ -18,7 +20,7 @@ STREAMED = ("listing_messages", "user_responses", "detail_pages", "model_replies
 
 def forget_last_commit(out_dir):
     """Leave the position as a crash does that comes after a batch's writes."""
-    commits = out_dir / "position" / "commits"
+    (commits,) = out_dir.glob("position/*/commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -73,6 +75,13 @@ def test_a_recovered_price_leaves_the_watch_list(spark, tmp_path):
     assert watched({2: "96"}) == 0
 
 
+def test_a_live_table_refuses_a_stream_that_has_lost_its_position(spark, odd_dir, tmp_path):
+    monitors.stream_model_error_rate(spark, odd_dir, str(tmp_path))
+    shutil.rmtree(tmp_path / "position")
+    with pytest.raises(StreamingQueryException, match="lost its position"):
+        monitors.stream_model_error_rate(spark, odd_dir, str(tmp_path))
+
+
 def test_user_messages_hold_every_field_and_keep_the_type_of_the_postcode(spark, tmp_path):
     postcodes = [123, "01", "123", None, 1.5]
     bodies = [profile_with("location.postcode", postcode) for postcode in postcodes] + ["<html>"]

@@ -41,7 +41,9 @@ def floor_plans(tables):
 
 
 def card_details(tables):
-    return [pick(card, *CARD, "detail_id") | {"pictures": card.get("pictures")} for card in crawl.followed_cards(tables)]
+    return [
+        pick(card, *CARD, "detail_id") | {"pictures": card.get("pictures")} for card in crawl.followed_cards(tables)
+    ]
 
 
 def sent_cards(tables):
