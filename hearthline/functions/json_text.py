@@ -1,6 +1,10 @@
-"""What ``from_json`` does not tell by itself: whether text is strict JSON, and what type a value had."""
+"""What ``from_json`` does not tell by itself: whether text is strict JSON, and what type a value had.
 
-from collections.abc import Iterable
+Variants would keep types too, but they refuse repeated keys, and Spark 4.1 reads their strings in the JVM's
+default charset, which damages non-ASCII text on a machine without a UTF-8 locale.
+"""
+
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +17,12 @@ UNREAD = "unread_text"
 TOLERANT = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": UNREAD}
 
 _STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_STRING = r"""(?>"[^"\\]*(?:\\.[^"\\]*)*+"|'[^'\\]*(?:\\.[^'\\]*)*+')"""
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def strict_json(text: Column) -> Column:
@@ -28,7 +38,7 @@ def strict_json(text: Column) -> Column:
         value = F.when(text.rlike(r'\A\s*"'), '""').otherwise(F.coalesce(F.get(pair, 0), F.lit("null")))
         return F.when((F.size(pair) == 2) & (F.get(pair, 1) == seal), value)
 
-    return F.transform(F.array(sealed), unseal)[0]
+    return let(sealed, unseal)
 
 
 def is_json_object(text: Column) -> Column:
@@ -52,11 +62,17 @@ def json_elements(text: Column) -> Column:
     return F.from_json(text, "array<string>", TOLERANT)
 
 
+def json_at(text: Column, *path: str | int) -> Column:
+    """The value at a path of keys and indexes, as text. Only a skeleton tells whether it was a string."""
+    for step in path:
+        text = F.get(json_elements(text), step) if isinstance(step, int) else json_members(text, [step])[step]
+    return text
+
+
 def json_skeleton(text: Column) -> Column:
     """Well-formed JSON with every string value emptied. Read as text, its values give away their types."""
-    double, single = r"""(?:[^"\\]++|\\.)*+""", r"""(?:[^'\\]++|\\.)*+"""
-    key = rf"""((?:"{double}"|'{single}')\s*:)"""
-    return F.regexp_replace(text, rf"""(?s){key}|("){double}(")|('){single}(')""", "$1$2$3$4$5")
+    up_to_next_value = rf"""\G((?:[^"']++|{_STRING}\s*:)*+)"""
+    return F.regexp_replace(text, up_to_next_value + _STRING, '$1""')
 
 
 def json_type(skeleton_value: Column) -> Column:
@@ -71,7 +87,19 @@ def json_type(skeleton_value: Column) -> Column:
     )
 
 
-def join_objects(first: Column, second: Column) -> Column:
-    """One JSON object with the members of two compact ones. A null object has no members."""
-    members = [F.nullif(F.regexp_extract(text, r"(?s)\A\{(.*)\}\z", 1), F.lit("")) for text in (first, second)]
-    return F.when(second.isNull(), first).otherwise(F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")))
+def _without_brackets(text: Column) -> Column:
+    return F.regexp_extract(text, r"(?s)\A.(.*).\z", 1)
+
+
+def json_member(key: Column, value: Column, skeleton_value: Column) -> Column:
+    """``"key":value`` for a value that was read as text, in the type that its skeleton shows."""
+    quoted_key, quoted_value = (_without_brackets(F.to_json(F.array(text))) for text in (key, value))
+    literal = F.when(skeleton_value == "", quoted_value).otherwise(F.coalesce(value, F.lit("null")))
+    return F.concat(quoted_key, F.lit(":"), literal)
+
+
+def append_members(compact_object: Column, members: Column) -> Column:
+    """A JSON object with further members, which are given as an array of ``json_member`` texts or as null."""
+    own = F.nullif(_without_brackets(compact_object), F.lit(""))
+    extended = F.concat(F.lit("{"), F.concat_ws(",", own, members), F.lit("}"))
+    return F.when(members.isNull(), compact_object).otherwise(extended)

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.json_text import TOLERANT, UNREAD, join_objects
+from hearthline.functions.json_text import TOLERANT, UNREAD, append_members
 from hearthline.schemas import LISTING_COLUMNS, listing_ddl, text_ddl
 
 MAX_LINK_BYTES = 65_535
 
 
 def listing_json(extras: Column | None = None) -> Column:
-    """The row's non-null listing columns as a JSON object, followed by the members of ``extras``."""
+    """The row's non-null listing columns as a JSON object, followed by the members in ``extras``."""
     listing = F.to_json(F.struct(*LISTING_COLUMNS), {"ignoreNullFields": "true"})
-    return listing if extras is None else join_objects(listing, extras)
+    return listing if extras is None else append_members(listing, extras)
 
 
 def message_text(value: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.json_text import json_elements, json_members
+from hearthline.functions.json_text import TOLERANT, UNREAD, json_at, json_entries, json_member, json_skeleton, let
 from hearthline.schemas import ATTRIBUTES, LISTING_COLUMNS
 
 PROMPT_HEAD = "The HTML between the two lines of dashes describes one home for sale.\n-----\n"
@@ -15,6 +15,9 @@ PROMPT_TAIL = (
 # Stands in the prompt where a page has no details block.
 NO_BLOCK = "None"
 
+_RESPONSE_DDL = "candidates array<struct<content: struct<parts: array<struct<text: string>>>>>"
+_TEXT_PATH = ("candidates", 0, "content", "parts", 0, "text")
+
 
 def extraction_prompt(markup: Column) -> Column:
     return F.concat(F.lit(PROMPT_HEAD), markup, F.lit(PROMPT_TAIL))
@@ -27,14 +30,18 @@ def model_request(prompt: Column) -> Column:
 
 
 def reply_text(body: Column) -> Column:
-    """The string at ``candidates[0].content.parts[0].text`` of a JSON response, or null."""
-    text = F.try_variant_get(F.try_parse_json(body), "$.candidates[0].content.parts[0].text", "variant")
-    # Variants refuse repeated keys, so such a body is taken apart level by level.
-    candidate = F.get(json_elements(json_members(body, ["candidates"])["candidates"]), 0)
-    parts = F.from_json(candidate, "content struct<parts: array<string>>")["content"]["parts"]
-    piecewise = F.when(F.try_parse_json(body).isNull(), F.from_json(F.get(parts, 0), "text variant")["text"])
-    strings = F.filter(F.array(F.coalesce(text, piecewise)), lambda value: F.schema_of_variant(value) == "STRING")
-    return F.get(strings, 0).cast("string")
+    """The string at ``candidates[0].content.parts[0].text`` of a compact JSON response, or null.
+
+    One parse settles a response of the usual shape. Any other is taken apart level by level.
+    """
+    piecewise = F.when(json_at(json_skeleton(body), *_TEXT_PATH) == "", json_at(body, *_TEXT_PATH))
+
+    def settle(response: Column) -> Column:
+        text = F.get(F.get(response["candidates"], 0)["content"]["parts"], 0)["text"]
+        surely_a_string = ~body.contains(F.concat(F.lit('"text":'), text))
+        return F.when(response[UNREAD].isNull() & surely_a_string, text).otherwise(piecewise)
+
+    return let(F.from_json(body, f"{_RESPONSE_DDL}, {UNREAD} string", TOLERANT), settle)
 
 
 def strip_code_fence(text: Column) -> Column:
@@ -48,11 +55,11 @@ def answer_keys(answer: Column) -> Column:
 
 
 def unasked_members(answer: Column, keys: Column) -> Column:
-    """The members of an answer that are no listing column, as a JSON object; null if there are none."""
+    """The members of an answer that are no listing column, as an array of JSON texts; null if there are none."""
 
-    def others(value_type: str) -> Column:
-        members = F.from_json(answer, f"map<string, {value_type}>")
-        return F.to_json(F.map_filter(members, lambda key, _: ~key.isin(*LISTING_COLUMNS)))
+    def if_unasked(entry: Column, in_skeleton: Column) -> Column:
+        member = json_member(entry["key"], entry["value"], in_skeleton["value"])
+        return F.when(~entry["key"].isin(*LISTING_COLUMNS), member)
 
-    has_others = F.size(F.array_except(keys, F.lit(list(LISTING_COLUMNS)))) > 0
-    return F.when(has_others, F.coalesce(others("variant"), others("string")))
+    members = F.array_compact(F.zip_with(json_entries(answer), json_entries(json_skeleton(answer)), if_unasked))
+    return F.when(F.size(F.array_except(keys, F.lit(list(LISTING_COLUMNS)))) > 0, members)

@@ -36,6 +36,6 @@ def rule_attributes(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataF
 
 
 def rule_answers(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The rules' readings in the form of model answers, so that the extraction can run on them."""
+    """The rules' readings in the form of model answers, for the extraction. A page without a block has none."""
     answer = F.to_json(F.struct(*ATTRIBUTES))
     return rule_attributes(detail_pages, site).select("detail_id", F.lit("ok").alias("outcome"), answer.alias("answer"))

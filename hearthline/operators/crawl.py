@@ -144,7 +144,7 @@ def listing_records(trace: DataFrame, lenient: bool = False) -> DataFrame:
 
     Every listing column that is a key of the model's answer takes its value, even a null, and then the page's
     floor plan is set. Without an answer a record has only address, title, link and pictures. ``extras`` holds
-    the answer's other members as JSON.
+    the answer's other members as JSON texts.
 
     With ``lenient``, skipped cards are kept too, and the floor plan does not depend on an answer.
     """

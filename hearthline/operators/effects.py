@@ -48,6 +48,7 @@ def _solve(
 
 def _fit(sums: pd.DataFrame, shrinkage: float) -> dict[str, float]:
     """The effects by term, from the summed weight and label of every two terms that occur together."""
+    sums = sums.groupby(["first", "second"], as_index=False)[["weight", "label"]].sum()
     codes, terms = pd.factorize(pd.concat([sums["first"], sums["second"]]))
     first, second = codes.reshape(2, -1)
     weight, label = sums["weight"].to_numpy(float), sums["label"].to_numpy(float) / _LABEL_UNITS
@@ -80,7 +81,6 @@ def fit_effects(
         .groupBy("fold", "first", "second")
         .agg(F.sum("_weight").alias("weight"), F.sum("_label").alias("label"))
         .toArrow()
-        .sort_by([(name, "ascending") for name in ("fold", "first", "second")])
         .to_pandas()
     )
     effects = [

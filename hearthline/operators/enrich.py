@@ -38,8 +38,11 @@ def source_columns(facts: Iterable[str]) -> list[str]:
 
 def with_facts(listings: DataFrame, facts: Iterable[str]) -> DataFrame:
     """Add the named facts. Only the text columns behind them are read."""
-    wanted = {fact: FACTS[fact] for fact in facts}
-    return with_computed(listings, **{fact: parse(F.col(source)) for fact, (source, parse) in wanted.items()})
+    # One step per fact keeps each generated method small enough for the JVM to compile.
+    for fact in facts:
+        source, parse = FACTS[fact]
+        listings = with_computed(listings, **{fact: parse(F.col(source))})
+    return listings
 
 
 def delivery_facts(messages: DataFrame, *facts: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """An attribute extractor that learns from the language model's past answers, by wrapper induction.
 
 Every text piece of a block offers a few candidate values, each under a cue that says where it stood: after a
-label, before a word, behind certain tags, or as a certain text. Training counts how often a cue's
-value was the model's answer for an attribute. The extractor is the table of the reliable cues, so it knows no
-label or layout in advance and follows a redesign once the model has answered some of the new pages.
+label, before a word, behind certain tags, or as a certain text. Training counts how often a cue's value was the
+model's answer for an attribute. The extractor is the table of the reliable cues, so it knows no label or layout
+in advance, and follows a redesign once the model has answered some of the new pages.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.text import ascii_lower, or_empty, squeeze_spaces
+from hearthline.functions.text import or_empty, squeeze_spaces
 from hearthline.operators.folds import HELD_OUT, with_fold
 from hearthline.operators.pages import scan_detail_pages
 from hearthline.operators.rows import with_computed
@@ -21,44 +21,42 @@ CUES_PER_EXTRACTOR = 1_000
 MIN_CONFIDENCE = 0.5
 
 
+def page_pieces(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """``detail_id``, ``url`` and the ``pieces`` (``text``, ``tag``) of every page that has a details block."""
+    scanned = scan_detail_pages(detail_pages.select("detail_id", "url", "html"), ["block_texts"], site)
+    squeezed = F.transform("block_texts", lambda piece: piece.withField("text", squeeze_spaces(piece["text"])))
+    pieces = F.filter(squeezed, lambda piece: piece["text"] != "")
+    return scanned.dropna(subset="block_texts").select("detail_id", "url", pieces.alias("pieces"))
+
+
 def _candidate(kind: str, context: Column, value: Column) -> Column:
-    cue = F.xxhash64(F.lit(kind), context)
-    return F.when(context.isNotNull() & (value != ""), F.struct(cue.alias("cue"), value.alias("value")))
+    """A value under the cue of its context, in which all numbers count as the same. No context gives no cue."""
+    cue = F.when(context.isNotNull(), F.xxhash64(F.lit(kind), F.regexp_replace(context, r"\d+", "9")))
+    return F.struct(cue.alias("cue"), value.alias("value"))
 
 
-def _offers(pieces: Column, piece: Column, index: Column) -> Column:
-    """The candidates of one piece. Cues ignore case and the digits of numbers."""
-    text, shape = piece["text"], piece["shape"]
-    shape_before = F.get(pieces, index - 1)["shape"]
+def _candidates(pages: DataFrame) -> DataFrame:
+    """One row per candidate of each page: its ``cue``, its ``value`` and the ``place`` of its piece."""
+    text, before, label = F.col("piece.text"), F.get("pieces", F.col("place") - 1), F.col("label")
     has_label = text.contains(":")
-    label = F.substring_index(F.when(has_label, shape).when(shape_before.endswith(":"), shape_before), ":", 1)
-    later_words = F.when(~has_label & text.contains(" "), F.substr(shape, F.instr(shape, " ")))
-    tags = F.concat_ws(" ", F.get(pieces, index - 1)["tag"], piece["tag"])
-    candidates = F.array(
-        _candidate("after", label, F.trim(F.substr(text, F.instr(text, ":") + 1))),
-        _candidate("before", later_words, F.substring_index(text, " ", 1)),
-        _candidate("inside", F.when(label.isNull(), tags), text),
-        _candidate("text", F.when(label.isNull(), shape), text),
+    labelling_text = F.when(has_label, text).when(before["text"].endswith(":"), before["text"])
+    pieces = with_computed(
+        pages.select("*", F.posexplode("pieces").alias("place", "piece")),
+        label=F.substring_index(labelling_text, ":", 1),
+        tags=F.concat_ws(" ", before["tag"], "piece.tag"),
     )
-    return F.array_compact(candidates)
-
-
-def page_candidates(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """``detail_id``, ``url`` and the ``candidates`` (``cue``, ``value``) of every page that has a details block."""
-    scanned = scan_detail_pages(detail_pages.select("detail_id", "url", "html"), ["block_texts"], site)
-    squeezed = F.transform("block_texts", lambda piece: piece.withField("text", squeeze_spaces(piece["text"])))
-    shaped = F.transform(
-        F.filter(squeezed, lambda piece: piece["text"] != ""),
-        lambda piece: piece.withField("shape", ascii_lower(F.regexp_replace(piece["text"], r"\d+", "9"))),
+    offers = F.array(
+        _candidate("after", label, F.trim(F.substr(text, F.instr(text, ":") + 1))),
+        _candidate("before", F.when(~has_label, F.regexp_substr(text, F.lit(" .*"))), F.substring_index(text, " ", 1)),
+        _candidate("behind", F.when(label.isNull(), F.col("tags")), text),
+        _candidate("text", F.when(label.isNull(), text), text),
     )
-    pieces = F.col("pieces")
-    candidates = F.flatten(F.transform(pieces, lambda piece, index: _offers(pieces, piece, index)))
-    blocks = with_computed(scanned.dropna(subset="block_texts"), pieces=shaped)
-    return blocks.select("detail_id", "url", candidates.alias("candidates"))
+    candidates = pieces.select(*pages.drop("pieces").columns, "place", F.inline(offers))
+    return candidates.where(F.col("cue").isNotNull() & (F.col("value") != ""))
 
 
 def fit_extractor(examples: DataFrame) -> DataFrame:
-    """Learn from pages with ``candidates``, a ``fold`` and the attributes as labels, null where unknown.
+    """Learn from pages with ``pieces``, a ``fold`` and the attributes as labels, null where unknown.
 
     Returns, for every held-out fold, each reliable ``cue`` with its ``attribute`` and ``confidence``.
     """
@@ -70,16 +68,13 @@ def fit_extractor(examples: DataFrame) -> DataFrame:
         )
         for name in ATTRIBUTES
     ]
-    per_fold = (
-        examples.select("fold", *ATTRIBUTES, F.inline("candidates"))
-        .groupBy("cue", F.col("fold").alias("source_fold"))
-        .agg(F.array(*tallies).alias("tallies"))
-    )
+    by_fold = _candidates(examples).groupBy("cue", F.col("fold").alias("source_fold"))
     # Most cues, such as the sentences of descriptions, were never right; they go before anything is multiplied.
     ever_right = F.max(F.array_max("tallies.hits")).over(Window.partitionBy("cue")) > 0
     training_of = F.explode(F.array_remove(F.lit(list(HELD_OUT)), F.col("source_fold"))).alias("fold")
     scores = (
-        per_fold.withColumn("ever_right", ever_right)
+        by_fold.agg(F.array(*tallies).alias("tallies"))
+        .withColumn("ever_right", ever_right)
         .where("ever_right")
         .select("cue", training_of, F.inline("tallies"))
         .groupBy("cue", "fold", "attribute")
@@ -93,13 +88,13 @@ def fit_extractor(examples: DataFrame) -> DataFrame:
 
 
 def extract_attributes(pages: DataFrame, extractor: DataFrame) -> DataFrame:
-    """The attributes of pages with ``candidates``: each the first value under its surest cue."""
-    offers = with_fold(pages).select("detail_id", "fold", F.posexplode_outer("candidates")).select("*", "col.*")
-    known = offers.join(F.broadcast(extractor), ["fold", "cue"], "left")
-    finding = F.when(F.col("attribute").isNotNull(), F.struct(-F.col("confidence"), "pos", "attribute", "value"))
+    """Replace the ``pieces`` of pages by the attributes: each the first value under its surest cue, or empty."""
+    known = _candidates(with_fold(pages)).join(F.broadcast(extractor), ["fold", "cue"])
+    finding = F.struct(-F.col("confidence"), "place", "attribute", "value")
     found = known.groupBy("detail_id").agg(F.sort_array(F.collect_list(finding)).alias("found"))
 
     def best(name: str) -> Column:
-        return or_empty(F.get("found.value", (F.array_position("found.attribute", name) - 1).cast("int"))).alias(name)
+        return or_empty(F.get("found.value", (F.array_position("found.attribute", name) - 1).cast("int")))
 
-    return found.select("detail_id", *map(best, ATTRIBUTES))
+    joined = pages.drop("pieces").join(found, "detail_id", "left")
+    return joined.withColumns({name: best(name) for name in ATTRIBUTES}).drop("found")

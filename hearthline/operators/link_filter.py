@@ -13,6 +13,7 @@ from hearthline.sources.folders import children
 
 _WORDS = 4
 _LINKS_PER_BLOCK = 14
+_BLOCKS_PER_FILE = 100_000
 
 
 def _block(blocks: int) -> Column:
@@ -34,7 +35,8 @@ def save_link_filter(links: DataFrame, path: str) -> None:
     """Summarise the ``link`` column. The folder's name records the number of blocks."""
     blocks = max(1, math.ceil(links.count() / _LINKS_PER_BLOCK))
     words = F.array(*[F.bit_or(mask) for mask in _masks()])
-    links.groupBy(_block(blocks).alias("block")).agg(words.alias("words")).write.parquet(f"{path}/blocks={blocks}")
+    summary = links.groupBy(_block(blocks).alias("block")).agg(words.alias("words"))
+    summary.coalesce(math.ceil(blocks / _BLOCKS_PER_FILE)).write.parquet(f"{path}/blocks={blocks}")
 
 
 def with_maybe_stored(rows: DataFrame, path: str) -> DataFrame:

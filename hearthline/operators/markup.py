@@ -8,13 +8,15 @@ import re
 from collections.abc import Collection, Iterator
 from html import unescape
 
+# A tag's attributes end at the first ">" outside a quoted value.
 _IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _TAG = re.compile(
-    rf"""(<(?: ((?i:script|style))(?=[\s/>]){_IN_TAG}> .*? (?:</(?i:\2)\s*>|\Z)
-             | (/?[a-zA-Z][^\s/>]*+)(?:>|{_IN_TAG}>)
-             | !--.*?(?:-->|\Z)
-             | [!?/][^>]*+>?
-             | [a-zA-Z].* ))""",
+    rf"""(<(?: ((?i:script|style))(?=[\s/>]){_IN_TAG}> .*? (?:</(?i:\2)\s*>|\Z)  # a whole script or style
+             | (/?[a-zA-Z][^\s/>]*+)(?:>|{_IN_TAG}>)                             # a start or end tag, with its name
+             | !--.*?(?:-->|\Z)                                                  # a comment
+             | [!?/][^>]*+>?                                                     # a declaration
+             | [a-zA-Z].*                                                        # a tag that is cut off
+         ))""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
@@ -33,9 +35,11 @@ class _Page:
     """A page as a list of tags with the text before each. An element is the position of its start tag."""
 
     def __init__(self, html: str):
+        # Splitting gives a text and then the pattern's three groups, over and over.
         parts = _TAG.split(html)
         self.texts, self.tags = parts[0::4], parts[1::4]
         self.names = names = [name.lower() if name else "" for name in parts[3::4]]
+        # The tag that closes each element. The extra, last entry is the end of the document.
         self.ends = ends = [len(names)] * (len(names) + 1)
         open_elements, open_by_name = [], {}
         for position, name in enumerate(names):

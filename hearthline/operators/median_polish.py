@@ -28,7 +28,8 @@ def price_multipliers(listings: DataFrame, factors: Sequence[str], sweeps: int)
     spark = listings.sparkSession
     tally = Tally.of(listings.select(*[F.col(factor).cast("string") for factor in factors], "price_gbp"))
     by_level = tally.rows.unpivot("n", list(factors), "factor", "level").groupBy("factor", "level")
-    levels = by_level.agg(F.sum("n").alias("listings")).toArrow()
+    levels = by_level.agg(F.sum("n").alias("listings"), F.count("*").alias("cells")).toArrow()
+    largest = levels.to_pandas().groupby("factor")["cells"].max()
 
     coded = tally.rows
     codes = spark.createDataFrame(levels.append_column("code", pa.array(range(len(levels)), pa.int32())))
@@ -40,7 +41,7 @@ def price_multipliers(listings: DataFrame, factors: Sequence[str], sweeps: int)
     effects = [0.0] * len(levels)
     for factor in list(factors) * sweeps:
         rest = F.col("log_price") - sum(_effect(effects, other) for other in factors if other != factor)
-        residuals = Tally(cells.select(factor, rest.alias("rest"), "n"), tally.size)
+        residuals = Tally(cells.select(factor, rest.alias("rest"), "n"), largest.get(factor, 0))
         for code, effect in residuals.aggregate([factor], {"effect": Quantile("rest")}, _LOG_BAND).collect():
             effects[code] = effect
     fitted = spark.createDataFrame(levels.append_column("effect", pa.array(effects, pa.float64())))

@@ -1,6 +1,6 @@
 """From nested profile responses to flat users. Nothing here shuffles, so it serves batches and streams alike."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from hearthline.functions.json_text import (
     TOLERANT,
     UNREAD,
-    json_elements,
+    append_members,
+    json_at,
     json_entries,
-    json_members,
+    json_member,
     json_skeleton,
     strict_json,
 )
 from hearthline.functions.text import is_filled
 from hearthline.functions.times import SECOND_US, micros_between
 from hearthline.operators.rows import with_computed
-from hearthline.schemas import USER_COLUMNS
+from hearthline.schemas import PROFILE_DDL, USER_COLUMNS
 
 RUN_SECONDS = 180
 
@@ -41,23 +42,9 @@ PROFILE_PATHS = (
 )
 
 
-def _branches(paths: Iterable[str]) -> dict[str, list[str]]:
-    """Dotted paths by their first key, each with the rest of its paths. A leaf has none."""
-    branches = {}
-    for path in paths:
-        key, _, rest = path.partition(".")
-        branches.setdefault(key, []).extend([rest] if rest else [])
-    return branches
-
-
-def _nested_ddl(paths: Iterable[str]) -> str:
-    types = {key: f"struct<{_nested_ddl(rest)}>" if rest else "string" for key, rest in _branches(paths).items()}
-    return ", ".join(f"`{key}` {kind}" for key, kind in types.items())
-
-
 def first_result(body: Column) -> Column:
     """The first element of a response's ``results``, as text."""
-    return F.get(json_elements(json_members(body, ["results"])["results"]), 0)
+    return json_at(body, "results", 0)
 
 
 def _first_missing(paths: Column, skeleton: Column) -> Column:
@@ -83,28 +70,36 @@ def user_address(location: Column) -> Column:
     return F.format_string("%s %s, %s, %s, %s", *[F.coalesce(part, F.lit("None")) for part in parts])
 
 
+def _with_profile(responses: DataFrame) -> DataFrame:
+    """Add the body as ``compact`` JSON, null if it is malformed, its first ``result``, and that as a ``profile``."""
+    checked = with_computed(responses, compact=strict_json(F.col("body")))
+    opened = with_computed(checked, result=first_result(F.col("compact")))
+    return with_computed(opened, profile=F.from_json("result", f"{PROFILE_DDL}, {UNREAD} string", TOLERANT))
+
+
+def _doubtful_paths() -> Column:
+    """The paths that a parsed profile does not prove present, because it shows missing and null leaves alike."""
+    # A result that is only a string of JSON parses too, but stands in the body with its quotes escaped.
+    well_typed = F.col("profile")[UNREAD].isNull() & F.col("compact").contains(F.col("result"))
+    null_leaves = F.array_compact(F.array(*[F.when(F.isnull(f"profile.{path}"), path) for path in PROFILE_PATHS]))
+    return F.when(well_typed, null_leaves).otherwise(F.lit(list(PROFILE_PATHS)))
+
+
 def check_responses(responses: DataFrame, run_seconds: int = RUN_SECONDS) -> DataFrame:
     """Add each response's ``result`` text and parsed ``profile``, or the ``reason`` to skip it.
 
-    A null leaf is fine but a missing one is not, and a parsed struct shows both as null. Only a response with
-    such a null is looked at again, to name its ``missing_path``.
+    A null leaf is fine but a missing one is not. The few responses that leave a doubt are read again as
+    skeletons, to name their ``missing_path``.
     """
-    compact, skeleton = F.col("compact"), F.col("skeleton")
-    schema = f"{_nested_ddl(PROFILE_PATHS)}, {UNREAD} string"
-    rows = with_computed(responses, compact=strict_json(F.col("body")))
-    rows = with_computed(rows, result=first_result(compact))
-    rows = with_computed(rows, profile=F.from_json("result", schema, TOLERANT))
-    # A result that is a string of JSON would stand in the body with its quotes escaped.
-    well_typed = F.col("profile")[UNREAD].isNull() & compact.contains(F.col("result"))
-    null_leaves = F.array_compact(F.array(*[F.when(F.isnull(f"profile.{path}"), path) for path in PROFILE_PATHS]))
-    rows = with_computed(rows, doubts=F.when(well_typed, null_leaves).otherwise(F.lit(list(PROFILE_PATHS))))
-    doubtful, is_object = within_run(run_seconds) & (F.size("doubts") > 0), skeleton.startswith("{").eqNullSafe(True)
-    rows = with_computed(rows, skeleton=F.when(doubtful, first_result(json_skeleton(compact))))
+    in_run, doubtful, skeleton = within_run(run_seconds), F.size("doubts") > 0, F.col("skeleton")
+    is_object = skeleton.startswith("{").eqNullSafe(True)
+    rows = with_computed(_with_profile(responses), doubts=_doubtful_paths())
+    rows = with_computed(rows, skeleton=F.when(in_run & doubtful, first_result(json_skeleton(F.col("compact")))))
     rows = with_computed(rows, missing_path=F.when(is_object, _first_missing(F.col("doubts"), skeleton)))
     reason = (
-        F.when(~within_run(run_seconds), "outside_run")
+        F.when(~in_run, "outside_run")
         .when(F.col("body").isNull(), "no_body")
-        .when(compact.isNull(), "malformed")
+        .when(F.col("compact").isNull(), "malformed")
         .when(doubtful & ~is_object, "no_result")
         .when(F.col("missing_path").isNotNull(), "missing_field")
     )
@@ -140,13 +135,13 @@ def flat_users(checked: DataFrame) -> DataFrame:
 
 def user_json() -> Column:
     """A row of ``flat_users`` as a message text: all user fields, nulls included, the postcode in its JSON type."""
-    typed = F.from_json("result", "location struct<postcode: variant>")["location"]["postcode"]
-    postcode = F.coalesce(typed, F.col("postcode").cast("variant")).alias("postcode")
-    fields = [postcode if name == "postcode" else name for name in USER_COLUMNS]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    others = F.struct(*[name for name in USER_COLUMNS if name != "postcode"])
+    location = json_skeleton(json_at(F.col("result"), "location"))
+    postcode = json_member(F.lit("postcode"), F.col("postcode"), json_at(location, "postcode"))
+    return append_members(F.to_json(others, {"ignoreNullFields": "false"}), F.array(postcode))
 
 
-def latest_profiles(users: DataFrame, columns: Iterable[str] = USER_COLUMNS) -> DataFrame:
+def latest_profiles(users: DataFrame, columns: Sequence[str] = USER_COLUMNS) -> DataFrame:
     """Per non-empty username: the columns of its last request, and the number and time span of its rows."""
     values = [name for name in columns if name != "username"]
     latest = (

@@ -11,7 +11,7 @@ from hearthline.operators import model_calls
 from hearthline.operators.attribute_rules import rule_attributes
 from hearthline.operators.folds import fold_of
 from hearthline.operators.joins import join_salted
-from hearthline.operators.learned_extractor import extract_attributes, fit_extractor, page_candidates
+from hearthline.operators.learned_extractor import extract_attributes, fit_extractor, page_pieces
 from hearthline.operators.live_model import DEFAULT_CONCURRENCY, LiveModel
 from hearthline.operators.pages import scan_detail_pages
 from hearthline.operators.rows import with_computed
@@ -83,12 +83,12 @@ def attributes_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def attributes_by_trained_extractor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a cheap extractor on the model's past answers, and read each page with one that never saw its URL."""
     labels = model_calls.usable_answers(read_replies(spark, data_dir))
-    candidates = page_candidates(read_detail_pages(spark, data_dir)).withColumn("fold", fold_of("url")).drop("url")
-    pages = materialize(candidates.join(labels, "detail_id", "left"))
+    pieces = page_pieces(read_detail_pages(spark, data_dir)).withColumn("fold", fold_of("url")).drop("url")
+    pages = materialize(pieces.join(labels, "detail_id", "left"))
     extractor = fit_extractor(model_calls.with_attributes(pages.dropna(subset="answer")))
     saved = save_table(extractor, f"{job_folder(spark, 'attributes_by_trained_extractor', out_dir)}/models/extractor")
-    labelled = pages.select("detail_id", F.col("answer").isNotNull().alias("labelled"))
-    return labelled.join(extract_attributes(pages, saved), "detail_id")
+    blocks = pages.select("detail_id", F.col("answer").isNotNull().alias("labelled"), "pieces", "fold")
+    return extract_attributes(blocks, saved).drop("fold")
 
 
 def model_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.listings import listing_json
 from hearthline.functions.text import is_filled
+from hearthline.operators.attribute_rules import rule_answers
 from hearthline.operators.crawl import Crawl, failed_cards, failed_pages, listing_records, trace_runs
 from hearthline.operators.messages import decode_messages
 from hearthline.plans.inputs import read_crawl
@@ -103,6 +104,13 @@ def listing_extraction(spark: SparkSession, data_dir: str, out_dir: str | None =
     return extraction.records()
 
 
+def listing_extraction_by_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole extraction without a model: fixed rules read the attributes off each details block."""
+    extraction = _folder_extraction(spark, job_folder(spark, "listing_extraction_by_rules", out_dir))
+    extraction.run(read_crawl(spark, data_dir, rule_answers))
+    return extraction.records()
+
+
 def listing_extraction_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract the older half of the runs, start again for the rest, and count what the topic holds per run."""
     extraction = _folder_extraction(spark, job_folder(spark, "listing_extraction_resume", out_dir))

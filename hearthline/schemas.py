@@ -39,6 +39,21 @@ USER_COLUMNS = (
     "picture",
 )
 
+# The parts of a profile response's first result that the user feed reads.
+PROFILE_DDL = """
+    name struct<first: string, last: string>,
+    gender string,
+    location struct<
+        street: struct<number: string, name: string>, city: string, state: string, country: string, postcode: string
+    >,
+    email string,
+    login struct<username: string>,
+    dob struct<date: string>,
+    phone string,
+    registered struct<date: string>,
+    picture struct<medium: string>
+"""
+
 MESSAGE_ID = ("msg_partition", "msg_offset")
 MESSAGE_ORDER = ("msg_time", *MESSAGE_ID)
 

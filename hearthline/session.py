@@ -1,11 +1,14 @@
 """Session settings. The library runs in any session; ``build_session`` makes one that suits it."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_SETTING_DEFAULTS = threading.RLock()
+
 
 class Threshold(NamedTuple):
     """A size at which an operator changes its strategy. No result depends on it."""
@@ -61,11 +64,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session has not chosen itself, for the length of a ``with`` block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTING_DEFAULTS:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

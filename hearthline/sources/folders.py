@@ -3,7 +3,7 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -28,6 +28,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """A path as the operating system knows it, or None if it lies on a remote file system such as HDFS."""
+    scheme, _, mounted = qualified(spark, path).partition(":")
+    return mounted if scheme == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)
@@ -102,24 +108,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_once(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+def create_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Make a folder appear whole or not at all, and leave it alone if it is already there.
 
-    This is what makes a repeated batch harmless. The rows go to a hidden folder that is renamed when it is
+    This is what makes a repeated batch harmless. ``write`` gets a hidden path that is renamed when it is
     complete, so the file system needs atomic renames, as it does for Spark's streaming checkpoints.
     """
-    spark = rows.sparkSession
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         return
     staging = f"{target.getParent().toString()}/_staging-{unique_suffix()}"
-    rows.write.save(staging, format=file_format, partitionBy=list(partition_by) or None)
+    write(staging)
     if not file_system.rename(_locate(spark, staging)[1], target):
         raise OSError(f"Could not rename {staging} to {path}.")
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write rows as Parquet with the guarantees of ``create_once``."""
+    create_once(rows.sparkSession, path, rows.write.parquet)
+
+
 def save_once(rows: DataFrame, path: str) -> DataFrame:
-    """``write_once`` as Parquet, returning whatever the folder then holds."""
+    """``write_once``, returning whatever the folder then holds."""
     write_once(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import logging
+import threading
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 NAMESPACE = "property_streams"
 TABLE = "properties"
 
+_NAMING = threading.Lock()
 _ORDER_TYPES = dict(zip(MESSAGE_ORDER, ("timestamp", "bigint", "bigint")))
 _LOG_DDL = ", ".join([listing_ddl(), *(f"{name} {kind}" for name, kind in _ORDER_TYPES.items())])
 
@@ -53,10 +55,13 @@ class CatalogStore:
     @classmethod
     def under_free_name(cls, spark: SparkSession, path: str) -> "CatalogStore":
         """The store at a path under the usual name or, if another store has that, under one made from the path."""
-        store = cls(spark, path)
-        if store._name_is_taken():
-            store = cls(spark, path, table=f"{TABLE}_{hashlib.sha256(store.path.encode()).hexdigest()[:12]}")
-            log.info("%s.%s belongs to another store, so %s is registered as %s", NAMESPACE, TABLE, path, store.name)
+        with _NAMING:
+            store = cls(spark, path)
+            if store._name_is_taken():
+                store = cls(spark, path, table=f"{TABLE}_{hashlib.sha256(store.path.encode()).hexdigest()[:12]}")
+                log.info("Another store is named %s, so %s is registered as %s", TABLE, path, store.name)
+            else:
+                store.ensure()
         return store
 
     def _name_is_taken(self) -> bool:
@@ -101,7 +106,7 @@ class CatalogStore:
         self._point_catalog_at_files()
 
     def read(self) -> DataFrame:
-        return self.rows.read().select(*LISTING_COLUMNS)
+        return self.spark.table(self.name)
 
 
 class CassandraStore:

@@ -1,6 +1,10 @@
 """Run snapshots on disk: one UTF-8 JSON array per finished run, in crawl order."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable
+from pathlib import Path
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.listings import listing_json
@@ -8,7 +12,32 @@ from hearthline.functions.times import snapshot_name
 from hearthline.operators.rows import last_per_key
 from hearthline.schemas import listing_ddl
 from hearthline.session import default_settings, shuffle_partitions
-from hearthline.sources.folders import children, no_rows, read_batches, write_once
+from hearthline.sources.folders import children, create_once, make_folder, mounted_path, no_rows, read_batches
+
+
+def _write_files(snapshots: DataFrame, folder: str) -> None:
+    """Write each row's ``value`` to a file in the subfolder that its ``snapshot`` names.
+
+    On a mounted file system Hadoop starts several processes per file, which would take longer than the whole
+    extraction, so there the tasks write the same layout themselves. A repeated task writes the same files.
+    """
+    spark = snapshots.sparkSession
+    # The cost lies in opening files, not in their bytes, so adaptive execution must not merge these tasks.
+    dealt = snapshots.repartition(shuffle_partitions(spark), "snapshot")
+    mounted = mounted_path(spark, folder)
+
+    def write_directly(rows: Iterable[Row]) -> None:
+        for row in rows:
+            draft = Path(mounted, f"snapshot={row.snapshot}", f"_{uuid.uuid4().hex}")
+            draft.parent.mkdir(exist_ok=True)
+            draft.write_text(row.value, encoding="utf-8")
+            draft.replace(draft.with_name("part-0.json"))
+
+    if mounted:
+        make_folder(spark, folder)
+        dealt.foreachPartition(write_directly)
+    else:
+        dealt.write.partitionBy("snapshot").text(folder)
 
 
 def save_snapshots(runs: DataFrame, records: DataFrame, folder: str, save: int | None = None) -> None:
@@ -22,14 +51,13 @@ def save_snapshots(runs: DataFrame, records: DataFrame, folder: str, save: int |
     numbered = F.struct("seq", listing_json(F.col("extras")).alias("text"))
     arrays = records.groupBy("run_id").agg(F.sort_array(F.collect_list(numbered))["text"].alias("texts"))
     finished = runs.dropna(subset="finished_at").join(arrays, "run_id", "left")
-    files = finished.select(
+    snapshots = finished.select(
         F.concat(F.lit("["), F.concat_ws(",", "texts"), F.lit("]")).alias("value"),
         F.concat_ws(".", snapshot_name(F.col("finished_at")), "run_id").alias("snapshot"),
     )
     if save is None:
         save = max((int(name.removeprefix("save=")) for name in children(spark, folder)), default=-1) + 1
-    # The cost lies in opening files, not in their bytes, so adaptive execution must not merge these tasks.
-    write_once(files.repartition(shuffle_partitions(spark), "snapshot"), f"{folder}/save={save}", "text", ["snapshot"])
+    create_once(spark, f"{folder}/save={save}", lambda staging: _write_files(snapshots, staging))
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:

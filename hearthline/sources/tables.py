@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.schemas import TABLES
-from hearthline.sources.folders import is_file, write_once
+from hearthline.sources.folders import create_once, is_file
 
 MAX_FILES_PER_BATCH = 10_000
 _MIN_BUSY_CORES = 0.7
@@ -48,9 +48,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, b
     A folder is followed where it lies. A stream cannot stop in the middle of a file, so a table that is a
     single file is first cut into several below ``work_dir``, once.
     """
+
+    def cut_into_files(folder: str) -> None:
+        table = read_table(spark, data_dir, name)
+        files = batches * max(1, table.rdd.getNumPartitions())
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / files)).parquet(folder)
+
     path = table_path(data_dir, name)
     if is_file(spark, path):
-        table = read_table(spark, data_dir, name)
         path = f"{work_dir}/inbox/{name}"
-        write_once(table.repartition(batches * max(1, table.rdd.getNumPartitions())), path)
+        create_once(spark, path, cut_into_files)
     return stream_folder(spark, path, TABLES[name], batches)

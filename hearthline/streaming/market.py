@@ -15,6 +15,7 @@ from hearthline.plans.inputs import read_store
 from hearthline.schemas import MESSAGE_ID, MESSAGE_ORDER
 from hearthline.sources.folders import job_folder, side_by_side
 from hearthline.sources.tables import stream_table
+from hearthline.streaming.copies import without_copies
 from hearthline.streaming.live_table import LiveTable, keep_current
 from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
@@ -107,7 +108,7 @@ def stream_market_spells(
             known = table.before(batch_id, fresh).select("link", F.inline("spells"))
             table.write(merge_spells(known.unionByName(fresh)), batch_id)
 
-    run_stream(deliveries.dropDuplicates(list(MESSAGE_ID)), extend, Position(spark, f"{folder}/position"), until)
+    run_stream(without_copies(deliveries, MESSAGE_ID), extend, Position(spark, f"{folder}/position"), until)
     return table.read().select("link", F.inline("spells"))
 
 

@@ -15,12 +15,15 @@ from hearthline.sources.folders import job_folder, side_by_side
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.model_service import OK
 from hearthline.sources.tables import stream_table
+from hearthline.streaming.copies import thin_copies, without_copies
 from hearthline.streaming.live_table import keep_current
 from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
 REPLY_WITHIN_S = 60
 ALERT_MIN_ATTEMPTS = 20
 
+_ATTEMPT_ID = ("detail_id", "attempt")
+
 
 def stream_ingest_hourly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, until: Until = CAUGHT_UP
@@ -36,7 +39,7 @@ def stream_ingest_hourly(
         F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("value_bytes"),
     )
     hours = (
-        messages.dropDuplicates(list(MESSAGE_ID))
+        without_copies(messages, MESSAGE_ID)
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("messages"),
@@ -56,8 +59,7 @@ def stream_model_error_rate(
     folder = job_folder(spark, "stream_model_error_rate", out_dir)
     replies = stream_table(spark, data_dir, "model_replies", folder)
     counts = (
-        replies.select("detail_id", "attempt", "sent_at", "http_status")
-        .dropDuplicates(["detail_id", "attempt"])
+        without_copies(replies.select(*_ATTEMPT_ID, "sent_at", "http_status"), _ATTEMPT_ID)
         .groupBy(F.window("sent_at", "1 hour", "15 minutes"))
         .agg(F.count("*").alias("attempts"), F.count_if(~F.col("http_status").eqNullSafe(OK)).alias("errors"))
     )
@@ -87,7 +89,7 @@ def stream_page_reply_join(
         lambda: stream_table(spark, data_dir, "model_replies", folder),
     )
     pages = fetches.where(F.col("html").isNotNull()).select("detail_id", "url", "fetched_at")
-    replies = attempts.where(F.col("http_status") == OK).select("detail_id", "attempt", "sent_at")
+    replies = thin_copies(attempts.where(F.col("http_status") == OK).select(*_ATTEMPT_ID, "sent_at"), _ATTEMPT_ID)
     delay = micros_between(F.col("fetched_at"), F.col("sent_at"))
     matches = pages.join(replies, "detail_id").where(delay.between(0, REPLY_WITHIN_S * SECOND_US))
     promptness = F.struct((-delay).alias("delay"), (-F.col("attempt").cast("bigint")).alias("attempt"))

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthline.session import default_settings, shuffle_partitions
-from hearthline.sources.folders import children, make_folder, qualified, unique_suffix
+from hearthline.sources.folders import children, make_folder, mounted_path, unique_suffix
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
 @dataclass(frozen=True)
 class Until:
-    """When a stream stops. With no field set, it stops once it has caught up with its source."""
+    """When a stream stops. With no field set, it stops once it has caught up with its source.
+
+    With ``batches=0`` it never starts, so a job just reads the table that another process keeps current.
+    """
 
     batches: int | None = None
     seconds: float | None = None
@@ -34,7 +37,7 @@ class Position:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.id = next(iter(children(spark, folder)), unique_suffix())
-        self.checkpoint = qualified(spark, f"{folder}/{self.id}")
+        self.checkpoint = f"{folder}/{self.id}"
         make_folder(spark, self.checkpoint)
 
     def batch_name(self, batch_id: int) -> str:
@@ -47,8 +50,9 @@ def _stream_settings(spark: SparkSession, position: Position) -> dict[str, str]:
         # No row is ever too late, so state only grows; it belongs on disk rather than on the heap.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
-    if position.checkpoint.startswith("file:"):
+    if mounted_path(spark, position.checkpoint):
         # On a mounted file system the default manager starts several processes for each file that it renames,
         # and Hadoop already keeps a checksum beside every file.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"

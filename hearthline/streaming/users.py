@@ -10,12 +10,13 @@ from hearthline.schemas import USER_COLUMNS
 from hearthline.sources.folders import job_folder, side_by_side, write_once
 from hearthline.sources.tables import stream_table
 from hearthline.sources.topics import USER_TOPIC, FolderTopic, Topic, as_messages
+from hearthline.streaming.copies import without_copies
 from hearthline.streaming.live_table import keep_current
 from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
 
 def _checked_once(responses: DataFrame) -> DataFrame:
-    return check_responses(responses.dropDuplicates(["request_id"]))
+    return check_responses(without_copies(responses, ["request_id"]))
 
 
 def user_messages(users: DataFrame) -> DataFrame:

@@ -120,10 +120,10 @@ def search_page_status(tables):
             }
 
 
-def followed_cards(tables):
+def followed_cards(tables, read_answers=answers):
     searches = {page["search_id"]: page for page in tables["search_pages"]}
     in_order = sorted(tables["detail_pages"], key=lambda page: page["detail_id"])
-    details, replies = {(page["run_id"], page["url"]): page for page in in_order}, answers(tables)
+    details, replies = {(page["run_id"], page["url"]): page for page in in_order}, read_answers(tables)
     for page in (page for page in search_page_status(tables) if page["used"]):
         broken = False
         for card in pages.cards(searches[page["search_id"]]):
@@ -143,9 +143,9 @@ def card_outcomes(tables):
     return [pick(card, *names) for card in followed_cards(tables)]
 
 
-def _records(tables, lenient):
+def _records(tables, lenient, read_answers=answers):
     numbers = Counter()
-    for card in followed_cards(tables):
+    for card in followed_cards(tables, read_answers):
         if card["fate"] == "sent" or (lenient and card["fate"] == "skipped"):
             members = pick(card, "address", "title", "link", "pictures") | (card["answer"] or {})
             if card["floor_plan"] is not None and (lenient or card["answer"] is not None):
@@ -159,6 +159,11 @@ def listing_extraction(tables):
     return list(_records(tables, lenient=False))
 
 
+def listing_extraction_by_rules(tables):
+    by_rules = {row["detail_id"]: ("ok", row) for row in pages.attributes_by_rules(tables)}
+    return list(_records(tables, lenient=False, read_answers=lambda _: by_rules))
+
+
 def listing_extraction_lenient(tables):
     return list(_records(tables, lenient=True))
 

@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with summer time, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            # Likewise for the JVM's default charset, which is ASCII on a machine without a locale.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+            "spark.driver.memory": "3g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

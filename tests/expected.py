@@ -70,6 +70,7 @@ BRUTE_FORCE = {
         pages.recrawl_queue,
         pages.crawl_run_report,
         extraction.listing_extraction,
+        extraction.listing_extraction_by_rules,
         extraction.listing_extraction_lenient,
         extraction.listing_extraction_resume,
         extraction.run_snapshot_export,

@@ -139,6 +139,7 @@ ODD_DETAIL_PAGES = [
     ),
     detail_page(block='<div class="_14bi3x331"><p>Price:</p><p>poa</p><p>£1</p><div>Tenure : x</div></div>'),
 ]
+UNASKED = {"garden": True, "rooms": [1, None], "parking": None, "é": "£1"}
 ODD_BODIES = [
     None, "", "<html>gateway</html>", "{}", '{"candidates": []}', '{"candidates": [{"index": 0}]}', response(7),
     response({"price": "1"}) + " trailing",
@@ -154,7 +155,7 @@ ODD_BODIES = [
     ),
     response('```json\n{"price": "1", "price": "£2 ✓", "Price": 3}\n``` \n'),
     response({"address": "", "title": None, "bedrooms": 2, "service_charge": {"z": 1.5, "a": [True]}}),
-    response({"address": None, "floor_plan": "model.png", "garden": True, "rooms": [1, None], "parking": None}),
+    response({"address": None, "floor_plan": "model.png"} | UNASKED),
     *map(response, [{"link": None}, {"link": "a"}, {"pictures": ""}, {"pictures": [None]}, {"pictures": ["x", 1]}]),
 ]
 STATUS_SEQUENCES = [

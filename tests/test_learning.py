@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators import valuation
 from hearthline.operators.effects import fit_effects, with_prediction
-from hearthline.operators.learned_extractor import extract_attributes, page_candidates
+from hearthline.operators.learned_extractor import extract_attributes, page_pieces
 from hearthline.operators.segments import with_segment
 from hearthline.plans import attributes, learning
 from hearthline.plans.inputs import read_detail_pages, stored_facts
@@ -131,8 +131,8 @@ def test_the_extractor_learns_a_layout_that_no_rule_knows(spark, tmp_path):
     data = write_tables(tmp_path / "old", detail_pages=list(map(page, range(30))), model_replies=replies)
     attributes.attributes_by_trained_extractor(spark, data, str(tmp_path))
     fresh = read_detail_pages(spark, write_tables(tmp_path / "new", detail_pages=[page(999)]))
-    found = extract_attributes(page_candidates(fresh), spark.read.parquet(f"{tmp_path}/models/extractor"))
-    assert rows_of(found) == [{"detail_id": 999} | labels(999)]
+    found = extract_attributes(page_pieces(fresh), spark.read.parquet(f"{tmp_path}/models/extractor"))
+    assert rows_of(found) == [{"detail_id": 999, "url": "999"} | labels(999)]
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,7 @@ from hearthline.schemas import USER_COLUMNS
 from hearthline.sources import keyed_table
 from hearthline.sources.topics import USER_TOPIC, FolderTopic
 from hearthline.streaming import market, monitors, users
+from hearthline.streaming.runner import Until
 from tests.expected import expected_rows
 from tests.odd_rows import at, message, odd_tables, profile_with, user_response
 from tests.support import assert_same_rows, deliver, rows_of, write_tables
@@ -72,6 +73,7 @@ def test_a_recovered_price_leaves_the_watch_list(spark, tmp_path):
         return market.stream_price_drops(spark, deliver(tmp_path, "listing_messages", sent), f"{tmp_path}/out").count()
 
     assert watched({0: "100", 1: "95"}) == 1
+    assert market.stream_price_drops(spark, str(tmp_path), f"{tmp_path}/out", Until(batches=0)).count() == 1
     assert watched({2: "96"}) == 0
 
 
@@ -83,13 +85,13 @@ def test_a_live_table_refuses_a_stream_that_has_lost_its_position(spark, odd_dir
 
 
 def test_user_messages_hold_every_field_and_keep_the_type_of_the_postcode(spark, tmp_path):
-    postcodes = [123, "01", "123", None, 1.5]
+    postcodes = [123, "01", "123", None, 1.5, 'É "1"', {"z": 1, "a": "é"}]
     bodies = [profile_with("location.postcode", postcode) for postcode in postcodes] + ["<html>"]
     data = write_tables(tmp_path / "data", user_responses=[user_response(*entry) for entry in enumerate(bodies)])
     users.user_feed(spark, data, f"{tmp_path}/out")
     published = FolderTopic(f"{tmp_path}/out/topics", USER_TOPIC).read(spark).orderBy("msg_offset")
     sent = [json.loads(row["msg_value"]) for row in rows_of(published)]
     assert [user["postcode"] for user in sent] == postcodes
-    assert all(tuple(user) == USER_COLUMNS and user["first_name"] == "Zoë" for user in sent)
+    assert all(sorted(user) == sorted(USER_COLUMNS) and user["first_name"] == "Zoë" for user in sent)
     skipped = spark.read.parquet(f"{tmp_path}/out/quarantine/responses", recursiveFileLookup=True)
-    assert [(row["request_id"], row["reason"]) for row in rows_of(skipped)] == [(5, "malformed")]
+    assert [(row["request_id"], row["reason"]) for row in rows_of(skipped)] == [(len(postcodes), "malformed")]
