@@ -1,6 +1,6 @@
 """The extraction job: stored pages and model replies in; messages, snapshots and quarantines out."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from hearthline.sources.folders import (
     children,
     exists,
     job_folder,
+    lasting_id,
     materialize,
     read_batches,
     save_once,
@@ -59,17 +60,19 @@ class Extraction:
 
     def records(self) -> DataFrame:
         """The records of all sittings."""
-        trace = self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.folder}/trace")
+        trace = self.spark.read.parquet(f"{self.folder}/trace", recursiveFileLookup=True)
         return listing_records(trace).drop("extras", "fate")
 
     def run(self, crawl: Crawl, only: Column | None = None) -> None:
         """Extract and publish the runs that are not done; given ``only``, just those that satisfy it."""
         sitting = len(children(self.spark, f"{self.folder}/done"))
-        if exists(self.spark, self._path("runs", sitting)):
+        interrupted = exists(self.spark, self._path("runs", sitting))
+        if interrupted:
             self._sit(crawl.of_runs(self.spark.read.parquet(self._path("runs", sitting))), sitting)
             sitting += 1
         if sitting == 0 and only is None:
-            self._sit(crawl, sitting)
+            # Every run is due, so there is nothing to filter out.
+            self._sit(replace(crawl, runs=save_once(crawl.runs, self._path("runs", sitting))), sitting)
             return
         wanted = crawl.runs if only is None else crawl.runs.where(only)
         pending = wanted.join(self.done_runs(), "run_id", "left_anti")
@@ -80,17 +83,18 @@ class Extraction:
         return f"{self.folder}/{output}/sitting-{sitting:06d}"
 
     def _sit(self, crawl: Crawl, sitting: int) -> None:
-        runs = save_once(crawl.runs, self._path("runs", sitting))
         trace = save_once(trace_runs(crawl), self._path("trace", sitting))
         records = listing_records(trace)
+        # Several extractions may share a topic, and each counts its sittings from zero.
+        publisher = lasting_id(self.spark, f"{self.folder}/publisher")
         side_by_side(
             self.spark,
-            lambda: self.topic.publish(record_messages(records, runs), f"sitting-{sitting:06d}"),
-            lambda: save_snapshots(runs, records, f"{self.folder}/snapshots", sitting),
+            lambda: self.topic.publish(record_messages(records, crawl.runs), f"{publisher}/sitting-{sitting:06d}"),
+            lambda: save_snapshots(crawl.runs, records, f"{self.folder}/snapshots", sitting),
             lambda: write_once(failed_cards(trace), self._path("quarantine/cards", sitting)),
             lambda: write_once(failed_pages(trace), self._path("quarantine/pages", sitting)),
         )
-        write_once(runs.select("run_id"), self._path("done", sitting))
+        write_once(crawl.runs.select("run_id"), self._path("done", sitting))
 
 
 def _folder_extraction(spark: SparkSession, folder: str) -> Extraction:

@@ -71,6 +71,13 @@ def unique_suffix() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def lasting_id(spark: SparkSession, folder: str) -> str:
+    """A unique id that stays the same for as long as the folder exists. It is the name of its only subfolder."""
+    name = next(iter(children(spark, folder)), unique_suffix())
+    make_folder(spark, f"{folder}/{name}")
+    return name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach, as named by ``spark.checkpoint.dir``.
 

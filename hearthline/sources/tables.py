@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.schemas import TABLES
-from hearthline.sources.folders import create_once, is_file
+from hearthline.sources.folders import create_once, files_and_bytes, is_file
 
 MAX_FILES_PER_BATCH = 10_000
 _MIN_BUSY_CORES = 0.7
@@ -36,10 +36,12 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def stream_folder(spark: SparkSession, path: str, schema: str, batches: int = 1, **options: bool) -> DataFrame:
     """Follow a folder of Parquet files, taking the files that are already there in about ``batches`` steps."""
     per_batch = MAX_FILES_PER_BATCH
-    if batches > 1:
+    if batches > 1 and files_and_bytes(spark, path)[0] < batches * MAX_FILES_PER_BATCH:
         backlog = spark.read.schema(schema).options(**options).parquet(path).inputFiles()
-        per_batch = min(per_batch, math.ceil(len(backlog) / batches) or per_batch)
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=per_batch, **options).parquet(path)
+        per_batch = math.ceil(len(backlog) / batches) or per_batch
+    # By default Spark would skip a file that arrives with a modification time more than a week old.
+    limits = {"maxFilesPerTrigger": per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**limits, **options).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = 2) -> DataFrame:

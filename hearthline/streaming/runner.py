@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthline.session import default_settings, shuffle_partitions
-from hearthline.sources.folders import children, make_folder, mounted_path, unique_suffix
+from hearthline.sources.folders import lasting_id, mounted_path
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -36,9 +36,8 @@ class Position:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.id = next(iter(children(spark, folder)), unique_suffix())
+        self.id = lasting_id(spark, folder)
         self.checkpoint = f"{folder}/{self.id}"
-        make_folder(spark, self.checkpoint)
 
     def batch_name(self, batch_id: int) -> str:
         return f"{self.id}/batch-{batch_id:09d}"

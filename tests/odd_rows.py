@@ -24,9 +24,8 @@ CHARGES = [
 ]
 ADDRESSES = [
     "7 Mill Lane, Northtown QG1", "7 Mill Ln, Northtown qg1", " 7 MILL LANE NORTHTOWN,QG1\n",
-    "7 Mïll Läne, Northtown QG1",
-    "07 Mill Lane, Northtown QG1", "Flat 1, 7 Mill Lane QG1", "Flat 17 Mill Lane QG1", "7 Mill Lane, Northtown Q2",
-    "7 QG1", "7a QG1", "7🏡🏡 QG1", "a7bc QG1", "QG1", "Mill Lane\tQG1",
+    "7 Mïll Läne, Northtown QG1", "07 Mill Lane, Northtown QG1", "Flat 1, 7 Mill Lane QG1", "Flat 17 Mill Lane QG1",
+    "7 Mill Lane, Northtown Q2", "7 QG1", "7a QG1", "7🏡🏡 QG1", "a7bc QG1", "QG1", "Mill Lane\tQG1",
     "1 Road QGX1", "1 Road QG123", "1 Road ÉG1", "", None,
 ]
 TEXTS = {
@@ -45,9 +44,8 @@ TEXTS = {
 MESSAGE_VALUES = [
     None, b"", b" ", b"oops", b"null", b"42", b"[]", b"{}", b'[{"link":"a"}]', b'"{\\"link\\":\\"a\\"}"',
     b'{"link":"a",', b'{"link":"a","price":"\\q}', b'{"link":"a","pictures":[x],"price":"1"}',
-    b'{"link":"a","price":NaN}',
-    b'{"link":"a","title":"line\nbreak"}', b'{"link":"a","pictures":["u"', b'{"LINK":"a"}',
-    b'{"link":""}', b'{"link":" "}',
+    b'{"link":"a","price":NaN}', b'{"link":"a","title":"line\nbreak"}', b'{"link":"a","pictures":["u"',
+    b'{"LINK":"a"}', b'{"link":""}', b'{"link":" "}',
     b"{'link':'quoted','title':'say \"hi\"'}",
     b'{"link":"trailed"} sent',
     b'{"link":"first"}{"link":"second"}',
@@ -186,11 +184,10 @@ def _crawl():
         )
         for attempt, status in ({1: 200} if statuses is None else statuses).items():
             sent = fetched + timedelta(seconds=(0, 60, 60.000001, -0.000001, 5)[detail_id % 5])
-            reply = {
-                "sent_at": sent, "http_status": status, "latency_ms": status and detail_id, "body": status and body
-            }
+            reply = dict(sent_at=sent, http_status=status, latency_ms=status and detail_id, body=status and body)
             replies.extend([{"detail_id": detail_id, "attempt": attempt} | reply] * (1 + detail_id % 2))
 
+    # Each case gets a search page of its own, between two good cards, so that no case hides another.
     for first in range(0, len(cases), 5):
         batch = list(enumerate(cases[first : first + 5], 1))
         add_run(
@@ -201,20 +198,27 @@ def _crawl():
         add_detail("/after")
         for page, case in batch:
             add_detail(f"/{first % 15}-{page}", *case)
+
+    # A crashed run whose results end on its second page.
     listed = search_page(card("/hot"))
     add_run((1, listed), (2, "<p>No more homes</p>"), (3, listed), (4, None), finished=False)
     add_detail("/hot")
+
+    # Missing, unplanned and repeated fetches, of which the last counts even if it failed.
     add_run(
         (0, "<p>wait</p>"), (1, listed), (1, None), (3, search_page()), (4, "<p>wait</p>"), (4, listed), (6, listed)
     )
     add_detail("/hot")
     add_detail("/hot", html=None)
-    decoys = card("/outside") + search_page(
-        card("/x", classes="dkr2t83x"), f"<!--{card('/y')}-->", card("/hot")
-    ) + listed
+
+    # False cards, cards inside cards, and cards that lack a part.
+    false_cards = card("/x", classes="dkr2t83x") + f"<!--{card('/y')}-->"
+    decoys = card("/outside") + search_page(false_cards, card("/hot")) + listed
     unclosed = search_page(card("/hot").removesuffix("</div>"), card("/none?a=1&amp;b=2"), card("/hot"))
     add_run((1, decoys), (2, unclosed), (3, search_page(card("/hot", title=""), card("/hot").replace("href", "name"))))
     add_detail("/hot")
+
+    # A run without pages, and a page without a run.
     add_run()
     searches.append(searches[0] | {"search_id": -1, "run_id": 5})
     return {"crawl_runs": runs, "search_pages": searches, "detail_pages": details, "model_replies": replies}
@@ -234,6 +238,7 @@ def _listing(chance, link):
 
 
 def _stored_listings(chance):
+    """Mixed listings, link variants, a long chain of relistings, and pictures on both sides of the stock limit."""
     links = [f"l{number}" for number in range(20, 240)]
     links += ["l20/", " l20?ref=1#x", "l20//#a?b", "L20", "?a", "/", "\uffff", "🏡"]
     listings = [_listing(chance, link) for link in links]
@@ -246,6 +251,7 @@ def _stored_listings(chance):
 
 
 def _listing_messages(chance):
+    """Histories with a hot link, equal times, times within a microsecond of Monday, and redelivered copies."""
     timed = [(value, at(hours=number)) for number, value in enumerate(MESSAGE_VALUES)]
     for link in ["hot"] * 12 + [f"l{number}" for number in range(40)]:
         listing = _listing(chance, link)
