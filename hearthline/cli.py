@@ -82,7 +82,7 @@ def _client(args: Namespace) -> HttpModelClient:
 
 
 def list_jobs(args: Namespace) -> None:
-    """List the jobs that ``run`` knows."""
+    """List the jobs that can be run."""
     for name, job in JOBS.items():
         print(f"{name:<33}{inspect.getdoc(job).splitlines()[0]}")
 

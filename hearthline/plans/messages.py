@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.json_text import is_json_object, json_entries, json_skeleton, json_type
-from hearthline.functions.listings import message_text
 from hearthline.functions.times import micros_between, utc_week
 from hearthline.operators.messages import count_messages, decode_messages, refused_messages
 from hearthline.operators.ordered import SlicedWindow, max_before, previous
@@ -29,7 +28,7 @@ def listing_message_rejects(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys and JSON types the topic really carries each week, and whether the schema expects them."""
-    text = message_text(F.col("msg_value"))
+    text = F.col("msg_value").cast("string")
     shaped = with_computed(
         read_messages(spark, data_dir),
         week=utc_week(F.col("msg_time")),
