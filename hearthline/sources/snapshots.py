@@ -1,10 +1,11 @@
 """Run snapshots on disk: one UTF-8 JSON array per finished run, in crawl order."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.listings import listing_json
@@ -26,16 +27,18 @@ def _write_files(snapshots: DataFrame, folder: str) -> None:
     dealt = snapshots.repartition(shuffle_partitions(spark), "snapshot")
     mounted = mounted_path(spark, folder)
 
-    def write_directly(rows: Iterable[Row]) -> None:
-        for row in rows:
-            draft = Path(mounted, f"snapshot={row.snapshot}", f"_{uuid.uuid4().hex}")
-            draft.parent.mkdir(exist_ok=True)
-            draft.write_text(row.value, encoding="utf-8")
-            draft.replace(draft.with_name("part-0.json"))
+    def write_directly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                draft = Path(mounted, f"snapshot={row['snapshot']}", f"_{uuid.uuid4().hex}")
+                draft.parent.mkdir(exist_ok=True)
+                draft.write_text(row["value"], encoding="utf-8")
+                draft.replace(draft.with_name("part-0.json"))
+            yield batch.select(["snapshot"])
 
     if mounted:
         make_folder(spark, folder)
-        dealt.foreachPartition(write_directly)
+        dealt.mapInArrow(write_directly, "snapshot string").write.format("noop").mode("append").save()
     else:
         dealt.write.partitionBy("snapshot").text(folder)
 
