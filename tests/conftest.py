@@ -51,3 +51,10 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def selected_jobs(request):
+    """The values of ``job`` in the module's selected tests, so that a fixture can run just those together."""
+    tests = [test for test in request.session.items if test.module is request.module and "job" in test.fixturenames]
+    return list(dict.fromkeys(test.callspec.params["job"] for test in tests))

@@ -1,5 +1,6 @@
 """Writing test tables, reading results and comparing rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -82,5 +83,11 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def run_together(action, cases):
+    """Run an action for all cases, sharing the session as a scheduler's threads would. Returns a future per case."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(action, case) for case in cases}
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -14,7 +14,7 @@ from hearthline.streaming import market, monitors, users
 from hearthline.streaming.runner import Until
 from tests.expected import expected_rows
 from tests.odd_rows import at, message, odd_tables, profile_with, user_response
-from tests.support import assert_same_rows, deliver, rows_of, write_tables
+from tests.support import assert_same_rows, deliver, rows_of, run_together, write_tables
 
 STREAMED = ("listing_messages", "user_responses", "detail_pages", "model_replies")
 
@@ -27,6 +27,30 @@ def forget_last_commit(out_dir):
         (commits / name).unlink(missing_ok=True)
 
 
+def run_in_three_deliveries(spark, job, folder):
+    """Deliver shuffled rows, with a crash on the way. Yields the job's table and a folder of all rows so far."""
+    tables, live, out = odd_tables(), folder / "live", folder / "out"
+    arrived = {"stored_listings": tables["stored_listings"]}
+    deliver(live, "stored_listings", tables["stored_listings"])
+    for name in STREAMED:
+        random.Random(name).shuffle(tables[name])
+    for part in range(3):
+        for name in STREAMED:
+            deliver(live, name, tables[name][part::3])
+            arrived[name] = arrived.get(name, []) + tables[name][part::3]
+        yield rows_of(job(spark, str(live), str(out))), write_tables(folder / f"after-{part}", **arrived)
+        if part == 1:
+            forget_last_commit(out)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, tmp_path_factory, selected_jobs):
+    folder = tmp_path_factory.mktemp("deliveries")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(keyed_table.KeyedTable, "needs_compaction", lambda table: True)
+        return run_together(lambda job: list(run_in_three_deliveries(spark, job, folder / job.__name__)), selected_jobs)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -41,21 +65,9 @@ def forget_last_commit(out_dir):
         market.stream_district_prices,
     ],
 )
-def test_shuffled_arrival_with_a_crash_and_compactions(spark, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(keyed_table.KeyedTable, "needs_compaction", lambda table: True)
-    tables, live, out = odd_tables(), tmp_path / "live", tmp_path / "out"
-    arrived = {"stored_listings": tables["stored_listings"]}
-    deliver(live, "stored_listings", tables["stored_listings"])
-    for name in STREAMED:
-        random.Random(name).shuffle(tables[name])
-    for part in range(3):
-        for name in STREAMED:
-            deliver(live, name, tables[name][part::3])
-            arrived[name] = arrived.get(name, []) + tables[name][part::3]
-        current = rows_of(job(spark, str(live), str(out)))
-        assert_same_rows(current, expected_rows(job, write_tables(tmp_path / f"after-{part}", **arrived)))
-        if part == 1:
-            forget_last_commit(out)
+def test_a_table_is_current_after_each_delivery(runs, job):
+    for current, arrived_dir in runs[job].result():
+        assert_same_rows(current, expected_rows(job, arrived_dir))
 
 
 def test_a_late_message_joins_two_spells(spark, tmp_path):

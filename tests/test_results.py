@@ -1,27 +1,23 @@
 """Every job with an exact result, on the sample tables, on odd rows and on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.expected import EXACT_JOBS, expected_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_together
 
 
-@pytest.fixture(scope="module", params=EXACT_JOBS)
-def job(request):
-    return request.param
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture(scope="module")
-def runs(spark, job, sample_dir, odd_dir, empty_dir):
-    """The job's runs by data folder. They share the session at the same time, as a scheduler's threads would."""
-    with ThreadPoolExecutor() as pool:
-        folders = (sample_dir, odd_dir, empty_dir)
-        return {folder: pool.submit(lambda data_dir: rows_of(job(spark, data_dir)), folder) for folder in folders}
+def runs(spark, data_dir, selected_jobs):
+    return run_together(lambda job: rows_of(job(spark, data_dir)), selected_jobs)
 
 
-def test_job_returns_the_expected_rows(job, runs, data_dir, empty_dir):
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_job_returns_the_expected_rows(runs, data_dir, empty_dir, job):
     expected = expected_rows(job, data_dir)
     assert expected or data_dir == empty_dir
-    assert_same_rows(runs[data_dir].result(), expected)
+    assert_same_rows(runs[job].result(), expected)
