@@ -38,11 +38,12 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _finish(edges: DataFrame) -> DataFrame:
     """Leaders for a remainder of counted, small size, where more steps would be all overhead."""
+    node_type = edges.schema["a"].dataType.simpleString()
 
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 
-        def root(node: str) -> str:
+        def root(node: str | int) -> str | int:
             while parent.setdefault(node, node) != node:
                 parent[node] = parent[parent[node]]
                 node = parent[node]
@@ -55,11 +56,11 @@ def _finish(edges: DataFrame) -> DataFrame:
         if parent:
             yield pa.record_batch({"node": list(parent), "leader": [root(node) for node in parent]})
 
-    return edges.coalesce(1).mapInArrow(union_find, "node string, leader string")
+    return edges.coalesce(1).mapInArrow(union_find, f"node {node_type}, leader {node_type}")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every ``node`` of the edges (``a``, ``b``), which are texts, one ``leader`` shared by its component."""
+    """For every ``node`` of the edges (``a``, ``b``), texts or longs, one ``leader`` shared by its component."""
     edges, steps = materialize(edges), []
     for seed in count():
         steps.append(materialize(_leaders(edges, seed)))

@@ -13,16 +13,21 @@ _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 4_096
 
 
-def lookup_side(rows: DataFrame, at_most: int) -> DataFrame:
-    """Narrow rows, no more than ``at_most``, prepared for a join: broadcast if they are few, else shuffled."""
+def lookup_side(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Narrow rows prepared for a join: broadcast if they are few, else shuffled.
+
+    They are saved and counted, unless the caller knows a bound ``at_most`` that is small enough.
+    """
     limit = BROADCAST_ROWS.get(rows.sparkSession)
-    if at_most > limit:
+    if at_most is None or at_most > limit:
         rows = materialize(rows)
         at_most = rows.count()
     return F.broadcast(rows) if at_most <= limit else rows
 
 
-def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, row_id: str) -> DataFrame:
+def join_salted(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, row_id: str, how: str = "inner"
+) -> DataFrame:
     """Join each row to the one row of its group, dealing the largest groups out over many tasks.
 
     ``groups`` says in its column ``size`` how many rows each has. It is read twice, so it should be saved.
@@ -33,4 +38,14 @@ def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     count = F.coalesce("_salt", F.lit(1))
     dealt = rows.join(salts, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), count))
     copied = groups.join(salts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a narrow summary of their group, which is broadcast if it counts few rows, and else salted."""
+    groups = materialize(groups)
+    if groups.count() <= BROADCAST_ROWS.get(rows.sparkSession):
+        return rows.join(F.broadcast(groups), list(keys), how)
+    return join_salted(rows, groups, keys, size, row_id, how)

@@ -20,19 +20,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to parse.
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Prepare a stored table whose rows are costly to process.
 
-    Markup and JSON compress so well that a few megabytes, which Spark reads as one task, hold seconds of
-    work. A table that would leave many cores idle is dealt out by its id; a larger one is never shuffled.
+    Text compresses so well that a few megabytes, which Spark reads as one task, hold seconds of work. A table
+    that would leave many cores idle is dealt out by its first column, the id; a larger one is never shuffled.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = table.sparkSession.sparkContext.defaultParallelism
     if table.rdd.getNumPartitions() < _MIN_BUSY_CORES * cores:
         return table.repartition(cores, table.columns[0])
     return table
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of markup or JSON; see ``spread_if_small``."""
+    return spread_if_small(read_table(spark, data_dir, name))
+
+
 def stream_folder(spark: SparkSession, path: str, schema: str, batches: int = 1, **options: bool) -> DataFrame:
     """Follow a folder of Parquet files, taking the files that are already there in about ``batches`` steps."""
     per_batch = MAX_FILES_PER_BATCH
