@@ -28,7 +28,7 @@ class Measure:
     """The counts of an element's subtree, without furniture, and the densities that follow from them."""
 
     tags = link_tags = blocks = 0
-    density = density_sum = 0.0
+    density = density_sum = layout_sum = 0.0
     has_headline = has_main = holds_headline = is_dropped = False
 
     def __init__(self, node: Node) -> None:
@@ -75,6 +75,7 @@ def _measure(nodes: list[Node]) -> dict[Node, Measure]:
             above.link_tags += own.link_tags + (node.tag == "a")
             above.blocks += own.blocks + (node.tag in BLOCKS and own.chars > 0)
             above.density_sum += own.density
+            above.layout_sum += own.density * (node.tag in CONTAINERS and (own.blocks > 0 or node.has_breaks))
             above.holds_headline |= own.has_headline and (node.tag in ("h1", "header", "hgroup") or own.blocks == 1)
             above.has_headline |= own.has_headline
             above.has_main |= own.has_main
@@ -82,7 +83,10 @@ def _measure(nodes: list[Node]) -> dict[Node, Measure]:
 
 
 def _find_core(nodes: list[Node], measures: dict[Node, Measure]) -> Node:
-    """The article, or else the innermost container, around the element with the highest density sum."""
+    """The article, or else the innermost container, around the element with the highest density sum.
+
+    An element whose sum comes mostly from other containers only lays out the page, unless it has the headline.
+    """
     core, best = nodes[0], -1.0
     states = {None: (False, False, nodes[0])}
     for node in nodes:
@@ -96,7 +100,8 @@ def _find_core(nodes: list[Node], measures: dict[Node, Measure]) -> Node:
             home = node
         states[node] = is_declared, is_headed, home
         weighted = own.density_sum * _PREFERENCE[is_declared + is_headed]
-        if weighted > best:
+        is_layout = 2 * own.layout_sum > own.density_sum and not (own.holds_headline and node.parent)
+        if weighted > best and not is_layout:
             core, best = home, weighted
     return core
 

@@ -26,6 +26,7 @@ _FURNITURE_NAME = re.compile(
     r"|(?<![\w-])((global|main|page|site|top)[-_]?)?header(?![\w-])"
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_CODE_POINT = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
@@ -33,7 +34,7 @@ class Node:
     """An element. Its text is ``pieces[first:end]`` of its page, and ``own_chars`` of it lie in no child."""
 
     own_chars = end = 0
-    is_furniture = is_main = in_link = is_unseen = False
+    is_furniture = is_main = in_link = is_unseen = has_breaks = False
     classes = ""
 
     def __init__(self, tag: str, parent: "Node | None", first: int) -> None:
@@ -52,8 +53,8 @@ class PageTree(HTMLParser):
         self.pieces: list[str] = []
         self.nodes = [Node("body", None, 0)]
         self._current, self._open = self.nodes[0], Counter()
-        # The parser rejects unknown marked sections, which browsers skip as comments.
-        self.feed(html.replace("<![", "<!-["))
+        # The parser fails on marked sections, which browsers skip as comments, and on endless code points.
+        self.feed(_LONG_CODE_POINT.sub(r"&#\1", html).replace("<![", "<!-["))
         self.close()
         while self._current.parent:
             self._close(self._current)
@@ -93,6 +94,7 @@ class PageTree(HTMLParser):
             self._close(self._current)
         if (tag in BLOCKS or tag == "br") and not self._current.is_unseen:
             self.pieces.append(" ")
+        self._current.has_breaks |= tag == "br"
         if tag not in _VOID:
             node = Node(tag, self._current, len(self.pieces))
             self._describe(node, dict(attrs))
