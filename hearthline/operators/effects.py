@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.folds import HELD_OUT, with_fold
+from hearthline.operators.joins import lookup_side
 from hearthline.operators.rows import with_computed
 
 MEAN_TERM = "mean"
@@ -97,7 +98,8 @@ def with_prediction(rows: DataFrame, features: Mapping[str, Column], effects: Da
     """Add the prediction of the model for each row's ``fold``. Unseen values have no effect; no model gives null."""
     lookups = {"_mean": F.lit(MEAN_TERM), **_terms(features)}
     looked_up = with_computed(with_fold(rows), **lookups)
+    model = lookup_side(effects, effects.count())
     for term in lookups:
-        looked_up = looked_up.join(F.broadcast(effects.toDF("fold", term, f"{term}_effect")), ["fold", term], "left")
+        looked_up = looked_up.join(model.toDF("fold", term, f"{term}_effect"), ["fold", term], "left")
     known = sum(F.coalesce(f"_{feature}_effect", F.lit(0.0)) for feature in features)
     return looked_up.select(*rows.columns, (F.col("_mean_effect") + known).alias(name))

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.text import or_empty, squeeze_spaces
 from hearthline.operators.folds import HELD_OUT, with_fold
+from hearthline.operators.joins import lookup_side
 from hearthline.operators.pages import scan_detail_pages
 from hearthline.operators.rows import with_computed
 from hearthline.schemas import ATTRIBUTES
 from hearthline.website import DEFAULT_SITE, Site
 
-# The size of an extractor: it keeps this many of the cues that were right most often.
-CUES_PER_EXTRACTOR = 1_000
 MIN_CONFIDENCE = 0.5
 
 
@@ -82,14 +81,12 @@ def fit_extractor(examples: DataFrame) -> DataFrame:
         .where(F.col("confidence") > MIN_CONFIDENCE)
     )
     cues = scores.groupBy("cue", "fold").agg(F.max(F.struct("confidence", "hits", "attribute")).alias("best"))
-    rank = F.row_number().over(Window.partitionBy("fold").orderBy(F.desc("best.hits"), "cue"))
-    kept = cues.withColumn("rank", rank).where(F.col("rank") <= CUES_PER_EXTRACTOR)
-    return kept.select("fold", "cue", "best.attribute", "best.confidence")
+    return cues.select("fold", "cue", "best.attribute", "best.confidence")
 
 
 def extract_attributes(pages: DataFrame, extractor: DataFrame) -> DataFrame:
     """Replace the ``pieces`` of pages by the attributes: each the first value under its surest cue, or empty."""
-    known = _candidates(with_fold(pages)).join(F.broadcast(extractor), ["fold", "cue"])
+    known = _candidates(with_fold(pages)).join(lookup_side(extractor, extractor.count()), ["fold", "cue"])
     finding = F.struct(-F.col("confidence"), "place", "attribute", "value")
     found = known.groupBy("detail_id").agg(F.sort_array(F.collect_list(finding)).alias("found"))
 

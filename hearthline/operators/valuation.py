@@ -7,9 +7,9 @@ rows carry their ``fold``; new rows need none.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.times import utc_week
 from hearthline.operators.effects import fit_effects, with_prediction
 
+LONGEST_WATCH_WEEKS = 12
 VALUE_FACTS = ("district", "area", "property_type", "beds", "baths", "tenure_type", "epc", "lease_years")
 TAX_BAND_FACTS = ("district", "area", "property_type", "beds", "price_gbp")
 TAX_BANDS = "ABCDEFGH"
@@ -67,7 +67,7 @@ def with_predicted_band(listings: DataFrame, effects: DataFrame) -> DataFrame:
 def _cut_features() -> dict[str, Column]:
     """How far the asking price lies above the estimate, in steps of 4%, and how long there was to cut it."""
     markup = F.floor(F.log(F.col("price_gbp") / F.col("estimate_gbp")) * 25)
-    return {"markup_step": _clamp(markup, -10, 18), "week": utc_week(F.col("msg_time"))}
+    return {"markup_step": _clamp(markup, -10, 18), "weeks": _clamp(F.col("weeks_watched"), 0, LONGEST_WATCH_WEEKS)}
 
 
 def fit_cut_risk(first_sightings: DataFrame) -> DataFrame:
@@ -75,6 +75,9 @@ def fit_cut_risk(first_sightings: DataFrame) -> DataFrame:
 
 
 def with_cut_risk(first_sightings: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add ``risk`` to rows that have ``price_gbp``, ``estimate_gbp`` and ``msg_time``; even odds without a model."""
+    """Add the ``risk`` of a cut within ``weeks_watched`` to rows that have ``price_gbp`` and ``estimate_gbp``.
+
+    For new listings, set the weeks to the horizon of interest. Without a model the odds are even.
+    """
     scored = with_prediction(first_sightings, _cut_features(), effects, "risk")
     return scored.withColumn("risk", F.coalesce(_clamp(F.col("risk"), 0.0, 1.0), F.lit(0.5)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.times import whole_days_between
 from hearthline.operators import valuation
 from hearthline.operators.enrich import source_columns, with_facts
 from hearthline.operators.folds import fold_of
@@ -57,7 +58,9 @@ def price_cut_risk(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     folder = job_folder(spark, "price_cut_risk", out_dir)
     links = materialize(first_sightings(read_messages(spark, data_dir)).withColumn("fold", fold_of("link")))
     values = save_table(valuation.fit_values(links), f"{folder}/models/value")
-    valued = materialize(valuation.with_estimate(links, values).drop(*valuation.VALUE_FACTS))
+    latest = F.timestamp_micros(F.lit(links.agg(F.max(F.unix_micros("msg_time"))).first()[0]))
+    watched = links.withColumn("weeks_watched", F.floor(whole_days_between(F.col("msg_time"), latest) / 7))
+    valued = materialize(valuation.with_estimate(watched, values).drop(*valuation.VALUE_FACTS))
     risks = save_table(valuation.fit_cut_risk(valued), f"{folder}/models/cut_risk")
     scored = valuation.with_cut_risk(valued, risks)
     return scored.select("link", F.col("price_gbp").alias("first_gbp"), "was_cut", "risk")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hearthline.operators import valuation
 from hearthline.operators.effects import fit_effects, with_prediction
-from hearthline.operators.learned_extractor import extract_attributes, page_pieces
+from hearthline.operators.folds import fold_of
+from hearthline.operators.learned_extractor import extract_attributes, fit_extractor, page_pieces
 from hearthline.operators.segments import with_segment
 from hearthline.plans import attributes, learning
 from hearthline.plans.inputs import read_detail_pages, stored_facts
@@ -63,12 +64,19 @@ def test_tax_bands_beat_the_commonest_band(spark, sample_dir, odd_dir, tmp_path)
     assert {row["predicted_band"] for row in rows_of(strangers)} <= set("ABCDEFGH")
 
 
-def test_cut_risk_ranks_cut_links_higher_and_is_calibrated(spark, large_sample_dir):
-    links = learning.price_cut_risk(spark, large_sample_dir).toArrow().to_pandas()
+def test_cut_risk_ranks_cut_links_higher_and_is_calibrated(spark, large_sample_dir, tmp_path):
+    links = learning.price_cut_risk(spark, large_sample_dir, str(tmp_path)).toArrow().to_pandas()
     cut, uncut = links.was_cut.sum(), (~links.was_cut).sum()
     assert (links.risk.rank()[links.was_cut].sum() - cut * (cut + 1) / 2) / (cut * uncut) >= 0.65
     assert links.risk.mean() == pytest.approx(links.was_cut.mean(), abs=0.02)
 
+    # The saved model knows no dates, so it serves listings of any later time.
+    offers = [(90, 100, 10), (130, 100, 10), (130, 100, 0)]
+    later = spark.createDataFrame(offers, "price_gbp long, estimate_gbp long, weeks_watched long")
+    scored = valuation.with_cut_risk(later, spark.read.parquet(f"{tmp_path}/models/cut_risk"))
+    cheap, overpriced, barely_watched = ({row[:3]: row.risk for row in scored.collect()}[offer] for offer in offers)
+    assert overpriced > max(cheap, barely_watched)
+
 
 def test_every_priced_link_gets_its_label_and_a_risk(spark, data_dir):
     expected = {}
@@ -161,3 +169,19 @@ def test_row_order_and_partitioning_do_not_change_a_model(spark, odd_dir, tmp_pa
 @pytest.mark.parametrize("job", JOBS)
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_a_rare_label_is_learned_among_many_frequent_addresses(spark):
+    def piece(text, tag):
+        return F.struct(text.alias("text"), F.lit(tag).alias("tag"))
+
+    address = F.translate((F.col("id") % 1_200).cast("string"), "0123456789", "abcdefghij")
+    rent = F.when(F.col("id") % 3_001 == 0, F.concat(F.lit("£"), "id")).otherwise("")
+    rent_piece = F.when(rent != "", piece(F.concat(F.lit("Ground rent: "), rent), "li"))
+    labels = dict.fromkeys(ATTRIBUTES, F.lit("")) | {"address": address, "ground_rent": rent}
+    pieces = F.array_compact(F.array(piece(address, "address"), rent_piece))
+    examples = spark.range(24_000).withColumns({"pieces": pieces, "fold": fold_of("id"), **labels})
+    blocks = examples.select(F.col("id").alias("detail_id"), "pieces", "fold")
+    found = extract_attributes(blocks, fit_extractor(examples).checkpoint()).where("ground_rent <> ''")
+    rents = dict(found.select("detail_id", "ground_rent").collect())
+    assert rents == {page: f"£{page}" for page in range(0, 24_000, 3_001)}
