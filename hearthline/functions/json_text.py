@@ -52,6 +52,17 @@ def json_members(text: Column, keys: Iterable[str]) -> Column:
     return F.from_json(text, text_ddl(keys), TOLERANT)
 
 
+def plain_number(value: Column, text: Column) -> Column:
+    """A value that was read as text from the JSON ``text``, with a number in plain notation.
+
+    Spark writes decimals from ten million up like ``1.25E7``. A string of that form stays as it is.
+    """
+    is_number = value.like("%.%E%") & value.rlike(r"\A-?\d\.\d+E\d+\z")
+    is_quoted = F.regexp_like(text, F.format_string(r"""["']\Q%s\E["']""", value))
+    digits = F.regexp_replace(value.try_cast("decimal(38, 10)").cast("string"), r"(?<=\d)0+\z", "")
+    return F.coalesce(F.when(is_number & ~is_quoted, digits), value)
+
+
 def json_entries(text: Column) -> Column:
     """An object's members in order as (``key``, ``value``) texts, repeated keys included."""
     return F.map_entries(F.from_json(text, "map<string, string>", TOLERANT))

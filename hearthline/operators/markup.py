@@ -7,13 +7,15 @@ an end tag closes its nearest open namesake and all that was opened since; the p
 import re
 from collections.abc import Collection, Iterator
 from html import unescape
+from html.entities import html5
 
 # A tag's attributes end at the first ">" outside a quoted value.
 _IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _TAG = re.compile(
-    rf"""(<(?: ((?i:script|style))(?=[\s/>]){_IN_TAG}> .*? (?:</(?i:\2)\s*>|\Z)  # a whole script or style
+    rf"""(<(?: ((?i:script|style))(?=[\s/>]){_IN_TAG}> .*?                    # a whole script or style,
+               (?:</(?i:\2)(?:[\s/][^>]*+)?>|\Z)                                 # up to its end tag
              | (/?[a-zA-Z][^\s/>]*+)(?:>|{_IN_TAG}>)                             # a start or end tag, with its name
-             | !--.*?(?:-->|\Z)                                                  # a comment
+             | !--(?:-?>|.*?(?:--!?>|\Z))                                        # a comment
              | [!?/][^>]*+>?                                                     # a declaration
              | [a-zA-Z].*                                                        # a tag that is cut off
          ))""",
@@ -23,6 +25,7 @@ _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*
 # The elements of HTML that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CODE_POINT = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_NAMED_REFERENCE = re.compile(r"&([a-zA-Z0-9]+[;=]?)")
 _DOCUMENT = -1
 
 
@@ -31,6 +34,13 @@ def _decode(text: str) -> str:
     return unescape(_CODE_POINT.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _decode_attribute(value: str) -> str:
+    """In an attribute only a whole name is an entity, so that ``&region=`` in a URL does not start with ``&reg``."""
+    if "&" not in value:
+        return value
+    return _decode(_NAMED_REFERENCE.sub(lambda found: found[0] if found[1] in html5 else f"&amp;{found[1]}", value))
+
+
 class _Page:
     """A page as a list of tags with the text before each. An element is the position of its start tag."""
 
@@ -72,7 +82,7 @@ class _Page:
 
     def attributes(self, element: int | None) -> dict[str, str]:
         found = [] if element is None else _ATTRIBUTE.findall(self.tags[element], len(self.names[element]) + 1)
-        return {key.lower(): _decode(double or single or bare) for key, double, single, bare in reversed(found)}
+        return {key.lower(): _decode_attribute("".join(quotings)) for key, *quotings in reversed(found)}
 
     def pieces(self, element: int) -> list[tuple[str, str]]:
         """The element's texts from one tag to the next, each with the name of the tag before it."""

@@ -5,15 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.listings import parse_listing, refusal_reason, settle_listing, stored_pictures
+from hearthline.functions.json_text import plain_number
+from hearthline.functions.listings import MAX_LINK_BYTES, parse_listing, refusal_reason, settle_listing, stored_pictures
 from hearthline.operators.rows import last_per_key, with_computed, with_fields
-from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID, MESSAGE_ORDER
+from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, VALUE_COLUMNS
+
+
+def with_plain_numbers(rows: DataFrame, text: Column, columns: Sequence[str]) -> DataFrame:
+    """Apply ``plain_number`` to columns that were read from a JSON text, in one expression for all of them."""
+    if not columns:
+        return rows
+    plain = with_computed(rows, _plain=F.transform(F.array(*columns), lambda value: plain_number(value, text)))
+    return plain.withColumns({name: F.expr(f"_plain[{place}]") for place, name in enumerate(columns)}).drop("_plain")
 
 
 def with_listing(rows: DataFrame, text: Column, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
     """Add the listing columns of a JSON text. They are null where it is no JSON object; no text fails."""
     parsed = with_computed(rows, _parsed=parse_listing(text, columns))
-    return with_fields(parsed, settle_listing(F.col("_parsed"), text, columns)).drop("_parsed")
+    listings = with_fields(parsed, settle_listing(F.col("_parsed"), text, columns)).drop("_parsed")
+    return with_plain_numbers(listings, text, [name for name in columns if name != "pictures"])
 
 
 def with_refusal(listings: DataFrame) -> DataFrame:
@@ -46,13 +56,18 @@ def accepted_messages(messages: DataFrame, columns: Sequence[str] = LISTING_COLU
     return accepted_deliveries(messages, columns).distinct()
 
 
+def id_bit(number: str) -> tuple[Column, Column]:
+    """Where an id lies in a bitmap: the number of its word of 64 bits, and that word with only its bit set."""
+    return F.shiftright(number, 6), F.expr(f"shiftleft(1L, int({number} & 63))")
+
+
 def count_messages(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact number of ``messages`` per key, with redelivered copies counted once.
 
     Offsets are dense, so each task marks them as bits in words of 64, and only the words are shuffled.
     """
-    bit = F.expr("shiftleft(1L, int(msg_offset & 63))")
-    words = deliveries.groupBy(*keys, "msg_partition", F.shiftright("msg_offset", 6)).agg(F.bit_or(bit).alias("seen"))
+    word, bit = id_bit("msg_offset")
+    words = deliveries.groupBy(*keys, "msg_partition", word).agg(F.bit_or(bit).alias("seen"))
     return words.groupBy(*keys).agg(F.sum(F.bit_count("seen")).alias("messages"))
 
 
@@ -62,6 +77,24 @@ def refused_messages(decoded: DataFrame) -> DataFrame:
     return refused.select(*MESSAGE_ID, "msg_time", "reason", "msg_value").distinct()
 
 
+def repair_messages(refused: DataFrame) -> DataFrame:
+    """The listing columns of refused messages after repair; all null for a message that is beyond it.
+
+    Null pictures are left out, and a link that the store cannot take is replaced by the message's key.
+    """
+    decoded = with_listing(refused, F.col("msg_value").cast("string"))
+
+    def usable(link: Column) -> Column:
+        return F.when(F.octet_length(link).between(1, MAX_LINK_BYTES), link)
+
+    link = F.coalesce(usable(F.col("link")), usable(F.try_validate_utf8(F.col("msg_key").cast("string"))))
+    mended = {"link": link, "pictures": stored_pictures(F.array_compact("pictures"))}
+    listing = F.struct(*[mended.get(name, F.col(name)).alias(name) for name in LISTING_COLUMNS])
+    has_values = F.greatest(*[F.col(name).isNotNull() for name in VALUE_COLUMNS])
+    repaired = decoded.select(*refused.columns, F.when(has_values & link.isNotNull(), listing).alias("_listing"))
+    return with_fields(repaired, F.col("_listing")).drop("_listing")
+
+
 def current_listings(messages: DataFrame) -> DataFrame:
     """Each link's last accepted message. Refusal comes first, so a bad message never hides a good one."""
     return last_per_key(accepted_deliveries(messages), ["link"], MESSAGE_ORDER)

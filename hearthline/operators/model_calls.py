@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from hearthline.functions import prompts
 from hearthline.functions.json_text import json_members, strict_json
+from hearthline.operators.messages import with_plain_numbers
 from hearthline.operators.pages import scan_detail_pages
 from hearthline.operators.rows import with_computed, with_fields
 from hearthline.schemas import ATTRIBUTES
@@ -132,7 +133,8 @@ def model_answers(attempts: DataFrame, key: str = "detail_id", policy: RetryPoli
 
 def with_attributes(answers: DataFrame) -> DataFrame:
     """Replace ``answer`` by the attribute columns, which are null without one."""
-    return with_fields(answers, json_members(F.col("answer"), ATTRIBUTES)).drop("answer")
+    answer = F.col("answer")
+    return with_plain_numbers(with_fields(answers, json_members(answer, ATTRIBUTES)), answer, ATTRIBUTES).drop("answer")
 
 
 def usable_answers(replies: DataFrame) -> DataFrame:
