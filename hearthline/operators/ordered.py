@@ -146,18 +146,19 @@ class SlicedWindow:
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. The rows may be any that have the keys and the order, such as a subset."""
         group = Window.partitionBy(*self.keys)
+        whole = {name: scan.within(group.orderBy(*self.order)) for name, scan in scans.items()}
         if self.cuts is None:
-            return rows.withColumns({name: scan.within(group.orderBy(*self.order)) for name, scan in scans.items()})
+            return rows.withColumns(whole)
+        ordinary = rows.join(F.broadcast(self.cuts), list(self.keys), "left_anti").withColumns(whole)
         slice_keys = [*self.keys, "_slice"]
-        sliced = materialize(self._with_slice(rows))
-        summaries = (
-            sliced.where(F.col("_slice").isNotNull())
-            .groupBy(*slice_keys)
-            .agg(*[scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()])
+        sliced = materialize(self._with_slice(rows).where(F.col("_slice").isNotNull()))
+        summaries = sliced.groupBy(*slice_keys).agg(
+            *[scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()]
         )
         carry = [scan.across(F.col(name), group.orderBy("_slice")).alias(name) for name, scan in scans.items()]
         carries = summaries.select(*slice_keys, F.struct(*carry).alias("_carry"))
         inside = Window.partitionBy(*slice_keys).orderBy(*self.order)
         scanned = sliced.withColumns({name: scan.within(inside) for name, scan in scans.items()})
         merged = [scan.merge(F.col(name), F.col("_carry")[name]).alias(name) for name, scan in scans.items()]
-        return scanned.join(F.broadcast(carries), slice_keys, "left").select(*rows.columns, *merged)
+        large = scanned.join(F.broadcast(carries), slice_keys).select(*rows.columns, *merged)
+        return large.unionByName(ordinary)

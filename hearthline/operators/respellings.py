@@ -71,22 +71,34 @@ def close_texts(texts: DataFrame, max_edits: int, crowded_above: int = CROWDED_A
     return measured.where(F.col("edits") > 0).distinct()
 
 
+def chunk_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Every ``chunk_a`` and ``chunk_b`` of two texts that are close or equal, given their ``count`` and ``chunks``."""
+    repeated = texts.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
+    matches = close_texts(texts.select("block", "text"), max_edits).union(repeated)
+    for side in "ab":
+        sizes = texts.select("block", F.col("text").alias(f"text_{side}"), F.col("chunks").alias(f"chunks_{side}"))
+        matches = matches.join(sizes, ["block", f"text_{side}"])
+    chunk_a, chunk_b = (F.explode(F.sequence(F.lit(0), F.col(f"chunks_{side}") - 1)) for side in "ab")
+    rows = matches.withColumn("chunk_a", chunk_a)
+    dealt = rows.repartition(shuffle_partitions(texts.sparkSession), "block", "text_a", "chunk_a")
+    return dealt.withColumn("chunk_b", chunk_b).drop("chunks_a", "chunks_b")
+
+
 def close_links(listings: DataFrame, max_edits: int) -> DataFrame:
     """Of rows (``link``, ``block``, ``text``), each pair of links in one block at most ``max_edits`` apart.
 
-    Equal texts are compared once. Their links are packed into chunks, so that the many pairs that a frequent
-    text adds to the result are written by many tasks.
+    Equal texts are compared once. Their links are packed into chunks, and the pairs of chunk numbers are dealt out
+    before any link joins them, so the many pairs that a frequent text adds to the result are made by many tasks.
     """
     texts = materialize(listings.groupBy("block", "text").count())
-    chunk = F.pmod(F.xxhash64("link"), F.ceil(F.col("count") / LINKS_PER_CHUNK)).alias("chunk")
+    n_chunks = F.ceil(F.col("count") / LINKS_PER_CHUNK)
     counted = join_salted(listings, texts, ["block", "text"], size="count", row_id="link")
-    chunks = counted.groupBy("block", "text", chunk).agg(F.collect_list("link"))
-    repeated = texts.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
-    matches = close_texts(texts.drop("count"), max_edits).union(repeated)
+    chunks = counted.groupBy("block", "text", F.pmod(F.xxhash64("link"), n_chunks)).agg(F.collect_list("link"))
+    dealt = chunk_pairs(texts.withColumn("chunks", n_chunks), max_edits)
     for side in "ab":
         named = chunks.toDF("block", f"text_{side}", f"chunk_{side}", f"links_{side}")
-        matches = matches.join(named, ["block", f"text_{side}"])
-    dealt = matches.repartition(shuffle_partitions(listings.sparkSession), "text_a", "chunk_a", "text_b", "chunk_b")
+        dealt = dealt.join(named, ["block", f"text_{side}", f"chunk_{side}"])
+    dealt = dealt.repartition(shuffle_partitions(listings.sparkSession), "text_a", "chunk_a", "text_b", "chunk_b")
     pairs = dealt.withColumn("a", F.explode("links_a")).withColumn("b", F.explode("links_b"))
     return pairs.where((F.col("edits") > 0) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("link_a"), F.greatest("a", "b").alias("link_b"), "block", "edits"

@@ -9,7 +9,7 @@ from hearthline.functions.times import whole_days_between
 from hearthline.functions.urls import canonical_link, distinct_urls
 from hearthline.operators.enrich import with_facts
 from hearthline.operators.images import STOCK_ABOVE_LINKS, image_uses, overlapping_galleries, with_home
-from hearthline.operators.joins import join_salted
+from hearthline.operators.joins import join_groups, join_salted
 from hearthline.operators.messages import accepted_deliveries
 from hearthline.operators.respellings import close_links
 from hearthline.operators.rows import with_computed
@@ -23,14 +23,17 @@ MIN_GALLERY_SIMILARITY = 0.5
 
 
 def link_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find listings that are stored several times because their links differ only by a tracking suffix."""
+    """Find listings that are stored several times because their links differ only by a tracking suffix.
+
+    Variants and prices are counted first, by aggregates that split a group of any size. Only the links of groups
+    with several are then gathered, since the result lists them.
+    """
     listings = read_store(spark, data_dir).withColumn("canonical_link", canonical_link(F.col("link")))
-    groups = listings.groupBy("canonical_link").agg(
-        F.count("*").alias("variants"),
-        F.sort_array(F.collect_list("link")).alias("links"),
-        F.size(F.collect_set(empty_as_null(F.col("price")))).cast("bigint").alias("price_texts"),
-    )
-    return groups.where((F.col("variants") > 1) & (F.col("canonical_link") != ""))
+    counts = F.count("*").alias("variants"), F.count_distinct(empty_as_null(F.col("price"))).alias("price_texts")
+    groups = listings.groupBy("canonical_link").agg(*counts).where("variants > 1 AND canonical_link <> ''")
+    members = join_groups(listings, groups, ["canonical_link"], size="variants", row_id="link")
+    listed = members.groupBy(*groups.columns).agg(F.sort_array(F.collect_list("link")).alias("links"))
+    return listed.select("canonical_link", "variants", "links", "price_texts")
 
 
 def shared_pictures(spark: SparkSession, data_dir: str) -> DataFrame:

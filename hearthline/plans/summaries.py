@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.times import utc_day, utc_week
 from hearthline.operators.link_filter import save_link_filter, with_maybe_stored
-from hearthline.operators.messages import accepted_messages
+from hearthline.operators.messages import accepted_deliveries, accepted_messages, count_messages
 from hearthline.operators.pages import listing_cards
 from hearthline.plans.inputs import read_messages, read_search_pages, read_store, stored_facts
-from hearthline.sources.folders import job_folder, save_table
+from hearthline.schemas import MESSAGE_ID
+from hearthline.sources.folders import job_folder, materialize, save_table
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 DISTINCT_SKETCH_BITS = 14
@@ -31,11 +32,11 @@ def seen_link_filter(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def approx_distinct_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the different listings on the topic per day, week and month, from one saved sketch per day."""
-    daily = (
-        accepted_messages(read_messages(spark, data_dir), ["link"])
-        .groupBy(utc_day(F.col("msg_time")).alias("day"))
-        .agg(F.count("*").alias("messages"), F.hll_sketch_agg("link", DISTINCT_SKETCH_BITS).alias("sketch"))
-    )
+    deliveries = accepted_deliveries(read_messages(spark, data_dir), ["link"])
+    sightings = materialize(deliveries.select(utc_day(F.col("msg_time")).alias("day"), *MESSAGE_ID, "link"))
+    # A sketch ignores repeats by itself, and the exact count needs only bitmaps, so no message is shuffled.
+    sketches = sightings.groupBy("day").agg(F.hll_sketch_agg("link", DISTINCT_SKETCH_BITS).alias("sketch"))
+    daily = count_messages(sightings, ["day"]).join(sketches, "day")
     saved = save_table(daily, f"{job_folder(spark, 'approx_distinct_links', out_dir)}/daily_links")
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
     periods = saved.withColumns(starts).unpivot(["messages", "sketch"], list(starts), "grain", "period_start")
