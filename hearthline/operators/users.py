@@ -141,18 +141,17 @@ def user_json() -> Column:
     return append_members(F.to_json(others, {"ignoreNullFields": "false"}), F.array(postcode))
 
 
+def merge_profiles(profiles: DataFrame) -> DataFrame:
+    """Combine the rows that ``latest_profiles`` gave for different requests into one per username."""
+    totals = {"requests": F.sum, "first_seen": F.min, "last_seen": F.max}
+    values = [name for name in profiles.columns if name not in ("username", *totals)]
+    last = F.max_by(F.struct(*values), F.struct("last_seen", "request_id")).alias("last")
+    merged = profiles.groupBy("username").agg(last, *[total(name).alias(name) for name, total in totals.items()])
+    return merged.select(*[f"last.{name}" if name in values else name for name in profiles.columns])
+
+
 def latest_profiles(users: DataFrame, columns: Sequence[str] = USER_COLUMNS) -> DataFrame:
-    """Per non-empty username: the columns of its last request, and the number and time span of its rows."""
-    values = [name for name in columns if name != "username"]
-    latest = (
-        users.where(is_filled(F.col("username")))
-        .groupBy("username")
-        .agg(
-            F.max_by(F.struct(*values), F.struct("requested_at", "request_id")).alias("last"),
-            F.count("*").alias("requests"),
-            F.min("requested_at").alias("first_seen"),
-            F.max("requested_at").alias("last_seen"),
-        )
-    )
-    chosen = [name if name == "username" else f"last.{name}" for name in columns]
-    return latest.select(*chosen, "requests", "first_seen", "last_seen")
+    """Per non-empty username: the columns and id of its last request, and the number and time span of its rows."""
+    times = [F.col("requested_at").alias(name) for name in ("first_seen", "last_seen")]
+    named = users.where(is_filled(F.col("username")))
+    return merge_profiles(named.select(*columns, F.lit(1).alias("requests"), *times, "request_id"))

@@ -19,7 +19,8 @@ def user_response_rejects(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's users by country, year of registration and age at registration."""
-    users = latest_profiles(flat_users(checked_responses(spark, data_dir)), ["country", "dob", "registered_date"])
+    columns = ["username", "country", "dob", "registered_date"]
+    users = latest_profiles(flat_users(checked_responses(spark, data_dir)), columns)
     born, registered = leading_date(F.col("dob")), leading_date(F.col("registered_date"))
     age = age_on(registered, born)
     cohorts = users.where(registered >= born).groupBy(

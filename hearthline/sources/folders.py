@@ -28,12 +28,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """A path as the operating system knows it, or None if it lies on a remote file system such as HDFS."""
-    scheme, _, mounted = qualified(spark, path).partition(":")
-    return mounted if scheme == "file" else None
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)
@@ -44,6 +38,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """A name that changes whenever the file is replaced: its modification time and its size."""
+    file_system, located = _locate(spark, path)
+    status = file_system.getFileStatus(located)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, located = _locate(spark, path)
     file_system.mkdirs(located)
@@ -141,6 +142,22 @@ def save_once(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class NewFolders:
+    """Hands out unused paths and removes the older of them again. It never touches any other path."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, []
+
+    def new_path(self, prefix: str) -> str:
+        self._paths.append(prefix + unique_suffix())
+        return self._paths[-1]
+
+    def keep_last(self, count: int) -> None:
+        while len(self._paths) > count:
+            file_system, located = _locate(self._spark, self._paths.pop(0))
+            file_system.delete(located, True)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)

@@ -6,26 +6,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hearthline.operators.rows import last_per_key
-from hearthline.sources.folders import children, files_and_bytes, read_batches, unique_suffix, write_once
+from hearthline.sources.folders import children, exists, files_and_bytes, read_batches, unique_suffix, write_once
 
 COMPACT_ABOVE_BYTES = 1 << 30
 COMPACT_ABOVE_FILES = 20_000
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one current row per key: the greatest by ``order``.
+class ChangeLog:
+    """A base and batches of changes, so that a write costs as much as its batch, however large the table is.
 
-    An upsert costs as much as its batch, however large the table is. The order is part of the rows, so a
-    batch that is repeated, late or replayed cannot displace a newer row. Compaction writes the current rows
-    to a new generation folder and leaves the old one to its readers. There must be one writer at a time.
+    A rewrite goes to a new generation folder and leaves the old one to its readers. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    keys: Sequence[str]
-    order: Sequence[str]
 
     def _generation(self) -> int:
         """The newest generation whose base is complete. The first needs none."""
@@ -45,23 +41,18 @@ class KeyedTable:
         """Every row that is kept, superseded ones included."""
         return read_batches(self.spark, self.location(), self.schema)
 
-    def read(self) -> DataFrame:
-        return last_per_key(self.log(), self.keys, self.order)
-
     def seed(self, rows: DataFrame) -> None:
         """Give a table its starting rows, which need no shuffle. Does nothing the second time."""
         write_once(rows, f"{self.location()}/base")
 
+    def has_batch(self, batch_name: str) -> bool:
+        """Whether the batch has been appended since the last rewrite."""
+        return exists(self.spark, f"{self.location()}/changes/{batch_name}")
+
     def append(self, rows: DataFrame, batch_name: str | None = None) -> None:
-        """Upsert rows that already have distinct keys. A batch whose name is known is not written again."""
+        """Add a batch of rows as they are. A batch whose name is known is not written again."""
         write_once(rows, f"{self.location()}/changes/{batch_name or unique_suffix()}")
 
-    def upsert(self, rows: DataFrame, batch_name: str | None = None) -> None:
-        """Write the last of the rows of each key, and compact the table if that is due."""
-        self.append(last_per_key(rows, self.keys, self.order), batch_name)
-        if self.needs_compaction():
-            self.compact()
-
     def needs_compaction(self) -> bool:
         """Whether the changes have outgrown the base, so that rewriting costs no more than they did."""
         location = self.location()
@@ -69,11 +60,34 @@ class KeyedTable:
         files, size = files_and_bytes(self.spark, f"{location}/changes")
         return size > max(base_bytes, COMPACT_ABOVE_BYTES) or files > max(base_files, COMPACT_ABOVE_FILES)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace all rows at once."""
+        write_once(rows, f"{self._folder(self._generation() + 1)}/base")
+
+
+@dataclass(frozen=True)
+class KeyedTable(ChangeLog):
+    """A table with one current row per key: the greatest by ``order``.
+
+    The order is part of the rows, so a batch that is repeated, late or replayed cannot displace a newer row.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def read(self) -> DataFrame:
+        return last_per_key(self.log(), self.keys, self.order)
+
+    def upsert(self, rows: DataFrame, batch_name: str | None = None) -> None:
+        """Write the last of the rows of each key, and compact the table if that is due."""
+        self.append(last_per_key(rows, self.keys, self.order), batch_name)
+        if self.needs_compaction():
+            self.compact()
+
     def compact(self, settled: Column | None = None) -> None:
         """Drop the superseded rows. Given ``settled``, rows that fail it are kept and supersede nothing."""
         if settled is None:
-            rows = self.read()
+            self.rewrite(self.read())
         else:
             log = self.log()
-            rows = last_per_key(log.where(settled), self.keys, self.order).unionByName(log.where(~settled))
-        write_once(rows, f"{self._folder(self._generation() + 1)}/base")
+            self.rewrite(last_per_key(log.where(settled), self.keys, self.order).unionByName(log.where(~settled)))

@@ -1,82 +1,44 @@
-"""Run snapshots on disk: one UTF-8 JSON array per finished run, in crawl order."""
+"""Run snapshots on disk: one line of UTF-8 JSON per finished run, with its listings in crawl order."""
 
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.listings import listing_json
-from hearthline.functions.times import snapshot_name
-from hearthline.operators.rows import last_per_key
+from hearthline.functions.times import snapshot_name, utc_day
+from hearthline.operators.rows import last_per_key, with_fields
 from hearthline.schemas import listing_ddl
-from hearthline.session import default_settings, shuffle_partitions
-from hearthline.sources.folders import children, create_once, make_folder, mounted_path, no_rows, read_batches
-
-
-def _write_files(snapshots: DataFrame, folder: str) -> None:
-    """Write each row's ``value`` to a file in the subfolder that its ``snapshot`` names.
-
-    On a mounted file system Hadoop starts several processes per file, which would take longer than the whole
-    extraction, so there the tasks write the same layout themselves. A repeated task writes the same files.
-    """
-    spark = snapshots.sparkSession
-    # The cost lies in opening files, not in their bytes, so adaptive execution must not merge these tasks.
-    dealt = snapshots.repartition(shuffle_partitions(spark), "snapshot")
-    mounted = mounted_path(spark, folder)
-
-    def write_directly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                draft = Path(mounted, f"snapshot={row['snapshot']}", f"_{uuid.uuid4().hex}")
-                draft.parent.mkdir(exist_ok=True)
-                draft.write_text(row["value"], encoding="utf-8")
-                draft.replace(draft.with_name("part-0.json"))
-            yield batch.select(["snapshot"])
+from hearthline.sources.folders import children, create_once, no_rows, read_batches
 
-    if mounted:
-        make_folder(spark, folder)
-        dealt.mapInArrow(write_directly, "snapshot string").write.format("noop").mode("append").save()
-    else:
-        dealt.write.partitionBy("snapshot").text(folder)
+_SNAPSHOT_DDL = f"run_id bigint, snapshot_name string, listings array<struct<{listing_ddl()}>>"
 
 
 def save_snapshots(runs: DataFrame, records: DataFrame, folder: str, save: int | None = None) -> None:
-    """Write the snapshot of every finished run to ``folder/save=N/snapshot=NAME.RUN_ID``.
+    """Write the snapshot of every finished run as a line of a file in ``folder/save=N/finished_on=DATE``.
 
-    A run without records gets an empty array. A run's records come from its few planned pages, so the array
-    is small. Each call is a new numbered save: saving a run again supersedes its earlier snapshot and touches
-    no other file. Repeating an explicit ``save`` number does nothing.
+    Runs share files, so the number of files follows the bytes and the calendar rather than the runs. A run without
+    records gets an empty array; the records of any run come from its few planned pages, so a line is small. Each
+    call is a new numbered save: saving a run again supersedes its earlier snapshot and touches no other file.
+    Repeating an explicit ``save`` number does nothing.
     """
     spark = runs.sparkSession
     numbered = F.struct("seq", listing_json(F.col("extras")).alias("text"))
     arrays = records.groupBy("run_id").agg(F.sort_array(F.collect_list(numbered))["text"].alias("texts"))
-    finished = runs.dropna(subset="finished_at").join(arrays, "run_id", "left")
-    snapshots = finished.select(
-        F.concat(F.lit("["), F.concat_ws(",", "texts"), F.lit("]")).alias("value"),
-        F.concat_ws(".", snapshot_name(F.col("finished_at")), "run_id").alias("snapshot"),
-    )
+    finished, time = runs.dropna(subset="finished_at").join(arrays, "run_id", "left"), F.col("finished_at")
+    members = "run_id", snapshot_name(time), F.concat_ws(",", "texts")
+    line = F.format_string('{"run_id":%s,"snapshot_name":"%s","listings":[%s]}', *members)
+    lines = finished.select(line.alias("value"), utc_day(time).alias("finished_on")).hint("rebalance", "finished_on")
     if save is None:
         save = max((int(name.removeprefix("save=")) for name in children(spark, folder)), default=-1) + 1
-    create_once(spark, f"{folder}/save={save}", lambda staging: _write_files(snapshots, staging))
+    create_once(spark, f"{folder}/save={save}", lines.write.partitionBy("finished_on").text)
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's last saved snapshot: ``run_id``, ``snapshot_name`` and the array of its ``listings``."""
-    # By default Spark starts a task for every folder that it lists.
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
-    with default_settings(spark, listing_tasks):
-        files = spark.read.text(folder)
-    if "snapshot" not in files.columns:
-        files = no_rows(spark, "value string, save int, snapshot string")
-    named = files.withColumn("run_id", F.substring_index("snapshot", ".", -1).cast("bigint"))
-    return last_per_key(named, ["run_id"], ["save"]).select(
-        "run_id",
-        F.substring_index("snapshot", ".", 1).alias("snapshot_name"),
-        F.from_json("value", f"array<struct<{listing_ddl()}>>").alias("listings"),
-    )
+    lines = spark.read.text(folder)
+    if "save" not in lines.columns:
+        return no_rows(spark, _SNAPSHOT_DDL)
+    snapshots = with_fields(lines, F.from_json("value", _SNAPSHOT_DDL)).drop("value", "finished_on")
+    return last_per_key(snapshots, ["run_id"], ["save"]).drop("save")
 
 
 def import_snapshot_files(spark: SparkSession, folder: str, location_id: int, table_dir: str) -> None:

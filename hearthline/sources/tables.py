@@ -5,7 +5,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.schemas import TABLES
-from hearthline.sources.folders import create_once, files_and_bytes, is_file
+from hearthline.sources.folders import (
+    children,
+    create_once,
+    file_version,
+    files_and_bytes,
+    is_file,
+    materialize,
+    read_batches,
+)
 
 MAX_FILES_PER_BATCH = 10_000
 _MIN_BUSY_CORES = 0.7
@@ -51,17 +59,20 @@ def stream_folder(spark: SparkSession, path: str, schema: str, batches: int = 1,
 def stream_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = 2) -> DataFrame:
     """Read a table as a stream, from its beginning, taking what it holds now in about ``batches`` steps.
 
-    A folder is followed where it lies. A stream cannot stop in the middle of a file, so a table that is a
-    single file is first cut into several below ``work_dir``, once.
+    A folder is followed where it lies. A stream cannot stop in the middle of a file, so a table that is a single
+    file is cut into several in an inbox below ``work_dir``. If the file has been replaced since an earlier start,
+    the rows that the inbox lacks are added to it.
     """
+    path, inbox = table_path(data_dir, name), f"{work_dir}/inbox/{name}"
+    if not is_file(spark, path):
+        return stream_folder(spark, path, TABLES[name], batches)
 
     def cut_into_files(folder: str) -> None:
-        table = read_table(spark, data_dir, name)
-        files = batches * max(1, table.rdd.getNumPartitions())
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / files)).parquet(folder)
-
-    path = table_path(data_dir, name)
-    if is_file(spark, path):
-        path = f"{work_dir}/inbox/{name}"
-        create_once(spark, path, cut_into_files)
-    return stream_folder(spark, path, TABLES[name], batches)
+        rows = read_table(spark, data_dir, name)
+        if children(spark, inbox):
+            rows = materialize(rows.exceptAll(read_batches(spark, inbox, TABLES[name])))
+        files = batches * max(1, rows.rdd.getNumPartitions())
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
+
+    create_once(spark, f"{inbox}/version-{file_version(spark, path)}", cut_into_files)
+    return stream_folder(spark, inbox, TABLES[name], batches, recursiveFileLookup=True)

@@ -1,25 +1,71 @@
-"""Dropping repeated rows from a stream, even if one row floods it."""
+"""Running a stream without its repeated rows, however late they come and even if one row floods it.
 
-from collections.abc import Iterator, Sequence
+Spark's ``dropDuplicates`` would shuffle every copy and keep a state entry per row for ever. Here a batch is first
+reduced by an aggregate, which combines copies before the shuffle. Ids are dense, so those seen before are kept as
+bitmaps of 64. Copies have equal times, so bitmaps are filed by day, and a batch reads only those of its own days.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthline.functions.times import DAY_S, period_number
+from hearthline.operators.messages import id_bit
+from hearthline.operators.rows import cached
+from hearthline.streaming.live_table import LiveTable, MergedTable
+from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
+
+_WORD = ["_day", "_series", "_word"]
+
+
+class Identity(NamedTuple):
+    """The columns that tell a row from all but its copies: its ``number``, within a ``series`` if there are several."""
+
+    time: str
+    number: str
+    series: str | None = None
+
 
+MESSAGE = Identity("msg_time", "msg_offset", series="msg_partition")
 
-def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the copies that lie near each other, without a shuffle or state. Some copies remain.
 
-    Spark does not combine rows before the shuffle of a streaming join or ``dropDuplicates``, so without this a
-    row that is redelivered endlessly would bring all its copies to one task.
-    """
+def run_without_copies(
+    stream: DataFrame,
+    identity: Identity,
+    apply_batch: Callable[[DataFrame, int], None],
+    folder: str,
+    until: Until = CAUGHT_UP,
+) -> None:
+    """Like ``run_stream``, with each row handed over once, in the first batch that has it."""
+    spark = stream.sparkSession
+    seen = LiveTable(spark, f"{folder}/seen", "_day bigint, _series bigint, _word bigint, _seen bigint", _WORD)
+    day = period_number(F.col(identity.time), DAY_S).cast("bigint")
+    series = (F.col(identity.series) if identity.series else F.lit(0)).cast("bigint")
+    word, bit = id_bit(identity.number)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(list(keys)).to_pandas().duplicated().to_numpy())
+    def apply_to_new_rows(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct().withColumns(dict(zip(_WORD, (day, series, word))))) as rows:
+            days = rows.agg(F.collect_set("_day")).first()[0]
+            known = seen.before(batch_id, F.col("_day").isin(days))
+            new = rows.join(known, _WORD, "left").fillna({"_seen": 0}).where(F.col("_seen").bitwiseAND(bit) == 0)
+            with cached(new):
+                seen.write(new.groupBy(*_WORD).agg(F.bit_or(F.col("_seen").bitwiseOR(bit)).alias("_seen")), batch_id)
+                apply_batch(new.select(*batch.columns), batch_id)
 
-    return stream.mapInArrow(thin, stream.schema)
+    run_stream(stream, apply_to_new_rows, Position(spark, f"{folder}/position"), until)
 
 
-def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row once, whichever batches its copies come in."""
-    return thin_copies(stream, keys).dropDuplicates(list(keys))
+def keep_merged(
+    stream: DataFrame,
+    identity: Identity,
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    folder: str,
+    until: Until = CAUGHT_UP,
+) -> DataFrame:
+    """Add a summary of each batch's new rows to a ``MergedTable``, and return the table as read back."""
+    table = MergedTable(stream.sparkSession, f"{folder}/table", summarise(stream).schema.toNullable().toDDL(), merge)
+    run_without_copies(stream, identity, lambda rows, batch_id: table.add(summarise(rows), batch_id), folder, until)
+    return table.read()

@@ -1,15 +1,19 @@
-"""A written table that a stream keeps current."""
+"""Written tables that a stream keeps current. A batch appends to them and reads nothing back."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.operators.rows import last_per_key
-from hearthline.sources.keyed_table import KeyedTable
+from hearthline.sources.keyed_table import ChangeLog, KeyedTable
 from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
 
+def _lost_position(path: str) -> ValueError:
+    return ValueError(f"The stream of {path} has lost its position; start it in a new folder.")
+
+
 class LiveTable:
     """One row per key, from the latest batch that wrote the key. Repeating a batch changes nothing."""
 
@@ -20,7 +24,7 @@ class LiveTable:
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Upsert the rows that a batch changed, one per key."""
         if batch_id == 0 and not self._rows.log().where("batch_id > 0").isEmpty():
-            raise ValueError(f"The stream of {self._rows.path} has lost its position; start it in a new folder.")
+            raise _lost_position(self._rows.path)
         if self._rows.needs_compaction():
             self._rows.compact(settled=F.col("batch_id") < batch_id)
         self._rows.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
@@ -28,14 +32,42 @@ class LiveTable:
     def read(self) -> DataFrame:
         return self._rows.read().drop("batch_id")
 
-    def before(self, batch_id: int, touched: DataFrame | None = None) -> DataFrame:
-        """The table as a batch found it, even if that batch has run before; given ``touched``, only their keys."""
-        log = self._rows.log().where(F.col("batch_id") < batch_id)
-        if touched is not None:
-            log = log.join(touched, self.keys, "left_semi")
+    def before(self, batch_id: int, wanted: Column) -> DataFrame:
+        """The ``wanted`` keys as a batch found them, even if that batch has run before. The scan skips the others."""
+        log = self._rows.log().where((F.col("batch_id") < batch_id) & wanted)
         return last_per_key(log, self.keys, ["batch_id"]).drop("batch_id")
 
 
+class MergedTable:
+    """The ``merge`` of what all batches contributed, such as their sums. Repeating a batch changes nothing.
+
+    ``merge`` must give the same for rows that it has partly merged before, which is how the table is compacted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self._rows, self._merge = ChangeLog(spark, path, schema), merge
+
+    def add(self, contribution: DataFrame, batch_id: int) -> None:
+        if batch_id == 0 and self._rows.has_batch("batch-1"):
+            raise _lost_position(self._rows.path)
+        if self._rows.has_batch(f"batch-{batch_id}"):
+            return
+        if batch_id == 0 and not self._rows.log().isEmpty():
+            raise _lost_position(self._rows.path)
+        # Only batches that are past repeating are compacted, so the one that may come again keeps its name.
+        if self._rows.needs_compaction():
+            self._rows.rewrite(self.read())
+        self._rows.append(contribution, f"batch-{batch_id}")
+
+    def read(self) -> DataFrame:
+        return self._merge(self._rows.log())
+
+
+def sums_by(key: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge that adds up all other columns per key."""
+    return lambda rows: rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in rows.columns if name != key])
+
+
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, until: Until = CAUGHT_UP) -> DataFrame:
     """Run a streaming aggregate, upsert the groups that each batch changes, and return the table as read back."""
     spark = aggregate.sparkSession

@@ -1,47 +1,56 @@
 """Live views of the market, kept from the listing topic.
 
 Every table depends on message order only, not on arrival order or batch boundaries, so a late message
-corrects it. Rows are combined per link before they are shuffled, and a batch writes only what it changed.
+corrects it. Rows are combined per link before they are shuffled, a batch writes only what it changed, and
+none reads back a table of all links.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hearthline.functions.times import DAY_S, SECOND_US, micros_between, period_number
 from hearthline.operators.enrich import delivery_facts, priced_deliveries
 from hearthline.operators.messages import accepted_deliveries
-from hearthline.operators.rows import cached, last_per_key
-from hearthline.plans.inputs import read_store
+from hearthline.operators.rows import cached
 from hearthline.schemas import MESSAGE_ID, MESSAGE_ORDER
 from hearthline.sources.folders import job_folder, side_by_side
 from hearthline.sources.tables import stream_table
-from hearthline.streaming.copies import without_copies
-from hearthline.streaming.live_table import LiveTable, keep_current
+from hearthline.streaming.copies import MESSAGE, keep_merged
+from hearthline.streaming.live_table import MergedTable, keep_current, sums_by
 from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
 WATCH_AT_PERCENT = 95
 SPELL_GAP_S = 14 * DAY_S
 
+_DISTRICT_DDL = "district string, listings bigint, priced bigint, total_gbp bigint"
+
 
 def stream_new_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, until: Until = CAUGHT_UP
 ) -> DataFrame:
-    """Announce each listing that the store has never held, as soon as the topic shows it."""
+    """Announce each listing that the store has never held, as soon as the topic shows it.
+
+    The stored links pass through the stream once, into the state of their link, so no batch has to read the store.
+    """
     folder = job_folder(spark, "stream_new_listings", out_dir)
+    messages, store = side_by_side(
+        spark,
+        lambda: stream_table(spark, data_dir, "listing_messages", folder),
+        lambda: stream_table(spark, data_dir, "stored_listings", folder, batches=1),
+    )
     shown = ["title", "address", "price"]
-    deliveries = accepted_deliveries(stream_table(spark, data_dir, "listing_messages", folder), ["link", *shown])
-    first = F.min_by(F.struct(F.col("msg_time").alias("first_seen"), *shown), F.struct(*MESSAGE_ORDER))
-    sightings = deliveries.groupBy("link").agg(first.alias("first")).select("link", "first.*")
-    stored = read_store(spark, data_dir).select("link")
-    table = LiveTable(spark, f"{folder}/table", sightings.schema.toDDL(), ["link"])
-
-    def announce(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Narrowing the store to the batch first spares a small batch the shuffle of the whole store.
-            table.write(batch.join(stored.join(batch, "link", "left_semi"), "link", "left_anti"), batch_id)
-
-    run_stream(sightings, announce, Position(spark, f"{folder}/position"), until, mode="update")
-    return table.read()
+    stored = store.select("link", F.lit(True).alias("is_stored"))
+    rows = accepted_deliveries(messages, ["link", *shown]).unionByName(stored, allowMissingColumns=True)
+    order = F.when(F.col("is_stored").isNull(), F.struct(*MESSAGE_ORDER))
+    first = F.min_by(F.struct(F.col("msg_time").alias("first_seen"), *shown), order).alias("first")
+    links = rows.groupBy("link").agg(first, F.max("is_stored").isNull().alias("is_new"))
+    sighted = links.dropna(subset="first").select("link", "first.*", "is_new")
+    return keep_current(sighted, ["link"], folder, until).where("is_new").drop("is_new")
 
 
 def stream_price_drops(
@@ -72,22 +81,29 @@ def stream_price_drops(
     return keep_current(entries.drop("lowest_gbp"), ["link"], folder, until).where("watched").drop("watched")
 
 
+def _spells_by_period(messages: DataFrame) -> DataFrame:
+    """Sightings within one period of the gap's length always share a spell, so they can be aggregated."""
+    periods = messages.groupBy("link", period_number(F.col("msg_time"), SPELL_GAP_S).alias("period")).agg(
+        F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen"), F.count("*").alias("messages")
+    )
+    return periods.drop("period")
+
+
 def merge_spells(spells: DataFrame) -> DataFrame:
-    """Join each link's spells that overlap or lie within the gap, and pack them into one ``spells`` array.
+    """Join each link's spells that overlap or lie within the gap.
 
-    Spells are at least a gap apart, so the calendar bounds how many a link has.
+    The calendar bounds how many spells a link gets from one batch, however many messages it has.
     """
     in_time = Window.partitionBy("link").orderBy("first_seen", "last_seen")
     seen_until = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     flagged = spells.withColumn("starts", micros_between(seen_until, F.col("first_seen")) > SPELL_GAP_S * SECOND_US)
-    spell = F.struct(
+    numbered = flagged.withColumn("number", F.count_if("starts").over(in_time))
+    merged = numbered.groupBy("link", "number").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("messages").alias("messages"),
     )
-    numbered = flagged.withColumn("number", F.count_if("starts").over(in_time))
-    merged = numbered.groupBy("link", "number").agg(spell.alias("spell"))
-    return merged.groupBy("link").agg(F.collect_list("spell").alias("spells"))
+    return merged.drop("number")
 
 
 def stream_market_spells(
@@ -96,31 +112,35 @@ def stream_market_spells(
     """Track each listing's unbroken spells on the market; two weeks without a sighting end a spell."""
     folder = job_folder(spark, "stream_market_spells", out_dir)
     deliveries = accepted_deliveries(stream_table(spark, data_dir, "listing_messages", folder), ["link"])
-    schema = "link string, spells array<struct<first_seen: timestamp, last_seen: timestamp, messages: bigint>>"
-    table = LiveTable(spark, f"{folder}/table", schema, ["link"])
+    return keep_merged(deliveries, MESSAGE, _spells_by_period, merge_spells, folder, until)
 
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        # Sightings within one period of the gap's length always share a spell, so they can be aggregated.
-        periods = batch.groupBy("link", period_number(F.col("msg_time"), SPELL_GAP_S).alias("period")).agg(
-            F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen"), F.count("*").alias("messages")
-        )
-        with cached(periods.drop("period")) as fresh:
-            known = table.before(batch_id, fresh).select("link", F.inline("spells"))
-            table.write(merge_spells(known.unionByName(fresh)), batch_id)
-
-    run_stream(without_copies(deliveries, MESSAGE_ID), extend, Position(spark, f"{folder}/position"), until)
-    return table.read().select("link", F.inline("spells"))
-
-
-def _contribution(offer: str, sign: int) -> Column:
-    """What an offer adds to the sums of its district, or with a negative sign takes from them."""
-    price = F.col(offer)["price_gbp"]
-    return F.struct(
-        F.col(offer)["district"].alias("district"),
-        F.lit(sign).alias("listings"),
-        (sign * price.isNotNull().cast("int")).alias("priced"),
-        (sign * F.coalesce(price, F.lit(0))).alias("total_gbp"),
-    )
+
+def _district_moves(offers: DataFrame) -> DataFrame:
+    """What each batch adds to and takes from the sums of the districts, with each link's last offer as its state.
+
+    A built-in aggregate would tell a link's new offer, but not the one that it replaces.
+    """
+    order = ["micros", *MESSAGE_ID]
+    held = offers.select(*order, "district", "priced", "total_gbp").schema
+    fields = held.names
+
+    def last_of_each_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Thin out a frequent link before the shuffle, which a stateful function does not do by itself."""
+        for batch in batches:
+            ordered = batch.sort_by([(name, "descending") for name in order])
+            yield ordered.filter(~ordered["link"].to_pandas().duplicated().to_numpy())
+
+    def replace_offer(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = state.getOption
+        new = max(offer for batch in batches for offer in zip(*(batch[name].tolist() for name in fields)))
+        if old is None or new > tuple(old):
+            state.update(new)
+            signed = [(1, *new[-3:])] + ([(-1, *old[-3:])] if old else [])
+            moves = [(district, sign, sign * priced, sign * gbp) for sign, district, priced, gbp in signed]
+            yield pd.DataFrame(moves, columns=["district", "listings", "priced", "total_gbp"])
+
+    by_link = offers.mapInArrow(last_of_each_link, offers.schema).groupBy("link")
+    return by_link.applyInPandasWithState(replace_offer, _DISTRICT_DDL, held, "append", GroupStateTimeout.NoTimeout)
 
 
 def stream_district_prices(
@@ -128,29 +148,25 @@ def stream_district_prices(
 ) -> DataFrame:
     """Keep supply and mean asking price per district, counting only the current state of each listing.
 
-    A second table holds what each link contributes now. A newer message withdraws that and adds its own.
+    A newer message withdraws what its link contributed so far and adds its own share.
     """
     folder = job_folder(spark, "stream_district_prices", out_dir)
     facts = delivery_facts(stream_table(spark, data_dir, "listing_messages", folder), "district", "price_gbp")
-    offer = F.struct(*MESSAGE_ORDER, "district", "price_gbp").alias("offer")
-    offers = facts.fillna({"district": "unknown"}).select("link", offer)
-    sums = ["listings", "priced", "total_gbp"]
-    links = LiveTable(spark, f"{folder}/links", offers.schema.toDDL(), ["link"])
-    schema = "district string, listings bigint, priced bigint, total_gbp bigint, mean_gbp double"
-    figures = LiveTable(spark, f"{folder}/table", schema, ["district"])
-
-    def adjust(batch: DataFrame, batch_id: int) -> None:
-        with cached(last_per_key(batch, ["link"], ["offer"])) as fresh:
-            compared = fresh.join(links.before(batch_id, fresh).toDF("link", "held"), "link", "left")
-            with cached(compared.where(F.col("held").isNull() | (F.col("offer") > F.col("held")))) as newer:
-                moves = newer.select(F.inline(F.array(_contribution("offer", 1), _contribution("held", -1))))
-                entries = figures.before(batch_id).drop("mean_gbp").unionByName(moves.dropna(subset="district"))
-                totals = entries.groupBy("district").agg(*[F.sum(name).alias(name) for name in sums])
-                side_by_side(
-                    spark,
-                    lambda: links.write(newer.drop("held"), batch_id),
-                    lambda: figures.write(totals.withColumn("mean_gbp", F.try_divide("total_gbp", "priced")), batch_id),
-                )
-
-    run_stream(offers, adjust, Position(spark, f"{folder}/position"), until)
-    return figures.read().where(F.col("listings") > 0)
+    offers = facts.select(
+        "link",
+        F.unix_micros("msg_time").alias("micros"),
+        *MESSAGE_ID,
+        F.coalesce("district", F.lit("unknown")).alias("district"),
+        F.col("price_gbp").isNotNull().cast("bigint").alias("priced"),
+        F.coalesce("price_gbp", F.lit(0)).alias("total_gbp"),
+    )
+    add_up = sums_by("district")
+    figures = MergedTable(spark, f"{folder}/table", _DISTRICT_DDL, add_up)
+
+    def adjust(moves: DataFrame, batch_id: int) -> None:
+        # A repeated batch is computed even though it is not written again, because that saves its state.
+        with cached(add_up(moves)) as sums:
+            figures.add(sums, batch_id)
+
+    run_stream(_district_moves(offers), adjust, Position(spark, f"{folder}/position"), until)
+    return figures.read().where(F.col("listings") > 0).withColumn("mean_gbp", F.try_divide("total_gbp", "priced"))

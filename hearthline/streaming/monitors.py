@@ -1,7 +1,7 @@
 """Live health of the topic and of the model service.
 
 No row is too late for these tables, so they use no watermark. Rows are cut down to a few numbers before they
-reach the state store, and a batch writes only the groups that it changed.
+are shuffled, and a batch writes only the groups that it changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 from hearthline.functions.text import is_filled
 from hearthline.functions.times import SECOND_US, micros_between, utc_hour
 from hearthline.operators.messages import decode_messages
-from hearthline.schemas import MESSAGE_ID
+from hearthline.schemas import MESSAGE_ORDER
 from hearthline.sources.folders import job_folder, side_by_side
-from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.model_service import OK
 from hearthline.sources.tables import stream_table
-from hearthline.streaming.copies import thin_copies, without_copies
-from hearthline.streaming.live_table import keep_current
-from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
+from hearthline.streaming.copies import MESSAGE, Identity, keep_merged
+from hearthline.streaming.live_table import keep_current, sums_by
+from hearthline.streaming.runner import CAUGHT_UP, Until
 
 REPLY_WITHIN_S = 60
 ALERT_MIN_ATTEMPTS = 20
 
-_ATTEMPT_ID = ("detail_id", "attempt")
+_ATTEMPT = Identity("sent_at", "detail_id", series="attempt")
 
 
 def stream_ingest_hourly(
@@ -31,25 +30,23 @@ def stream_ingest_hourly(
     """Monitor the topic: messages, refusals, records without a price and bytes per hour."""
     folder = job_folder(spark, "stream_ingest_hourly", out_dir)
     accepted = F.col("reason").isNull()
-    messages = decode_messages(stream_table(spark, data_dir, "listing_messages", folder), ["price"]).select(
-        *MESSAGE_ID,
-        utc_hour(F.col("msg_time")).alias("hour_start"),
+    deliveries = decode_messages(stream_table(spark, data_dir, "listing_messages", folder), ["price"]).select(
+        *MESSAGE_ORDER,
         accepted.alias("accepted"),
         (accepted & ~is_filled(F.col("price"))).alias("without_price"),
         F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("value_bytes"),
     )
-    hours = (
-        without_copies(messages, MESSAGE_ID)
-        .groupBy("hour_start")
-        .agg(
+
+    def count_by_hour(messages: DataFrame) -> DataFrame:
+        return messages.groupBy(utc_hour(F.col("msg_time")).alias("hour_start")).agg(
             F.count("*").alias("messages"),
             F.count_if("accepted").alias("accepted"),
             F.count_if(~F.col("accepted")).alias("refused"),
             F.count_if("without_price").alias("without_price"),
             F.sum("value_bytes").alias("value_bytes"),
         )
-    )
-    return keep_current(hours, ["hour_start"], folder, until)
+
+    return keep_merged(deliveries, MESSAGE, count_by_hour, sums_by("hour_start"), folder, until)
 
 
 def stream_model_error_rate(
@@ -57,21 +54,17 @@ def stream_model_error_rate(
 ) -> DataFrame:
     """Alert when at least half of the attempts to reach the model fail within a sliding hour."""
     folder = job_folder(spark, "stream_model_error_rate", out_dir)
-    replies = stream_table(spark, data_dir, "model_replies", folder)
-    counts = (
-        without_copies(replies.select(*_ATTEMPT_ID, "sent_at", "http_status"), _ATTEMPT_ID)
-        .groupBy(F.window("sent_at", "1 hour", "15 minutes"))
-        .agg(F.count("*").alias("attempts"), F.count_if(~F.col("http_status").eqNullSafe(OK)).alias("errors"))
-    )
+    replies = stream_table(spark, data_dir, "model_replies", folder).select(*_ATTEMPT, "http_status")
+
+    def count_by_window(made: DataFrame) -> DataFrame:
+        return made.groupBy(F.window("sent_at", "1 hour", "15 minutes")["start"].alias("window_start")).agg(
+            F.count("*").alias("attempts"), F.count_if(~F.col("http_status").eqNullSafe(OK)).alias("errors")
+        )
+
+    counts = keep_merged(replies, _ATTEMPT, count_by_window, sums_by("window_start"), folder, until)
     attempts, errors = F.col("attempts"), F.col("errors")
-    windows = counts.select(
-        F.col("window.start").alias("window_start"),
-        attempts,
-        errors,
-        (errors / attempts).alias("error_rate"),
-        ((attempts >= ALERT_MIN_ATTEMPTS) & (errors * 2 >= attempts)).alias("alert"),
-    )
-    return keep_current(windows, ["window_start"], folder, until)
+    alert = (attempts >= ALERT_MIN_ATTEMPTS) & (errors * 2 >= attempts)
+    return counts.withColumns({"error_rate": errors / attempts, "alert": alert})
 
 
 def stream_page_reply_join(
@@ -79,8 +72,8 @@ def stream_page_reply_join(
 ) -> DataFrame:
     """Match fetched pages with model replies, and expose the pages that were not answered within a minute.
 
-    An outer join of streams would hold a page back until a watermark gives up on its reply. Here a page is
-    written as unanswered at once, and each match of the inner join improves its row, whenever it arrives.
+    An outer join of streams would keep every row of both, and hold a page back until a watermark gives up on its
+    reply. Here both feed one aggregate per page, which is written at once and improved by whatever arrives later.
     """
     folder = job_folder(spark, "stream_page_reply_join", out_dir)
     fetches, attempts = side_by_side(
@@ -89,11 +82,18 @@ def stream_page_reply_join(
         lambda: stream_table(spark, data_dir, "model_replies", folder),
     )
     pages = fetches.where(F.col("html").isNotNull()).select("detail_id", "url", "fetched_at")
-    replies = thin_copies(attempts.where(F.col("http_status") == OK).select(*_ATTEMPT_ID, "sent_at"), _ATTEMPT_ID)
-    delay = micros_between(F.col("fetched_at"), F.col("sent_at"))
-    matches = pages.join(replies, "detail_id").where(delay.between(0, REPLY_WITHIN_S * SECOND_US))
-    promptness = F.struct((-delay).alias("delay"), (-F.col("attempt").cast("bigint")).alias("attempt"))
-    rows = matches.unionByName(pages, allowMissingColumns=True).withColumn("promptness", promptness)
-    table = KeyedTable(spark, f"{folder}/table", rows.schema.toDDL(), ["detail_id"], ["promptness"])
-    run_stream(rows, lambda batch, _: table.upsert(batch), Position(spark, f"{folder}/position"), until)
-    return table.read().drop("promptness").withColumn("in_time", F.col("attempt").isNotNull())
+    answered = attempts.where(F.col("http_status") == OK)
+    replies = answered.select("detail_id", F.struct("sent_at", "attempt").alias("reply"))
+    gathered = (
+        pages.unionByName(replies, allowMissingColumns=True)
+        .groupBy("detail_id")
+        .agg(*[F.max(name).alias(name) for name in ("url", "fetched_at")], F.collect_set("reply").alias("replies"))
+    )
+    timely = F.filter(
+        "replies",
+        lambda reply: micros_between(F.col("fetched_at"), reply["sent_at"]).between(0, REPLY_WITHIN_S * SECOND_US),
+    )
+    matched = gathered.dropna(subset="fetched_at").withColumn("first", F.array_min(timely))
+    in_time = F.col("first").isNotNull().alias("in_time")
+    rows = matched.select(*pages.columns, "first.attempt", "first.sent_at", in_time)
+    return keep_current(rows, ["detail_id"], folder, until)

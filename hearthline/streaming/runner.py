@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthline.session import default_settings, shuffle_partitions
-from hearthline.sources.folders import lasting_id, mounted_path
+from hearthline.sources.folders import lasting_id
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -43,26 +43,19 @@ class Position:
         return f"{self.id}/batch-{batch_id:09d}"
 
 
-def _stream_settings(spark: SparkSession, position: Position) -> dict[str, str]:
-    settings = {
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    return {
         "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
         # No row is ever too late, so state only grows; it belongs on disk rather than on the heap.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
-    if mounted_path(spark, position.checkpoint):
-        # On a mounted file system the default manager starts several processes for each file that it renames,
-        # and Hadoop already keeps a checksum beside every file.
-        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
-        settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
-    return settings
 
 
 @contextmanager
 def _started(spark: SparkSession, writer: DataStreamWriter, position: Position) -> Iterator[StreamingQuery]:
-    with default_settings(spark, _stream_settings(spark, position)):
+    with default_settings(spark, _stream_settings(spark)):
         query = writer.option("checkpointLocation", position.checkpoint).start()
     try:
         yield query

@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.json_text import json_members
 from hearthline.operators.rows import cached, with_fields
-from hearthline.operators.users import check_responses, flat_users, latest_profiles, skipped_responses, user_json
+from hearthline.operators.users import (
+    check_responses,
+    flat_users,
+    latest_profiles,
+    merge_profiles,
+    skipped_responses,
+    user_json,
+)
 from hearthline.schemas import USER_COLUMNS
 from hearthline.sources.folders import job_folder, side_by_side, write_once
 from hearthline.sources.tables import stream_table
 from hearthline.sources.topics import USER_TOPIC, FolderTopic, Topic, as_messages
-from hearthline.streaming.copies import without_copies
-from hearthline.streaming.live_table import keep_current
-from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
+from hearthline.streaming.copies import Identity, keep_merged, run_without_copies
+from hearthline.streaming.runner import CAUGHT_UP, Position, Until
 
-
-def _checked_once(responses: DataFrame) -> DataFrame:
-    return check_responses(without_copies(responses, ["request_id"]))
+_REQUEST = Identity("requested_at", "request_id")
 
 
 def user_messages(users: DataFrame) -> DataFrame:
@@ -31,14 +35,14 @@ def feed_users(responses: DataFrame, topic: Topic, folder: str, until: Until = C
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         name = position.batch_name(batch_id)
-        with cached(batch):
+        with cached(check_responses(batch)) as checked:
             side_by_side(
                 batch.sparkSession,
-                lambda: topic.publish(user_messages(flat_users(batch)), name),
-                lambda: write_once(skipped_responses(batch), f"{folder}/quarantine/responses/{name}"),
+                lambda: topic.publish(user_messages(flat_users(checked)), name),
+                lambda: write_once(skipped_responses(checked), f"{folder}/quarantine/responses/{name}"),
             )
 
-    run_stream(_checked_once(responses), apply_batch, position, until)
+    run_without_copies(responses, _REQUEST, apply_batch, folder, until)
 
 
 def user_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, until: Until = CAUGHT_UP) -> DataFrame:
@@ -55,5 +59,9 @@ def user_directory(
 ) -> DataFrame:
     """Keep a table with the latest profile of each username."""
     folder = job_folder(spark, "user_directory", out_dir)
-    users = flat_users(_checked_once(stream_table(spark, data_dir, "user_responses", folder)))
-    return keep_current(latest_profiles(users), ["username"], folder, until)
+    responses = stream_table(spark, data_dir, "user_responses", folder)
+
+    def profiles_of(batch: DataFrame) -> DataFrame:
+        return latest_profiles(flat_users(check_responses(batch)))
+
+    return keep_merged(responses, _REQUEST, profiles_of, merge_profiles, folder, until).drop("request_id")

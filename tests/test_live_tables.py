@@ -9,12 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from hearthline.schemas import USER_COLUMNS
 from hearthline.sources import keyed_table
+from hearthline.sources.tables import stream_table
 from hearthline.sources.topics import USER_TOPIC, FolderTopic
 from hearthline.streaming import market, monitors, users
+from hearthline.streaming.copies import MESSAGE, run_without_copies
+from hearthline.streaming.live_table import LiveTable
 from hearthline.streaming.runner import Until
 from tests.expected import expected_rows
 from tests.odd_rows import at, message, odd_tables, profile_with, user_response
-from tests.support import assert_same_rows, deliver, rows_of, run_together, write_tables
+from tests.support import assert_same_rows, deliver, plan_of, rows_of, run_together, settings, write_tables
 
 STREAMED = ("listing_messages", "user_responses", "detail_pages", "model_replies")
 
@@ -47,7 +50,7 @@ def run_in_three_deliveries(spark, job, folder):
 def runs(spark, tmp_path_factory, selected_jobs):
     folder = tmp_path_factory.mktemp("deliveries")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(keyed_table.KeyedTable, "needs_compaction", lambda table: True)
+        patch.setattr(keyed_table.ChangeLog, "needs_compaction", lambda table: True)
         return run_together(lambda job: list(run_in_three_deliveries(spark, job, folder / job.__name__)), selected_jobs)
 
 
@@ -79,6 +82,41 @@ def test_a_late_message_joins_two_spells(spark, tmp_path):
     assert spells(14, 28) == [3]
 
 
+def test_seen_messages_are_kept_as_bitmaps_and_looked_up_by_day(spark, tmp_path, monkeypatch):
+    counts, lookups, before = [], [], LiveTable.before
+
+    def recorded_lookup(*arguments):
+        known = before(*arguments)
+        lookups.append((known.count(), "EqualTo(_day" in plan_of(known)))
+        return known
+
+    monkeypatch.setattr(LiveTable, "before", recorded_lookup)
+    sent = [message(offset, b"{}", at(days=offset // 640)) for offset in range(1_290)]
+    for delivery in (sent[:1_000] + sent[:1] * 500, sent[700:1_280]):
+        stream = stream_table(spark, deliver(tmp_path, "listing_messages", delivery), "listing_messages", "", 1)
+        with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+            run_without_copies(stream, MESSAGE, lambda rows, _: counts.append(rows.count()), f"{tmp_path}/out")
+    assert (counts, lookups[1]) == ([1_000, 280], (6, True))
+
+
+@pytest.mark.parametrize(
+    "job", [market.stream_new_listings, market.stream_market_spells, market.stream_district_prices]
+)
+def test_a_later_batch_reads_neither_the_store_nor_its_own_table(spark, tmp_path, job):
+    deliver(tmp_path, "stored_listings", [{"link": "known"}])
+    job(spark, deliver(tmp_path, "listing_messages", [message(0, {"link": "a"})]), f"{tmp_path}/out")
+    earlier = [*tmp_path.glob("out/table/**/*.parquet"), *tmp_path.glob("stored_listings.parquet/*")]
+    contents = {file: file.read_bytes() for file in earlier}
+    # The files are damaged for the length of the batch, so that reading them would fail it.
+    for file in earlier:
+        file.write_bytes(b"unreadable")
+    job(spark, deliver(tmp_path, "listing_messages", [message(1, {"link": "b"})]), f"{tmp_path}/out")
+    for file, content in contents.items():
+        file.write_bytes(content)
+    table = rows_of(job(spark, str(tmp_path), f"{tmp_path}/out", Until(batches=0)))
+    assert sum(row.get("listings", 1) for row in table) == 2
+
+
 def test_a_recovered_price_leaves_the_watch_list(spark, tmp_path):
     def watched(prices):
         sent = [message(offset, {"link": "a", "price": price}) for offset, price in prices.items()]
