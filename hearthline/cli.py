@@ -6,9 +6,9 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from hearthline.operators.attribute_rules import rule_answers
+from hearthline.operators.attribute_rules import RuleReader
 from hearthline.operators.live_model import DEFAULT_CONCURRENCY, LiveModel
 from hearthline.plans import (
     attributes,
@@ -27,7 +27,7 @@ from hearthline.plans import (
 )
 from hearthline.plans.inputs import read_crawl
 from hearthline.session import build_session
-from hearthline.sources.listing_store import TABLE, CassandraStore, CatalogStore
+from hearthline.sources.listing_store import STORE_TABLE, CassandraStore, CatalogStore, open_store
 from hearthline.sources.model_service import HttpModelClient
 from hearthline.sources.snapshots import import_snapshot_files
 from hearthline.sources.tables import stream_table, table_path
@@ -91,8 +91,8 @@ def run_job(args: Namespace) -> None:
     """Run one job over the input tables, and show or save its result."""
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    options = {"out_dir": args.out, "until": _until(args), "concurrency": args.concurrency}
-    if "client" in accepted:
+    options = {"out_dir": args.out, "until": _until(args), "concurrency": args.concurrency, "table": args.table}
+    if "client" in accepted and accepted["client"].default is inspect.Parameter.empty:
         options["client"] = _client(args)
     result = job(build_session(), args.data, **{name: value for name, value in options.items() if name in accepted})
     if args.save:
@@ -102,32 +102,28 @@ def run_job(args: Namespace) -> None:
 
 
 def extract(args: Namespace) -> None:
-    """Publish the listings of the crawl runs that are over and not yet published."""
-    reader = rule_answers if args.rules else None
+    """Publish the listings of new crawl runs, and corrections for those that got more pages or replies."""
+    reader = RuleReader() if args.rules else None
     if args.model_url:
         reader = LiveModel(_client(args), f"{args.out}/replies", args.concurrency)
     spark = build_session()
     job = extraction.Extraction(spark, _topic(args, LISTING_TOPIC), args.out)
-    job.run(read_crawl(spark, args.data, reader), only=extraction.is_over())
-
-
-def _catalog_store(spark: SparkSession, args: Namespace) -> CatalogStore:
-    return CatalogStore(spark, f"{args.out}/store", table=args.table)
+    job.run(read_crawl(spark, args.data, reader))
 
 
 def consume(args: Namespace) -> None:
     """Keep the listing store current from the listing topic."""
-    spark = build_session()
-    target = CassandraStore(spark, args.cassandra, table=args.table) if args.cassandra else _catalog_store(spark, args)
-    stream = _topic(args, LISTING_TOPIC).stream(spark)
-    consumer.Consumer(spark, target, args.out).run(stream, args.position, _until(args))
+    spark, topic = build_session(), _topic(args, LISTING_TOPIC)
+    if args.cassandra:
+        target = CassandraStore(spark, args.cassandra, args.table)
+    else:
+        target = open_store(spark, f"{args.out}/store", args.table)
+    consumer.Consumer(spark, target, args.out, topic).run(topic.stream(spark), args.position, _until(args))
 
 
 def compact(args: Namespace) -> None:
     """Rewrite the listing store without its superseded rows, while no consumer is running."""
-    target = _catalog_store(build_session(), args)
-    target.ensure()
-    target.compact()
+    CatalogStore(build_session(), f"{args.out}/store", args.table).compact()
 
 
 def feed_users(args: Namespace) -> None:
@@ -145,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     data, out, topic, table, stop, model = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder of the input tables")
     out.add_argument("--out", required=True, help="folder of the job's output and progress; reuse it to continue")
-    table.add_argument("--table", default=TABLE, help="name of the store in its namespace (default: %(default)s)")
+    table.add_argument("--table", default=STORE_TABLE, help="namespace and name of the store (default: %(default)s)")
     where = topic.add_mutually_exclusive_group()
     where.add_argument("--topics", help="folder of the topics (default: OUT/topics)")
     where.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics on these brokers")
@@ -167,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("jobs", list_jobs)
-    running = command("run", run_job, data, stop, model)
+    running = command("run", run_job, data, table, stop, model)
     running.add_argument("job", choices=JOBS, metavar="JOB")
     running.add_argument("--out", help="folder for what the job saves (default: a new one in spark.checkpoint.dir)")
     running.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")

@@ -27,15 +27,25 @@ def _read(name: str) -> Column:
     return F.regexp_extract("lines", _BY_LINE + RULES[name], 1)
 
 
+def _with_lines(scanned: DataFrame) -> DataFrame:
+    return with_computed(scanned, lines=F.array_join(clean_pieces(F.col("block_texts")), "\n"))
+
+
+class RuleReader:
+    """Gives the extraction the rules' readings in the form of model answers. A page without a block has none."""
+
+    parts = ("block_texts", "address_texts")
+
+    def with_extract(self, scanned: DataFrame) -> DataFrame:
+        readings = F.to_json(F.struct(*[or_empty(_read(name)).alias(name) for name in ATTRIBUTES]))
+        return _with_lines(scanned).withColumn("extract", F.when(F.col("lines").isNotNull(), readings)).drop("lines")
+
+    def with_answers(self, cards: DataFrame, wanted: Column) -> DataFrame:
+        return cards.withColumns({"outcome": F.when(F.col("extract").isNotNull(), "ok"), "answer": F.col("extract")})
+
+
 def rule_attributes(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The attributes of every page that has a details block. Anything not found is empty text."""
-    scanned = scan_detail_pages(detail_pages.select("detail_id", "html"), ["block_texts", "address_texts"], site)
-    blocks = scanned.where(F.col("block_texts").isNotNull())
-    lined = with_computed(blocks, lines=F.array_join(clean_pieces(F.col("block_texts")), "\n"))
+    scanned = scan_detail_pages(detail_pages.select("detail_id", "html"), RuleReader.parts, site)
+    lined = _with_lines(scanned.where(F.col("block_texts").isNotNull()))
     return lined.select("detail_id", *[or_empty(_read(name)).alias(name) for name in ATTRIBUTES])
-
-
-def rule_answers(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The rules' readings in the form of model answers, for the extraction. A page without a block has none."""
-    answer = F.to_json(F.struct(*ATTRIBUTES))
-    return rule_attributes(detail_pages, site).select("detail_id", F.lit("ok").alias("outcome"), answer.alias("answer"))

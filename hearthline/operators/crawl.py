@@ -5,8 +5,9 @@ walk's order is data. Repeated fetches are reduced by aggregates first, so every
 planned pages of one run, and joins are on run and link, so a promoted link spreads over all its runs.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.prompts import unasked_members
 from hearthline.functions.text import is_filled
 from hearthline.functions.urls import search_url
+from hearthline.operators.joins import lookup_side
 from hearthline.operators.messages import with_listing
 from hearthline.operators.model_calls import model_answers
 from hearthline.operators.pages import explode_cards, page_media, scan_search_pages
@@ -24,8 +26,17 @@ from hearthline.website import DEFAULT_SITE, Site
 
 CARD_ID = ("run_id", "page_num", "card_pos")
 
-# Takes detail pages and gives their ``detail_id``, ``outcome`` and ``answer``, like ``model_answers``.
-AttributeReader = Callable[[DataFrame, Site], DataFrame]
+
+class AttributeReader(Protocol):
+    """Gets attributes from ``parts`` of detail pages, which come from the scan that also finds their pictures."""
+
+    parts: Sequence[str]
+
+    def with_extract(self, scanned: DataFrame) -> DataFrame:
+        """Add ``extract``: the one text that the reader needs of those parts once the page has met its card."""
+
+    def with_answers(self, cards: DataFrame, wanted: Column) -> DataFrame:
+        """Add ``outcome`` and ``answer``, as in ``model_answers``, to the ``wanted`` cards at least."""
 
 
 @dataclass(frozen=True)
@@ -39,8 +50,31 @@ class Crawl:
     reader: AttributeReader | None = None
     site: Site = DEFAULT_SITE
 
-    def answers(self) -> DataFrame:
-        return self.reader(self.detail_pages, self.site) if self.replies is None else model_answers(self.replies)
+    def runs_with_input(self) -> DataFrame:
+        """The runs with their ``input`` as JSON: how many pages and replies they have so far, and their finish."""
+        landed = self.search_pages.select("run_id", F.lit("searches").alias("kind"))
+        landed = landed.union(self.detail_pages.select("run_id", F.lit("details")))
+        if self.replies is not None:
+            attempts = self.replies.select("detail_id", "attempt").distinct().join(self.detail_pages, "detail_id")
+            landed = landed.union(attempts.select("run_id", F.lit("replies")))
+        counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("searches", "details", "replies")]
+        counted = self.runs.join(landed.groupBy("run_id").agg(F.struct(*counts).alias("rows")), "run_id", "left")
+        finished = F.unix_micros("finished_at").alias("finished")
+        return counted.withColumn("input", F.to_json(F.struct("rows.*", finished))).drop("rows")
+
+    def at_finish(self) -> "Crawl":
+        """The crawl as it stood when each run finished, without its later rows. An unfinished run has none."""
+        ends = lookup_side(self.runs.select("run_id", "finished_at"))
+
+        def in_time(rows: DataFrame, time: str) -> DataFrame:
+            return rows.join(ends, "run_id").where(F.col(time) <= F.col("finished_at")).select(*rows.columns)
+
+        replies = self.replies
+        if replies is not None:
+            of_runs = replies.join(self.detail_pages.select("detail_id", "run_id"), "detail_id")
+            replies = in_time(of_runs, "sent_at").drop("run_id")
+        searches, details = (in_time(pages, "fetched_at") for pages in (self.search_pages, self.detail_pages))
+        return replace(self, search_pages=searches, detail_pages=details, replies=replies)
 
     def of_runs(self, runs: DataFrame) -> "Crawl":
         """The crawl of some runs. Other runs' rows are dropped early where that needs no shuffle of markup.
@@ -95,28 +129,42 @@ def walk_pages(crawl: Crawl) -> DataFrame:
     return walked.withColumn("used", (F.col("status") == "results") & ~F.col("ended"))
 
 
+def card_fetches(crawl: Crawl) -> DataFrame:
+    """Each ``url`` that a run's complete cards lead to: its ``cards``, its ``fetches`` and the last one's id."""
+    cards = explode_cards(walk_pages(crawl).where("used"), crawl.site).where("complete")
+    wanted = cards.groupBy("run_id", F.col("link").alias("url")).agg(F.count("*").alias("cards"))
+    last = F.count("*").alias("fetches"), F.max("detail_id").alias("detail_id")
+    fetched = crawl.detail_pages.groupBy("run_id", "url").agg(*last)
+    return wanted.join(fetched, ["run_id", "url"], "left").fillna({"fetches": 0})
+
+
 def last_detail_fetches(crawl: Crawl, with_pictures: bool = True) -> DataFrame:
-    """The media of each run's last fetch of each ``link``, even if that fetch failed."""
-    media = page_media(crawl.detail_pages, crawl.site, with_pictures).withColumnRenamed("url", "link")
+    """The media of each run's last fetch of each ``link``, even if that fetch failed, and a reader's ``extract``."""
+    parts = crawl.reader.parts if crawl.reader else ()
+    media = page_media(crawl.detail_pages, crawl.site, with_pictures, parts).withColumnRenamed("url", "link")
+    if crawl.reader:
+        media = crawl.reader.with_extract(media).drop(*parts)
     return last_per_key(media, ["run_id", "link"], ["detail_id"])
 
 
-def trace_runs(crawl: Crawl, with_pictures: bool = True) -> DataFrame:
+def trace_runs(crawl: Crawl, with_pictures: bool = True, lenient: bool = False) -> DataFrame:
     """The walk of every run: a row per card of a used page, and one with a null ``card_pos`` per other page.
 
     A card comes with its detail fetch, its model answer, its ``error`` and its ``fate``. With an error it has
     'failed', and the later cards of its page are 'skipped'; the others are 'sent'. ``sent_so_far`` and
-    ``skipped_so_far`` count along the run.
+    ``skipped_so_far`` count along the run. A reader is not asked about cards that their pages already show to be
+    failed, nor, unless ``lenient``, about those that they show to be skipped.
     """
     pages = walk_pages(crawl).withColumn("cards", F.when(F.col("used"), F.col("cards")))
-    # Answers join the fetches first: cards without a fetch would all meet in the partition of the null id.
-    details = last_detail_fetches(crawl, with_pictures).join(crawl.answers(), "detail_id", "left")
+    details = last_detail_fetches(crawl, with_pictures)
+    if not crawl.reader:
+        # Answers join the fetches first: cards without a fetch would all meet in the partition of the null id.
+        details = details.join(model_answers(crawl.replies), "detail_id", "left")
     is_card = F.col("card_pos").isNotNull()
-    error = F.coalesce(
-        F.when(~F.col("complete"), "bad_card").when(F.col("detail_id").isNull(), "no_detail"),
-        "error",
-        F.when(F.col("outcome") == "bad_reply", "bad_reply"),
-    )
+    card_error = F.when(~F.col("complete"), "bad_card").when(F.col("detail_id").isNull(), "no_detail")
+    followed = explode_cards(pages, crawl.site).join(details, ["run_id", "link"], "left")
+    followed = followed.withColumn("error", F.when(is_card, F.coalesce(card_error, "error")))
+
     so_far = Window.partitionBy("run_id").orderBy("page_num", "card_pos").rowsBetween(Window.unboundedPreceding, 0)
     last_failed_page = F.max(F.when(F.col("error").isNotNull(), F.col("page_num"))).over(so_far)
     fate = (
@@ -124,9 +172,16 @@ def trace_runs(crawl: Crawl, with_pictures: bool = True) -> DataFrame:
         .when(last_failed_page == F.col("page_num"), "skipped")
         .when(is_card, "sent")
     )
+    if crawl.reader:
+        wanted = F.col("fate").isin(*_kept_fates(lenient))
+        followed = crawl.reader.with_answers(followed.withColumn("fate", fate), wanted).drop("extract")
+    error = F.coalesce("error", F.when(F.col("outcome") == "bad_reply", "bad_reply"))
     counts = {f"{name}_so_far": F.count_if(F.col("fate") == name).over(so_far) for name in ("sent", "skipped")}
-    followed = explode_cards(pages, crawl.site).join(details, ["run_id", "link"], "left")
-    return followed.withColumn("error", F.when(is_card, error)).withColumn("fate", fate).withColumns(counts)
+    return followed.withColumn("error", error).withColumn("fate", fate).withColumns(counts)
+
+
+def _kept_fates(lenient: bool) -> tuple[str, ...]:
+    return ("sent", "skipped") if lenient else ("sent",)
 
 
 def failed_cards(trace: DataFrame) -> DataFrame:
@@ -148,7 +203,7 @@ def listing_records(trace: DataFrame, lenient: bool = False) -> DataFrame:
 
     With ``lenient``, skipped cards are kept too, and the floor plan does not depend on an answer.
     """
-    fates = ("sent", "skipped") if lenient else ("sent",)
+    fates = _kept_fates(lenient)
     numbered = trace.where(F.col("fate").isin(*fates)).select(
         *CARD_ID,
         sum(F.col(f"{fate}_so_far") for fate in fates).cast("int").alias("seq"),

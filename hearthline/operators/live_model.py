@@ -3,15 +3,15 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.prompts import NO_BLOCK
 from hearthline.operators.joins import join_salted
-from hearthline.operators.model_calls import ReplyLog, asked_markup, model_answers, with_request
+from hearthline.operators.model_calls import ReplyLog, model_answers, with_request
 from hearthline.operators.rows import last_per_key
-from hearthline.sources.folders import materialize
-from hearthline.sources.model_service import DEFAULT_RETRIES, OK, ModelClient, RetryPolicy
-from hearthline.website import DEFAULT_SITE, Site
+from hearthline.sources.folders import job_folder, materialize
+from hearthline.sources.model_service import DEFAULT_RETRIES, ModelClient, RetryPolicy
 
 DEFAULT_CONCURRENCY = 8
 
@@ -21,7 +21,7 @@ class LiveModel:
     """Reads attributes by calling a model, with at most ``concurrency`` calls under way.
 
     Replies are saved by the hash of their markup, in instalments of about ``calls_per_save``, so a crash or a
-    lost executor repeats at most one instalment. A rerun asks only about markup that has no answer yet.
+    lost executor repeats at most one instalment. A rerun asks only about markup that has no usable answer yet.
     """
 
     client: ModelClient
@@ -30,22 +30,41 @@ class LiveModel:
     policy: RetryPolicy = DEFAULT_RETRIES
     calls_per_save: int = 100_000
 
-    def __call__(self, detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-        return self.answers(asked_markup(detail_pages, site))
+    parts = ("details_html",)
+
+    def with_extract(self, scanned: DataFrame) -> DataFrame:
+        return scanned.withColumn("extract", F.coalesce("details_html", F.lit(NO_BLOCK)))
+
+    def with_answers(self, cards: DataFrame, wanted: Column) -> DataFrame:
+        cards = materialize(cards)
+        asked = cards.where(wanted).select("run_id", "detail_id", F.col("extract").alias("markup")).distinct()
+        # With the run in the key, the cards without a fetch do not all meet in one partition.
+        return cards.drop("extract").join(self.answers(asked), ["run_id", "detail_id"], "left")
 
     def answers(self, asked: DataFrame) -> DataFrame:
-        """``outcome`` and ``answer`` for rows of ``detail_id`` and ``markup``."""
+        """Replace ``markup`` by ``outcome`` and ``answer``, in rows that have a ``detail_id``."""
         pages = materialize(asked.withColumn("block_hash", F.sha2("markup", 256)))
         blocks = materialize(pages.groupBy("block_hash", "markup").count())
         replies = ReplyLog(asked.sparkSession, self.replies_dir, "block_hash", "string")
-        answered = replies.attempts().where(F.col("http_status") == OK)
-        pending = materialize(blocks.join(answered, "block_hash", "left_anti"))
+        usable = self._latest_outcomes(replies).where(F.col("outcome") == "ok")
+        self._ask(blocks.join(usable, "block_hash", "left_anti"), replies)
+        outcomes = blocks.drop("markup").join(self._latest_outcomes(replies), "block_hash")
+        joined = join_salted(pages, materialize(outcomes), ["block_hash"], size="count", row_id="detail_id")
+        return joined.select(*asked.drop("markup").columns, "outcome", "answer")
+
+    def _latest_outcomes(self, replies: ReplyLog) -> DataFrame:
+        endings = last_per_key(replies.attempts(), ["block_hash"], ["sent_at", "attempt"])
+        return model_answers(endings, "block_hash", self.policy)
+
+    def _ask(self, pending: DataFrame, replies: ReplyLog) -> None:
+        """File the pending markup by instalment once, so that each instalment reads only its own."""
         instalments = math.ceil(pending.count() / self.calls_per_save)
+        if not instalments:
+            return
+        folder = job_folder(replies.spark, "model_questions")
+        filed = pending.withColumn("instalment", F.pmod(F.xxhash64("block_hash"), F.lit(instalments)))
+        filed.repartition("instalment").write.partitionBy("instalment").parquet(folder)
+        questions = replies.spark.read.parquet(folder)
         for instalment in range(instalments):
-            due = pending.where(F.pmod(F.xxhash64("block_hash"), F.lit(instalments)) == instalment)
+            due = questions.where(F.col("instalment") == instalment)
             replies.call(with_request(due.repartition(self.concurrency, "block_hash")), self.client, self.policy)
-        attempts = replies.attempts().withColumn("answered", F.col("http_status").eqNullSafe(OK))
-        endings = last_per_key(attempts, ["block_hash"], ["answered", "sent_at", "attempt"])
-        outcomes = blocks.drop("markup").join(model_answers(endings, "block_hash", self.policy), "block_hash")
-        joined = join_salted(pages, materialize(outcomes), ["block_hash"], size="count", row_id="detail_id")
-        return joined.select("detail_id", "outcome", "answer")

@@ -88,13 +88,16 @@ def image_sources(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
     return sources.select("detail_id", (F.col("index") + 1).alias("source_pos"), "source.*")
 
 
-def page_media(detail_pages: DataFrame, site: Site = DEFAULT_SITE, with_pictures: bool = True) -> DataFrame:
+def page_media(
+    detail_pages: DataFrame, site: Site = DEFAULT_SITE, with_pictures: bool = True, more_parts: Sequence[str] = ()
+) -> DataFrame:
     """Pictures and floor plan of every detail fetch, or the ``error`` that makes it unusable.
 
-    Reading the gallery is most of the work, so callers that only need the error can leave it out.
+    Reading the gallery is most of the work, so callers that only need the error can leave it out. Those that need
+    ``more_parts`` of the page get them from the same scan.
     """
     parts = ["has_root", "has_gallery", "has_thumbnail", "plan_srcset", *(["sources"] if with_pictures else [])]
-    scanned = scan_detail_pages(detail_pages.select("detail_id", "run_id", "url", "html"), parts, site)
+    scanned = scan_detail_pages(detail_pages.select("detail_id", "run_id", "url", "html"), [*parts, *more_parts], site)
     error = (
         F.when(F.col("has_root").isNull(), "load_failed")
         .when(~F.col("has_root"), "no_root")
@@ -109,6 +112,7 @@ def page_media(detail_pages: DataFrame, site: Site = DEFAULT_SITE, with_pictures
         *([pictures] if with_pictures else []),
         F.when(error.isNull(), urls.floor_plan_url(F.col("plan_srcset"))).alias("floor_plan"),
         error.alias("error"),
+        *more_parts,
     )
 
 

@@ -38,12 +38,27 @@ def model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_calls.with_request(model_calls.asked_markup(read_detail_pages(spark, data_dir)))
 
 
-def model_call_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the retry policy against the recorded replies, save what it received, and tell how each call ended."""
-    saved = model_calls.ReplyLog(spark, f"{job_folder(spark, 'model_call_outcomes', out_dir)}/replies")
-    requests = model_calls.playback_requests(read_replies(spark, data_dir))
-    saved.call(requests.join(saved.attempts(), "detail_id", "left_anti"), playback_client, PLAYBACK_RETRIES)
-    return model_calls.settle_calls(saved.attempts())
+def _saved_calls(requests: DataFrame, folder: str, client: ModelClient, policy: RetryPolicy) -> DataFrame:
+    """Send the requests that the folder has no reply to yet, and return all attempts that it then holds."""
+    saved = model_calls.ReplyLog(requests.sparkSession, f"{folder}/replies")
+    saved.call(requests.join(saved.attempts(), "detail_id", "left_anti"), client, policy)
+    return saved.attempts()
+
+
+def model_call_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    client: ModelClient = playback_client,
+    policy: RetryPolicy = PLAYBACK_RETRIES,
+) -> DataFrame:
+    """Run the retry policy against the recorded replies, save what it received, and tell how each call ended.
+
+    The ``client`` gets each page's recording as its request; see ``playback_client``.
+    """
+    requests = model_calls.playback_requests(read_replies(spark, data_dir), policy)
+    attempts = _saved_calls(requests, job_folder(spark, "model_call_outcomes", out_dir), client, policy)
+    return model_calls.settle_calls(attempts, policy=policy)
 
 
 def model_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +83,27 @@ def attributes_by_live_model(
 ) -> DataFrame:
     """Ask a hosted model about every details block, and return each page's outcome and attributes.
 
-    Equal blocks share one call, and replies are saved, so a rerun into the same folder pays only for the unanswered.
+    Equal blocks share one call, and replies are saved, so a rerun into the same folder pays only for those
+    without a usable answer.
     """
     replies_dir = f"{job_folder(spark, 'attributes_by_live_model', out_dir)}/replies"
     asked = _block_markup(read_detail_pages(spark, data_dir)).drop("fetched_at")
     return model_calls.with_attributes(LiveModel(client, replies_dir, concurrency, policy).answers(asked))
 
 
+def attributes_by_recorded_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every details block the attributes that the hosted model answered when the page was crawled.
+
+    The result is that of ``attributes_by_live_model``, with the recorded replies played back instead of new calls.
+    A page that the model was never asked about has no answer.
+    """
+    pages = materialize(_block_markup(read_detail_pages(spark, data_dir)).select("detail_id"))
+    requests = model_calls.playback_requests(read_replies(spark, data_dir)).join(pages, "detail_id")
+    folder = job_folder(spark, "attributes_by_recorded_model", out_dir)
+    answers = model_calls.model_answers(_saved_calls(requests, folder, playback_client, PLAYBACK_RETRIES))
+    return model_calls.with_attributes(pages.join(answers, "detail_id", "left").fillna({"outcome": "no_answer"}))
+
+
 def attributes_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the attributes off each details block by fixed rules, with no model call."""
     return rule_attributes(read_detail_pages(spark, data_dir))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.listings import listing_json
 from hearthline.functions.text import is_filled
-from hearthline.operators.attribute_rules import rule_answers
-from hearthline.operators.crawl import Crawl, failed_cards, failed_pages, listing_records, trace_runs
-from hearthline.operators.messages import decode_messages
+from hearthline.operators.attribute_rules import RuleReader
+from hearthline.operators.crawl import CARD_ID, Crawl, failed_cards, failed_pages, listing_records, trace_runs
+from hearthline.operators.messages import decode_messages, with_listing
+from hearthline.operators.rows import last_per_key
 from hearthline.plans.inputs import read_crawl
+from hearthline.schemas import LISTING_COLUMNS
 from hearthline.sources.folders import (
     children,
     exists,
@@ -26,25 +28,63 @@ from hearthline.sources.folders import (
 from hearthline.sources.snapshots import read_snapshots, save_snapshots
 from hearthline.sources.topics import LISTING_TOPIC, FolderTopic, Topic, as_messages
 
-CRASHED_AFTER_HOURS = 12
-
-
-def is_over() -> Column:
-    """Whether a run can get no more pages: it has finished, or it started so long ago that it must have crashed."""
-    crashed = F.timestamp_diff("HOUR", "started_at", F.current_timestamp()) >= CRASHED_AFTER_HOURS
-    return F.col("finished_at").isNotNull() | crashed
-
-
-def record_messages(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """One message per record, keyed by link. Message order is the run's start, then the run, then ``seq``."""
-    timed = records.join(runs.select("run_id", "started_at"), "run_id")
-    text = listing_json(F.col("extras"))
-    return as_messages(timed, F.col("link"), text, F.col("started_at"), F.col("run_id"), F.col("seq"))
+# A message's offset packs page, card and revision, so a correction sorts right after the message that it corrects.
+_REVISION_BITS = 20
+_CARD_BITS = 28
+_SENT_DDL = "run_id bigint, page_num int, card_pos int, revision int, link string, digest bigint"
+
+
+def _offset(revision: Column) -> Column:
+    card = F.shiftleft(F.col("page_num").cast("bigint"), _CARD_BITS) + F.col("card_pos")
+    return F.shiftleft(card, _REVISION_BITS) + revision
+
+
+def record_changes(records: DataFrame, runs: DataFrame, sent: DataFrame) -> DataFrame:
+    """The cards whose record differs from the one ``sent`` in earlier revisions, with the ``new`` and the ``old``."""
+    earlier = sent.join(runs.select("run_id", F.col("revision").alias("now")), "run_id").where("revision < now")
+    standing = last_per_key(earlier, CARD_ID, ["revision"]).dropna(subset="digest")
+    old = standing.select(*CARD_ID, F.struct("link", "digest", "revision").alias("old"))
+    digest, text = F.xxhash64(listing_json()).alias("digest"), listing_json(F.col("extras")).alias("text")
+    both = records.select(*CARD_ID, F.struct("link", digest, text).alias("new")).join(old, list(CARD_ID), "full")
+    changed = both.where(~F.col("new.digest").eqNullSafe(F.col("old.digest")))
+    return changed.join(runs.select("run_id", "started_at", "revision"), "run_id")
+
+
+def change_messages(changes: DataFrame) -> DataFrame:
+    """One message per change, keyed by link. Message order is the run's start, then the run, then crawl order."""
+    link = F.when(F.col("new").isNull(), F.col("old.link")).otherwise(F.col("new.link"))
+    offset, revokes = _offset(F.col("revision")), _offset(F.col("old.revision"))
+    return as_messages(changes, link, F.col("new.text"), F.col("started_at"), F.col("run_id"), offset, revokes)
+
+
+def card_histories(messages: DataFrame) -> DataFrame:
+    """From an extraction's messages: each card's last record, and its ``change`` since the run's first extraction."""
+    card, is_original = F.shiftright("msg_offset", _REVISION_BITS), F.col("msg_offset") % 2**_REVISION_BITS == 0
+    place = F.shiftright(card, _CARD_BITS).cast("int"), (card % 2**_CARD_BITS).cast("int")
+    has_value = F.col("msg_value").isNotNull()
+    cards = messages.withColumns(dict(zip(CARD_ID, (F.col("msg_partition"), *place)))).groupBy(*CARD_ID)
+    histories = cards.agg(
+        F.max(F.when(is_original, F.col("msg_value"))).alias("original"),
+        F.max_by("msg_value", F.when(has_value, F.col("msg_offset"))).alias("last"),
+        F.max_by(has_value, "msg_offset").alias("stands"),
+    )
+    change = (
+        F.when(~F.col("stands"), "withdrawn")
+        .when(F.col("original").isNull(), "added")
+        .when(F.col("original") == F.col("last"), "unchanged")
+        .otherwise("changed")
+    )
+    decoded = with_listing(histories, F.col("last").cast("string"))
+    return decoded.select(*CARD_ID, change.alias("change"), *LISTING_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Extraction:
-    """Publishes every crawl run once, however often the job is stopped and started.
+    """Publishes every record once, however often the job is stopped and started, and corrects it if need be.
+
+    Pages and replies may land at any time after their run, so no run is ever closed. Each is recorded with the
+    input that it was built from; when that has grown, the run gets a new revision, which publishes one correction
+    per record that was added, changed or withdrawn, and saves its snapshot anew.
 
     Work goes in numbered sittings. A sitting first saves its runs and their trace, then writes each output to
     a folder named after it that appears whole or not at all, and lastly records its runs as done. A restart
@@ -56,45 +96,53 @@ class Extraction:
     folder: str
 
     def done_runs(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.folder}/done", "run_id bigint")
+        """Each extracted run with its last ``revision`` and the ``input`` of that."""
+        done = read_batches(self.spark, f"{self.folder}/done", "run_id bigint, revision int, input string")
+        return last_per_key(done, ["run_id"], ["revision"])
 
     def records(self) -> DataFrame:
-        """The records of all sittings."""
+        """The records of the last revision of every run."""
         trace = self.spark.read.parquet(f"{self.folder}/trace", recursiveFileLookup=True)
-        return listing_records(trace).drop("extras", "fate")
+        current = trace.join(self.done_runs(), ["run_id", "revision"], "left_semi")
+        return listing_records(current).drop("extras", "fate")
 
     def run(self, crawl: Crawl, only: Column | None = None) -> None:
-        """Extract and publish the runs that are not done; given ``only``, just those that satisfy it."""
+        """Extract the runs that are new or whose input has grown; given ``only``, just those that satisfy it."""
         sitting = len(children(self.spark, f"{self.folder}/done"))
         interrupted = exists(self.spark, self._path("runs", sitting))
         if interrupted:
             self._sit(crawl.of_runs(self.spark.read.parquet(self._path("runs", sitting))), sitting)
             sitting += 1
+        wanted = crawl.runs_with_input().where(F.lit(True) if only is None else only)
+        known = wanted.join(self.done_runs().withColumnRenamed("input", "built_from"), "run_id", "left")
+        pending = known.where(~F.col("input").eqNullSafe(F.col("built_from"))).drop("built_from")
+        pending = pending.withColumn("revision", F.coalesce(F.col("revision") + 1, F.lit(0)))
         if sitting == 0 and only is None:
             # Every run is due, so there is nothing to filter out.
-            self._sit(replace(crawl, runs=save_once(crawl.runs, self._path("runs", sitting))), sitting)
-            return
-        wanted = crawl.runs if only is None else crawl.runs.where(only)
-        pending = wanted.join(self.done_runs(), "run_id", "left_anti")
-        if not pending.isEmpty():
+            self._sit(replace(crawl, runs=save_once(pending, self._path("runs", sitting))), sitting)
+        elif not (pending := materialize(pending)).isEmpty():
             self._sit(crawl.of_runs(save_once(pending, self._path("runs", sitting))), sitting)
 
     def _path(self, output: str, sitting: int) -> str:
         return f"{self.folder}/{output}/sitting-{sitting:06d}"
 
     def _sit(self, crawl: Crawl, sitting: int) -> None:
-        trace = save_once(trace_runs(crawl), self._path("trace", sitting))
+        traced = trace_runs(crawl).join(crawl.runs.select("run_id", "revision"), "run_id")
+        trace = save_once(traced, self._path("trace", sitting))
         records = listing_records(trace)
+        changes = record_changes(records, crawl.runs, read_batches(self.spark, f"{self.folder}/sent", _SENT_DDL))
+        sent = changes.select(*CARD_ID, "revision", "new.link", "new.digest")
         # Several extractions may share a topic, and each counts its sittings from zero.
         publisher = lasting_id(self.spark, f"{self.folder}/publisher")
         side_by_side(
             self.spark,
-            lambda: self.topic.publish(record_messages(records, crawl.runs), f"{publisher}/sitting-{sitting:06d}"),
+            lambda: self.topic.publish(change_messages(changes), f"{publisher}/sitting-{sitting:06d}"),
+            lambda: write_once(sent, self._path("sent", sitting)),
             lambda: save_snapshots(crawl.runs, records, f"{self.folder}/snapshots", sitting),
             lambda: write_once(failed_cards(trace), self._path("quarantine/cards", sitting)),
             lambda: write_once(failed_pages(trace), self._path("quarantine/pages", sitting)),
         )
-        write_once(crawl.runs.select("run_id"), self._path("done", sitting))
+        write_once(crawl.runs.select("run_id", "revision", "input"), self._path("done", sitting))
 
 
 def _folder_extraction(spark: SparkSession, folder: str) -> Extraction:
@@ -111,7 +159,7 @@ def listing_extraction(spark: SparkSession, data_dir: str, out_dir: str | None =
 def listing_extraction_by_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole extraction without a model: fixed rules read the attributes off each details block."""
     extraction = _folder_extraction(spark, job_folder(spark, "listing_extraction_by_rules", out_dir))
-    extraction.run(read_crawl(spark, data_dir, rule_answers))
+    extraction.run(read_crawl(spark, data_dir, RuleReader()))
     return extraction.records()
 
 
@@ -134,7 +182,7 @@ def listing_extraction_resume(spark: SparkSession, data_dir: str, out_dir: str |
 def listing_extraction_lenient(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract without needless loss: a bad card drops only itself, and a failed model call keeps the floor plan."""
     folder = job_folder(spark, "listing_extraction_lenient", out_dir)
-    trace = materialize(trace_runs(read_crawl(spark, data_dir)))
+    trace = materialize(trace_runs(read_crawl(spark, data_dir), lenient=True))
     records = listing_records(trace, lenient=True).withColumn("recovered", F.col("fate") == "skipped")
     saved, _ = side_by_side(
         spark,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.functions import urls
 from hearthline.functions.times import SECOND_US, micros_between, utc_day
 from hearthline.operators import pages
-from hearthline.operators.crawl import CARD_ID, frontier, trace_runs, walk_pages
+from hearthline.operators.crawl import CARD_ID, card_fetches, frontier, trace_runs, walk_pages
 from hearthline.plans.inputs import read_crawl, read_detail_pages, read_search_pages
 from hearthline.sources.tables import read_table
 
@@ -29,6 +29,15 @@ def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.select("search_id", "card_pos", "run_id", "page_num", "title", "address", "link", "complete")
 
 
+def detail_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Get the stored markup of every detail URL that a run's cards lead to, and show which are missing or failed."""
+    wanted = card_fetches(read_crawl(spark, data_dir))
+    # Markup is joined last, so it crosses one shuffle at most. The run spreads the URLs that have no fetch.
+    fetched = wanted.join(read_table(spark, data_dir, "detail_pages").drop("url"), ["run_id", "detail_id"], "left")
+    status = F.when(F.col("detail_id").isNull(), "missing").when(F.col("html").isNull(), "failed").otherwise("loaded")
+    return fetched.select(*wanted.columns, "fetched_at", status.alias("status"), "html")
+
+
 def gallery_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every image source of each page's gallery, and mark the large webp pictures that a listing keeps."""
     return pages.image_sources(read_detail_pages(spark, data_dir)).select(

@@ -19,18 +19,26 @@ from hearthline.plans.inputs import (
     read_search_pages,
     read_store,
 )
+from hearthline.plans.pages import detail_page_scan
 from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID, USER_COLUMNS
 from hearthline.sources.folders import job_folder
-from hearthline.sources.listing_store import CatalogStore
+from hearthline.sources.listing_store import CatalogStore, table_of_folder
 from hearthline.sources.tables import read_table
 
 
 def fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every planned search URL with the markup of its stored fetches; nulls if it was never fetched."""
+    """Every planned search URL with each of its fetches, and every detail URL of a run's cards with its last one.
+
+    A URL that was never fetched has nulls. Fetches are matched by their ids first, and their markup is joined last.
+    """
     planned = crawl.frontier(read_table(spark, data_dir, "search_locations"))
-    fetches = read_table(spark, data_dir, "search_pages").join(read_table(spark, data_dir, "crawl_runs"), "run_id")
-    matched = planned.join(fetches.drop("page_num"), ["location_id", "url"], "left")
-    return matched.select(*planned.columns, "search_id", "html")
+    stored = read_table(spark, data_dir, "search_pages")
+    located = stored.select("search_id", "run_id", "url").join(read_table(spark, data_dir, "crawl_runs"), "run_id")
+    matched = planned.join(located, ["location_id", "url"], "left")
+    searches = matched.join(stored.select("search_id", "url", "html"), ["search_id", "url"], "left")
+    searches = searches.select(F.lit("search").alias("kind"), "run_id", "url", "search_id", "html")
+    details = detail_page_scan(spark, data_dir).select(F.lit("detail"), "run_id", "url", "detail_id", "html")
+    return searches.union(details).withColumnRenamed("search_id", "fetch_id")
 
 
 def results_containers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +121,8 @@ def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seeded_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The store as a consumer finds it at its start: registered in the catalog, with the earlier rows kept."""
-    store = CatalogStore.under_free_name(spark, f"{job_folder(spark, 'seeded_store', out_dir)}/store")
+    folder = job_folder(spark, "seeded_store", out_dir)
+    store = CatalogStore(spark, f"{folder}/store", table_of_folder(spark, folder))
     store.seed(read_store(spark, data_dir))
     store.ensure()
     return spark.table(store.name)

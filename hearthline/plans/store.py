@@ -1,4 +1,6 @@
-"""Batch jobs on the listing store: merge the topic into it, republish it, profile it and enrich it."""
+"""Batch jobs on the listing store: merge the topic into it, republish, archive, profile and enrich it."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +8,20 @@ from pyspark.sql import functions as F
 from hearthline.functions.listings import listing_json, message_text
 from hearthline.functions.text import is_filled
 from hearthline.operators.enrich import AMOUNTS, FEATURES
-from hearthline.operators.messages import current_listings, decode_messages, refused_messages
-from hearthline.plans.inputs import read_store, stored_facts
-from hearthline.schemas import LISTING_COLUMNS, TEXT_COLUMNS, VALUE_COLUMNS
-from hearthline.sources.folders import job_folder, save_table, side_by_side, unique_suffix
+from hearthline.operators.messages import accepted_deliveries, admitted, decode_messages
+from hearthline.operators.pages import listing_cards
+from hearthline.operators.rows import last_per_key
+from hearthline.operators.snapshots import open_snapshots, records_of
+from hearthline.plans.inputs import read_messages, read_search_pages, read_store, stored_facts
+from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, TEXT_COLUMNS, VALUE_COLUMNS, listing_ddl
+from hearthline.sources.folders import job_folder, materialize, save_table, side_by_side, unique_suffix
+from hearthline.sources.keyed_table import KeyedTable
+from hearthline.sources.listing_store import CatalogStore, table_of_folder
 from hearthline.sources.tables import read_for_parsing, table_path
 from hearthline.sources.topics import LISTING_TOPIC, FolderTopic, as_messages
 
+ARCHIVE_CUTOFF = datetime(2024, 8, 1, tzinfo=UTC)
+
 
 def merge_listings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Both tables' links, each with its incoming row if it has one, and the ``action`` that this amounts to."""
@@ -32,25 +41,34 @@ def merge_listings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def listing_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the whole topic into the store in one batch, and tell what happened to each row.
 
-    The result is a new table, so the earlier one stays readable throughout. Its files hold the listing columns
-    and are filed by ``action``, which lets a reader of the changes skip the untouched rows.
+    The result is a new table of the listing columns, so the earlier one stays readable throughout. The table
+    ``actions`` beside it names the links that the merge met, and what it did to them.
     """
     folder = job_folder(spark, "listing_store_merge", out_dir)
-    messages = read_for_parsing(spark, data_dir, "listing_messages")
-    merged = merge_listings(read_store(spark, data_dir), current_listings(messages))
-    path = table_path(folder, "stored_listings")
+    decoded = decode_messages(read_messages(spark, data_dir))
+    # One pass keeps the last accepted message of each link and one copy of each refused message.
+    is_refused = F.col("reason").isNotNull()
+    refusal = F.when(is_refused, F.struct(*MESSAGE_ID, "msg_time", "reason", "msg_value")).alias("refusal")
+    deliveries = decoded.select(*LISTING_COLUMNS, *MESSAGE_ORDER, "reason", refusal)
+    kept = materialize(last_per_key(deliveries, ["link", "refusal"], MESSAGE_ORDER))
+    merged = materialize(merge_listings(read_store(spark, data_dir), admitted(kept)))
     side_by_side(
         spark,
-        lambda: merged.write.partitionBy("action").parquet(path),
-        lambda: save_table(refused_messages(decode_messages(messages, ["link"])), f"{folder}/quarantine/messages"),
+        lambda: save_table(merged.drop("action"), table_path(folder, "stored_listings")),
+        lambda: save_table(merged.select("link", "action").where("action <> 'untouched'"), f"{folder}/actions"),
+        lambda: save_table(kept.where(is_refused).select("refusal.*"), f"{folder}/quarantine/messages"),
     )
-    return spark.read.schema(merged.schema).parquet(path)
+    return merged
 
 
 def store_messages(listings: DataFrame) -> DataFrame:
-    """One message per listing, keyed by link and timed now. The publishing tasks act as the partitions."""
-    task, number = F.spark_partition_id(), F.monotonically_increasing_id()
-    return as_messages(listings, F.col("link"), listing_json(), F.current_timestamp(), task, number)
+    """One message per listing, keyed by link.
+
+    A stored row may be of any age, so its message is dated 1970 and gives way to every crawl's. The time of
+    publishing serves as the partition, which lets a later republication replace an earlier one.
+    """
+    publication, number = F.unix_micros(F.current_timestamp()), F.shiftrightunsigned(F.xxhash64("link"), 1)
+    return as_messages(listings, F.col("link"), listing_json(), F.timestamp_micros(F.lit(0)), publication, number)
 
 
 def listing_store_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,6 +83,46 @@ def listing_store_publish(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+def _last_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each link was ``last_seen`` in an accepted message, on a search page or in a snapshot."""
+    messages = accepted_deliveries(read_messages(spark, data_dir), ["link"]).select("link", "msg_time")
+    fetches = read_search_pages(spark, data_dir)
+    cards = listing_cards(fetches).join(fetches.select("search_id", "fetched_at"), "search_id")
+    records = records_of(open_snapshots(read_for_parsing(spark, data_dir, "snapshot_files")), ["link"])
+    sightings = messages.union(cards.select("link", "fetched_at")).union(records.select("link", "taken_at"))
+    return sightings.groupBy("link").agg(F.max("msg_time").alias("last_seen"))
+
+
+def archive_stale(store: CatalogStore, archive: KeyedTable, sightings: DataFrame, cutoff: datetime) -> None:
+    """Move the listings that were not seen since the cutoff from the store to the archive, while no consumer runs.
+
+    They are archived before they leave the store, and never twice, so a stop at any point loses nothing.
+    """
+    is_stale = F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(cutoff))
+    stale = materialize(store.read().join(sightings, "link", "left").where(is_stale))
+    if not stale.isEmpty():
+        unarchived = stale.select("link", "last_seen").exceptAll(archive.log().select("link", "last_seen"))
+        archive.append(stale.join(unarchived, "link", "left_semi"))
+        store.remove(stale.select("link"))
+
+
+def stale_listing_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = ARCHIVE_CUTOFF
+) -> DataFrame:
+    """Archive the listings that nothing has shown since the cutoff, and return the store and the archive together."""
+    folder = job_folder(spark, "stale_listing_archive", out_dir)
+    store = CatalogStore(spark, f"{folder}/store", table_of_folder(spark, folder))
+    archive = KeyedTable(spark, f"{folder}/archive", f"{listing_ddl()}, last_seen timestamp", ["link"], ["last_seen"])
+    store.seed(read_store(spark, data_dir))
+    store.ensure()
+    sightings = materialize(_last_sightings(spark, data_dir))
+    archive_stale(store, archive, sightings, cutoff)
+    kept = store.read().join(sightings, "link", "left").withColumn("held_in", F.lit("store"))
+    # A listing that a later message brought back counts as stored again.
+    archived = archive.read().join(kept, "link", "left_anti").withColumn("held_in", F.lit("archive"))
+    return kept.unionByName(archived).select(*LISTING_COLUMNS, "last_seen", "held_in")
+
+
 def store_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the store's text columns, keeping values that never arrived apart from those that were not found."""
     cells = read_store(spark, data_dir).unpivot([], list(TEXT_COLUMNS), "field", "value")

@@ -1,27 +1,39 @@
-"""The listing store: one row per link, in the Spark catalog or in Cassandra."""
+"""The listing store: one row per link, in a table of its own, in someone else's table or in Cassandra."""
 
 import hashlib
 import json
 import logging
-import threading
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hearthline.operators.joins import lookup_side
 from hearthline.operators.rows import last_per_key
-from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ORDER, VALUE_COLUMNS, listing_ddl
-from hearthline.sources.folders import make_folder, qualified
+from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, VALUE_COLUMNS, listing_ddl
+from hearthline.sources.folders import (
+    NewFolders,
+    children,
+    make_folder,
+    qualified,
+    read_batches,
+    shared_folder,
+    unique_suffix,
+    write_once,
+)
 from hearthline.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
-NAMESPACE = "property_streams"
-TABLE = "properties"
+STORE_TABLE = "property_streams.properties"
 
-_NAMING = threading.Lock()
 _ORDER_TYPES = dict(zip(MESSAGE_ORDER, ("timestamp", "bigint", "bigint")))
-_LOG_DDL = ", ".join([listing_ddl(), *(f"{name} {kind}" for name, kind in _ORDER_TYPES.items())])
+_ORDER_DDL = ", ".join(f"{name} {kind}" for name, kind in _ORDER_TYPES.items())
+_LOG_DDL = f"{listing_ddl()}, {_ORDER_DDL}"
+_REVOKED_DDL = f"link string, {_ORDER_DDL}"
+_LOG_FOLDER = "/properties/generation-"
+_VERSIONS_FOLDER = "-versions/"
 
 
 class ListingStore(Protocol):
@@ -31,66 +43,96 @@ class ListingStore(Protocol):
     def upsert(self, listings: DataFrame, batch_name: str | None = None) -> None:
         """Write admitted listings with their message order. A link's last message replaces its whole row."""
 
+    def revoke(self, revoked: DataFrame, standing: DataFrame) -> None:
+        """Undo the ``revoked`` messages, given all accepted messages of their links that are still ``standing``."""
+
     def read(self) -> DataFrame:
         """The listing columns, one row per link."""
 
 
+class MessageLog(KeyedTable):
+    """The last accepted message of each link, with its message order. Revoked messages count as never sent."""
+
+    @classmethod
+    def below(cls, spark: SparkSession, path: str) -> "MessageLog":
+        return cls(spark, f"{qualified(spark, path)}/properties", _LOG_DDL, ["link"], MESSAGE_ORDER)
+
+    @property
+    def revoked_path(self) -> str:
+        return f"{self.path}_revoked"
+
+    def _standing(self, messages: DataFrame) -> DataFrame:
+        if not children(self.spark, self.revoked_path):
+            return messages
+        revoked = read_batches(self.spark, self.revoked_path, _REVOKED_DDL)
+        return messages.join(revoked, ["link", *MESSAGE_ID], "left_anti").select(*messages.columns)
+
+    def log(self) -> DataFrame:
+        return self._standing(super().log())
+
+    def upsert(self, rows: DataFrame, batch_name: str | None = None) -> None:
+        super().upsert(self._standing(rows.select(*LISTING_COLUMNS, *MESSAGE_ORDER)), batch_name)
+
+    def revoke(self, revoked: DataFrame, standing: DataFrame) -> None:
+        self.upsert(standing)
+        write_once(revoked.select("link", *MESSAGE_ORDER), f"{self.revoked_path}/{unique_suffix()}")
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _describe(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+
+
+def _store_path(spark: SparkSession, table: str) -> str | None:
+    """Where the ``CatalogStore`` of that name lies, or None if the name belongs to none."""
+    if not spark.catalog.tableExists(f"{table}_log"):
+        return None
+    location = _describe(spark, f"{table}_log").get("location", "")
+    return qualified(spark, location.rpartition(_LOG_FOLDER)[0]) if _LOG_FOLDER in location else None
+
+
 class CatalogStore:
-    """The store as Parquet files below ``path``, which SQL users query as ``property_streams.properties``.
+    """The store as Parquet files below ``path``, which SQL users query by ``name``, a namespace and a table.
 
-    That name is a view of each link's last row in the table ``properties_log``; see ``KeyedTable``. A filter
-    on ``link`` passes through the view to the files. The files alone are the truth, so a session with a new
-    catalog finds all rows again after ``ensure``.
+    That name is a view of each link's last row in the table ``NAME_log``; see ``KeyedTable``. A filter on ``link``
+    passes through the view to the files. The files alone are the truth, so a session with a new catalog finds all
+    rows again after ``ensure``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, namespace: str = NAMESPACE, table: str = TABLE):
-        self.spark, self.namespace, self.name = spark, namespace, f"{namespace}.{table}"
-        self.path = qualified(spark, path)
-        self.rows = KeyedTable(spark, f"{self.path}/{TABLE}", _LOG_DDL, ["link"], MESSAGE_ORDER)
-
-    @classmethod
-    def under_free_name(cls, spark: SparkSession, path: str) -> "CatalogStore":
-        """The store at a path under the usual name or, if another store has that, under one made from the path."""
-        with _NAMING:
-            store = cls(spark, path)
-            if store._name_is_taken():
-                store = cls(spark, path, table=f"{TABLE}_{hashlib.sha256(store.path.encode()).hexdigest()[:12]}")
-                log.info("Another store is named %s, so %s is registered as %s", TABLE, path, store.name)
-            else:
-                store.ensure()
-        return store
-
-    def _name_is_taken(self) -> bool:
-        if not self.spark.catalog.tableExists(f"{self.name}_log"):
-            return self.spark.catalog.tableExists(self.name)
-        description = self.spark.sql(f"DESCRIBE EXTENDED {self.name}_log AS JSON").first()[0]
-        return not qualified(self.spark, json.loads(description)["location"]).startswith(f"{self.rows.path}/")
+    def __init__(self, spark: SparkSession, path: str, name: str = STORE_TABLE):
+        self.spark, self.name, self.path = spark, name, qualified(spark, path)
+        self.rows = MessageLog.below(spark, path)
 
     def ensure(self) -> None:
-        if self._name_is_taken():
-            raise ValueError(f"{self.name} already names a table that is not the store in {self.path}.")
-        location = self.rows.location()
-        make_folder(self.spark, location)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name}_log ({_LOG_DDL}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_sql_text(location)}"
-        )
+        if self.spark.catalog.tableExists(self.name):
+            holder = _store_path(self.spark, self.name)
+            if holder != self.path and not _is_scratch(self.spark, holder):
+                raise ValueError(f"{self.name} already names a table that is not the store in {self.path}.")
+            if holder != self.path:
+                log.warning("%s now shows the store in %s instead of the trial run in %s", self.name, self.path, holder)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name.rpartition('.')[0]}")
+        messages = self._register("log", _LOG_DDL, self.rows.location())
+        if children(self.spark, self.rows.revoked_path):
+            revoked = self._register("revoked", _REVOKED_DDL, self.rows.revoked_path)
+            messages += f" LEFT ANTI JOIN {revoked} USING (link, {', '.join(MESSAGE_ID)})"
         columns = ", ".join(name if name == "link" else f"newest.{name}" for name in LISTING_COLUMNS)
         newest = f"max_by(struct({', '.join(VALUE_COLUMNS)}), struct({', '.join(MESSAGE_ORDER)}))"
         self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.name} AS "
-            f"SELECT {columns} FROM (SELECT link, {newest} AS newest FROM {self.name}_log GROUP BY link)"
+            f"CREATE OR REPLACE VIEW {self.name} AS "
+            f"SELECT {columns} FROM (SELECT link, {newest} AS newest FROM {messages} GROUP BY link)"
         )
-        self._point_catalog_at_files()
 
-    def _point_catalog_at_files(self) -> None:
-        """Let SQL readers see the newest generation and its newest files."""
-        self.spark.sql(f"ALTER TABLE {self.name}_log SET LOCATION {_sql_text(self.rows.location())}")
+    def _register(self, suffix: str, schema: str, location: str) -> str:
+        make_folder(self.spark, location)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name}_{suffix} ({schema}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) LOCATION {_sql_text(location)}"
+        )
+        _relocate(self.spark, f"{self.name}_{suffix}", location)
+        return f"{self.name}_{suffix}"
 
     def seed(self, listings: DataFrame) -> None:
         """Load the rows of an earlier store. They have no message order, so any message replaces them."""
@@ -98,17 +140,109 @@ class CatalogStore:
         self.rows.seed(listings.select(*LISTING_COLUMNS).withColumns(no_order))
 
     def upsert(self, listings: DataFrame, batch_name: str | None = None) -> None:
-        self.rows.upsert(listings.select(*LISTING_COLUMNS, *MESSAGE_ORDER), batch_name)
-        self._point_catalog_at_files()
+        self.rows.upsert(listings, batch_name)
+        _relocate(self.spark, f"{self.name}_log", self.rows.location())
+
+    def revoke(self, revoked: DataFrame, standing: DataFrame) -> None:
+        self.rows.revoke(revoked, standing)
+        self.ensure()
+
+    def remove(self, links: DataFrame) -> None:
+        """Rewrite the store without these links."""
+        self.rows.rewrite(self.rows.read().join(links, "link", "left_anti"))
+        self.ensure()
 
     def compact(self) -> None:
         self.rows.compact()
-        self._point_catalog_at_files()
+        self.ensure()
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
 
+class AdoptedStore:
+    """The store in a Parquet or ORC table that someone else made. Its name, rows, columns and their order stay.
+
+    Such a table can neither be changed in place nor hold the message order. So the order is kept in a log below
+    ``path``, and each batch writes a whole new version beside the table's first folder and then moves the name to
+    it. That costs a scan and a write of the table per batch, but no shuffle of it unless the batch is huge. Of the
+    versions that one run wrote, only the last two are kept; the owner's own files are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str = STORE_TABLE):
+        self.spark, self.name = spark, name
+        self.rows = MessageLog.below(spark, path)
+        self._displaced_path = f"{path}/displaced"
+        self._versions = NewFolders(spark)
+
+    def ensure(self) -> None:
+        """Refuse, untouched, a table that cannot be the store."""
+        types, description = dict(self.spark.table(self.name).dtypes), _describe(self.spark, self.name)
+        wanted = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(listing_ddl())}
+        if misfits := [f"{name} {kind}" for name, kind in wanted.items() if types.get(name) != kind]:
+            raise ValueError(f"{self.name} cannot hold listings; it lacks the columns {', '.join(misfits)}.")
+        is_plain = not description.keys() & {"partition_columns", "bucket_columns"}
+        if description.get("provider", "").lower() not in ("parquet", "orc") or not is_plain:
+            raise ValueError(f"{self.name} cannot be adopted; it is no unpartitioned, unbucketed Parquet or ORC table.")
+
+    def upsert(self, listings: DataFrame, batch_name: str | None = None) -> None:
+        links = lookup_side(listings.select("link").distinct())
+        # The owner's rows are saved before a first message replaces them, in case that message is revoked.
+        met = self.rows.log().select("link").join(links, "link", "left_semi")
+        displaced = self.spark.table(self.name).join(links, "link", "left_semi").join(met, "link", "left_anti")
+        write_once(displaced.select(*LISTING_COLUMNS), f"{self._displaced_path}/{batch_name or unique_suffix()}")
+        self.rows.upsert(listings, batch_name)
+        self._replace(links, self.rows.log())
+
+    def revoke(self, revoked: DataFrame, standing: DataFrame) -> None:
+        self.rows.revoke(revoked, standing)
+        displaced = read_batches(self.spark, self._displaced_path, _LOG_DDL)
+        self._replace(lookup_side(revoked.select("link").distinct()), self.rows.log().unionByName(displaced))
+
+    def _replace(self, links: DataFrame, messages: DataFrame) -> None:
+        """Give each of the links the listing columns of its last message, or no row if it has none."""
+        table, description = self.spark.table(self.name), _describe(self.spark, self.name)
+        newest = last_per_key(messages.join(links, "link", "left_semi"), ["link"], MESSAGE_ORDER).drop(*MESSAGE_ORDER)
+        changed = newest.join(table.drop(*VALUE_COLUMNS).join(links, "link", "left_semi"), "link", "left")
+        rows = table.join(links, "link", "left_anti").unionByName(changed).to(table.schema)
+        version = self._versions.new_path(description["location"].rsplit(_VERSIONS_FOLDER, 1)[0] + _VERSIONS_FOLDER)
+        rows.write.format(description["provider"]).save(version)
+        _relocate(self.spark, self.name, version)
+        self._versions.keep_last(2)
+
+    def read(self) -> DataFrame:
+        """The listing columns, followed by the owner's."""
+        return self.spark.table(self.name).selectExpr(*LISTING_COLUMNS, f"* EXCEPT ({', '.join(LISTING_COLUMNS)})")
+
+
+def _relocate(spark: SparkSession, table: str, location: str) -> None:
+    """Let SQL readers see the files that are in this folder now."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_text(location)}")
+
+
+def _is_scratch(spark: SparkSession, path: str | None) -> bool:
+    return path is not None and path.startswith(f"{qualified(spark, shared_folder(spark))}/")
+
+
+def open_store(spark: SparkSession, path: str, table: str = STORE_TABLE) -> CatalogStore | AdoptedStore:
+    """The store that ``table`` names, with its rows, or a new one below ``path``. No other name is ever used.
+
+    The exception to keeping rows is the store of a trial run, which had no output folder and lies in the shared
+    one: it keeps its files but gives up the name to the next store that asks for it.
+    """
+    if not spark.catalog.tableExists(table):
+        return CatalogStore(spark, path, table)
+    holder = _store_path(spark, table)
+    if holder is None:
+        return AdoptedStore(spark, path, table)
+    return CatalogStore(spark, path if _is_scratch(spark, holder) else holder, table)
+
+
+def table_of_folder(spark: SparkSession, folder: str) -> str:
+    """A table name for a job that needs a store to itself."""
+    return f"{STORE_TABLE}_{hashlib.sha256(qualified(spark, folder).encode()).hexdigest()[:12]}"
+
+
 class CassandraStore:
     """The store in Cassandra, through a Spark catalog that is set up with the Spark Cassandra Connector.
 
@@ -116,25 +250,31 @@ class CassandraStore:
     time, so a replayed message does not replace a newer one; Cassandra itself breaks ties between equal times.
     """
 
-    def __init__(
-        self, spark: SparkSession, catalog: str, namespace: str = NAMESPACE, table: str = TABLE, replicas: int = 3
-    ):
-        self.spark, self.replicas = spark, replicas
-        self.namespace, self.name = f"{catalog}.{namespace}", f"{catalog}.{namespace}.{table}"
+    def __init__(self, spark: SparkSession, catalog: str, table: str = STORE_TABLE, replicas: int = 3):
+        self.spark, self.name, self.replicas = spark, f"{catalog}.{table}", replicas
 
     def ensure(self) -> None:
         self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} "
+            f"CREATE NAMESPACE IF NOT EXISTS {self.name.rpartition('.')[0]} "
             f"WITH DBPROPERTIES (class = 'SimpleStrategy', replication_factor = '{self.replicas}')"
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({listing_ddl()}) USING cassandra PARTITIONED BY (link)"
         )
 
+    def write(self, rows: DataFrame) -> None:
+        rows.writeTo(self.name).option("writetime", "written_at").append()
+
     def upsert(self, listings: DataFrame, batch_name: str | None = None) -> None:
         newest = last_per_key(listings.select(*LISTING_COLUMNS, *MESSAGE_ORDER), ["link"], MESSAGE_ORDER)
-        timed = newest.select(*LISTING_COLUMNS, F.unix_micros("msg_time").alias("written_at"))
-        timed.writeTo(self.name).option("writetime", "written_at").append()
+        self.write(newest.select(*LISTING_COLUMNS, F.unix_micros("msg_time").alias("written_at")))
+
+    def revoke(self, revoked: DataFrame, standing: DataFrame) -> None:
+        """Write just after the revoked messages. The connector cannot delete, so a link left bare gets nulls."""
+        undone = revoked.groupBy("link").agg(F.max("msg_time").alias("undone_at"), F.count("*").alias("undone"))
+        newest = last_per_key(standing.select(*LISTING_COLUMNS, *MESSAGE_ORDER), ["link"], MESSAGE_ORDER)
+        written_at = F.unix_micros(F.greatest("undone_at", "msg_time")) + F.col("undone")
+        self.write(undone.join(newest, "link", "left").select(*LISTING_COLUMNS, written_at.alias("written_at")))
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*LISTING_COLUMNS)

@@ -1,4 +1,8 @@
-"""Message topics: a folder of Parquet files, or a Kafka topic. Both speak the same five columns."""
+"""Message topics: a folder of Parquet files, or a Kafka topic. Both speak the same columns.
+
+A message that corrects an earlier one of its partition has that one's offset in ``msg_revokes``. The earlier
+message then counts as never sent. A correction without a value only withdraws it.
+"""
 
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -12,12 +16,22 @@ from hearthline.sources.tables import stream_folder
 LISTING_TOPIC = "properties"
 USER_TOPIC = "users_created"
 
-MESSAGE_DDL = "msg_key binary, msg_value binary, msg_time timestamp, msg_partition bigint, msg_offset bigint"
+MESSAGE_DDL = (
+    "msg_key binary, msg_value binary, msg_time timestamp, msg_partition bigint, msg_offset bigint, msg_revokes bigint"
+)
 
 _ORIGIN_HEADER = "hearthline-origin"
 
 
-def as_messages(rows: DataFrame, key: Column, text: Column, time: Column, source: Column, number: Column) -> DataFrame:
+def as_messages(
+    rows: DataFrame,
+    key: Column,
+    text: Column,
+    time: Column,
+    source: Column,
+    number: Column,
+    revokes: Column | None = None,
+) -> DataFrame:
     """Wrap JSON texts as UTF-8 messages.
 
     A folder has no broker to hand out positions, so the publisher names them: the partition is the
@@ -29,6 +43,7 @@ def as_messages(rows: DataFrame, key: Column, text: Column, time: Column, source
         time.alias("msg_time"),
         source.cast("bigint").alias("msg_partition"),
         number.cast("bigint").alias("msg_offset"),
+        F.lit(revokes).cast("bigint").alias("msg_revokes"),
     )
 
 
@@ -92,7 +107,7 @@ class KafkaTopic:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the Kafka sink's columns. Tasks send in parallel, so the message order travels in a header."""
-    origin = F.to_json(F.array(F.unix_micros("msg_time"), "msg_partition", "msg_offset")).cast("binary")
+    origin = F.to_json(F.array(F.unix_micros("msg_time"), "msg_partition", "msg_offset", "msg_revokes")).cast("binary")
     headers = F.array(F.struct(F.lit(_ORIGIN_HEADER).alias("key"), origin.alias("value")))
     return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), headers.alias("headers"))
 
@@ -107,4 +122,5 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.coalesce(F.timestamp_micros(F.get(origin, 0)), "timestamp").alias("msg_time"),
         F.coalesce(F.get(origin, 1), "partition").alias("msg_partition"),
         F.coalesce(F.get(origin, 2), "offset").alias("msg_offset"),
+        F.get(origin, 3).alias("msg_revokes"),
     )

@@ -5,31 +5,46 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.operators.messages import admitted, decode_messages
+from hearthline.operators.joins import lookup_side
+from hearthline.operators.messages import accepted_deliveries, admitted, decode_messages, repair_messages
 from hearthline.operators.rows import cached
-from hearthline.plans.extraction import Extraction
+from hearthline.plans.extraction import Extraction, card_histories
 from hearthline.plans.inputs import read_crawl, read_store
-from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ORDER
-from hearthline.sources.folders import job_folder, read_batches, side_by_side, unique_suffix, write_once
-from hearthline.sources.listing_store import CatalogStore, ListingStore
+from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID, MESSAGE_ORDER
+from hearthline.sources.folders import (
+    job_folder,
+    materialize,
+    read_batches,
+    save_table,
+    side_by_side,
+    unique_suffix,
+    write_once,
+)
+from hearthline.sources.listing_store import STORE_TABLE, CatalogStore, ListingStore, open_store, table_of_folder
 from hearthline.sources.tables import stream_table
-from hearthline.sources.topics import LISTING_TOPIC, FolderTopic
+from hearthline.sources.topics import LISTING_TOPIC, FolderTopic, Topic
 from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
 MAIN_POSITION = "main"
 BACKLOG_BATCHES = 3
 
-_QUARANTINE_DDL = "msg_time timestamp, msg_partition bigint, msg_offset bigint, reason string, msg_value binary"
+_QUARANTINE_DDL = (
+    "msg_time timestamp, msg_partition bigint, msg_offset bigint, reason string, msg_key binary, msg_value binary"
+)
 _LEDGER_DDL = "msg_partition bigint, deliveries bigint, refused bigint, last_offset bigint, batch string"
 
 
 @dataclass(frozen=True)
 class Consumer:
-    """Keeps a store current from a stream of messages, with its positions and its records below ``folder``."""
+    """Keeps a store current from a stream of messages, with its positions and its records below ``folder``.
+
+    To follow corrections it needs the ``topic`` that the stream comes from, in which it looks up what they undo.
+    """
 
     spark: SparkSession
     store: ListingStore
     folder: str
+    topic: Topic | None = None
 
     def position(self, name: str = MAIN_POSITION) -> Position:
         return Position(self.spark, f"{self.folder}/positions/{name}")
@@ -38,17 +53,20 @@ class Consumer:
         """Consume from the saved position of that name. Without one, replay from the earliest message."""
         self.store.ensure()
         decoded = decode_messages(messages.withColumn("msg_partition", F.col("msg_partition").cast("bigint")))
-        refused_value = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
-        stream = decoded.select(*LISTING_COLUMNS, *MESSAGE_ORDER, "reason", refused_value)
+        revokes = F.col("msg_revokes").isNotNull() if self.topic else F.lit(False)
+        # A withdrawal has no value to store, but is no fault either.
+        is_refused = F.col("reason").isNotNull() & ~(revokes & F.col("msg_value").isNull())
+        refused = F.when(is_refused, F.struct("msg_key", "msg_value")).alias("refused")
+        stream = decoded.select(*LISTING_COLUMNS, *MESSAGE_ORDER, "reason", refused, revokes.alias("revokes"))
         saved = self.position(position)
         run_stream(stream, lambda batch, batch_id: self.apply_batch(batch, saved.batch_name(batch_id)), saved, until)
 
     def apply_batch(self, batch: DataFrame, name: str) -> None:
         """Write a decoded batch to store, quarantine and ledger, under its name, so that a repeat is harmless."""
-        rejects = batch.dropna(subset="reason").select(*MESSAGE_ORDER, "reason", "msg_value")
+        rejects = batch.dropna(subset="refused").select(*MESSAGE_ORDER, "reason", "refused.*")
         entries = batch.groupBy("msg_partition").agg(
             F.count("*").alias("deliveries"),
-            F.count("reason").alias("refused"),
+            F.count("refused").alias("refused"),
             F.max("msg_offset").alias("last_offset"),
             F.lit(name).alias("batch"),
         )
@@ -59,6 +77,20 @@ class Consumer:
                 lambda: write_once(rejects, f"{self.folder}/quarantine/messages/{name}"),
                 lambda: write_once(entries, f"{self.folder}/ledger/{name}"),
             )
+            if self.topic and batch.where("revokes").count():
+                self._undo(batch.where("revokes"))
+
+    def _undo(self, corrections: DataFrame) -> None:
+        """Give the links of the messages that these corrections revoke their last message that still stands."""
+        history, ids = self.topic.read(self.spark), list(MESSAGE_ID)
+        revocations = history.dropna(subset="msg_revokes").select(*ids, "msg_revokes")
+        revoked_id = "msg_partition", F.col("msg_revokes").alias("msg_offset")
+        just_revoked = lookup_side(revocations.join(corrections, ids, "left_semi").select(*revoked_id))
+        # Messages are keyed by link, so only those of the links concerned have to be decoded.
+        keys = lookup_side(history.join(just_revoked, ids, "left_semi").select("msg_key").distinct())
+        concerned = materialize(accepted_deliveries(history.join(keys, "msg_key", "left_semi")))
+        revoked = lookup_side(revocations.select(*revoked_id))
+        self.store.revoke(concerned.join(revoked, ids, "left_semi"), concerned.join(revoked, ids, "left_anti"))
 
     def quarantine(self) -> DataFrame:
         """Every refused message once, however often it was delivered or replayed."""
@@ -69,25 +101,32 @@ class Consumer:
         return read_batches(self.spark, f"{self.folder}/ledger/{self.position(position).id}", _LEDGER_DDL)
 
 
-def catalog_consumer(spark: SparkSession, folder: str) -> Consumer:
-    """A consumer whose store lies in its own folder."""
-    return Consumer(spark, CatalogStore.under_free_name(spark, f"{folder}/store"), folder)
+def _private_consumer(spark: SparkSession, folder: str, topic: Topic | None = None) -> Consumer:
+    """A consumer with a store to itself, which is named after its folder."""
+    return Consumer(spark, CatalogStore(spark, f"{folder}/store", table_of_folder(spark, folder)), folder, topic)
 
 
 def _stored_topic(consumer: Consumer, data_dir: str) -> DataFrame:
     return stream_table(consumer.spark, data_dir, "listing_messages", consumer.folder, BACKLOG_BATCHES)
 
 
-def listing_consumer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Consume the listing topic into the store, and return the store: each link's last accepted message."""
-    consumer = catalog_consumer(spark, job_folder(spark, "listing_consumer", out_dir))
+def listing_consumer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = STORE_TABLE
+) -> DataFrame:
+    """Consume the listing topic into the store, and return the store: each link's last accepted message.
+
+    The store is the catalog's ``table``. It is created if it is absent, and otherwise keeps its rows and its own
+    columns, whoever made it; see ``open_store``.
+    """
+    folder = job_folder(spark, "listing_consumer", out_dir)
+    consumer = Consumer(spark, open_store(spark, f"{folder}/store", table), folder)
     consumer.run(_stored_topic(consumer, data_dir))
     return consumer.store.read()
 
 
 def listing_consumer_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recover from a lost position: after a partial run, consume the whole topic again into the filled store."""
-    consumer = catalog_consumer(spark, job_folder(spark, "listing_consumer_replay", out_dir))
+    consumer = _private_consumer(spark, job_folder(spark, "listing_consumer_replay", out_dir))
     _, messages = side_by_side(
         spark,
         lambda: consumer.store.seed(read_store(spark, data_dir)),
@@ -100,7 +139,7 @@ def listing_consumer_replay(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def listing_consumer_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop the consumer after a batch, resume it, and return its ledger per partition over both sittings."""
-    consumer = catalog_consumer(spark, job_folder(spark, "listing_consumer_resume", out_dir))
+    consumer = _private_consumer(spark, job_folder(spark, "listing_consumer_resume", out_dir))
     messages = _stored_topic(consumer, data_dir)
     consumer.run(messages, until=Until(batches=1))
     consumer.run(messages)
@@ -131,7 +170,7 @@ def crawl_to_store(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     folder = job_folder(spark, "crawl_to_store", out_dir)
     topic = FolderTopic(f"{folder}/topics", LISTING_TOPIC)
-    consumer = catalog_consumer(spark, folder)
+    consumer = _private_consumer(spark, folder, topic)
     side_by_side(
         spark,
         lambda: Extraction(spark, topic, folder).run(read_crawl(spark, data_dir)),
@@ -139,3 +178,37 @@ def crawl_to_store(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     consumer.run(topic.stream(spark))
     return consumer.store.rows.read().select(*LISTING_COLUMNS, F.col("msg_partition").alias("run_id"))
+
+
+def late_crawl_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extract each run as it stood at its finish, then correct topic, snapshots and store with what landed later.
+
+    Returns every record of either extraction, read back from the topic, with its ``change``.
+    """
+    folder = job_folder(spark, "late_crawl_corrections", out_dir)
+    topic = FolderTopic(f"{folder}/topics", LISTING_TOPIC)
+    extraction, crawl = Extraction(spark, topic, folder), read_crawl(spark, data_dir)
+    if extraction.done_runs().isEmpty():
+        extraction.run(crawl.at_finish())
+    extraction.run(crawl)
+    _private_consumer(spark, folder, topic).run(topic.stream(spark))
+    return card_histories(topic.read(spark))
+
+
+def quarantine_redrive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Consume the topic, repair the messages in quarantine and feed them back in, never over a newer listing.
+
+    Each refused message's ``outcome`` is saved and returned: 'stored', 'superseded' or 'unrepairable'. The
+    quarantine keeps its original bytes, so a rerun finds the same.
+    """
+    consumer = _private_consumer(spark, job_folder(spark, "quarantine_redrive", out_dir))
+    consumer.run(_stored_topic(consumer, data_dir))
+    repaired = materialize(repair_messages(consumer.quarantine()))
+    consumer.store.upsert(repaired.dropna(subset="link"))
+    ids = list(MESSAGE_ID)
+    stored = consumer.store.rows.read().join(lookup_side(repaired.select(*ids)), ids).select(*ids, F.lit("stored"))
+    outcome = F.when(F.col("link").isNull(), "unrepairable").otherwise(F.coalesce("outcome", F.lit("superseded")))
+    outcomes = repaired.join(stored.toDF(*ids, "outcome"), ids, "left").select(
+        F.col("msg_partition").cast("int"), "msg_offset", "reason", outcome.alias("outcome"), *LISTING_COLUMNS
+    )
+    return save_table(outcomes, f"{consumer.folder}/redrives/{unique_suffix()}")

@@ -238,3 +238,40 @@ def crawl_run_report(tables):
             **{fate: sum(card["fate"] == fate for card in cards) for fate in ("sent", "failed", "skipped")},
             "without_attributes": sum(card["fate"] == "sent" and card["answer"] is None for card in cards),
         }
+
+
+def detail_page_scan(tables):
+    fetches = grouped(tables["detail_pages"], lambda page: (page["run_id"], page["url"]))
+    wanted = Counter((card["run_id"], card["link"]) for card in followed_cards(tables) if card["complete"])
+    for (run_id, url), cards in wanted.items():
+        last = max(fetches[run_id, url], key=lambda page: page["detail_id"], default={})
+        status = "missing" if not last else "failed" if last["html"] is None else "loaded"
+        counts = {"run_id": run_id, "url": url, "cards": cards, "fetches": len(fetches[run_id, url])}
+        fetch = {"detail_id": last.get("detail_id"), "fetched_at": last.get("fetched_at")}
+        yield counts | fetch | {"status": status, "html": last.get("html")}
+
+
+def attributes_by_recorded_model(tables):
+    recorded = answers(tables)
+    for page in filter(pages.block, tables["detail_pages"]):
+        outcome, answer = recorded.get(page["detail_id"], ("no_answer", None))
+        yield {"detail_id": page["detail_id"], "outcome": outcome} | _attributes(answer)
+
+
+def late_crawl_corrections(tables):
+    finished = {run["run_id"]: run["finished_at"] for run in tables["crawl_runs"]}
+    run_of = {page["detail_id"]: page["run_id"] for page in tables["detail_pages"]}
+
+    def in_time(row):
+        end = finished.get(row["run_id"] if "run_id" in row else run_of.get(row["detail_id"]))
+        return end and row.get("fetched_at", row.get("sent_at")) <= end
+
+    def by_card(records):
+        card = ("run_id", "page_num", "card_pos")
+        return {tuple(pick(record, *card).items()): pick(record, *LISTING_COLUMNS) for record in records}
+
+    early = {name: list(filter(in_time, tables[name])) for name in ("search_pages", "detail_pages", "model_replies")}
+    old, new = by_card(listing_extraction(tables | early)), by_card(listing_extraction(tables))
+    for card, listing in (old | new).items():
+        kept = "unchanged" if old.get(card) == listing else "changed"
+        yield dict(card) | {"change": "withdrawn" if card not in new else kept if card in old else "added"} | listing

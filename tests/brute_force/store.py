@@ -1,11 +1,14 @@
-"""The iterative jobs on the stored listings. The others are checked against their SQL."""
+"""The archive and the iterative jobs on the stored listings. The others are checked against their SQL."""
 
 import math
 import re
 from collections import defaultdict
+from datetime import UTC, datetime
 from statistics import median
 
-from tests.brute_force.common import connected, district, grouped, lower, price, trim
+from hearthline.schemas import LISTING_COLUMNS
+from tests.brute_force import pages, snapshots, topic
+from tests.brute_force.common import connected, district, grouped, lower, pick, price, trim
 
 TYPES = ("semi-detached", "detached", "terraced", "bungalow", "maisonette", "studio", "flat", "land")
 
@@ -41,3 +44,14 @@ def duplicate_property_groups(tables):
     }
     for links in connected(images):
         yield from ({"link": link, "group_link": min(links), "group_size": len(links)} for link in links)
+
+
+def stale_listing_archive(tables):
+    sightings = [(message["msg_time"], message["link"]) for message in topic.accepted(tables)]
+    sightings += [(page["fetched_at"], card["link"]) for page in tables["search_pages"] for card in pages.cards(page)]
+    sightings += [(row["taken_at"], row["link"]) for row in snapshots.snapshot_records(tables) if row["taken_at"]]
+    last_seen = {link: time for time, link in sorted(sightings, key=lambda sighting: sighting[0])}
+    for listing in tables["stored_listings"]:
+        seen = last_seen.get(listing["link"])
+        held_in = "store" if seen and seen >= datetime(2024, 8, 1, tzinfo=UTC) else "archive"
+        yield pick(listing, *LISTING_COLUMNS) | {"last_seen": seen, "held_in": held_in}

@@ -267,3 +267,23 @@ def stream_district_prices(tables):
         yield {
             "district": name, "listings": len(rows), "priced": len(prices), "total_gbp": sum(prices), "mean_gbp": mean
         }
+
+
+def _repaired(message):
+    link = message["link"]
+    if refusal(message) != "null_picture":
+        key = message["msg_key"] or b""
+        link = key.decode() if key.decode(errors="ignore").encode() == key else None
+    pictures = [url for url in message["pictures"] or [] if url is not None]
+    listing = as_stored(message | {"link": link, "pictures": pictures})
+    return None if refusal(listing) or all(message[name] is None for name in VALUE_COLUMNS) else listing
+
+
+def quarantine_redrive(tables):
+    mended = [(message, _repaired(message) if refusal(message) else message) for message in messages(tables)]
+    last = {listing["link"]: message for message, listing in mended if listing}
+    for message, listing in mended:
+        if refusal(message):
+            outcome = "unrepairable" if not listing else "stored" if last[listing["link"]] is message else "superseded"
+            found = {"reason": refusal(message), "outcome": outcome}
+            yield pick(message, "msg_partition", "msg_offset") | found | (listing or dict.fromkeys(LISTING_COLUMNS))

@@ -63,9 +63,11 @@ BRUTE_FORCE = {
     ],
     plain_crawl: [
         attributes.model_attributes,
+        attributes.attributes_by_recorded_model,
         attributes.model_rule_agreement,
         attributes.model_answer_cache,
         pages.search_page_status,
+        pages.detail_page_scan,
         pages.card_outcomes,
         pages.recrawl_queue,
         pages.crawl_run_report,
@@ -75,6 +77,7 @@ BRUTE_FORCE = {
         extraction.listing_extraction_resume,
         extraction.run_snapshot_export,
         consumer.crawl_to_store,
+        consumer.late_crawl_corrections,
     ],
     plain_topic: [
         messages.listing_messages_decode,
@@ -91,6 +94,7 @@ BRUTE_FORCE = {
         consumer.listing_consumer,
         consumer.listing_consumer_replay,
         consumer.listing_consumer_resume,
+        consumer.quarantine_redrive,
         monitors.stream_ingest_hourly,
         live_market.stream_new_listings,
         live_market.stream_price_drops,
@@ -104,7 +108,7 @@ BRUTE_FORCE = {
         snapshots.store_snapshot_reconcile,
     ],
     plain_users: [users.user_response_rejects, users.user_cohorts, live_users.user_feed, live_users.user_directory],
-    plain_store: [market.district_price_levels, duplicates.duplicate_property_groups],
+    plain_store: [market.district_price_levels, duplicates.duplicate_property_groups, store.stale_listing_archive],
 }
 PLAIN_VERSIONS = {job: getattr(module, job.__name__) for module, jobs in BRUTE_FORCE.items() for job in jobs}
 EXACT_JOBS = [*STATEMENTS, *PLAIN_VERSIONS]

@@ -38,8 +38,8 @@ def test_the_live_model_needs_an_address(hearthline, odd_dir):
 
 def test_extract_then_consume_then_compact(hearthline, spark, odd_dir, tmp_path):
     hearthline("extract", "--data", odd_dir, "--out", tmp_path)
-    hearthline("consume", "--out", tmp_path, "--table", "from_the_command_line")
-    hearthline("compact", "--out", tmp_path, "--table", "from_the_command_line")
+    hearthline("consume", "--out", tmp_path, "--table", "property_streams.from_the_command_line")
+    hearthline("compact", "--out", tmp_path, "--table", "property_streams.from_the_command_line")
     expected = crawl.crawl_to_store(load_tables(odd_dir) | {"stored_listings": []})
     stored = rows_of(spark.table("property_streams.from_the_command_line"))
     assert_same_rows(stored, [pick(row, *LISTING_COLUMNS) for row in expected])

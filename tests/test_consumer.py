@@ -14,12 +14,12 @@ from hearthline.sources.tables import stream_table
 from hearthline.streaming.consumer import Consumer
 from hearthline.streaming.runner import Until
 from tests.odd_rows import at, message
-from tests.support import deliver, plan_of, rows_of
+from tests.support import deliver, plan_of, rows_of, write_tables
 
 
 @pytest.fixture
 def consumer(spark, tmp_path):
-    store = CatalogStore(spark, f"{tmp_path}/the agent's store", namespace=f"test_{unique_suffix()}")
+    store = CatalogStore(spark, f"{tmp_path}/the agent's store", f"test_{unique_suffix()}.properties")
     return Consumer(spark, store, str(tmp_path))
 
 
@@ -87,10 +87,11 @@ def test_a_lost_position_loses_no_message(consumer):
 
 
 def test_a_timed_run_ends(consumer):
-    started = time.monotonic()
     assert list(consume(consumer, message(0, {"link": "a"}))) == ["a"]
-    consume(consumer, until=Until(seconds=1))
-    assert time.monotonic() - started >= 1
+    stream = stream_table(consumer.spark, consumer.folder, "listing_messages", consumer.folder)
+    started = time.monotonic()
+    consumer.run(stream, until=Until(seconds=3))
+    assert 3 <= time.monotonic() - started < 30
     assert not consumer.spark.streams.active
 
 
@@ -114,11 +115,8 @@ def test_a_lookup_by_link_reaches_the_files(spark, consumer):
     assert "EqualTo(link,a)" in plan_of(spark.table(consumer.store.name).where("link = 'a'"))
 
 
-def test_a_store_never_takes_over_the_name_of_another(spark, tmp_path):
-    first = CatalogStore.under_free_name(spark, f"{tmp_path}/first")
-    first.ensure()
-    assert spark.catalog.tableExists("property_streams.properties")
-    with pytest.raises(ValueError, match="already names"):
-        CatalogStore(spark, f"{tmp_path}/second").ensure()
-    assert CatalogStore.under_free_name(spark, f"{tmp_path}/second").name != first.name
-    assert CatalogStore.under_free_name(spark, f"{tmp_path}/first").name == first.name
+def test_a_source_file_that_has_grown_is_consumed_without_repeats(consumer):
+    messages = [message(offset, {"link": str(offset)}) for offset in range(9)]
+    for count in (3, 9, 9):
+        write_tables(consumer.folder, listing_messages=messages[:count])
+        assert len(consume(consumer)) == deliveries(consumer) == count

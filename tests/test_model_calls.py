@@ -10,10 +10,13 @@ import urllib.response
 import pytest
 
 from hearthline.functions.prompts import PROMPT_HEAD, PROMPT_TAIL
+from hearthline.operators.crawl import listing_records, trace_runs
 from hearthline.operators.live_model import LiveModel
 from hearthline.plans import attributes
+from hearthline.plans.inputs import read_crawl
 from hearthline.schemas import ATTRIBUTES
 from hearthline.sources.model_service import PLAYBACK_RETRIES, HttpModelClient, RetryPolicy
+from tests.brute_force import crawl
 from tests.brute_force import pages as plain
 from tests.odd_rows import response
 from tests.support import assert_same_rows, load_tables, rows_of
@@ -111,3 +114,35 @@ def test_a_rerun_asks_only_about_what_is_unanswered(spark, tmp_path):
     assert all(len(list(saved.glob("*.parquet"))) <= 2 for saved in tmp_path.iterdir())
     assert run(200) == (4, ["ok"] * 12)
     assert run(500) == (0, ["ok"] * 12)
+
+
+def test_an_unusable_reply_is_asked_again(spark, tmp_path):
+    asked = spark.range(1).selectExpr("id AS detail_id", "'block' AS markup")
+
+    def outcome(body):
+        return LiveModel(lambda *_: (200, body), str(tmp_path), concurrency=1).answers(asked).first()["outcome"]
+
+    assert outcome(response("Sorry, here is some prose.")) == "bad_reply"
+    assert outcome(response({"price": "£1"})) == "ok"
+
+
+def test_the_extraction_asks_only_about_the_pages_of_its_records(spark, sample_dir, tmp_path):
+    calls, answer = spark.sparkContext.accumulator(0), {"price": "£1"}
+    body, tables = response(answer), load_tables(sample_dir)
+
+    def client(request, attempt, timeout_s):
+        calls.add(1)
+        return 200, body
+
+    markups = {page["detail_id"]: plain.block_markup(page) for page in tables["detail_pages"]}
+    cards = crawl.followed_cards(tables, lambda _: dict.fromkeys(markups, ("ok", answer)))
+    sent = [markups[card["detail_id"]] for card in cards if card["fate"] == "sent"]
+    records = rows_of(listing_records(trace_runs(read_crawl(spark, sample_dir, LiveModel(client, str(tmp_path))))))
+    assert [record["price"] for record in records] == ["£1"] * len(sent)
+    assert calls.value == len(set(sent)) < len(set(markups.values()))
+
+
+def test_call_outcomes_take_a_callers_client_and_policy(spark, odd_dir):
+    policy = RetryPolicy(attempts=2, sleep=lambda seconds: None)
+    outcomes = attributes.model_call_outcomes(spark, odd_dir, client=lambda *_: (503, None), policy=policy)
+    assert outcomes.select("outcome", "attempts").distinct().collect() == [("exhausted", 2)]

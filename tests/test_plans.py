@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+import re
+
 import pytest
 
+from hearthline.operators.attribute_rules import RuleReader
 from hearthline.operators.crawl import Crawl, listing_records, trace_runs
 from hearthline.operators.enrich import with_facts
 from hearthline.operators.images import image_holders, image_uses
 from hearthline.operators.messages import accepted_messages, current_listings
 from hearthline.operators.model_calls import model_answers
 from hearthline.operators.users import check_responses, flat_users
+from hearthline.plans.steps import fetched_pages
 from hearthline.sources.tables import read_table
 from tests.support import plan_of, settings
 
@@ -50,8 +54,9 @@ def test_a_fact_reads_only_its_own_column(table):
     assert "ReadSchema: struct<price:string>" in plan
 
 
-def test_the_crawl_scans_each_page_once_and_shuffles_no_markup(table):
-    crawl = Crawl(*map(table, ("crawl_runs", "search_pages", "detail_pages", "model_replies")))
+@pytest.mark.parametrize("reader", [None, RuleReader()])
+def test_the_crawl_scans_each_page_once_and_shuffles_no_markup(table, reader):
+    crawl = Crawl(*map(table, ("crawl_runs", "search_pages", "detail_pages", "model_replies")), reader)
     lines = plan_of(listing_records(trace_runs(crawl))).splitlines()
     scans = [number for number, line in enumerate(lines) if "MapInArrow" in line]
     assert len(scans) == 2
@@ -60,6 +65,12 @@ def test_the_crawl_scans_each_page_once_and_shuffles_no_markup(table):
         assert "Exchange" not in below[: below.index("FileScan")]
 
 
+def test_the_markup_of_each_scan_crosses_one_shuffle_at_most(spark, sample_dir, table, capsys):
+    fetched_pages(spark, sample_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*(html#\d+)", capsys.readouterr().out)
+    assert len(shuffled) == len(set(shuffled)) >= 2
+
+
 def test_a_stock_picture_is_cut_short_before_the_shuffle(table):
     listings = table("stored_listings")
     plan = plan_of(image_holders(image_uses(listings, listings.pictures)))

@@ -3,7 +3,6 @@
 from collections import Counter
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -37,7 +36,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_message_order_survives_the_trip_through_kafka_columns(spark, odd_dir):
-    messages = read_table(spark, odd_dir, "listing_messages")
+    messages = read_table(spark, odd_dir, "listing_messages").withColumn("msg_revokes", F.expr("nullif(msg_offset, 7)"))
     by_broker = {"partition": F.lit(3), "offset": F.lit(9).cast("bigint"), "timestamp": F.current_timestamp()}
     records = to_kafka_records(messages).withColumns(by_broker)
     received = from_kafka_records(records)
@@ -48,8 +47,8 @@ def test_message_order_survives_the_trip_through_kafka_columns(spark, odd_dir):
 
 def test_a_merged_store_can_be_merged_into_again_without_change(spark, odd_dir, tmp_path):
     store.listing_store_merge(spark, odd_dir, str(tmp_path))
-    files = list((tmp_path / "stored_listings.parquet").rglob("part-*"))
-    assert {tuple(pq.read_schema(file).names) for file in files} == {LISTING_COLUMNS}
+    assert tuple(spark.read.parquet(f"{tmp_path}/stored_listings.parquet").columns) == LISTING_COLUMNS
+    assert {"inserted", "updated"} <= {row["action"] for row in rows_of(spark.read.parquet(f"{tmp_path}/actions"))}
     refused = spark.read.parquet(f"{tmp_path}/quarantine/messages")
     assert_same_rows(rows_of(refused), topic.listing_message_rejects(load_tables(odd_dir)))
     (tmp_path / "listing_messages.parquet").symlink_to(f"{odd_dir}/listing_messages.parquet")

@@ -100,21 +100,36 @@ def test_step_matches_brute_force(spark, odd_dir, step):
     assert_same_rows(rows_of(step(spark, odd_dir).select(*expected[0])), expected)
 
 
-def test_every_planned_url_is_listed_with_its_fetches(spark, sample_dir):
+def test_every_planned_and_followed_url_is_listed_with_its_fetches(spark, sample_dir):
     fetches = "SELECT * FROM search_pages JOIN crawl_runs USING (run_id)"
     statement = f"""
-        SELECT planned.*, search_id, html
+        SELECT 'search' AS kind, run_id, url, search_id AS fetch_id, html
         FROM ({pages_sql.SEARCH_FRONTIER}) AS planned LEFT JOIN ({fetches}) USING (location_id, url)
     """
+    details = [
+        {"kind": "detail"} | pick(row, "run_id", "url") | {"fetch_id": row["detail_id"], "html": row["html"]}
+        for row in crawl.detail_page_scan(load_tables(sample_dir))
+    ]
     found = rows_of(steps.fetched_pages(spark, sample_dir))
-    assert any(row["html"] for row in found)
-    assert_same_rows(found, run_sql(sample_dir, statement).to_pylist())
+    assert {row["kind"] for row in found if row["html"]} == {"search", "detail"}
+    assert_same_rows(found, run_sql(sample_dir, statement).to_pylist() + details)
+
+
+def test_a_usable_response_comes_with_its_first_result(spark, odd_dir):
+    bodies = {row["request_id"]: row["body"] for row in load_tables(odd_dir)["user_responses"]}
+    usable = rows_of(steps.parsed_responses(spark, odd_dir).where("reason IS NULL"))
+    results = [json.loads(bodies[row["request_id"]])["results"] for row in usable]
+    assert [json.loads(row["result"]) for row in usable] == [first for first, *_ in results]
+    assert max(map(len, results)) > 1
 
 
-def test_unfenced_reply_texts_are_the_usable_answers(spark, odd_dir):
-    texts = {row["detail_id"]: row["unfenced"] for row in rows_of(steps.reply_texts(spark, odd_dir))}
+def test_reply_texts_are_what_the_model_wrote_and_unfenced_the_usable_answers(spark, odd_dir):
+    texts = {row["detail_id"]: row for row in rows_of(steps.reply_texts(spark, odd_dir))}
+    bodies = {call["detail_id"]: call["body"] for call in crawl.model_call_outcomes(load_tables(odd_dir))}
     usable = crawl.usable_answers(load_tables(odd_dir))
-    assert {detail_id: json.loads(texts[detail_id]) for detail_id in usable} == usable
+    assert {detail_id: json.loads(texts[detail_id]["unfenced"]) for detail_id in usable} == usable
+    for detail_id in usable:
+        assert texts[detail_id]["text"] == json.loads(bodies[detail_id])["candidates"][0]["content"]["parts"][0]["text"]
 
 
 def test_encoded_listings_are_the_stored_ones(spark, odd_dir):
