@@ -22,6 +22,7 @@ from hearthline.llm.documents import labelled_sample, unused_name
 UNDETERMINED = "und"
 
 _MATRIX_ROWS = 32
+_TEXTS_PER_TASK = 500
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _EXCERPT_WORDS = 12
 
@@ -130,8 +131,7 @@ def fit_language_model(
 
     first_texts = sample.orderBy("priority").limit(max(landmarks // 2, 1))
     landmark_bits = _training_examples(first_texts, spectrum).toArrow()["bits"].combine_chunks()
-    tasks = max(max_rows // 1_000, 1)
-    dealt = sample.repartition(tasks, "priority").coalesce(tasks).sortWithinPartitions("priority")
+    dealt = sample.repartition(max(max_rows // _TEXTS_PER_TASK, 1))
     sums = _normal_equations(_training_examples(dealt, spectrum), landmark_bits, languages)
     gram, moments = np.hsplit(sums, [len(landmark_bits)])
     columns = _landmark_columns(landmark_bits)

@@ -22,6 +22,7 @@ _PREFERENCE = (1, 4, 1_000)
 _COMPANION_SHARE = 0.5
 # The share of link text from which a list or container is a list of links.
 _LINK_LIST_SHARE = 0.8
+_LONGEST_FORM_CHARS = 1_000
 
 
 class Measure:
@@ -35,6 +36,19 @@ class Measure:
         self.chars = node.own_chars
         self.link_chars = node.own_chars if node.in_link else 0
 
+    def add_child(self, node: Node, child: "Measure") -> None:
+        self.chars += child.chars
+        self.link_chars += child.link_chars
+        self.tags += child.tags + 1
+        self.link_tags += child.link_tags + (node.tag == "a")
+        self.blocks += child.blocks + (node.tag in BLOCKS and child.chars > 0)
+        self.density_sum += child.density
+        if node.tag in CONTAINERS and (child.blocks or node.has_breaks):
+            self.layout_sum += child.density
+        self.holds_headline |= child.has_headline and (node.tag in ("h1", "header", "hgroup") or child.blocks == 1)
+        self.has_headline |= child.has_headline
+        self.has_main |= child.has_main
+
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
     """The paper's formula, in which a denominator of 0 counts as 1."""
@@ -45,40 +59,40 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
 
 
+def _is_furniture(node: Node, own: Measure, free_chars: int) -> bool:
+    """Whether an element is the furniture that it is declared to be.
+
+    Layouts also wrap the article in a form, or in an element with a name like "sidebar-left". Such a wrapper has the
+    headline, or as a form much prose, and more text than the ``free_chars`` outside all furniture.
+    """
+    if not node.is_furniture or own.has_main:
+        return False
+    prose = own.chars - own.link_chars
+    is_marked = own.has_headline or (node.tag == "form" and prose > _LONGEST_FORM_CHARS)
+    return node.tag in LANDMARKS or not (is_marked and own.blocks > 1 and prose > free_chars)
+
+
+def _is_link_list(node: Node, own: Measure) -> bool:
+    is_group = (node.tag in CONTAINERS or node.tag in ("ul", "ol")) and not (own.has_headline or own.has_main)
+    return is_group and own.link_tags > 1 and own.link_chars > _LINK_LIST_SHARE * own.chars
+
+
 def _measure(nodes: list[Node]) -> dict[Node, Measure]:
     """Measure all elements from the leaves up, and mark furniture and lists of links as dropped."""
     measures = {node: Measure(node) for node in nodes}
     all_chars = sum(node.own_chars for node in nodes)
     link_share = max(sum(own.link_chars for own in measures.values()), 1) / max(all_chars, 1)
-    in_furniture = set()
-    for node in nodes:
-        if node.is_furniture or node.parent in in_furniture:
-            in_furniture.add(node)
-    free_chars = sum(node.own_chars for node in nodes if not node.in_link and node not in in_furniture)
-
+    free_chars = sum(node.own_chars for node in nodes if not node.in_link and not node.in_furniture)
     for node in reversed(nodes):
         own = measures[node]
         own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
         own.density_sum += composite_density(node.own_chars, 1, node.own_chars * node.in_link, 0, link_share)
         own.has_headline |= node.tag == "h1" and own.chars > 0
         own.has_main |= node.is_main or (node.tag == "article" and own.has_headline)
-        # Layouts also wrap the article in a form, or in an element with a name like "with-sidebar".
-        is_wrapper = own.has_headline and own.blocks > 1 and own.chars - own.link_chars > free_chars
-        is_furniture = node.is_furniture and not own.has_main and (node.tag in LANDMARKS or not is_wrapper)
-        is_list = (node.tag in CONTAINERS or node.tag in ("ul", "ol")) and own.link_tags > 1 and not own.has_headline
-        own.is_dropped = is_furniture or (is_list and not own.has_main and own.link_chars > _LINK_LIST_SHARE * own.chars)
+        is_furniture = _is_furniture(node, own, free_chars)
+        own.is_dropped = is_furniture or _is_link_list(node, own)
         if node.parent and not is_furniture and not node.is_unseen:
-            above = measures[node.parent]
-            above.chars += own.chars
-            above.link_chars += own.link_chars
-            above.tags += own.tags + 1
-            above.link_tags += own.link_tags + (node.tag == "a")
-            above.blocks += own.blocks + (node.tag in BLOCKS and own.chars > 0)
-            above.density_sum += own.density
-            above.layout_sum += own.density * (node.tag in CONTAINERS and (own.blocks > 0 or node.has_breaks))
-            above.holds_headline |= own.has_headline and (node.tag in ("h1", "header", "hgroup") or own.blocks == 1)
-            above.has_headline |= own.has_headline
-            above.has_main |= own.has_main
+            measures[node.parent].add_child(node, own)
     return measures
 
 

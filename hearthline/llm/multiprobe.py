@@ -103,7 +103,7 @@ def tune_family(
     all rows share one bucket.
     """
     dimension = sample.shape[1]
-    distances = np.concatenate([[], *(np.linalg.norm(near - query, axis=1) for query, near in zip(queries, neighbours))])
+    distances = np.array([np.linalg.norm(row - query) for query, near in zip(queries, neighbours) for row in near])
     best, least_cost = draw_family(dimension, 1, 0, 1.0, 1), np.inf
     if not distances.any():
         return best
@@ -112,8 +112,8 @@ def tune_family(
         for projections in _PROJECTIONS:
             family = draw_family(dimension, tables, projections, factor * reach, max_probes)
             sequences = family.probe_sequence(queries)
-            reached = [_probes_needed(own, family.buckets(near)).min(axis=1) for own, near in zip(sequences, neighbours)]
-            probes = max(np.quantile(np.concatenate(reached), recall, method="higher"), tables)
+            by_table = [_probes_needed(own, family.buckets(near)) for own, near in zip(sequences, neighbours)]
+            probes = max(np.quantile(np.concatenate(by_table).min(axis=1), recall, method="higher"), tables)
             if np.isinf(probes):
                 break
             sampled = family.buckets(sample)

@@ -55,7 +55,7 @@ def _prepare(vectors: DataFrame, queries: DataFrame, k: int) -> tuple[DataFrame,
     # Ties go to smaller ids, so of identical vectors only k + 1 can be in a result. Spark cuts before it shuffles.
     among_copies = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     rows = rows.where(fits).distinct().withColumn("copy", among_copies).where(F.col("copy") <= k + 1).drop("copy")
-    return materialize(rows), materialize(_usable(queries).where(fits).distinct().withColumnRenamed("vec_id", "query_id"))
+    return materialize(rows), materialize(_usable(queries).where(fits).distinct().toDF("query_id", "vector"))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -101,7 +101,8 @@ def _rank_tile(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     if len(entries) and len(probes):
         entries = entries.sort_by("bucket")
         buckets, ids, vectors = entries["bucket"].to_numpy(), entries["vec_id"].to_numpy(), _matrix(entries["vector"])
-        for query_id, query, wanted in zip(probes["query_id"].to_pylist(), _matrix(probes["vector"]), probes["buckets"]):
+        query_ids, queries = probes["query_id"].to_pylist(), _matrix(probes["vector"])
+        for query_id, query, wanted in zip(query_ids, queries, probes["buckets"]):
             starts, ends = (np.searchsorted(buckets, wanted.values.to_numpy(), side) for side in ("left", "right"))
             candidates = ranges(starts, ends - starts)
             candidates = candidates[ids[candidates] != query_id]

@@ -6,7 +6,9 @@ from html.parser import HTMLParser
 
 # Kinds of HTML element.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article aside center dialog div footer form header main menu nav section".split())
 _TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
@@ -18,13 +20,17 @@ _ENDS |= {"tr": {"tr", "td", "th"}} | dict.fromkeys(HEADINGS, HEADINGS)
 
 # The tags, roles and class or id words by which pages declare what is not their article.
 LANDMARKS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search".split()
+)
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(ads?|adsbygoogle|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|footer|gdpr"
     r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|recommended|related|replies"
     r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|topbar)(?![a-z])"
     r"|(?<![\w-])((global|main|page|site|top)[-_]?)?header(?![\w-])"
 )
+# Names like "has-sidebar" or "tag-social" tell something about an element rather than what it is.
+_MODIFIER_NAME = re.compile(r"(?<![a-z])(category|has|no|tag|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_CODE_POINT = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -34,7 +40,7 @@ class Node:
     """An element. Its text is ``pieces[first:end]`` of its page, and ``own_chars`` of it lie in no child."""
 
     own_chars = end = 0
-    is_furniture = is_main = in_link = is_unseen = has_breaks = False
+    is_furniture = in_furniture = is_main = in_link = is_unseen = has_breaks = False
     classes = ""
 
     def __init__(self, tag: str, parent: "Node | None", first: int) -> None:
@@ -75,14 +81,18 @@ class PageTree(HTMLParser):
         node.in_link = node.parent.in_link or (tag == "a" and "href" in attributes)
         node.is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
         node.classes = attributes.get("class") or ""
+        node.is_furniture = self._is_furniture(tag, role, f"{node.classes} {attributes.get('id') or ''}")
+        node.in_furniture = node.parent.in_furniture or node.is_furniture
+
+    def _is_furniture(self, tag: str, role: str | None, names: str) -> bool:
         if tag == "header" and (self._open["article"] or self._open["main"]):
-            return
+            return False
         # An article within an article is a comment on it.
-        is_declared = tag in LANDMARKS or tag == "form" or (tag == "article" and self._open["article"] > 0)
-        names = f"{node.classes} {attributes.get('id') or ''}"
-        may_be_named = names != " " and tag not in HEADINGS and not (self._open["pre"] or self._open["code"])
-        is_named = may_be_named and bool(_FURNITURE_NAME.search(_WORD_START.sub("-", names).lower()))
-        node.is_furniture = is_declared or is_named or role in _FURNITURE_ROLES
+        if tag in LANDMARKS or tag == "form" or role in _FURNITURE_ROLES or (tag == "article" and self._open[tag]):
+            return True
+        if names.isspace() or tag in HEADINGS or self._open["pre"] or self._open["code"]:
+            return False
+        return bool(_FURNITURE_NAME.search(_MODIFIER_NAME.sub("", _WORD_START.sub("-", names).lower())))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):

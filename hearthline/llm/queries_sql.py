@@ -5,7 +5,9 @@ from hearthline.llm.license_notices import PHRASES, TEMPLATES
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 NEAR_DUPLICATE_COMPONENTS = rf"""
-    WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+    WITH RECURSIVE texts AS (
+        SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
+    ),
     placed AS (
         SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
     ),
@@ -58,7 +60,8 @@ DOCUMENT_LICENSES = f"""
         GROUP BY doc_id, block, label, text, size HAVING 100 * count(DISTINCT word) >= 85 * size
     ),
     found AS (SELECT *, 1.0::DOUBLE AS share FROM base UNION ALL BY NAME FROM contained)
-    SELECT doc_id, max(len(words)) AS n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
+    SELECT doc_id, max(len(words)) AS n_words, count(start) AS n_base,
+           min(start) AS first_word, max(start) AS last_word,
            coalesce(string_agg(DISTINCT label, ',' ORDER BY label) FILTER (start IS NOT NULL), '') AS base_labels,
            coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS labels,
            coalesce(max(share), 0) AS score

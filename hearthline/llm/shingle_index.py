@@ -138,7 +138,7 @@ def shared_token_sets(docs: DataFrame, words: int) -> DataFrame:
             sized = batch.drop_columns("text").append_column("n_shingles", pa.array(sets.lengths))
             yield sized.append_column("hot", hot.tokens(sets))
 
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    sized = texts.mapInArrow(measure, f"doc_id {id_type}, key long, n_shingles long, hot array<struct<{_TOKEN_FIELDS}>>")
+    kept = texts.drop("text").schema.toNullable().toDDL()
+    sized = texts.mapInArrow(measure, f"{kept}, n_shingles long, hot array<struct<{_TOKEN_FIELDS}>>")
     tokens = F.sort_array(F.coalesce(F.concat("shared", "hot"), "hot"))
     return sized.join(shared, "key", "left").select("doc_id", "key", "n_shingles", tokens.alias("tokens"))

@@ -32,15 +32,16 @@ def test_divide_skip_finds_the_records_with_the_required_overlap(records, query,
     index = InvertedIndex(tokens, offsets_of([len(own) for own, _ in records]))
     asked, required = np.array(list(query), np.int64), np.array([threshold + more for _, more in records])
     overlaps = np.array([sum(weights[token] for token in own & query) for own, _ in records])
-    assert index.search(asked, np.array(weights)[asked], required).tolist() == np.flatnonzero(overlaps >= required).tolist()
+    found = index.search(asked, np.array(weights)[asked], required)
+    assert found.tolist() == np.flatnonzero(overlaps >= required).tolist()
 
 
 def plain_components(rows, similarity=Similarity()):
     """Compare all pairs."""
 
     def shingles(text):
-        words = (text or "").encode().lower().split()
-        return {tuple(words[i : i + similarity.words]) for i in range(max(len(words) - similarity.words + 1, bool(words)))}
+        words, n = (text or "").encode().lower().split(), similarity.words
+        return {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, bool(words)))}
 
     sets, links, groups = [shingles(text) for _, text in rows], Counter(), list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):

@@ -35,7 +35,7 @@ def plain_dropped_lines(rows, rules):
     for _, text in sorted(rows):
         for template in filter(None, map(template_of, text.split("\n"))):
             holders[template].setdefault(text)
-    recurring = {template: next(iter(texts)) for template, texts in holders.items() if len(texts) >= rules.min_documents}
+    recurring = {found: next(iter(texts)) for found, texts in holders.items() if len(texts) >= rules.min_documents}
     return {
         doc_id: [
             number

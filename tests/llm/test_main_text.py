@@ -19,6 +19,7 @@ LINKS = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in ra
 STORY = f"<h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p>"
 STORY_TEXT = f"Title {A} Yes. {B}"
 REMARKS = "".join(f'<div><a href="/u">reader</a><p>{prose(seed, 50, "bb")}</p></div>' for seed in range(6))
+SOUP = "<p> </p> <div> </div> <a href> <li> <td> <h1> <nav> <![x <!-- <script> x &# < >".split()
 
 
 def test_links_lower_the_density():
@@ -33,8 +34,9 @@ def test_links_lower_the_density():
         f"<header><h1>Site</h1>{NOISE}</header><nav><ul>{LINKS}</ul></nav><article>{STORY}</article><footer>{NOISE}",
         f"<div><ul>{LINKS}</ul></div><div>{NOISE}</div><div><div>{STORY}</div><div>{REMARKS}</div></div><p>{NOISE}",
         f'<div class="post">{STORY}</div><section id="userComments">{REMARKS * 20}</section>',
+        f'<div class="text has-sidebar">{STORY.replace("h1", "h2")}</div><div id="cookie_bar">{NOISE}</div>',
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>{NOISE}</table>",
-        f'<form><div class="with-sidebar"><div>{STORY}</div><div class="sidebar"><p>{NOISE}</div></div></form>',
+        f'<form><div class="sidebar-left"><div>{STORY}</div><div class="sidebar"><p>{NOISE}</div></div></form>',
         f'<main><article>{STORY}<div class="ad-slot">{NOISE}</div><form>Join <input></form><article>{NOISE}</article>',
         f"<article>{STORY}<ul>{LINKS}</ul><script>'</p>'</script><p hidden>{NOISE}</p><!-- {NOISE} --></article>",
         f"<article><header><h1>Title</h1></header><section><p>{A}</section><div><p>Yes.<p>{B}</div></article>",
@@ -58,7 +60,7 @@ def test_references_are_decoded_once_and_only_blocks_part_words():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a href> <li> <td> <h1> <nav> <![x <!-- <script> x &# < >".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

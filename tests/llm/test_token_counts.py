@@ -71,9 +71,10 @@ def test_tokens_that_span_words_and_saved_limits_do_not_change_counts(spark, tmp
 
 def test_the_sample_corpus_is_counted(spark, sample_dir):
     known = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
+    counts = plain_counts(path_of(TOKENIZER_FILE), known["text"])
     expected = [
         {"doc_id": doc_id, "n_bytes": len(text.encode()), "n_tokens": count, "over_limit": count > 1_024}
-        for doc_id, text, count in zip(known["doc_id"], known["text"], plain_counts(path_of(TOKENIZER_FILE), known["text"]))
+        for doc_id, text, count in zip(known["doc_id"], known["text"], counts)
     ]
     assert_same_rows(rows_of(document_token_counts(spark, sample_dir)), expected)
 
