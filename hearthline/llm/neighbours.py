@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm.arrays import list_array, ranges, run_offsets, scramble
@@ -120,10 +120,9 @@ def _rank_tile(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     return pa.table(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
 
 
-def _nearest_in_buckets(entries: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+def _nearest_in_tiles(entries: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+    """The ranked neighbours, from entries and probes that know the ``n_entries`` and ``n_probes`` of their cell."""
     tile_rows = TILE_ROWS.get(entries.sparkSession)
-    n_entries, n_probes = (side.groupBy("cell").count() for side in (entries, probes))
-    loads = materialize(n_entries.toDF("cell", "n_entries").join(n_probes.toDF("cell", "n_probes"), "cell"))
 
     def own_part(row_id: str, count: str) -> Column:
         return F.pmod(F.xxhash64(row_id, "vector"), F.ceil(F.col(count) / tile_rows))
@@ -131,27 +130,37 @@ def _nearest_in_buckets(entries: DataFrame, probes: DataFrame, k: int) -> DataFr
     def every_part(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / tile_rows) - 1))
 
-    def tiled(side: DataFrame, count: str, row_id: str, entry_part: Column, probe_part: Column):
-        loaded = join_groups(side, loads, ["cell"], count, row_id)
+    def tiled(side: DataFrame, entry_part: Column, probe_part: Column) -> GroupedData:
         parts = entry_part.alias("entry_part"), probe_part.alias("probe_part")
-        return loaded.select(*side.columns, *parts).groupBy("cell", "entry_part", "probe_part")
+        return side.select("*", *parts).drop("n_entries", "n_probes").groupBy("cell", "entry_part", "probe_part")
 
     def rank_tile(tile_entries: pa.Table, tile_probes: pa.Table) -> pa.Table:
         return _rank_tile(tile_entries, tile_probes, k)
 
-    entries = tiled(entries, "n_entries", "vec_id", own_part("vec_id", "n_entries"), every_part("n_probes"))
-    probes = tiled(probes, "n_probes", "query_id", every_part("n_entries"), own_part("query_id", "n_probes"))
+    entries = tiled(entries, own_part("vec_id", "n_entries"), every_part("n_probes"))
+    probes = tiled(probes, every_part("n_entries"), own_part("query_id", "n_probes"))
     found = entries.cogroup(probes).applyInArrow(rank_tile, "query_id long, vec_id long, score double")
     merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _search_index(rows: DataFrame, n_rows: int, queries: DataFrame, family: HashFamily, k: int) -> DataFrame:
+    # Half a tile on average, so that only cells with an unusually full bucket are cut.
+    n_cells = math.ceil(2 * n_rows * len(family.salts) / TILE_ROWS.get(rows.sparkSession))
+    entries, probes = _entries(rows, family, n_cells), _probes(queries, family, n_cells)
+    n_entries, n_probes = (side.groupBy("cell").count() for side in (entries, probes))
+    loads = materialize(n_entries.toDF("cell", "n_entries").join(n_probes.toDF("cell", "n_probes"), "cell"))
+    entries = join_groups(entries, loads, ["cell"], "n_entries", "vec_id")
+    return _nearest_in_tiles(entries, join_groups(probes, loads, ["cell"], "n_probes", "query_id"), k)
+
+
 def _brute_force(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Every query against every row, in tiles of a single bucket."""
+    """Every query against every row, in the tiles of a single bucket."""
     zero = F.lit(0).cast("long")
-    probes = queries.withColumns({"buckets": F.array(zero), "cell": zero})
-    return _nearest_in_buckets(rows.withColumns({"bucket": zero, "cell": zero}), probes, k)
+    cell = {"cell": zero, "n_entries": F.lit(max(rows.count(), 1)), "n_probes": F.lit(max(queries.count(), 1))}
+    probes = queries.withColumns({"buckets": F.array(zero), **cell})
+    return _nearest_in_tiles(rows.withColumns({"bucket": zero, **cell}), probes, k)
 
 
 def _fit_family(rows: DataFrame, n_rows: int, k: int, tuning: Tuning) -> HashFamily:
@@ -176,15 +185,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tuni
     exactly. Rows without an id take no part, nor do vectors that are null, empty or zero, hold a null or non-finite
     value, or differ from the commonest length. An id with several rows counts once, with its least distance.
     """
-    spark = vectors.sparkSession
     rows, queries = _prepare(vectors, queries, k)
     n_rows = rows.count()
     if not n_rows:
-        return no_rows(spark, _RESULT)
-    family = _fit_family(rows, n_rows, k, tuning)
-    # Half a tile on average, so that only cells with an unusually full bucket are cut.
-    n_cells = math.ceil(2 * n_rows * len(family.salts) / TILE_ROWS.get(spark))
-    found = materialize(_nearest_in_buckets(_entries(rows, family, n_cells), _probes(queries, family, n_cells), k))
+        return no_rows(vectors.sparkSession, _RESULT)
+    found = materialize(_search_index(rows, n_rows, queries, _fit_family(rows, n_rows, k, tuning), k))
     served = found.where(F.col("rank") == k).select("query_id")
     unserved = materialize(queries.join(served, "query_id", "left_anti"))
     if not unserved.count():
