@@ -30,14 +30,15 @@ _MAX_FILTER_WORDS = 1 << 22
 class LeakRules(NamedTuple):
     """What is compared, and what counts as a leak.
 
-    An n-gram of ``seed_words`` is a seed if it has at most ``rare_contexts`` contexts, or is in the rarer half of
-    its item's. An alignment's evidence is its matched words less half its edits. A passage is a leak if that
-    reaches ``min_score`` times the item's words, held between ``least_words`` and ``ample_words``: so a long item
-    is found from a part of it, and an item shorter than ``least_words`` only whole.
+    An n-gram of ``seed_words`` is a seed if its contexts times the items that have it are at most ``rare_uses``, or
+    if it is in the rarer half of its item's, so that no item is without seeds. An alignment's evidence is its
+    matched words less half its edits. A passage is a leak if that reaches ``min_score`` times the item's words, held
+    between ``least_words`` and ``ample_words``: so a long item is found from a part of it, and an item shorter than
+    ``least_words`` only whole.
     """
 
     seed_words: int = 4
-    rare_contexts: int = 32
+    rare_uses: int = 32
     min_score: float = 0.4
     least_words: int = 7
     ample_words: int = 13
@@ -112,9 +113,12 @@ def _count_contexts(docs: DataFrame, n: int, wanted: SeedFilter) -> DataFrame:
 def _rare_seeds(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     grams = items.select("item", F.size("words").alias("item_words"), F.posexplode("grams").alias("offset", "gram"))
     contexts = _count_contexts(docs, rules.seed_words, _seed_filter(grams, grams.count()))
-    counted = grams.join(contexts, "gram", "left").fillna({"contexts": 0})
-    counted = counted.withColumn("usual", F.percentile("contexts", 0.5).over(Window.partitionBy("item")))
-    return counted.where(F.col("contexts") <= F.greatest("usual", F.lit(rules.rare_contexts))).drop("contexts", "usual")
+    in_items = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
+    uses = in_items.join(contexts, "gram", "left").withColumn("uses", F.col("items") * F.coalesce("contexts", F.lit(1)))
+    own = Window.partitionBy("item")
+    limit = F.greatest(F.lit(rules.rare_uses), F.percentile("uses", 0.5).over(own) - 1, F.min("uses").over(own))
+    counted = join_groups(grams, uses, ["gram"], "items", "item").withColumn("limit", limit)
+    return counted.where(F.col("uses") <= F.col("limit")).select(*grams.columns)
 
 
 def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -97,6 +97,14 @@ def test_the_filter_keeps_exactly_the_clean_rows_when_nothing_may_be_broadcast(s
     assert_clashing_columns_kept(kept)
 
 
+def test_the_wording_that_many_items_share_is_no_seed(spark):
+    instructions = prose("instructions", 30)
+    items = documents(spark, [(item, f"{instructions} no{item} {prose(item, 9)}") for item in range(50)])
+    docs = documents(spark, [(0, within(instructions, 0)), (1, within(f"{instructions} no8 {prose(8, 9)}", 1))])
+    found = find_contamination(docs, items.withColumnRenamed("doc_id", "item_id"))
+    assert sorted(found.select("doc_id", "n_items", "item_id").collect()) == [(0, 0, None), (1, 1, 8)]
+
+
 def test_empty_tables_leak_nothing(spark, benchmark):
     assert rows_of(find_contamination(documents(spark, []), benchmark)) == []
     assert drop_contaminated(documents(spark, LEAKS[:2]), benchmark.limit(0)).count() == 2
