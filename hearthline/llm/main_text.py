@@ -8,6 +8,7 @@ comments is set aside first, because density cannot tell a long comment from a p
 
 import math
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,11 +18,12 @@ from hearthline.llm.arrays import byte_balanced
 from hearthline.llm.page_tree import BLOCKS, CONTAINERS, LANDMARKS, Node, PageTree
 
 # How much more a density sum counts within an article or main element, or beside the headline, and with both.
-_PREFERENCE = (1, 4, 1_000)
+_PREFERENCE = (1, 10, 1_000)
 # The share of the core's density sum that a part of another shape needs to count as more of the article.
 _COMPANION_SHARE = 0.5
-# The share of link text from which a list or container is a list of links.
+# The share of link text from which a list or box, and a bare line, only serve to lead elsewhere.
 _LINK_LIST_SHARE = 0.8
+_LINK_BAR_SHARE = 0.4
 _LONGEST_FORM_CHARS = 1_000
 
 
@@ -73,8 +75,13 @@ def _is_furniture(node: Node, own: Measure, free_chars: int) -> bool:
 
 
 def _is_link_list(node: Node, own: Measure) -> bool:
-    is_group = (node.tag in CONTAINERS or node.tag in ("ul", "ol")) and not (own.has_headline or own.has_main)
-    return is_group and own.link_tags > 1 and own.link_chars > _LINK_LIST_SHARE * own.chars
+    """Whether an element is a box or list of little but links, or a bare line of several, such as a share bar."""
+    if own.has_headline or own.has_main or not own.link_tags:
+        return False
+    share, has_several = own.link_chars / max(own.chars, 1), own.link_tags > 1
+    if node.tag in CONTAINERS:
+        return share > (_LINK_BAR_SHARE if has_several and not own.blocks else _LINK_LIST_SHARE)
+    return node.tag in ("ul", "ol") and has_several and share > _LINK_LIST_SHARE
 
 
 def _measure(nodes: list[Node]) -> dict[Node, Measure]:
@@ -126,31 +133,31 @@ def _upward(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
-def _article_spans(nodes: list[Node], measures: dict[Node, Measure]) -> list[tuple[int, int]]:
-    """The core, and unless it has its headline, what belongs to it beside its path to the body."""
+def _article_parts(nodes: list[Node], measures: dict[Node, Measure]) -> Iterator[Node]:
+    """In page order: the core and, unless it has its headline, what belongs to it beside its path to the body."""
     core = _find_core(nodes, measures)
-    spans = [(core.first, core.end)]
     threshold = min(measures[node].density for node in _upward(core))
     least_sum = _COMPANION_SHARE * measures[core].density_sum
-    # The article ends at the first element that is declared to be it, or that reaches up to its headline.
-    on_path = {}
-    for node in _upward(core):
-        if measures[node].has_headline or node.tag == "main":
-            break
-        on_path[node.parent] = node
-    for node in nodes[1:]:
+    # The article ends at the first element that is declared to hold it, or that reaches up to its headline.
+    below_end = takewhile(lambda node: not measures[node].has_headline and node.tag != "main", _upward(core))
+    on_path = {node.parent: node for node in below_end}
+    is_after_headline = False
+    for node in nodes:
         own, beside = measures[node], on_path.get(node.parent)
+        if node is core:
+            is_after_headline = False
+            yield node
         if beside in (None, node) or own.is_dropped:
             continue
-        is_alike = (node.tag, node.classes) == (beside.tag, beside.classes) and (node.classes or node.tag == "section")
         is_inside = node.parent.tag == "main" or (measures[node.parent].holds_headline and node.parent.parent)
-        is_prose = is_inside and node.tag in BLOCKS and node.tag not in CONTAINERS
+        is_after_headline |= bool(own.has_headline and node.first < core.first and (is_inside or node.tag == "h1"))
         is_dense = own.density >= threshold and own.density_sum >= least_sum
-        if own.has_headline and node.first < core.first and (is_inside or node.tag == "h1"):
-            spans.append((node.first, node.end))
-        elif (core.tag != "article" and (is_dense or is_alike or is_prose)) or (node.tag == "article" and is_dense):
-            spans.append((node.first, node.end))
-    return sorted(spans)
+        is_section = node.classes or node.tag == "section" or (is_inside and own.blocks and not own.layout_sum)
+        is_alike = is_section and (node.tag, node.classes) == (beside.tag, beside.classes)
+        is_prose = is_inside and node.tag in BLOCKS and node.tag not in CONTAINERS
+        belongs = is_dense and node.tag == "article" if core.tag == "article" else is_dense or is_alike or is_prose
+        if is_after_headline or belongs:
+            yield node
 
 
 def main_text(html: str) -> str:
@@ -161,7 +168,7 @@ def main_text(html: str) -> str:
     for node in page.nodes:
         if measures[node].is_dropped and node.first >= blanked:
             page.pieces[node.first : node.end], blanked = [""] * (node.end - node.first), node.end
-    blocks = ("".join(page.pieces[first:end]) for first, end in _article_spans(page.nodes, measures))
+    blocks = ("".join(page.pieces[part.first : part.end]) for part in _article_parts(page.nodes, measures))
     return " ".join(" ".join(blocks).split())
 
 

@@ -61,7 +61,9 @@ class PageTree(HTMLParser):
         self._current, self._open = self.nodes[0], Counter()
         # The parser fails on marked sections, which browsers skip as comments, and on endless code points.
         self.feed(_LONG_CODE_POINT.sub(r"&#\1", html).replace("<![", "<!-["))
-        self.close()
+        # Closing would turn a tag or comment that the end of the page cuts off into text.
+        if not re.match("<[a-zA-Z/!?]", self.rawdata):
+            self.close()
         while self._current.parent:
             self._close(self._current)
         self._current.end = len(self.pieces)

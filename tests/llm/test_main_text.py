@@ -35,6 +35,8 @@ def test_links_lower_the_density():
         f"<div><ul>{LINKS}</ul></div><div>{NOISE}</div><div><div>{STORY}</div><div>{REMARKS}</div></div><p>{NOISE}",
         f'<div class="post">{STORY}</div><section id="userComments">{REMARKS * 20}</section>',
         f'<div class="text has-sidebar">{STORY.replace("h1", "h2")}</div><div id="cookie_bar">{NOISE}</div>',
+        f"<main><h1>Title</h1><div><p>{A[:6]}</p></div><div><p>{A[6:]}<p>Yes.</div><div><p>{B}</p></div></main>",
+        f"<div>{STORY}<div>Share: <a href=m>mail</a>, <a href=c>chat</a></div><div><a href=b>Buy now</a></div><a hre",
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>{NOISE}</table>",
         f'<form><div class="sidebar-left"><div>{STORY}</div><div class="sidebar"><p>{NOISE}</div></div></form>',
         f'<main><article>{STORY}<div class="ad-slot">{NOISE}</div><form>Join <input></form><article>{NOISE}</article>',
