@@ -38,17 +38,27 @@ class TemplateRules(NamedTuple):
     keep_first: bool = True
 
 
+def _pattern(line: Column) -> Column:
+    """The line's tokens between single spaces, with wildcards for the variable ones.
+
+    A line of nothing but variable tokens, such as a row of figures, has no template to go by and stays literal.
+    """
+    spaced = F.trim(F.regexp_replace(line, r"\s+", " "))
+    masked = F.regexp_replace(spaced, rf"(?<![^ ])[^ ]*?(?:{_VARIABLE_SIGN})[^ ]*", WILDCARD)
+    has_constant = F.trim(F.replace(masked, F.lit(WILDCARD))) != ""
+    # Most lines need neither replacement, which is far quicker to see than to try.
+    is_plain = ~(line.contains("  ") | line.contains("://") | line.rlike(r"[\t\x0B\f\r0123456789@]"))
+    return F.when(is_plain, F.trim(line)).when(has_constant, masked).otherwise(spaced)
+
+
 def _masked_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """Every line that has a token, with its masked text ``pattern``, that text's ``pattern_key`` and its ``leaf``."""
     keyed = docs.select("doc_id", "text", document_key().alias("key"), F.xxhash64("text").alias("text_key"))
     lines = keyed.select("doc_id", "key", "text_key", F.posexplode(F.split("text", "\n")).alias("line_number", "raw"))
-    lines = with_computed(lines, line=F.trim(F.regexp_replace("raw", r"\s\s+|[\t-\r]", " "))).where("line <> ''")
-    masked = F.regexp_replace("line", rf"(?<![^ ])[^ ]*?(?:{_VARIABLE_SIGN})[^ ]*", WILDCARD)
-    # A line of nothing but variable tokens, such as a row of figures, has no template to go by and stays literal.
-    is_masked = F.col("line").rlike(_VARIABLE_SIGN) & (F.trim(F.replace(masked, F.lit(WILDCARD))) != "")
-    lines = with_computed(lines, pattern=F.when(is_masked, masked).otherwise(F.col("line")))
-    leaf = F.xxhash64(F.size(F.split("pattern", " ")), F.substring_index("pattern", " ", rules.leading_tokens))
-    return lines.drop("raw", "line").withColumns({"pattern_key": F.xxhash64("pattern"), "leaf": leaf})
+    lines = with_computed(lines, pattern=_pattern(F.col("raw"))).where("pattern <> ''").drop("raw")
+    spaces = F.octet_length("pattern") - F.octet_length(F.replace("pattern", F.lit(" ")))
+    leaf = F.xxhash64(spaces, F.substring_index("pattern", " ", rules.leading_tokens))
+    return lines.withColumns({"pattern_key": F.xxhash64("pattern"), "leaf": leaf})
 
 
 def _generalise(patterns: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -89,7 +99,8 @@ def _assign_templates(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame,
 
 
 def _recurring(assigned: DataFrame, rules: TemplateRules) -> DataFrame:
-    per_text = assigned.groupBy("template_key", "text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    by_text = assigned.groupBy("template_key", "text_key")
+    per_text = by_text.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     first_text = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"]
     counted = per_text.groupBy("template_key").agg(
         F.count("*").alias("n_documents"), F.sum("n").alias("n_lines"), first_text.alias("first_text")
