@@ -4,7 +4,8 @@ Texts are covered by half-overlapping blocks of words, so that any stretch as lo
 within one block. A block matches a template if it has enough of the template's distinct words, in any order.
 Words are ranked by their frequency in the whole corpus, the rarest first; a block and a template can only match if
 they share a word near the front of that order. Only such pairs are joined, filtered by length and position, and
-verified. All of it runs in the JVM, and only texts with one of the templates' rarest words are shuffled.
+verified. All of it runs in the JVM. Texts are read once and reduced to the words that some notice has, and only
+those with one of the templates' rarest words are cut into blocks.
 """
 
 import re
@@ -19,38 +20,50 @@ from hearthline.functions.text import ascii_lower, or_empty
 from hearthline.llm.documents import document_key
 from hearthline.llm.license_notices import PHRASES, TEMPLATES
 from hearthline.operators.rows import with_computed
+from hearthline.sources.folders import materialize
 
 Notices = Sequence[tuple[str, str]]
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def _notice_words(notice: str) -> list[str]:
-    words = re.findall(_WORD, notice.encode().lower().decode())
+    words = [word.decode() for word in re.findall(rb"[0-9a-z\x80-\xFF]+", notice.encode().lower())]
     if not words:
         raise ValueError(f"The notice {notice!r} has no words.")
     return words
 
 
-def _with_words(docs: DataFrame) -> DataFrame:
-    text = or_empty(F.col("text"))
-    # On ASCII text the two agree, and ``lower`` is many times faster.
-    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(ascii_lower(text))
-    keyed = docs.select("doc_id", document_key().alias("key"), lowered.alias("lowered"))
-    return with_computed(keyed, words=F.regexp_extract_all("lowered", F.lit(_WORD), 0)).drop("lowered")
+def _known_words(docs: DataFrame, notices: Notices) -> DataFrame:
+    """Each text, saved, as its ``n_words`` and those of its words that are ``known`` from a notice, with their places.
+
+    No other word can be part of a phrase or add to an overlap.
+    """
+    vocabulary = sorted({word for _, wording in notices for word in _notice_words(wording)})
+
+    def if_known(word: Column, at: Column) -> Column:
+        # On ASCII words ``lower`` does the same as ``ascii_lower``, many times faster.
+        lowered = F.when(F.length(word) == F.octet_length(word), F.lower(word))
+        if not all(map(str.isascii, vocabulary)):
+            lowered = lowered.otherwise(ascii_lower(word))
+        return F.when(lowered.isin(vocabulary), F.struct(at.cast("long").alias("at"), lowered.alias("word")))
+
+    keyed = docs.select("doc_id", document_key().alias("key"), "text")
+    texts = with_computed(keyed, words=F.regexp_extract_all(or_empty(F.col("text")), F.lit(_WORD), 0))
+    known = F.array_compact(F.transform("words", if_known)).alias("known")
+    return materialize(texts.select("doc_id", "key", F.size("words").cast("long").alias("n_words"), known))
 
 
 def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
-    """The templates' words by their frequency in all texts. No other word can add to an overlap."""
-    known = texts.select(F.explode("words").alias("word")).where(F.col("word").isin(sorted(vocabulary)))
-    frequencies = dict(known.groupBy("word").count().collect())
+    """The templates' words by their frequency in all texts."""
+    frequencies = dict(texts.select(F.inline("known")).groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (frequencies.get(word, 0), word))
 
 
 def _ranked_blocks(texts: DataFrame, order: Sequence[str], stride: int) -> DataFrame:
     """Each block, which starts at ``start_word`` and is two strides long, as the sorted ``ranks`` of its words."""
     ranks = texts.sparkSession.range(1).select(F.posexplode(F.lit(list(order))).alias("rank", "word"))
-    ranked = texts.select("doc_id", "key", F.posexplode("words").alias("at", "word")).join(F.broadcast(ranks), "word")
+    ranked = texts.select("doc_id", "key", F.inline("known")).join(F.broadcast(ranks), "word")
     latest = F.floor(F.col("at") / stride) * stride
     in_blocks = ranked.withColumn("start_word", F.explode(F.array(latest - stride, latest))).where("start_word >= 0")
     return in_blocks.groupBy("doc_id", "key", "start_word").agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
@@ -61,7 +74,8 @@ def _prefix_index(spark: SparkSession, templates: Sequence[tuple[str, list[int],
     names = "template", "label", "template_ranks", "needed"
     rows = [F.struct(*(F.lit(v).alias(k) for k, v in zip(names, (i, *row)))) for i, row in enumerate(templates)]
     prefix = F.slice("template_ranks", 1, F.size("template_ranks") - F.col("needed") + 1)
-    return spark.range(1).select(F.inline(F.array(*rows))).select("*", F.posexplode(prefix).alias("template_place", "rank"))
+    table = spark.range(1).select(F.inline(F.array(*rows)))
+    return table.select("*", F.posexplode(prefix).alias("template_place", "rank"))
 
 
 def _matches(texts: DataFrame, templates: Notices, percent: int) -> DataFrame:
@@ -75,7 +89,7 @@ def _matches(texts: DataFrame, templates: Notices, percent: int) -> DataFrame:
     index = _prefix_index(texts.sparkSession, list(zip((label for label, _ in templates), sets, needs)))
 
     prefix_words = {order[rank] for ranks, needed in zip(sets, needs) for rank in ranks[: len(ranks) - needed + 1]}
-    hopeful = texts.where(F.arrays_overlap("words", F.lit(sorted(prefix_words))))
+    hopeful = texts.where(F.arrays_overlap("known.word", F.lit(sorted(prefix_words))))
     blocks = _ranked_blocks(hopeful, order, stride=max(map(len, wordings))).where(F.size("ranks") >= min(needs))
     block_prefix = F.slice("ranks", 1, F.greatest(F.size("ranks") - min(needs) + 1, F.lit(0)))
     pairs = blocks.select("*", F.posexplode(block_prefix).alias("place", "rank")).join(F.broadcast(index), "rank")
@@ -96,19 +110,20 @@ def matching_blocks(docs: DataFrame, templates: Notices = TEMPLATES, percent: in
     Returns ``doc_id``, the block's ``start_word``, the number of the ``template``, its ``label`` and the
     ``containment``. Templates are pairs of label and wording. Repeated rows are listed once.
     """
-    return _matches(_with_words(docs), templates, percent).drop("key")
+    return _matches(_known_words(docs, templates), templates, percent).drop("key")
 
 
 def _places(label: str, phrase: str) -> Column:
-    """The label with each position in ``words`` at which the phrase starts."""
+    """The label with each place at which the phrase starts, given the ``known`` words."""
     wanted = _notice_words(phrase)
 
-    def starts_here(_: Column, at: Column) -> Column:
-        is_here = reduce(and_, (F.get("words", at + offset) == word for offset, word in enumerate(wanted)))
-        return F.when(is_here, F.struct(F.lit(label).alias("label"), at.cast("long").alias("at")))
+    def starts_here(first: Column, index: Column) -> Column:
+        run = F.slice("known", index + 1, len(wanted))
+        is_here = (run["word"] == F.lit(wanted)) & (F.array_max(run["at"]) - first["at"] == len(wanted) - 1)
+        return F.when(is_here, F.struct(F.lit(label).alias("label"), first["at"].alias("at")))
 
-    is_possible = reduce(and_, (F.array_contains("words", word) for word in wanted))
-    return F.when(is_possible, F.array_compact(F.transform("words", starts_here))).otherwise(F.array())
+    is_possible = reduce(and_, (F.array_contains("known.word", word) for word in wanted))
+    return F.when(is_possible, F.array_compact(F.transform("known", starts_here))).otherwise(F.array())
 
 
 def scan_licenses(
@@ -122,12 +137,12 @@ def scan_licenses(
     commas. ``score`` is the best containment, and 1 for a phrase. A text with no match, which includes a null text,
     has null places, empty labels and score 0. Each row gives one row.
     """
-    texts = _with_words(docs)
+    texts = _known_words(docs, [*templates, *phrases])
     no_places = F.array().cast("array<struct<label: string, at: long>>")
     places = F.concat(no_places, *(_places(*phrase) for phrase in phrases)).alias("places")
     matched = _matches(texts, templates, percent).groupBy("key")
     matched = matched.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
-    counted = texts.select("doc_id", "key", F.size("words").cast("long").alias("n_words"), places)
+    counted = texts.select("doc_id", "key", "n_words", places)
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

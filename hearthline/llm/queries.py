@@ -57,7 +57,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document mentions."""
-    return scan_licenses(read_corpus(spark, data_dir))
+    return scan_licenses(spark.read.parquet(table_path(data_dir, "documents")))
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
