@@ -134,10 +134,9 @@ class SlicedWindow:
         return cls(keys, order, None if cuts.isEmpty() else cuts)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of the group's cuts before the row, by binary search; null if it has none."""
+        """The rows of the groups that have cuts, with ``_slice``: the number of cuts before them, by binary search."""
         found = F.col("_slice")
-        rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
-        rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+        rows = rows.join(F.broadcast(self.cuts), list(self.keys)).withColumn("_slice", F.lit(0))
         for bit in reversed(range(_CUT_BITS)):
             beyond = F.get("_cuts", found + 2**bit - 1) < F.struct(*self.order)
             rows = rows.withColumn("_slice", F.when(beyond, found + 2**bit).otherwise(found))
@@ -151,7 +150,7 @@ class SlicedWindow:
             return rows.withColumns(whole)
         ordinary = rows.join(F.broadcast(self.cuts), list(self.keys), "left_anti").withColumns(whole)
         slice_keys = [*self.keys, "_slice"]
-        sliced = materialize(self._with_slice(rows).where(F.col("_slice").isNotNull()))
+        sliced = materialize(self._with_slice(rows))
         summaries = sliced.groupBy(*slice_keys).agg(
             *[scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()]
         )
