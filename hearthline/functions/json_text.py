@@ -57,7 +57,7 @@ def plain_number(value: Column, text: Column) -> Column:
 
     Spark writes decimals from ten million up like ``1.25E7``. A string of that form stays as it is.
     """
-    is_number = value.like("%.%E%") & value.rlike(r"\A-?\d\.\d+E\d+\z")
+    is_number = value.contains("E") & value.rlike(r"\A-?\d\.\d+E\d+\z")
     is_quoted = F.regexp_like(text, F.format_string(r"""["']\Q%s\E["']""", value))
     digits = F.regexp_replace(value.try_cast("decimal(38, 10)").cast("string"), r"(?<=\d)0+\z", "")
     return F.coalesce(F.when(is_number & ~is_quoted, digits), value)

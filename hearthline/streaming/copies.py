@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.times import DAY_S, period_number
 from hearthline.operators.messages import id_bit
 from hearthline.operators.rows import cached
+from hearthline.sources.folders import side_by_side
 from hearthline.streaming.live_table import LiveTable, MergedTable
 from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
 
@@ -50,9 +51,12 @@ def run_without_copies(
             days = rows.agg(F.collect_set("_day")).first()[0]
             known = seen.before(batch_id, F.col("_day").isin(days))
             new = rows.join(known, _WORD, "left").fillna({"_seen": 0}).where(F.col("_seen").bitwiseAND(bit) == 0)
-            with cached(new):
-                seen.write(new.groupBy(*_WORD).agg(F.bit_or(F.col("_seen").bitwiseOR(bit)).alias("_seen")), batch_id)
-                apply_batch(new.select(*batch.columns), batch_id)
+            words = new.groupBy(*_WORD).agg(F.bit_or(F.col("_seen").bitwiseOR(bit)).alias("_seen"))
+            side_by_side(
+                batch.sparkSession,
+                lambda: seen.write(words, batch_id),
+                lambda: apply_batch(new.select(*batch.columns), batch_id),
+            )
 
     run_stream(stream, apply_to_new_rows, Position(spark, f"{folder}/position"), until)
 

@@ -21,10 +21,13 @@ class LiveTable:
         self.keys = list(keys)
         self._rows = KeyedTable(spark, path, f"{schema}, batch_id bigint", keys, ["batch_id"])
 
-    def write(self, changed: DataFrame, batch_id: int) -> None:
-        """Upsert the rows that a batch changed, one per key."""
+    def _check_position(self, batch_id: int) -> None:
         if batch_id == 0 and not self._rows.log().where("batch_id > 0").isEmpty():
             raise _lost_position(self._rows.path)
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Upsert the rows that a batch changed, one per key."""
+        self._check_position(batch_id)
         if self._rows.needs_compaction():
             self._rows.compact(settled=F.col("batch_id") < batch_id)
         self._rows.append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
@@ -34,6 +37,7 @@ class LiveTable:
 
     def before(self, batch_id: int, wanted: Column) -> DataFrame:
         """The ``wanted`` keys as a batch found them, even if that batch has run before. The scan skips the others."""
+        self._check_position(batch_id)
         log = self._rows.log().where((F.col("batch_id") < batch_id) & wanted)
         return last_per_key(log, self.keys, ["batch_id"]).drop("batch_id")
 
