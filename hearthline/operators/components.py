@@ -7,7 +7,6 @@ execution can split the partition of a node with very many.
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,14 +58,15 @@ def _finish(edges: DataFrame) -> DataFrame:
     return edges.coalesce(1).mapInArrow(union_find, f"node {node_type}, leader {node_type}")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For every ``node`` of the edges (``a``, ``b``), texts or longs, one ``leader`` shared by its component."""
+def connected_components(edges: DataFrame, is_contracted: bool = False) -> DataFrame:
+    """For every ``node`` of the edges (``a``, ``b``), texts or longs, one ``leader`` shared by its component.
+
+    A graph that the caller's tasks have already contracted may be small enough to need no further step.
+    """
     edges, steps = materialize(edges), []
-    for seed in count():
-        steps.append(materialize(_leaders(edges, seed)))
+    while not (steps or is_contracted) or edges.count() > FINISH_EDGES.get(edges.sparkSession):
+        steps.append(materialize(_leaders(edges, seed=len(steps))))
         edges = materialize(_contract(edges, steps[-1]))
-        if edges.count() <= FINISH_EDGES.get(edges.sparkSession):
-            break
     leaders = _finish(edges)
     for step in reversed(steps):
         leaders = _relabel(step, "leader", leaders)
