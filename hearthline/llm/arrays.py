@@ -39,7 +39,7 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, end to end, and the offsets of each text in them. Null is empty."""
-    texts = texts.fill_null("").cast(pa.large_binary())
+    texts = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.alignment import MATCH, align
 from hearthline.llm.arrays import GOLDEN, list_array, text_batches
-from hearthline.llm.documents import document_key
+from hearthline.llm.documents import document_key, use_small_batches
 from hearthline.llm.words import WHITE_SPACE_AND_PUNCTUATION, Hashes, ngram_hashes, word_hashes
 from hearthline.operators.joins import join_groups, lookup_side
 from hearthline.sources.folders import materialize
@@ -144,6 +144,7 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The best alignment of each item in each distinct text that leaks it, with the text's number of ``rows``."""
+    use_small_batches(docs)
     n = rules.seed_words
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("text"))
     items = materialize(_with_words_and_grams(items, n).drop("positions"))

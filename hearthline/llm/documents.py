@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.joins import lookup_side
-from hearthline.sources.folders import materialize
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def document_key() -> Column:
@@ -23,17 +22,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def labelled_sample(labelled: DataFrame, max_rows: int, balanced: bool) -> DataFrame:
-    """At most ``max_rows`` distinct pairs of ``text`` and ``label``, saved, and the same in every run.
+def use_small_batches(texts: DataFrame) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size itself.
 
-    ``priority`` orders them at random. If ``balanced``, labels take turns in that order and share the rows
-    equally, as far as they have enough; otherwise they keep their proportions.
+    Spark's default suits narrow rows. With texts it fills several buffers of that size per core, outside the heap,
+    and workers hold on to them. The setting has to outlast the call, because results are computed later.
     """
-    digest = F.xxhash64("text", "label")
-    rows = labelled.select("text", "label", (F.col("label") if balanced else F.lit(0)).alias("stratum"))
-    sizes = lookup_side(rows.groupBy("stratum").agg(F.approx_count_distinct(digest).alias("texts")))
-    expected_rank = (digest / 2.0**64 + 0.5) * F.col("texts")
-    drawn = rows.join(sizes, "stratum").select("text", "label", expected_rank.alias("priority"))
-    drawn = materialize(drawn.where(F.col("priority") <= max_rows / max(sizes.count(), 1)).distinct())
-    last = drawn.select("priority").orderBy("priority").limit(max_rows).agg(F.max("priority")).first()[0]
-    return drawn.where(F.col("priority") <= F.lit(last))
+    if texts.sparkSession.conf.get(_BATCH_BYTES_KEY, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES_KEY, 4 << 20)

@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.arrays import byte_balanced, list_array, text_batches
-from hearthline.llm.documents import labelled_sample, unused_name
+from hearthline.llm.arrays import byte_balanced, list_array
+from hearthline.llm.documents import unused_name, use_small_batches
+from hearthline.operators.joins import lookup_side
+from hearthline.sources.folders import materialize
 
 UNDETERMINED = "und"
 
@@ -63,6 +65,20 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
+def _balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct pairs of ``text`` and ``label``, saved, and the same in every run.
+
+    Labels share the rows equally, as far as they have enough, and take turns in the random order of ``priority``.
+    """
+    digest = F.xxhash64("text", "label")
+    sizes = lookup_side(labelled.groupBy("label").agg(F.approx_count_distinct(digest).alias("texts")))
+    expected_rank = (digest / 2.0**64 + 0.5) * F.col("texts")
+    drawn = labelled.join(sizes, "label").select("text", "label", expected_rank.alias("priority"))
+    drawn = materialize(drawn.where(F.col("priority") <= max_rows / max(sizes.count(), 1)).distinct())
+    last = drawn.select("priority").orderBy("priority").limit(max_rows).agg(F.max("priority")).first()[0]
+    return drawn.where(F.col("priority") <= F.lit(last))
+
+
 def _with_excerpt(text: str) -> tuple[str, str]:
     """A training text and a few consecutive words of it, which teach the model what short texts look like."""
     words, draw = text.split(), zlib.crc32(text.encode())
@@ -70,45 +86,41 @@ def _with_excerpt(text: str) -> tuple[str, str]:
     return text, " ".join(words[start : start + 1 + draw % _EXCERPT_WORDS])
 
 
-def _training_examples(sample: DataFrame, spectrum: Spectrum) -> DataFrame:
-    """Each text and its excerpt as packed presence bits, whose size does not depend on the text's."""
+def _landmark_bits(texts: DataFrame, spectrum: Spectrum) -> np.ndarray:
+    """The packed presence bits of a few texts and of their excerpts, whose size does not depend on the texts'."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, 1 << 16):
-            pairs = (spectrum.presence(_with_excerpt(text)) for text in batch["text"].to_pylist())
-            bits = pa.array([np.packbits(row).tobytes() for pair in pairs for row in pair])
-            yield batch.drop_columns("text").take(np.arange(len(bits)) // 2).append_column("bits", bits)
-
-    return sample.mapInArrow(pack, "label string, priority double, bits binary")
-
+        for batch in batches:
+            pairs = (spectrum.presence(_with_excerpt(text.as_py())) for text in batch["text"])
+            yield pa.record_batch({"bits": [np.packbits(row).tobytes() for pair in pairs for row in pair]})
 
-def _unpack(bits: pa.Array) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(b"".join(bits.to_pylist()), np.uint8)).view(bool).reshape(len(bits), -1)
+    packed = sorted(row.bits for row in texts.select("text").mapInArrow(pack, "bits binary").collect())
+    return np.array([np.frombuffer(bits, np.uint8) for bits in packed])
 
 
-def _landmark_columns(bits: pa.Array) -> np.ndarray:
+def _landmark_columns(bits: np.ndarray) -> np.ndarray:
     """Presence vectors of length 1, as columns."""
-    landmarks = _unpack(bits).astype(np.float32)
+    landmarks = np.unpackbits(bits, axis=1).astype(np.float32)
     landmarks /= np.sqrt(landmarks.sum(axis=1, keepdims=True))
     return landmarks.T
 
 
-def _normal_equations(examples: DataFrame, landmark_bits: pa.Array, languages: Sequence[str]) -> np.ndarray:
-    """``K'[K Y]`` for the kernels ``K`` of the examples with the landmarks and their 0/1 language targets ``Y``."""
-    shared_bits = examples.sparkSession.sparkContext.broadcast(landmark_bits)
-    shape = len(landmark_bits), len(landmark_bits) + len(languages)
+def _normal_equations(sample: DataFrame, bits: np.ndarray, languages: Sequence[str], spectrum: Spectrum) -> np.ndarray:
+    """``K'[K Y]`` for the kernels ``K`` of texts and excerpts with the landmarks, and their 0/1 targets ``Y``."""
+    shape = len(bits), len(bits) + len(languages)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        landmarks, sums = _landmark_columns(shared_bits.value), np.zeros(shape)
+        landmarks, sums = _landmark_columns(bits), np.zeros(shape)
         for batch in batches:
-            for start in range(0, len(batch), 4 * _MATRIX_ROWS):
-                rows = batch.slice(start, 4 * _MATRIX_ROWS)
-                kernels = _normalised_product(_unpack(rows["bits"]), landmarks)
-                targets = np.array(rows["label"].to_pylist(), object)[:, None] == np.array(languages, object)
+            for start in range(0, len(batch), _MATRIX_ROWS // 2):
+                rows = batch.slice(start, _MATRIX_ROWS // 2).to_pylist()
+                present = spectrum.presence([text for row in rows for text in _with_excerpt(row["text"])])
+                kernels = _normalised_product(present, landmarks)
+                targets = np.repeat([[row["label"] == name for name in languages] for row in rows], 2, axis=0)
                 sums += kernels.T @ np.hstack((kernels, targets))
         yield pa.record_batch({"sums": list_array(sums.ravel(), np.array([0, sums.size]))})
 
-    cells = examples.mapInArrow(add_up, "sums array<double>").select(F.posexplode("sums").alias("cell", "value"))
+    cells = sample.mapInArrow(add_up, "sums array<double>").select(F.posexplode("sums").alias("cell", "value"))
     # Decimals add up to the same total in any order.
     totals = cells.groupBy("cell").agg(F.sum(F.col("value").cast("decimal(28,14)")).cast("double").alias("value"))
     return totals.toArrow().sort_by("cell")["value"].to_numpy().reshape(shape)
@@ -124,17 +136,15 @@ def fit_language_model(
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     labelled = labelled.select(F.make_valid_utf8("text").alias("text"), F.col("lang").alias("label"))
-    sample = labelled_sample(labelled, max_rows, balanced=True)
+    sample = _balanced_sample(labelled, max_rows)
     languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
     if not languages:
         return LanguageModel(spectrum, (), np.zeros((1 << spectrum.bits, 0), np.float32))
 
-    first_texts = sample.orderBy("priority").limit(max(landmarks // 2, 1))
-    landmark_bits = _training_examples(first_texts, spectrum).toArrow()["bits"].combine_chunks()
+    bits = _landmark_bits(sample.orderBy("priority").limit(max(landmarks // 2, 1)), spectrum)
     dealt = sample.repartition(max(max_rows // _TEXTS_PER_TASK, 1))
-    sums = _normal_equations(_training_examples(dealt, spectrum), landmark_bits, languages)
-    gram, moments = np.hsplit(sums, [len(landmark_bits)])
-    columns = _landmark_columns(landmark_bits)
+    gram, moments = np.hsplit(_normal_equations(dealt, bits, languages, spectrum), [len(bits)])
+    columns = _landmark_columns(bits)
     coefficients = np.linalg.lstsq(gram + ridge * (columns.T @ columns), moments, rcond=1e-9)[0]
     return LanguageModel(spectrum, languages, columns @ coefficients.astype(np.float32))
 
@@ -152,7 +162,9 @@ def _classify(texts: Sequence[str | None], model: LanguageModel) -> pa.StructArr
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
 
-def _prediction(model: LanguageModel) -> Column:
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    use_small_batches(docs)
+
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         slices = byte_balanced(texts, 1 << 20)
@@ -169,7 +181,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the language that sorts first. Each row gives one row, and columns of these two names are replaced.
     """
     found = unused_name(docs, "found")
-    predicted = docs.withColumn(found, _prediction(model))
+    predicted = docs.withColumn(found, _prediction(docs, model))
     return predicted.withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")}).drop(found)
 
 
@@ -179,4 +191,4 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     Texts that are null or have no letter always go. A model that knows no language rejects no others.
     """
     readable = docs.where(_has_letter())
-    return readable.where(_prediction(model)["score"] >= min_score) if model.languages else readable
+    return readable.where(_prediction(docs, model)["score"] >= min_score) if model.languages else readable

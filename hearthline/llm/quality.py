@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.arrays import byte_balanced, list_array, text_batches, utf8_bytes
-from hearthline.llm.documents import document_key, labelled_sample
+from hearthline.llm.documents import document_key, use_small_batches
 from hearthline.llm.words import ngram_hashes, word_hashes
 from hearthline.operators.joins import join_groups
 from hearthline.sources.folders import materialize
@@ -83,18 +83,19 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, r
     """Learn from the texts of at most ``max_rows`` documents that ``labels`` gives a ``quality`` of 0 or 1.
 
     Labels without an id or a value, and documents without words, teach nothing. An id with several labels has
-    their majority, and none on a tie. With nothing to learn from, every text is evidence of neither kind.
+    their majority, and none on a tie; of several texts the one that sorts first is used. With nothing to learn from,
+    every text is evidence of neither kind.
     """
     votes = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("vote"))
     known = votes.where("vote <> 0.5").join(docs.select("doc_id").distinct(), "doc_id")
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")
-    labelled = labelled.where(F.col("text").rlike(r"\S")).select("text", (F.col("vote") > 0.5).alias("label"))
-    sample = labelled_sample(labelled, max_rows, balanced=False)
-    table = sample.mapInArrow(_feature_batches, "label boolean, priority double, features array<float>").toArrow()
+    texts = labelled.where(F.col("text").rlike(r"\S")).groupBy("doc_id", "vote").agg(F.min("text").alias("text"))
+    sample = texts.select("text", (F.col("vote") > 0.5).alias("label"), document_key().alias("key"))
+    table = sample.mapInArrow(_feature_batches, "label boolean, key long, features array<float>").toArrow()
     if not len(table):
         return TextModel(np.zeros(_N_FEATURES), 0.0, 0.0)
-    table = table.sort_by("priority")
+    table = table.sort_by("key")
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
     return _fit_logistic(features.astype(float), table["label"].to_numpy().astype(float), ridge)
 
@@ -178,6 +179,7 @@ def score_quality(docs: DataFrame, model: TextModel, host: Column, path: Column,
     ``pool_evidence``, which also says how null sites are treated. A text that is null or has no words scores 0.
     Each row gives one row and counts once toward its site. For web pages, ``url_site`` gives host and path.
     """
+    use_small_batches(docs)
     sites = host.cast("string").alias("host"), path.cast("string").alias("path")
     evidence = docs.select("doc_id", document_key().alias("key"), *sites, _text_logit(model).alias("logit"))
     return pool_evidence(evidence, model.prior_logit).select(

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.arrays import ranges, run_offsets, scramble, text_batches, utf8_bytes
-from hearthline.llm.documents import document_key
+from hearthline.llm.documents import document_key, use_small_batches
 from hearthline.llm.words import Hashes, ngram_hashes, word_hashes
 from hearthline.session import SLICE_ROWS, shuffle_partitions
 
 _TOKEN_FIELDS = "frequency long, token long, weight int"
 
 _TEXT_BYTES_PER_BUCKET = 12 << 20
-_POSTINGS_PER_CHUNK = 1 << 21
+_POSTINGS_PER_CHUNK = 1 << 18
 # How often a shingle with a list of SLICE_ROWS documents is expected in the sample that looks for such shingles.
 _SAMPLE_HITS = 16
 _MAX_HOT_SHINGLES = 200_000
@@ -102,15 +102,18 @@ def _postings(texts: DataFrame, words: int, hot: HotShingles, n_buckets: int) ->
     return texts.select("key", "text").mapInArrow(pack, "bucket int, shingles binary, keys binary")
 
 
+def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([utf8_bytes(chunk)[0] for chunk in packed.chunks]).view(np.int64)
+
+
 def _shared_tokens(bucket: pa.Table) -> pa.Table:
     """The postings of a bucket's lists of several rows. A list's token is a hash of its documents."""
-    shingles, keys = (utf8_bytes(bucket[name].combine_chunks())[0].view(np.int64) for name in ("shingles", "keys"))
+    shingles = _unpacked(bucket["shingles"])
     order = np.argsort(shingles)
-    offsets = run_offsets(shingles[order])
-    lengths = np.diff(offsets)
-    starts, lengths = offsets[:-1][lengths > 1], lengths[lengths > 1]
-    keys = keys[order[ranges(starts, lengths)]]
-    starts = np.cumsum(lengths) - lengths
+    equals_next = np.diff(shingles[order]) == 0
+    shared = order[np.append(equals_next, False) | np.append(False, equals_next)]
+    offsets, keys = run_offsets(shingles[shared]), _unpacked(bucket["keys"])[shared]
+    starts, lengths = offsets[:-1], np.diff(offsets)
     list_hashes = np.add.reduceat(scramble(keys.view(np.uint64)), starts).view(np.int64)
     tokens, first, weights = np.unique(list_hashes, return_index=True, return_counts=True)
     lengths = lengths[first]
@@ -123,6 +126,7 @@ def _shared_tokens(bucket: pa.Table) -> pa.Table:
 
 def shared_token_sets(docs: DataFrame, words: int) -> DataFrame:
     """For each row its ``doc_id``, ``key``, ``n_shingles`` and ``tokens``, the rarest first."""
+    use_small_batches(docs)
     texts = docs.select("doc_id", document_key().alias("key"), "text")
     hot = _find_hot_shingles(texts, words)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
