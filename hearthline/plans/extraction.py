@@ -103,8 +103,9 @@ class Extraction:
     def records(self) -> DataFrame:
         """The records of the last revision of every run."""
         trace = self.spark.read.parquet(f"{self.folder}/trace", recursiveFileLookup=True)
-        current = trace.join(self.done_runs(), ["run_id", "revision"], "left_semi")
-        return listing_records(current).drop("extras", "fate")
+        if len(children(self.spark, f"{self.folder}/trace")) > 1:
+            trace = trace.join(self.done_runs(), ["run_id", "revision"], "left_semi")
+        return listing_records(trace).drop("extras", "fate")
 
     def run(self, crawl: Crawl, only: Column | None = None) -> None:
         """Extract the runs that are new or whose input has grown; given ``only``, just those that satisfy it."""

@@ -13,7 +13,7 @@ _SNAPSHOT_DDL = f"run_id bigint, snapshot_name string, listings array<struct<{li
 
 
 def save_snapshots(runs: DataFrame, records: DataFrame, folder: str, save: int | None = None) -> None:
-    """Write the snapshot of every finished run as a line of a file in ``folder/save=N/finished_on=DATE``.
+    """Write the snapshot of every finished run as a line of a file in ``folder/save=N/month=DATE``.
 
     Runs share files, so the number of files follows the bytes and the calendar rather than the runs. A run without
     records gets an empty array; the records of any run come from its few planned pages, so a line is small. Each
@@ -26,10 +26,11 @@ def save_snapshots(runs: DataFrame, records: DataFrame, folder: str, save: int |
     finished, time = runs.dropna(subset="finished_at").join(arrays, "run_id", "left"), F.col("finished_at")
     members = "run_id", snapshot_name(time), F.concat_ws(",", "texts")
     line = F.format_string('{"run_id":%s,"snapshot_name":"%s","listings":[%s]}', *members)
-    lines = finished.select(line.alias("value"), utc_day(time).alias("finished_on")).hint("rebalance", "finished_on")
+    month = F.trunc(utc_day(time), "month").alias("month")
+    lines = finished.select(line.alias("value"), month).hint("rebalance", "month")
     if save is None:
         save = max((int(name.removeprefix("save=")) for name in children(spark, folder)), default=-1) + 1
-    create_once(spark, f"{folder}/save={save}", lines.write.partitionBy("finished_on").text)
+    create_once(spark, f"{folder}/save={save}", lines.write.partitionBy("month").text)
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
