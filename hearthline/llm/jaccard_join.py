@@ -30,7 +30,7 @@ from hearthline.session import Threshold
 from hearthline.sources.folders import materialize
 
 # The profiles in one block of a cell. A profile with many tokens counts as several.
-BLOCK_PROFILES = Threshold("spark.hearthline.blockProfiles", 512)
+BLOCK_PROFILES = Threshold("spark.hearthline.blockProfiles", 128)
 _TOKENS_PER_PROFILE = 1_000
 
 
@@ -93,7 +93,7 @@ def _all_tiles(seats: DataFrame) -> DataFrame:
     settled_block = F.col("open_blocks") + F.pmod(draw, "settled_blocks")
     seats = seats.withColumn("block", F.when(F.col("is_settled"), settled_block).otherwise(F.pmod(draw, "open_blocks")))
     partners = F.col("open_blocks") + F.when(F.col("is_settled"), 0).otherwise(F.col("settled_blocks"))
-    met = seats.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    met = seats.where("open_blocks > 0").withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     return met.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 
@@ -133,9 +133,8 @@ def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
 
 def _search(tiles: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """For each linked profile of each tile, its ``leader`` there and the number of rows that it ``links`` to."""
-    places = F.struct("cell", "low", "high", "block", "earlier_cells")
     contents = profiles.select("profile", "n_shingles", "rows", "tokens.token", "tokens.weight")
-    filled = tiles.select("profile", places.alias("place")).join(contents, "profile").select("place.*", *contents.columns)
+    filled = tiles.select("profile", "cell", "low", "high", "block", "earlier_cells").join(contents, "profile")
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, percent)
@@ -147,7 +146,7 @@ def _search(tiles: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
 def _families(found: DataFrame) -> DataFrame:
     """The ``family`` of every linked profile: one number for its whole connected component."""
     edges = found.where("profile <> leader").select(F.col("profile").alias("a"), F.col("leader").alias("b"))
-    return connected_components(edges).select(F.col("node").alias("profile"), F.col("leader").alias("family"))
+    return connected_components(edges, is_contracted=True).toDF("profile", "family")
 
 
 def _families_with_links(profiles: DataFrame, percent: int) -> DataFrame:
@@ -216,13 +215,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Null ids sort last, and hashes of the contents decide between rows of one id. Rows without words all stay.
     """
     linked = _join(docs, similarity, count_links=False).where(F.col("first").isNotNull())
-    verdicts = linked.groupBy("key", (F.col("key") == F.col("first.key")).alias("stays")).count()
-    verdicts = materialize(verdicts.where("count > 1 OR NOT stays"))
+    fates = linked.groupBy("key", (F.col("key") == F.col("first.key")).alias("stays")).count()
+    fates = materialize(fates.where("count > 1 OR NOT stays"))
     # The partition only spreads the repeats of one row over tasks; no result depends on it.
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"), F.spark_partition_id().alias("part"))
-    rows = join_groups(rows, verdicts, ["key"], "count", "part", "left")
+    rows = join_groups(rows, fates, ["key"], "count", "part", "left")
     kept = rows.where(F.col("stays").isNull()).select("row")
-    if verdicts.where("stays").count():
+    if fates.where("stays").count():
         one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
         kept = kept.union(rows.where("stays").groupBy("key").agg(one).select("row"))
     return kept.select("row.*")

@@ -11,13 +11,13 @@ from hearthline.llm import jaccard_join
 from hearthline.llm.arrays import offsets_of
 from hearthline.llm.divide_skip import InvertedIndex
 from hearthline.llm.jaccard_join import BLOCK_PROFILES, Similarity, drop_near_duplicates, jaccard_components
-from hearthline.session import BROADCAST_ROWS, SLICE_ROWS
+from hearthline.session import BROADCAST_ROWS, FINISH_EDGES, SLICE_ROWS
 from tests import support
 from tests.llm.support import assert_clashing_columns_kept, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 TOKEN_SETS = st.sets(st.integers(0, 9))
-EVERYTHING_IS_LARGE = {BLOCK_PROFILES.key: 8, SLICE_ROWS.key: 40, BROADCAST_ROWS.key: 0}
+EVERYTHING_IS_LARGE = {BLOCK_PROFILES.key: 8, SLICE_ROWS.key: 40, BROADCAST_ROWS.key: 0, FINISH_EDGES.key: 20}
 
 
 @settings(deadline=None, max_examples=300)
