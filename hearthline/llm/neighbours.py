@@ -34,8 +34,8 @@ class Tuning(NamedTuple):
     The projections, slot width and probes are the cheapest with which the trial queries reach ``recall``.
     """
 
-    tables: int = 6
-    recall: float = 0.96
+    tables: int = 3
+    recall: float = 0.98
     max_probes: int = 1_024
     sample_rows: int = 512
     trial_queries: int = 128
