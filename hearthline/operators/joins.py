@@ -28,12 +28,13 @@ def lookup_side(rows: DataFrame, at_most: int | None = None) -> DataFrame:
 def join_salted(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, row_id: str, how: str = "inner"
 ) -> DataFrame:
-    """Join each row to the one row of its group, dealing the largest groups out over many tasks.
+    """Join each row to the few rows of ``groups`` with its key, dealing the largest groups out over many tasks.
 
-    ``groups`` says in its column ``size`` how many rows each has. It is read twice, so it should be saved.
+    All these say in their column ``size`` how many rows the key has. They are read twice, so they should be saved.
     """
     slice_rows, keys = SLICE_ROWS.get(rows.sparkSession), list(keys)
-    hot = groups.where(F.col(size) > slice_rows).orderBy(F.desc(size), *keys).limit(_MAX_HOT_KEYS)
+    large = groups.where(F.col(size) > slice_rows).groupBy(*keys).agg(F.max(size).alias(size))
+    hot = large.orderBy(F.desc(size), *keys).limit(_MAX_HOT_KEYS)
     salts = F.broadcast(hot.select(*keys, F.least(F.ceil(F.col(size) / slice_rows), F.lit(_MAX_SALTS)).alias("_salt")))
     count = F.coalesce("_salt", F.lit(1))
     dealt = rows.join(salts, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), count))
