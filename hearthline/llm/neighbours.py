@@ -8,6 +8,7 @@ across tables. Of a group of identical vectors, only the few ids that can win a
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ TILE_ROWS = Threshold("spark.hearthline.tileRows", 8_192)
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _QUERIES_AT_ONCE = 256
+_QUERIES_PER_PRODUCT = 32
 
 
 class Tuning(NamedTuple):
@@ -95,29 +97,55 @@ def _probes(queries: DataFrame, family: HashFamily, n_cells: int) -> DataFrame:
     return queries.mapInArrow(probe, f"{queries.schema.toNullable().toDDL()}, buckets array<long>, cell long")
 
 
+def shortlists(vectors: np.ndarray, queries: np.ndarray, candidates: list[np.ndarray], count: int) -> list[np.ndarray]:
+    """Of each query's candidates, which are rows of ``vectors``, all that may be among its ``count`` nearest.
+
+    One matrix product gives the squared distances far faster than differences do, but it loses digits. So it only
+    rules out those candidates that lose by more than its rounding errors can explain.
+    """
+    is_used = np.zeros(len(vectors), bool)
+    is_used[np.concatenate(candidates)] = True
+    used, columns = vectors[is_used], np.cumsum(is_used) - 1
+    rounding, kept = 4 * (vectors.shape[1] + 2) * np.finfo(float).eps, []
+    with np.errstate(over="ignore", invalid="ignore"):
+        squares = np.einsum("ij,ij->i", used, used)
+        for query, products, own in zip(queries, queries @ used.T, candidates):
+            if len(own) > count:
+                both = squares[columns[own]] + query @ query
+                rough, error = both - 2 * products[columns[own]], rounding * both + np.finfo(float).tiny
+                own = own[~(rough - error > np.partition(rough + error, count - 1)[count - 1])]
+            kept.append(own)
+    return kept
+
+
+def _candidates(buckets: np.ndarray, ids: np.ndarray, query_id: int, wanted: np.ndarray) -> np.ndarray:
+    starts, ends = (np.searchsorted(buckets, wanted, side) for side in ("left", "right"))
+    rows = ranges(starts, ends - starts)
+    return rows[ids[rows] != query_id]
+
+
+def _nearest_ids(entries: pa.Table, probes: pa.Table, k: int) -> Iterator[tuple[int, int, float]]:
+    entries = entries.sort_by("bucket")
+    buckets, ids, vectors = entries["bucket"].to_numpy(), entries["vec_id"].to_numpy(), _matrix(entries["vector"])
+    # An id may be here once per table and vector, and this many entries are sure to have k different ids.
+    enough = 1 + int(np.sort(np.unique(ids, return_counts=True)[1])[::-1][: k - 1].sum())
+    for some in probes.combine_chunks().to_batches(_QUERIES_PER_PRODUCT):
+        query_ids, queries = some["query_id"].to_pylist(), _matrix(some["vector"])
+        visits = zip(query_ids, some["buckets"])
+        met = [_candidates(buckets, ids, query_id, wanted.values.to_numpy()) for query_id, wanted in visits]
+        for query_id, query, rows in zip(query_ids, queries, shortlists(vectors, queries, met, enough)):
+            distances = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
+            nearest = {}
+            for place in np.lexsort((ids[rows], distances))[:enough]:
+                nearest.setdefault(int(ids[rows[place]]), float(distances[place]))
+            yield from ((query_id, *pair) for pair in islice(nearest.items(), k))
+
+
 def _rank_tile(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     """For each query, the ``k`` nearest ids in the buckets that it probes."""
-    found = {"query_id": [], "vec_id": [], "score": []}
-    if len(entries) and len(probes):
-        entries = entries.sort_by("bucket")
-        buckets, ids, vectors = entries["bucket"].to_numpy(), entries["vec_id"].to_numpy(), _matrix(entries["vector"])
-        query_ids, queries = probes["query_id"].to_pylist(), _matrix(probes["vector"])
-        for query_id, query, wanted in zip(query_ids, queries, probes["buckets"]):
-            starts, ends = (np.searchsorted(buckets, wanted.values.to_numpy(), side) for side in ("left", "right"))
-            candidates = ranges(starts, ends - starts)
-            candidates = candidates[ids[candidates] != query_id]
-            differences = vectors[candidates]
-            differences -= query
-            distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))
-            nearest = {}
-            for place in np.lexsort((ids[candidates], distances)):
-                nearest.setdefault(int(ids[candidates[place]]), float(distances[place]))
-                if len(nearest) == k:
-                    break
-            found["query_id"] += [query_id] * len(nearest)
-            found["vec_id"] += nearest.keys()
-            found["score"] += nearest.values()
-    return pa.table(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
+    found = _nearest_ids(entries, probes, k) if len(entries) and len(probes) else ()
+    fields = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+    return pa.Table.from_struct_array(pa.array(list(found), fields))
 
 
 def _nearest_in_tiles(entries: DataFrame, probes: DataFrame, k: int) -> DataFrame:

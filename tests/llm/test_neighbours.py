@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthline.llm.multiprobe import draw_family, perturbations, tune_family
-from hearthline.llm.neighbours import TILE_ROWS, exact_neighbours, nearest_neighbours
+from hearthline.llm.neighbours import TILE_ROWS, exact_neighbours, nearest_neighbours, shortlists
 from hearthline.llm.queries import embedding_neighbours
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, rows_of, settings
@@ -68,6 +68,22 @@ def test_on_clustered_vectors_the_index_visits_few_rows():
     assert np.mean([np.isin(buckets, probes).any(axis=1).mean() for probes in family.probe_sequence(queries)]) < 0.05
 
 
+@pytest.mark.parametrize(("centre", "spread"), [(0, 1), (1e7, 1), (1, 1e-9), (0, 1e-160), (1e160, 1e150)])
+def test_a_shortlist_loses_no_neighbour_to_rounding(centre, spread):
+    matrix = centre + spread * clustered(300)
+    for query, kept in zip(matrix, shortlists(matrix, matrix[:20], [np.arange(100, 300)] * 20, 10)):
+        distances = np.square(matrix[100:] - query).sum(axis=1)
+        assert set(100 + np.flatnonzero(distances <= np.sort(distances)[9])) <= set(kept)
+        assert len(kept) == 10 or (centre, spread) != (0, 1)
+
+
+def test_an_id_with_many_near_vectors_takes_one_rank(spark):
+    crowd = [(1, [1.0, step / 100]) for step in range(1, 30)]
+    rows = vectors_of(spark, [(0, [1.0, 0.0]), *crowd, *[(vec_id, [1.0, vec_id]) for vec_id in range(2, 40)]])
+    found = exact_neighbours(rows, rows.where("vec_id = 0"), k=3).orderBy("rank").select("vec_id", "score")
+    assert found.collect() == [(1, 0.01), (2, 2.0), (3, 3.0)]
+
+
 def test_recall_on_the_sample_embeddings(spark, large_sample_dir):
     table = pq.read_table(f"{large_sample_dir}/embeddings.parquet").to_pydict()
     vectors = dict(zip(table["vec_id"], table["embedding"]))
