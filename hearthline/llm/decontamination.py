@@ -4,7 +4,11 @@ The seeds of an item are its rare word n-grams. A first scan measures rarity ove
 of different contexts that an n-gram occurs in: a stock phrase has many, whereas a leaked item has few however often
 it was copied. A second scan keeps the texts with a seed. Seeds join their passages to items, and Smith-Waterman
 alignment scores each such passage. Both scans go through a Bloom filter of bounded size, so only texts with a seed
-are shuffled, each distinct text once, and the benchmark may be a table of any size.
+are shuffled, each distinct text once, and the benchmark may be a table of any size. The first scan also counts
+each n-gram's occurrences, by which the joins of much-copied seeds and items are salted.
+
+On both sides an n-gram may skip a word in its middle. A seed thus survives one replaced, added or dropped word, so
+even a copy with every third word edited is aligned, yet seeds stay as selective as their number of words makes them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +23,7 @@ from hearthline.llm.alignment import MATCH, align
 from hearthline.llm.arrays import GOLDEN, list_array, text_batches
 from hearthline.llm.documents import document_key, use_small_batches
 from hearthline.llm.words import WHITE_SPACE_AND_PUNCTUATION, Hashes, ngram_hashes, word_hashes
-from hearthline.operators.joins import join_groups, lookup_side
+from hearthline.operators.joins import join_groups, join_salted
 from hearthline.sources.folders import materialize
 
 # An n-gram sets one bit of its filter word for each of these shifts of its hash.
@@ -59,6 +63,15 @@ class SeedFilter(NamedTuple):
         return likely
 
 
+class Grams(NamedTuple):
+    """N-grams in the order of a batch's words, with their ``texts`` and the words where they start and end."""
+
+    hashes: np.ndarray
+    texts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
 def _seed_filter(seeds: DataFrame, count: int) -> SeedFilter:
     size = min(1 << (8 * count).bit_length(), _MAX_FILTER_WORDS)
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(gram, {shift}) & 63))" for shift in _BIT_SHIFTS))
@@ -68,10 +81,25 @@ def _seed_filter(seeds: DataFrame, count: int) -> SeedFilter:
     return SeedFilter(words)
 
 
-def _tokenised(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[tuple[pa.RecordBatch, Hashes, Hashes]]:
+def _find_grams(words: Hashes, n: int, wanted: SeedFilter | None) -> Grams:
+    found = []
+    for gap in (0, 1):
+        grams = ngram_hashes(words, n, gap=gap)
+        hits = wanted.hits(grams.values) if wanted else np.arange(len(grams.values))
+        texts = np.searchsorted(grams.offsets, hits, side="right") - 1
+        starts = hits - grams.offsets[texts] + words.offsets[texts]
+        found.append(Grams(grams.values[hits].view(np.int64), texts, starts, starts + n + gap))
+    both = Grams(*map(np.concatenate, zip(*found)))
+    order = np.argsort(both.starts, kind="stable")
+    return Grams(*(column[order] for column in both))
+
+
+def _tokenised(
+    batches: Iterable[pa.RecordBatch], n: int, wanted: SeedFilter | None
+) -> Iterator[tuple[pa.RecordBatch, Hashes, Grams]]:
     for batch in text_batches(batches, 1 << 18):
         words = word_hashes(batch["text"], WHITE_SPACE_AND_PUNCTUATION)
-        yield batch.drop_columns("text"), words, ngram_hashes(words, n)
+        yield batch.drop_columns("text"), words, _find_grams(words, n, wanted)
 
 
 def _with_words_and_grams(texts: DataFrame, n: int, seeds: SeedFilter | None = None) -> DataFrame:
@@ -81,12 +109,10 @@ def _with_words_and_grams(texts: DataFrame, n: int, seeds: SeedFilter | None = N
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words, grams in _tokenised(batches, n):
-            hits = seeds.hits(grams.values) if seeds else np.arange(len(grams.values))
-            offsets = np.searchsorted(hits, grams.offsets)
-            positions = hits - np.repeat(grams.offsets[:-1], np.diff(offsets))
+        for batch, words, grams in _tokenised(batches, n, seeds):
+            offsets, positions = np.searchsorted(grams.starts, words.offsets), grams.starts - words.offsets[grams.texts]
             batch = batch.append_column("words", list_array(words.values.view(np.int64), words.offsets))
-            batch = batch.append_column("grams", list_array(grams.values[hits].view(np.int64), offsets))
+            batch = batch.append_column("grams", list_array(grams.hashes, offsets))
             yield batch.append_column("positions", list_array(positions, offsets)).filter(np.diff(offsets) > 0)
 
     added = "words array<long>, grams array<long>, positions array<long>"
@@ -94,23 +120,20 @@ def _with_words_and_grams(texts: DataFrame, n: int, seeds: SeedFilter | None = N
 
 
 def _count_contexts(docs: DataFrame, n: int, wanted: SeedFilter) -> DataFrame:
-    """For each wanted ``gram`` of the corpus, the number of different pairs of words around it."""
+    """For each wanted ``gram`` of the corpus, its ``hits`` and the number of different pairs of words around it."""
 
     def list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, grams in _tokenised(batches, n):
-            hits = wanted.hits(grams.values)
-            texts = np.searchsorted(grams.offsets, hits, side="right") - 1
-            first = hits - grams.offsets[texts] + words.offsets[texts]
-            before = words.values[first - 1] * (first > words.offsets[texts])
-            after = words.values.take(first + n, mode="clip") * (first + n < words.offsets[texts + 1])
-            contexts = before * GOLDEN + after
-            yield pa.record_batch({"gram": grams.values[hits].view(np.int64), "context": contexts.view(np.int64)})
+        for _, words, grams in _tokenised(batches, n, wanted):
+            before = words.values[grams.starts - 1] * (grams.starts > words.offsets[grams.texts])
+            after = words.values.take(grams.ends, mode="clip") * (grams.ends < words.offsets[grams.texts + 1])
+            yield pa.record_batch({"gram": grams.hashes, "context": (before * GOLDEN + after).view(np.int64)})
 
     occurrences = docs.select("text").mapInArrow(list_contexts, "gram long, context long")
-    return occurrences.groupBy("gram").agg(F.count_distinct("context").alias("contexts"))
+    return occurrences.groupBy("gram").agg(F.count_distinct("context").alias("contexts"), F.count("*").alias("hits"))
 
 
 def _rare_seeds(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The seeds of all items, less those that the corpus does not have."""
     grams = items.select("item", F.size("words").alias("item_words"), F.posexplode("grams").alias("offset", "gram"))
     contexts = _count_contexts(docs, rules.seed_words, _seed_filter(grams, grams.count()))
     in_items = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
@@ -118,7 +141,7 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFram
     own = Window.partitionBy("item")
     limit = F.greatest(F.lit(rules.rare_uses), F.percentile("uses", 0.5).over(own) - 1, F.min("uses").over(own))
     counted = join_groups(grams, uses, ["gram"], "items", "item").withColumn("limit", limit)
-    return counted.where(F.col("uses") <= F.col("limit")).select(*grams.columns)
+    return counted.where(F.col("uses") <= F.col("limit")).select(*grams.columns, "hits").dropna(subset="hits")
 
 
 def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -127,7 +150,7 @@ def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
     length = F.col("item_words")
     start = F.floor((F.col("positions") - F.col("offset")) / length) * length - F.floor(length / 2)
     stretch = F.greatest(start, F.lit(0)).cast("int").alias("first_word"), (3 * length).alias("length")
-    stretches = hits.join(seeds, "gram").select("text_key", "item", *stretch).distinct()
+    stretches = join_groups(hits, seeds, ["gram"], "hits", "text_key").select("text_key", "item", *stretch).distinct()
     passage = F.slice("words", F.col("first_word") + 1, "length").alias("passage")
     return stretches.join(suspects, "text_key").select("text_key", "rows", "item", "first_word", passage)
 
@@ -149,13 +172,13 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> D
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("text"))
     items = materialize(_with_words_and_grams(items, n).drop("positions"))
     seeds = materialize(_rare_seeds(docs, items, rules))
-    n_seeds = seeds.count()
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    suspects = _with_words_and_grams(texts, n, _seed_filter(seeds, n_seeds))
+    suspects = _with_words_and_grams(texts, n, _seed_filter(seeds, seeds.count()))
     suspects = materialize(suspects.groupBy(*suspects.columns).agg(F.count("*").alias("rows")))
 
-    pairs = _passages(suspects, lookup_side(seeds, n_seeds)).join(items.drop("grams"), "item")
-    # Dealt out anew, so that the passages of a much-copied item are not aligned by one task.
+    seeded = materialize(items.drop("grams").join(seeds.groupBy("item").agg(F.sum("hits").alias("hits")), "item"))
+    pairs = join_salted(_passages(suspects, seeds), seeded, ["item"], "hits", "text_key").drop("hits")
+    # Dealt out anew, so that the many passages of one long text are not aligned by one task.
     pairs = pairs.withColumn("item_words", F.size("words")).repartition("text_key", "item", "first_word")
     schema = f"{pairs.drop('words', 'passage').schema.toNullable().toDDL()}, points long, start long, end long"
     evidence, length = F.col("points") / MATCH, F.col("item_words")

@@ -71,16 +71,19 @@ def word_hashes(texts: pa.Array, separators: str = WHITE_SPACE) -> Hashes:
     return Hashes(_hash_spans(data, starts, lasts - starts + 1), np.searchsorted(starts, offsets))
 
 
-def ngram_hashes(words: Hashes, n: int, whole_if_short: bool = False) -> Hashes:
-    """Every run of ``n`` words, in order. A text of fewer words has none, or itself as the only one."""
-    lengths = words.lengths
-    counts = np.maximum(lengths - n + 1, np.minimum(lengths, 1) if whole_if_short else 0)
+def ngram_hashes(words: Hashes, n: int, whole_if_short: bool = False, gap: int = 0) -> Hashes:
+    """Every run of ``n`` words, in order. A text of fewer words has none, or itself as the only one.
+
+    With a ``gap``, a run skips that many words in its middle, and has the hash that it would have without them.
+    """
+    lengths, span = words.lengths, n + gap
+    counts = np.maximum(lengths - span + 1, np.minimum(lengths, 1) if whole_if_short else 0)
     # Zeros after each text keep the run of a short text from reaching into the next.
-    starts = offsets_of(lengths + n - 1)
-    padded = np.zeros(starts[-1] + n, np.uint64)
+    starts = offsets_of(lengths + span - 1)
+    padded = np.zeros(starts[-1] + span, np.uint64)
     padded[ranges(starts[:-1], lengths)] = words.values
     grams = np.zeros(starts[-1], np.uint64)
-    for place in range(n):
+    for place in (*range(n // 2), *range(n // 2 + gap, span)):
         grams *= GOLDEN
         grams += padded[place : place + len(grams)]
     return Hashes(scramble(grams[ranges(starts[:-1], counts)]), offsets_of(counts))

@@ -105,6 +105,25 @@ def test_the_wording_that_many_items_share_is_no_seed(spark):
     assert sorted(found.select("doc_id", "n_items", "item_id").collect()) == [(0, 0, None), (1, 1, 8)]
 
 
+def test_a_copy_without_four_unedited_words_in_a_row_is_caught(spark, benchmark):
+    def every(nth, change):
+        return " ".join(change.format(word) if at % nth == 0 else word for at, word in enumerate(QUESTION.split(), 1))
+
+    copies = every(3, "other"), every(4, "other"), every(3, ""), every(4, ""), every(2, "{} more"), every(3, "{} more")
+    too_unlike = every(2, "other")
+    docs = documents(spark, [(doc_id, within(text, doc_id)) for doc_id, text in enumerate((too_unlike, *copies))])
+    found = dict(find_contamination(docs, benchmark).select("doc_id", "item_id").collect())
+    assert found == {0: None} | dict.fromkeys(range(1, 7), 3)
+
+
+def test_items_with_the_same_frequent_seeds_are_all_found_by_salted_joins(spark):
+    items = documents(spark, [(item, f"{QUESTION} no{item}") for item in range(3)])
+    docs = documents(spark, [(doc_id, within(QUESTION, doc_id, words=5)) for doc_id in range(60)])
+    with support.settings(spark, {BROADCAST_ROWS.key: 0, SLICE_ROWS.key: 20}):
+        found = rows_of(find_contamination(docs, items.withColumnRenamed("doc_id", "item_id")))
+    assert [row["n_items"] for row in found] == [3] * 60
+
+
 def test_empty_tables_leak_nothing(spark, benchmark):
     assert rows_of(find_contamination(documents(spark, []), benchmark)) == []
     assert drop_contaminated(documents(spark, LEAKS[:2]), benchmark.limit(0)).count() == 2
