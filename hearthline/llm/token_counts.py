@@ -6,6 +6,7 @@ long text from filling a worker's memory, and a batch has to encode each distinc
 
 import json
 import os
+import unicodedata
 from collections.abc import Callable, Iterator, Sized
 from pathlib import Path
 from typing import NamedTuple
@@ -21,9 +22,26 @@ from hearthline.llm.arrays import byte_balanced, offsets_of, utf8_bytes
 _BATCH_BYTES = 16 << 20
 _ENCODER_CALL_BYTES = 64 << 10
 
-# The first UTF-8 bytes of all characters that a tokenizer may take for white space or remove.
-_IS_SPACE_LIKE = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3, 0xEF])
-_PROBE_WORDS = ("the", "Of", "don't", "'s", "7", "2024", "3.14", ".", "end.", "(x)", "--", "été", "ΟΔΟΣ", "漢字", "🙂")
+# Sentencepiece's sign for a space, and the replacement character, which some tokenizers remove.
+_SPACE_SIGNS = "\u2581\ufffd"
+_PROBE_WORDS = "the Of don't 's 7 2024 3.14 . end. (x) -- été ΟΔΟΣ 漢字 です。 “ở” 🙂".split()
+
+
+def _is_visible(character: str) -> bool:
+    """Whether no tokenizer takes the character for white space, normalises it to some, or removes it."""
+    forms = character + unicodedata.normalize("NFKC", character)
+    return not any(unicodedata.category(form)[0] in "CMZ" or form in _SPACE_SIGNS for form in forms)
+
+
+def _are_visible(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``_is_visible`` for the characters that start at these places of valid UTF-8."""
+    first = data[starts]
+    visible, wide = (first > 0x20) & (first < 0x7F), np.flatnonzero(first >= 0x80)
+    widths = 2 + (first[wide, None] >= 0xE0) + (first[wide, None] >= 0xF0)
+    encoded = data.take(starts[wide, None] + np.arange(4), mode="clip") * (np.arange(4) < widths)
+    distinct, which = np.unique(encoded.view(np.uint32).ravel(), return_inverse=True)
+    visible[wide] = np.array([_is_visible(character.decode()) for character in distinct.view("S4")], bool)[which]
+    return visible
 
 
 class Boundaries(NamedTuple):
@@ -44,7 +62,7 @@ class Boundaries(NamedTuple):
         previous_character = cuts - 1
         for _ in range(3):
             previous_character -= data[previous_character] & 0xC0 == 0x80
-        return cuts[~_IS_SPACE_LIKE[data[previous_character]] & ~_IS_SPACE_LIKE[data[cuts + 1]]]
+        return cuts[_are_visible(data, previous_character) & _are_visible(data, cuts + 1)]
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all texts in order, and the offsets of each text's pieces among them."""

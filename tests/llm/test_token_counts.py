@@ -45,6 +45,19 @@ def test_texts_are_cut_only_at_single_separators_between_visible_characters():
         assert pa.LargeListArray.from_arrays(offsets, pieces).to_pylist() == expected
 
 
+def test_japanese_lines_and_quoted_words_are_cut_too():
+    pieces, _ = Boundaries(b" \n").split(pa.array(["です。\nこれ “ở” \u3000 x \u309b y"]))
+    assert pieces.to_pylist() == ["です。", "\nこれ", " “ở” \u3000 x \u309b y"]
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_no_character_beside_a_cut_changes_a_count(name):
+    path, codes = path_of(name), [*range(0x3400), *range(0xFB00, 0x10000), *range(0x1F600, 0x1F610)]
+    texts = [f"a {chr(code)} b\n{chr(code)}\nc" for code in codes]
+    encoder = token_counts._ENCODERS[path.suffix](path.read_bytes())
+    assert token_counts._count(pa.array(texts), encoder, FILES[name]).tolist() == plain_counts(path, texts)
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_counts_are_those_of_encoding_each_text_whole(spark, name):
     path, chance = path_of(name), random.Random(0)
