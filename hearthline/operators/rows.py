@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.session import BROADCAST_ROWS
+
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add a struct's fields as new columns, and evaluate it once per row.
@@ -32,6 +34,22 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return last.select(*[name if name in keys else f"_last.{name}" for name in rows.columns])
 
 
+def with_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``last_per_key`` of a base with one row per key and its changes, without shuffling the unchanged rows.
+
+    Each changed key sets a bit of a bitmap, which has no more words than may be broadcast. Only base rows whose bit is
+    set meet the changes. The more keys have changed, the more others share a bit with one, which costs only time.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(max(BROADCAST_ROWS.get(base.sparkSession), 1)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    bitmap = changes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = base.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    is_untouched = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) == 0
+    contested = marked.where(~is_untouched).select(*base.columns).unionByName(changes)
+    return marked.where(is_untouched).select(*base.columns).unionByName(last_per_key(contested, keys, order))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the actions in a ``with`` block. Blocks lost with an executor are recomputed.

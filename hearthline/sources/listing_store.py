@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.operators.joins import lookup_side
-from hearthline.operators.rows import last_per_key
+from hearthline.operators.rows import last_per_key, with_changes
 from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, VALUE_COLUMNS, listing_ddl
 from hearthline.sources.folders import (
     NewFolders,
@@ -70,6 +70,17 @@ class MessageLog(KeyedTable):
     def log(self) -> DataFrame:
         return self._standing(super().log())
 
+    def read(self) -> DataFrame:
+        """The current rows. The base has each link once, so those without a change are only scanned."""
+        location = self.location()
+        parts = children(self.spark, location)
+        if "base" not in parts:
+            return super().read()
+        base, changes = (
+            self._standing(read_batches(self.spark, f"{location}/{part}", self.schema)) for part in ("base", "changes")
+        )
+        return with_changes(base, changes, self.keys, self.order) if "changes" in parts else base
+
     def upsert(self, rows: DataFrame, batch_name: str | None = None) -> None:
         super().upsert(self._standing(rows.select(*LISTING_COLUMNS, *MESSAGE_ORDER)), batch_name)
 
@@ -98,8 +109,8 @@ class CatalogStore:
     """The store as Parquet files below ``path``, which SQL users query by ``name``, a namespace and a table.
 
     That name is a view of each link's last row in the table ``NAME_log``; see ``KeyedTable``. A filter on ``link``
-    passes through the view to the files. The files alone are the truth, so a session with a new catalog finds all
-    rows again after ``ensure``.
+    passes through the view to the files; to scan all rows, ``read`` is cheaper. The files alone are the truth, so a
+    session with a new catalog finds all rows again after ``ensure``.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str = STORE_TABLE):
@@ -135,7 +146,7 @@ class CatalogStore:
         return f"{self.name}_{suffix}"
 
     def seed(self, listings: DataFrame) -> None:
-        """Load the rows of an earlier store. They have no message order, so any message replaces them."""
+        """Load the rows of an earlier store, one per link. They have no message order, so any message replaces them."""
         no_order = {name: F.lit(None).cast(kind) for name, kind in _ORDER_TYPES.items()}
         self.rows.seed(listings.select(*LISTING_COLUMNS).withColumns(no_order))
 
@@ -157,7 +168,7 @@ class CatalogStore:
         self.ensure()
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self.rows.read().select(*LISTING_COLUMNS)
 
 
 class AdoptedStore:

@@ -38,7 +38,7 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder)
     if "save" not in lines.columns:
         return no_rows(spark, _SNAPSHOT_DDL)
-    snapshots = with_fields(lines, F.from_json("value", _SNAPSHOT_DDL)).drop("value", "finished_on")
+    snapshots = with_fields(lines, F.from_json("value", _SNAPSHOT_DDL)).drop("value")
     return last_per_key(snapshots, ["run_id"], ["save"]).drop("save")
 
 

@@ -1,5 +1,6 @@
 """Which table the consumer writes to, and the jobs that repair, republish and archive a store."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from hearthline.operators.messages import accepted_deliveries, current_listings
 from hearthline.plans.store import stale_listing_archive, store_messages
 from hearthline.schemas import LISTING_COLUMNS, listing_ddl
+from hearthline.session import BROADCAST_ROWS
 from hearthline.sources.folders import unique_suffix
 from hearthline.sources.listing_store import STORE_TABLE, CassandraStore, CatalogStore, table_of_folder
 from hearthline.sources.tables import read_table
 from hearthline.streaming.consumer import listing_consumer, quarantine_redrive
 from tests.expected import expected_rows
 from tests.odd_rows import at, message
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, settings, write_tables
 
 
 def topic_of(folder, *listings):
@@ -78,6 +80,30 @@ def test_the_usual_name_shows_the_latest_trial_run(spark, tmp_path):
     assert (list(prices(first)), list(prices(spark.table(STORE_TABLE)))) == (["a"], ["b"])
 
 
+def shuffled_rows(frame):
+    """Compute a frame, and count the rows that its shuffles were given."""
+    frame.collect()
+    execution = frame._jdf.queryExecution()
+    report = frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([^)]+)\)", report)))
+
+
+# Two changes, their two words of the bitmap and one base row; with one word, also about two in 64 other base rows.
+@pytest.mark.parametrize(("bitmap_words", "most_shuffled"), [(BROADCAST_ROWS.default, 5), (1, 50)])
+def test_a_full_read_shuffles_little_but_the_changed_links(spark, tmp_path, bitmap_words, most_shuffled):
+    store = CatalogStore(spark, f"{tmp_path}/store", table_of_folder(spark, str(tmp_path)))
+    store.seed(spark.createDataFrame([{"link": str(link), "price": "old"} for link in range(900)], listing_ddl()))
+    store.ensure()
+    assert "Exchange" not in plan_of(store.read())
+    data = topic_of(tmp_path / "data", {"link": "7", "price": "changed"}, {"link": "x", "price": "new"})
+    store.upsert(accepted_deliveries(read_table(spark, data, "listing_messages")))
+    with settings(spark, {BROADCAST_ROWS.key: bitmap_words}):
+        current = store.read()
+    assert 0 < shuffled_rows(current) <= most_shuffled
+    assert prices(current) == dict.fromkeys(map(str, range(900)), "old") | {"7": "changed", "x": "new"}
+    assert_same_rows(rows_of(current), rows_of(spark.table(store.name)))
+
+
 def test_cassandra_gets_its_statements_and_one_timed_row_per_link(spark, tmp_path):
     statements, written = [], []
     store = CassandraStore(SimpleNamespace(sql=statements.append), "ring")
