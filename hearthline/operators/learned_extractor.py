@@ -3,7 +3,8 @@
 Every text piece of a block offers a few candidate values, each under a cue that says where it stood: after a
 label, before a word, behind certain tags, or as a certain text. Training counts how often a cue's value was the
 model's answer for an attribute. The extractor is the table of the reliable cues, so it knows no label or layout
-in advance, and follows a redesign once the model has answered some of the new pages.
+in advance, and follows a redesign once the model has answered some of the new pages. A text is not memorised where
+its tags give the same value as surely, so the table does not grow with every address.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from hearthline.operators.joins import lookup_side
 from hearthline.operators.pages import scan_detail_pages
 from hearthline.operators.rows import with_computed
 from hearthline.schemas import ATTRIBUTES
+from hearthline.sources.folders import materialize
 from hearthline.website import DEFAULT_SITE, Site
 
 MIN_CONFIDENCE = 0.5
@@ -28,14 +30,20 @@ def page_pieces(detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame
     return scanned.dropna(subset="block_texts").select("detail_id", "url", pieces.alias("pieces"))
 
 
-def _candidate(kind: str, context: Column, value: Column) -> Column:
-    """A value under the cue of its context, in which all numbers count as the same. No context gives no cue."""
-    cue = F.when(context.isNotNull(), F.xxhash64(F.lit(kind), F.regexp_replace(context, r"\d+", "9")))
-    return F.struct(cue.alias("cue"), value.alias("value"))
+def _cue(kind: str, context: Column) -> Column:
+    """The cue of a context, in which all numbers count as the same. No context gives no cue."""
+    return F.when(context.isNotNull(), F.xxhash64(F.lit(kind), F.regexp_replace(context, r"\d+", "9")))
+
+
+def _candidate(cue: Column, value: Column, layout: Column | None = None) -> Column:
+    return F.struct(cue.alias("cue"), value.alias("value"), F.lit(layout).cast("bigint").alias("layout"))
 
 
 def _candidates(pages: DataFrame) -> DataFrame:
-    """One row per candidate of each page: its ``cue``, its ``value`` and the ``place`` of its piece."""
+    """One row per candidate of each page: its ``cue``, its ``value`` and the ``place`` of its piece.
+
+    A value that is a whole piece also has its ``layout``, the cue of the tags that it stands behind.
+    """
     text, before, label = F.col("piece.text"), F.get("pieces", F.col("place") - 1), F.col("label")
     has_label = text.contains(":")
     labelling_text = F.when(has_label, text).when(before["text"].endswith(":"), before["text"])
@@ -44,16 +52,25 @@ def _candidates(pages: DataFrame) -> DataFrame:
         label=F.substring_index(labelling_text, ":", 1),
         tags=F.concat_ws(" ", before["tag"], "piece.tag"),
     )
+    layout, unit = _cue("behind", F.when(label.isNull(), F.col("tags"))), F.regexp_substr(text, F.lit(" .*"))
     offers = F.array(
-        _candidate("after", label, F.trim(F.substr(text, F.instr(text, ":") + 1))),
-        _candidate("before", F.when(~has_label, F.regexp_substr(text, F.lit(" .*"))), F.substring_index(text, " ", 1)),
-        _candidate("behind", F.when(label.isNull(), F.col("tags")), text),
-        _candidate("text", F.when(label.isNull(), text), text),
+        _candidate(_cue("after", label), F.trim(F.substr(text, F.instr(text, ":") + 1))),
+        _candidate(_cue("before", F.when(~has_label, unit)), F.substring_index(text, " ", 1)),
+        _candidate(layout, text, layout),
+        _candidate(_cue("text", F.when(label.isNull(), text)), text, layout),
     )
     candidates = pieces.select(*pages.drop("pieces").columns, "place", F.inline(offers))
     return candidates.where(F.col("cue").isNotNull() & (F.col("value") != ""))
 
 
+def _needed(cues: DataFrame, counts: DataFrame) -> DataFrame:
+    """The cues less those texts that were right only behind tags which are as sure of the same attribute."""
+    layouts = cues.where("is_layout").selectExpr("fold", "attribute", "cue AS layout", "confidence AS by_layout")
+    rights = counts.where("hits > 0").join(lookup_side(layouts), ["fold", "attribute", "layout"], "left")
+    backing = rights.groupBy("fold", "cue", "attribute").agg(F.min(F.coalesce("by_layout", F.lit(0.0))).alias("backed"))
+    return cues.join(backing, ["fold", "cue", "attribute"]).where("is_layout OR confidence > backed")
+
+
 def fit_extractor(examples: DataFrame) -> DataFrame:
     """Learn from pages with ``pieces``, a ``fold`` and the attributes as labels, null where unknown.
 
@@ -67,21 +84,20 @@ def fit_extractor(examples: DataFrame) -> DataFrame:
         )
         for name in ATTRIBUTES
     ]
-    by_fold = _candidates(examples).groupBy("cue", F.col("fold").alias("source_fold"))
+    by_fold = _candidates(examples).groupBy("cue", "layout", F.col("fold").alias("source_fold"))
     # Most cues, such as the sentences of descriptions, were never right; they go before anything is multiplied.
     ever_right = F.max(F.array_max("tallies.hits")).over(Window.partitionBy("cue")) > 0
     training_of = F.explode(F.array_remove(F.lit(list(HELD_OUT)), F.col("source_fold"))).alias("fold")
-    scores = (
-        by_fold.agg(F.array(*tallies).alias("tallies"))
-        .withColumn("ever_right", ever_right)
-        .where("ever_right")
-        .select("cue", training_of, F.inline("tallies"))
-        .groupBy("cue", "fold", "attribute")
-        .agg((F.sum("hits") / (F.sum("seen") + 1)).alias("confidence"), F.sum("hits").alias("hits"))
-        .where(F.col("confidence") > MIN_CONFIDENCE)
+    tallied = by_fold.agg(F.array(*tallies).alias("tallies")).withColumn("ever_right", ever_right).where("ever_right")
+    counts = materialize(tallied).select("cue", "layout", training_of, F.inline("tallies"))
+    scores = counts.groupBy("cue", "fold", "attribute").agg(
+        (F.sum("hits") / (F.sum("seen") + 1)).alias("confidence"),
+        F.sum("hits").alias("hits"),
+        F.max(F.col("cue").eqNullSafe(F.col("layout"))).alias("is_layout"),
     )
-    cues = scores.groupBy("cue", "fold").agg(F.max(F.struct("confidence", "hits", "attribute")).alias("best"))
-    return cues.select("fold", "cue", "best.attribute", "best.confidence")
+    best = F.max(F.struct("confidence", "hits", "attribute", "is_layout")).alias("best")
+    cues = scores.where(F.col("confidence") > MIN_CONFIDENCE).groupBy("cue", "fold").agg(best)
+    return _needed(cues.select("fold", "cue", "best.*"), counts).select("fold", "cue", "attribute", "confidence")
 
 
 def extract_attributes(pages: DataFrame, extractor: DataFrame) -> DataFrame:

@@ -182,6 +182,9 @@ def test_a_rare_label_is_learned_among_many_frequent_addresses(spark):
     pieces = F.array_compact(F.array(piece(address, "address"), rent_piece))
     examples = spark.range(24_000).withColumns({"pieces": pieces, "fold": fold_of("id"), **labels})
     blocks = examples.select(F.col("id").alias("detail_id"), "pieces", "fold")
-    found = extract_attributes(blocks, fit_extractor(examples).checkpoint()).where("ground_rent <> ''")
-    rents = dict(found.select("detail_id", "ground_rent").collect())
+    extractor = fit_extractor(examples).checkpoint()
+    found = extract_attributes(blocks, extractor).checkpoint()
+    rents = dict(found.where("ground_rent <> ''").select("detail_id", "ground_rent").collect())
     assert rents == {page: f"£{page}" for page in range(0, 24_000, 3_001)}
+    assert found.select("detail_id", "address").exceptAll(examples.select("id", "address")).isEmpty()
+    assert extractor.select("cue").distinct().count() == 2
