@@ -9,7 +9,7 @@ from hearthline.llm.language_id import fit_language_model, keep_identified
 from hearthline.llm.line_dedup import strip_boilerplate
 from hearthline.llm.mixing import mix_documents
 from hearthline.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, read_corpus
-from hearthline.sources.folders import job_folder, save_table
+from hearthline.sources.folders import children, exists, job_folder, make_folder, write_once
 from hearthline.sources.tables import table_path
 
 
@@ -47,14 +47,35 @@ STAGES = [
 ]
 
 
+def _table_version(spark: SparkSession, path: str) -> str:
+    """A name that changes whenever a file of the table is added, removed or replaced."""
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+    files = spark.read.schema("text string").parquet(path).select(F.xxhash64(*facts).alias("file")).distinct()
+    return str(files.agg(F.bit_xor("file")).first()[0] or 0)
+
+
+def _claim_folder(spark: SparkSession, folder: str, sf_dir: str) -> None:
+    """Record which input the folder's stages are made from, and refuse a folder that was started on another."""
+    version = "of_" + "_".join(_table_version(spark, table_path(sf_dir, name)) for name in ("documents", "benchmark"))
+    if children(spark, folder) and children(spark, f"{folder}/input") != [version]:
+        raise ValueError(f"{folder} holds results that were not made from the present tables; choose a new folder.")
+    make_folder(spark, f"{folder}/input/{version}")
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` and return the mix.
 
     Each stage's result is written as Parquet below ``out_dir``, or a new folder in the shared one, and read back
-    for the next. Extra columns pass through all stages, and an empty table gives an empty mix.
+    for the next. It appears whole or not at all, so a run that was stopped continues after its last finished stage
+    when it is given the same ``out_dir``; if the input has changed since, it is refused. Extra columns pass through
+    all stages, and an empty table gives an empty mix.
     """
     folder = job_folder(spark, "corpus", out_dir)
+    if out_dir:
+        _claim_folder(spark, folder, sf_dir)
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if not exists(spark, f"{folder}/{name}"):
+            write_once(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
