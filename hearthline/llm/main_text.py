@@ -3,19 +3,20 @@
 Every element gets a density: characters per tag, lowered where characters and tags belong to links. The element
 whose children's densities have the highest sum is the core of the article. The lowest density on the path from it
 to the body is the threshold that further parts must reach. What a page itself declares to be menus, adverts or
-comments is set aside first, because density cannot tell a long comment from a paragraph.
+comments is set aside first, and so are threads of signed posts, because density cannot tell a long comment from a
+paragraph.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import takewhile
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.arrays import byte_balanced
-from hearthline.llm.page_tree import BLOCKS, CONTAINERS, LANDMARKS, Node, PageTree
+from hearthline.llm.page_tree import BLOCKS, CONTAINERS, HEADINGS, LANDMARKS, Node, PageTree
 
 # How much more a density sum counts within an article or main element, or beside the headline, and with both.
 _PREFERENCE = (1, 10, 1_000)
@@ -25,14 +26,19 @@ _COMPANION_SHARE = 0.5
 _LINK_LIST_SHARE = 0.8
 _LINK_BAR_SHARE = 0.4
 _LONGEST_FORM_CHARS = 1_000
+# What a post's opening name or date looks like, and how much prose must precede posts for them to be comments on it.
+_BYLINE_TAGS = frozenset("a b cite div span strong time".split())
+_LONGEST_BYLINE_CHARS = 30
+_SHORTEST_ARTICLE_CHARS = 150
 
 
 class Measure:
     """The counts of an element's subtree, without furniture, and the densities that follow from them."""
 
-    tags = link_tags = blocks = 0
+    tags = link_tags = blocks = posts = post_chars = 0
     density = density_sum = layout_sum = 0.0
     has_headline = has_main = holds_headline = is_dropped = False
+    byline, post_shapes = None, frozenset()
 
     def __init__(self, node: Node) -> None:
         self.chars = node.own_chars
@@ -47,9 +53,26 @@ class Measure:
         self.density_sum += child.density
         if node.tag in CONTAINERS and (child.blocks or node.has_breaks):
             self.layout_sum += child.density
-        self.holds_headline |= child.has_headline and (node.tag in ("h1", "header", "hgroup") or child.blocks == 1)
+        is_head = node.is_headline or node.tag in ("header", "hgroup") or child.blocks == 1
+        self.holds_headline |= child.has_headline and is_head
         self.has_headline |= child.has_headline
         self.has_main |= child.has_main
+        if child.chars:
+            self._add_posts(node, child)
+
+    def _add_posts(self, node: Node, child: "Measure") -> None:
+        """Count the children that open with a byline. They come last to first, so the first sets ``byline``."""
+        may_be_byline = node.tag == "a" if node.parent.tag == "p" else node.tag in _BYLINE_TAGS
+        is_byline = may_be_byline and child.chars <= _LONGEST_BYLINE_CHARS
+        self.byline = None
+        if node.is_leading and node.tag not in HEADINGS:
+            self.byline = node.tag if is_byline else child.byline
+        if node.tag in ("ol", "ul"):
+            self.posts, self.post_chars = self.posts + child.posts, self.post_chars + child.post_chars
+            self.post_shapes |= child.post_shapes
+        elif child.byline and (node.tag == "p" or (child.blocks and (node.tag in CONTAINERS or node.tag == "li"))):
+            self.posts, self.post_chars = self.posts + 1, self.post_chars + child.chars
+            self.post_shapes |= {(node.tag, node.classes.partition(" ")[0], child.byline)}
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
@@ -74,6 +97,13 @@ def _is_furniture(node: Node, own: Measure, free_chars: int) -> bool:
     return node.tag in LANDMARKS or not (is_marked and own.blocks > 1 and prose > free_chars)
 
 
+def _is_thread(node: Node, own: Measure) -> bool:
+    """Whether an element outside any declared article has signed posts of one shape, and at most a heading too."""
+    if node.tag not in CONTAINERS or node.in_article or own.has_headline or own.has_main:
+        return False
+    return own.posts > 1 and len(own.post_shapes) == 1 and own.chars - own.post_chars <= 2 * _LONGEST_BYLINE_CHARS
+
+
 def _is_link_list(node: Node, own: Measure) -> bool:
     """Whether an element is a box or list of little but links, or a bare line of several, such as a share bar."""
     if own.has_headline or own.has_main or not own.link_tags:
@@ -85,18 +115,20 @@ def _is_link_list(node: Node, own: Measure) -> bool:
 
 
 def _measure(nodes: list[Node]) -> dict[Node, Measure]:
-    """Measure all elements from the leaves up, and mark furniture and lists of links as dropped."""
+    """Measure all elements from the leaves up, and mark furniture, comment threads and lists of links as dropped."""
     measures = {node: Measure(node) for node in nodes}
     all_chars = sum(node.own_chars for node in nodes)
     link_share = max(sum(own.link_chars for own in measures.values()), 1) / max(all_chars, 1)
-    free_chars = sum(node.own_chars for node in nodes if not node.in_link and not node.in_furniture)
-    for node in reversed(nodes):
+    free = (0 if node.in_link or node.in_furniture else node.own_chars for node in nodes)
+    *free_before, free_chars = accumulate(free, initial=0)
+    for node, before in zip(reversed(nodes), reversed(free_before)):
         own = measures[node]
         own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
         own.density_sum += composite_density(node.own_chars, 1, node.own_chars * node.in_link, 0, link_share)
-        own.has_headline |= node.tag == "h1" and own.chars > 0
+        own.has_headline |= node.is_headline and own.chars > 0
         own.has_main |= node.is_main or (node.tag == "article" and own.has_headline)
-        is_furniture = _is_furniture(node, own, free_chars)
+        is_comments = before >= _SHORTEST_ARTICLE_CHARS and _is_thread(node, own)
+        is_furniture = is_comments or _is_furniture(node, own, free_chars)
         own.is_dropped = is_furniture or _is_link_list(node, own)
         if node.parent and not is_furniture and not node.is_unseen:
             measures[node.parent].add_child(node, own)
@@ -106,7 +138,8 @@ def _measure(nodes: list[Node]) -> dict[Node, Measure]:
 def _find_core(nodes: list[Node], measures: dict[Node, Measure]) -> Node:
     """The article, or else the innermost container, around the element with the highest density sum.
 
-    An element whose sum comes mostly from other containers only lays out the page, unless it has the headline.
+    An element whose sum comes mostly from other containers only lays out the page, unless it has the headline. A
+    headline among little but links is the site's name above its menu, and earns no preference.
     """
     core, best = nodes[0], -1.0
     states = {None: (False, False, nodes[0])}
@@ -116,7 +149,8 @@ def _find_core(nodes: list[Node], measures: dict[Node, Measure]) -> Node:
             continue
         is_declared, is_headed, home = states[node.parent]
         is_declared |= node.is_main or node.tag == "article"
-        is_headed |= own.holds_headline and node.parent is not None
+        is_masthead = not is_declared and own.link_chars > _LINK_BAR_SHARE * own.chars
+        is_headed |= own.holds_headline and node.parent is not None and not is_masthead
         if home.tag != "article" and (node.tag in CONTAINERS or (node.tag == "td" and own.blocks > 1)):
             home = node
         states[node] = is_declared, is_headed, home
@@ -150,7 +184,7 @@ def _article_parts(nodes: list[Node], measures: dict[Node, Measure]) -> Iterator
         if beside in (None, node) or own.is_dropped:
             continue
         is_inside = node.parent.tag == "main" or (measures[node.parent].holds_headline and node.parent.parent)
-        is_after_headline |= bool(own.has_headline and node.first < core.first and (is_inside or node.tag == "h1"))
+        is_after_headline |= bool(own.has_headline and node.first < core.first and (is_inside or node.is_headline))
         is_dense = own.density >= threshold and own.density_sum >= least_sum
         is_section = node.classes or node.tag == "section" or (is_inside and own.blocks and not own.layout_sum)
         is_alike = is_section and (node.tag, node.classes) == (beside.tag, beside.classes)

@@ -34,18 +34,23 @@ _MODIFIER_NAME = re.compile(r"(?<![a-z])(category|has|no|tag|with|without)[-_]\S
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_CODE_POINT = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_MOST_HEADLINE_PIECES = 50
 
 
 class Node:
-    """An element. Its text is ``pieces[first:end]`` of its page, and ``own_chars`` of it lie in no child."""
+    """An element. Its text is ``pieces[first:end]`` of its page, and ``own_chars`` of it lie in no child.
+
+    It ``is_leading`` if its parent has no text of its own before it.
+    """
 
     own_chars = end = 0
-    is_furniture = in_furniture = is_main = in_link = is_unseen = has_breaks = False
+    is_furniture = in_furniture = is_main = in_article = in_link = is_unseen = has_breaks = False
     classes = ""
 
     def __init__(self, tag: str, parent: "Node | None", first: int) -> None:
         self.tag, self.parent, self.first = tag, parent, first
         self.block = self if parent is None or tag in BLOCKS else parent.block
+        self.is_headline, self.is_leading = tag == "h1", not (parent and parent.own_chars)
 
 
 class PageTree(HTMLParser):
@@ -58,7 +63,7 @@ class PageTree(HTMLParser):
         super().__init__()
         self.pieces: list[str] = []
         self.nodes = [Node("body", None, 0)]
-        self._current, self._open = self.nodes[0], Counter()
+        self._current, self._open, self._title = self.nodes[0], Counter(), ""
         # The parser fails on marked sections, which browsers skip as comments, and on endless code points.
         self.feed(_LONG_CODE_POINT.sub(r"&#\1", html).replace("<![", "<!-["))
         # Closing would turn a tag or comment that the end of the page cuts off into text.
@@ -67,6 +72,17 @@ class PageTree(HTMLParser):
         while self._current.parent:
             self._close(self._current)
         self._current.end = len(self.pieces)
+        self._mark_titled_heading()
+
+    def _mark_titled_heading(self) -> None:
+        """The first heading that makes up half or more of the page's title is a headline, whatever its level."""
+        title = " ".join(self._title.split())
+        for node in self.nodes:
+            if node.tag in HEADINGS and not node.in_furniture and node.end - node.first <= _MOST_HEADLINE_PIECES:
+                text = " ".join("".join(self.pieces[node.first : node.end]).split())
+                if text and 2 * len(text) >= len(title) and text in title:
+                    node.is_headline = True
+                    return
 
     def _close(self, node: Node) -> None:
         while self._current is not node.parent:
@@ -81,7 +97,9 @@ class PageTree(HTMLParser):
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         node.is_unseen = node.parent.is_unseen or tag in _UNSEEN or is_hidden
         node.in_link = node.parent.in_link or (tag == "a" and "href" in attributes)
-        node.is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
+        is_body = attributes.get("itemprop") == "articleBody"
+        node.is_main = tag == "main" or role == "main" or is_body
+        node.in_article = node.parent.in_article or tag == "article" or is_body
         node.classes = attributes.get("class") or ""
         node.is_furniture = self._is_furniture(tag, role, f"{node.classes} {attributes.get('id') or ''}")
         node.in_furniture = node.parent.in_furniture or node.is_furniture
@@ -127,3 +145,5 @@ class PageTree(HTMLParser):
         if not self._current.is_unseen:
             self.pieces.append(data)
             self._current.own_chars += len(data.strip())
+        elif self._current.tag == "title" and not self._open["svg"]:
+            self._title = self._title or data

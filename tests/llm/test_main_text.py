@@ -45,12 +45,38 @@ def test_links_lower_the_density():
         f"<div><h1>Title</h1><p>{A}</p><div><p>Yes.</p><p>{B}</p></div></div><div>{NOISE}</div>",
         f"<title>Site</title><h1>Title</h1><div><p>{A}</p><p>Yes.</p><p>{B}</p></div><div><ul>{LINKS}</ul></div>",
         f"<ul>{LINKS}</ul><div>Title<br>{A}<br><br>Yes.<br>{B}</div><div>Imprint</div>",
+        f"<div>{STORY.replace('h1', 'h2')}</div><div><h3>6 replies</h3>{REMARKS}</div>",
+        f"<div><h1>Title</h1><div><p>{A}<p>Yes.<p>{B}</div><div><ol>{REMARKS.replace('div>', 'li>')}</ol></div></div>",
+        f"<title>Title | S</title><div><h2>Title</h2><div><p>{A}</div><div><p>Yes.<p>{B}</div></div><p>{NOISE}",
     ],
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == STORY_TEXT
 
 
+def test_the_name_of_the_site_above_its_menu_is_no_headline():
+    assert main_text(f"<div><h1>Site</h1><p>{NOISE[:60]}</p><ul>{LINKS}</ul></div><div><p>{A}</p></div>") == A
+
+
+def test_a_dated_article_and_its_neighbour_are_no_thread():
+    columns = f"<div><time>May</time><p>{A}<p>{B}<p>{C}</div><div><b>More</b><ul>{LINKS}</ul></div>"
+    assert main_text(f"<div>{NOISE}</div><div>{columns}</div>") == f"May {A} {B} {C}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{REMARKS}</div>",
+        f"<article>{STORY}<div>{REMARKS}</div></article>",
+        f"<div>{STORY}<div><p><b>Q:</b> {C}<p><b>A:</b> {NOISE}</div></div>",
+        f"<div>{STORY}<div><ul><li><b>One</b> {C}<li><b>Two</b> {NOISE}</ul></div></div>",
+        f"<div>{STORY}<div><section><h4>One</h4><p>{C}</section><section><h4>Two</h4><p>{NOISE}</section></div></div>",
+    ],
+)
+def test_forums_interviews_lists_and_sections_are_not_taken_for_comments(page):
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
 def test_parts_that_reach_the_threshold_are_joined_in_page_order():
     page = f"<div><p>{A}</p></div><div><ul>{LINKS}</ul>Buy now</div><div><p>{B}</p><p>{C[:200]}</p></div><p>Imprint</p>"
     assert main_text(page) == f"{A} {B} {C[:200]}".strip()
