@@ -98,11 +98,20 @@ def _landmark_bits(texts: DataFrame, spectrum: Spectrum) -> np.ndarray:
     return np.array([np.frombuffer(bits, np.uint8) for bits in packed])
 
 
-def _landmark_columns(bits: np.ndarray) -> np.ndarray:
-    """Presence vectors of length 1, as columns."""
-    landmarks = np.unpackbits(bits, axis=1).astype(np.float32)
-    landmarks /= np.sqrt(landmarks.sum(axis=1, keepdims=True))
-    return landmarks.T
+def presence_kernels(bits: np.ndarray, landmark_bits: np.ndarray) -> np.ndarray:
+    """The kernel of each text with each landmark. Their bits stay packed, in a 32nd of the memory of numbers."""
+    texts, landmarks = bits.view(np.uint64), landmark_bits.view(np.uint64)
+    shared = np.array([np.bitwise_count(landmarks & text).sum(axis=1, dtype=np.uint32) for text in texts])
+    return shared / np.sqrt(np.outer(*(np.bitwise_count(side).sum(axis=1) for side in (texts, landmarks))))
+
+
+def _slot_weights(bits: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """Multiply out the landmarks, each scaled to length 1, and their coefficients."""
+    weights = np.zeros((8 * bits.shape[1], coefficients.shape[1]))
+    for landmark, own in zip(bits, coefficients):
+        slots = np.flatnonzero(np.unpackbits(landmark))
+        weights[slots] += own / np.sqrt(len(slots))
+    return weights.astype(np.float32)
 
 
 def _normal_equations(sample: DataFrame, bits: np.ndarray, languages: Sequence[str], spectrum: Spectrum) -> np.ndarray:
@@ -110,12 +119,12 @@ def _normal_equations(sample: DataFrame, bits: np.ndarray, languages: Sequence[s
     shape = len(bits), len(bits) + len(languages)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        landmarks, sums = _landmark_columns(bits), np.zeros(shape)
+        sums = np.zeros(shape)
         for batch in batches:
             for start in range(0, len(batch), _MATRIX_ROWS // 2):
                 rows = batch.slice(start, _MATRIX_ROWS // 2).to_pylist()
                 present = spectrum.presence([text for row in rows for text in _with_excerpt(row["text"])])
-                kernels = _normalised_product(present, landmarks)
+                kernels = presence_kernels(np.packbits(present, axis=1), bits)
                 targets = np.repeat([[row["label"] == name for name in languages] for row in rows], 2, axis=0)
                 sums += kernels.T @ np.hstack((kernels, targets))
         yield pa.record_batch({"sums": list_array(sums.ravel(), np.array([0, sums.size]))})
@@ -144,9 +153,8 @@ def fit_language_model(
     bits = _landmark_bits(sample.orderBy("priority").limit(max(landmarks // 2, 1)), spectrum)
     dealt = sample.repartition(max(max_rows // _TEXTS_PER_TASK, 1))
     gram, moments = np.hsplit(_normal_equations(dealt, bits, languages, spectrum), [len(bits)])
-    columns = _landmark_columns(bits)
-    coefficients = np.linalg.lstsq(gram + ridge * (columns.T @ columns), moments, rcond=1e-9)[0]
-    return LanguageModel(spectrum, languages, columns @ coefficients.astype(np.float32))
+    coefficients = np.linalg.lstsq(gram + ridge * presence_kernels(bits, bits), moments, rcond=1e-9)[0]
+    return LanguageModel(spectrum, languages, _slot_weights(bits, coefficients))
 
 
 def _classify(texts: Sequence[str | None], model: LanguageModel) -> pa.StructArray:

@@ -4,7 +4,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from hearthline.llm.language_id import Spectrum, fit_language_model, identify_languages, keep_identified
+from hearthline.llm.language_id import (
+    Spectrum,
+    fit_language_model,
+    identify_languages,
+    keep_identified,
+    presence_kernels,
+)
 from hearthline.llm.queries import document_languages
 from tests.llm.support import SYLLABLES, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import plan_of, rows_of
@@ -26,6 +32,8 @@ def test_the_kernel_counts_the_ngrams_of_all_lengths_that_both_texts_have():
     texts = "Banana bread", "bandana", "ÉTÉ été", "a"
     present = Spectrum(longest=3, bits=20).presence(texts).astype(int)
     assert (present @ present.T).tolist() == [[len(grams(a) & grams(b)) for b in texts] for a in texts]
+    bits, sizes = np.packbits(present, axis=1), present.sum(axis=1)
+    assert presence_kernels(bits, bits) == pytest.approx(present @ present.T / np.sqrt(np.outer(sizes, sizes)))
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
