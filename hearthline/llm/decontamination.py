@@ -1,11 +1,10 @@
 """Finding test items in training text, verbatim or edited, by seeding and aligning.
 
-The seeds of an item are its rare word n-grams. A first scan measures rarity over the whole corpus, as the number
-of different contexts that an n-gram occurs in: a stock phrase has many, whereas a leaked item has few however often
-it was copied. A second scan keeps the texts with a seed. Seeds join their passages to items, and Smith-Waterman
-alignment scores each such passage. Both scans go through a Bloom filter of bounded size, so only texts with a seed
-are shuffled, each distinct text once, and the benchmark may be a table of any size. The first scan also counts
-each n-gram's occurrences, by which the joins of much-copied seeds and items are salted.
+Every word n-gram of an item is a seed, however many items or texts share it, so whether a text leaks an item depends
+on these two alone. One scan keeps the texts with a seed. Seeds join their passages to items, and Smith-Waterman
+alignment scores each such passage that has enough of the item's words to be a leak. The scan goes through a Bloom
+filter of bounded size, so only texts with a seed are shuffled, each distinct text once, and the benchmark may be a
+table of any size. The joins of much-copied seeds and items are salted by their counted occurrences.
 
 On both sides an n-gram may skip a word in its middle. A seed thus survives one replaced, added or dropped word, so
 even a copy with every third word edited is aligned, yet seeds stay as selective as their number of words makes them.
@@ -16,11 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.alignment import MATCH, align
-from hearthline.llm.arrays import GOLDEN, list_array, text_batches
+from hearthline.llm.arrays import list_array, text_batches
 from hearthline.llm.documents import document_key, use_small_batches
 from hearthline.llm.words import WHITE_SPACE_AND_PUNCTUATION, Hashes, ngram_hashes, word_hashes
 from hearthline.operators.joins import join_groups, join_salted
@@ -34,15 +33,13 @@ _MAX_FILTER_WORDS = 1 << 22
 class LeakRules(NamedTuple):
     """What is compared, and what counts as a leak.
 
-    An n-gram of ``seed_words`` is a seed if its contexts times the items that have it are at most ``rare_uses``, or
-    if it is in the rarer half of its item's, so that no item is without seeds. An alignment's evidence is its
-    matched words less half its edits. A passage is a leak if that reaches ``min_score`` times the item's words, held
-    between ``least_words`` and ``ample_words``: so a long item is found from a part of it, and an item shorter than
-    ``least_words`` only whole.
+    A passage is compared with each item with which it shares an n-gram of ``seed_words``. An alignment's evidence is
+    its matched words less half its edits. A passage is a leak if that reaches ``min_score`` times the item's words,
+    held between ``least_words`` and ``ample_words``: so a long item is found from a part of it, even a part that other
+    items have too, and an item shorter than ``least_words`` only whole.
     """
 
     seed_words: int = 4
-    rare_uses: int = 32
     min_score: float = 0.4
     least_words: int = 7
     ample_words: int = 13
@@ -119,34 +116,29 @@ def _with_words_and_grams(texts: DataFrame, n: int, seeds: SeedFilter | None = N
     return texts.mapInArrow(tokenise, f"{texts.drop('text').schema.toNullable().toDDL()}, {added}")
 
 
-def _count_contexts(docs: DataFrame, n: int, wanted: SeedFilter) -> DataFrame:
-    """For each wanted ``gram`` of the corpus, its ``hits`` and the number of different pairs of words around it."""
+def _listed_grams(texts: DataFrame, *columns) -> DataFrame:
+    return texts.select(*columns, F.inline(F.arrays_zip("grams", "positions"))).withColumnRenamed("grams", "gram")
 
-    def list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, grams in _tokenised(batches, n, wanted):
-            before = words.values[grams.starts - 1] * (grams.starts > words.offsets[grams.texts])
-            after = words.values.take(grams.ends, mode="clip") * (grams.ends < words.offsets[grams.texts + 1])
-            yield pa.record_batch({"gram": grams.hashes, "context": (before * GOLDEN + after).view(np.int64)})
 
-    occurrences = docs.select("text").mapInArrow(list_contexts, "gram long, context long")
-    return occurrences.groupBy("gram").agg(F.count_distinct("context").alias("contexts"), F.count("*").alias("hits"))
-
-
-def _rare_seeds(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    """The seeds of all items, less those that the corpus does not have."""
+def _seed(docs: DataFrame, benchmark: DataFrame, n: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct items, the distinct texts that may have a seed, and the seeds that occur, with their ``hits``."""
+    use_small_batches(docs)
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("text"))
+    items = materialize(_with_words_and_grams(items, n).drop("positions"))
     grams = items.select("item", F.size("words").alias("item_words"), F.posexplode("grams").alias("offset", "gram"))
-    contexts = _count_contexts(docs, rules.seed_words, _seed_filter(grams, grams.count()))
-    in_items = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
-    uses = in_items.join(contexts, "gram", "left").withColumn("uses", F.col("items") * F.coalesce("contexts", F.lit(1)))
-    own = Window.partitionBy("item")
-    limit = F.greatest(F.lit(rules.rare_uses), F.percentile("uses", 0.5).over(own) - 1, F.min("uses").over(own))
-    counted = join_groups(grams, uses, ["gram"], "items", "item").withColumn("limit", limit)
-    return counted.where(F.col("uses") <= F.col("limit")).select(*grams.columns, "hits").dropna(subset="hits")
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    suspects = _with_words_and_grams(texts, n, _seed_filter(grams, grams.count()))
+    suspects = materialize(suspects.groupBy(*suspects.columns).agg(F.count("*").alias("rows")))
+
+    in_texts = _listed_grams(suspects).groupBy("gram").agg(F.count("*").alias("hits"))
+    in_items = grams.groupBy("gram").agg(F.count("*").alias("uses"), F.min("item").alias("representative"))
+    seeds = join_groups(grams, in_items.join(in_texts, "gram"), ["gram"], "uses", "item").drop("uses")
+    return items.select("item", "item_id", "words"), suspects, materialize(seeds)
 
 
 def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
     """The stretches of each text to align with an item: three times its length, around where a seed puts it."""
-    hits = suspects.select("text_key", F.inline(F.arrays_zip("grams", "positions"))).withColumnRenamed("grams", "gram")
+    hits = _listed_grams(suspects, "text_key")
     length = F.col("item_words")
     start = F.floor((F.col("positions") - F.col("offset")) / length) * length - F.floor(length / 2)
     stretch = F.greatest(start, F.lit(0)).cast("int").alias("first_word"), (3 * length).alias("length")
@@ -165,24 +157,18 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch
 
 
-def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+def _leaks_by_text(items: DataFrame, suspects: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
     """The best alignment of each item in each distinct text that leaks it, with the text's number of ``rows``."""
-    use_small_batches(docs)
-    n = rules.seed_words
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("text"))
-    items = materialize(_with_words_and_grams(items, n).drop("positions"))
-    seeds = materialize(_rare_seeds(docs, items, rules))
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    suspects = _with_words_and_grams(texts, n, _seed_filter(seeds, seeds.count()))
-    suspects = materialize(suspects.groupBy(*suspects.columns).agg(F.count("*").alias("rows")))
-
-    seeded = materialize(items.drop("grams").join(seeds.groupBy("item").agg(F.sum("hits").alias("hits")), "item"))
+    evidence, length = F.col("points") / MATCH, F.col("item_words")
+    needed = F.least(F.greatest(rules.min_score * length, F.lit(rules.least_words)), F.lit(rules.ample_words), length)
+    seeded = materialize(items.join(seeds.groupBy("item").agg(F.sum("hits").alias("hits")), "item"))
     pairs = join_salted(_passages(suspects, seeds), seeded, ["item"], "hits", "text_key").drop("hits")
+    # A word that the passage lacks cannot match, so no alignment has more evidence than this.
+    attainable = length - F.size(F.array_except("words", "passage"))
+    pairs = pairs.withColumn("item_words", F.size("words")).where(attainable >= needed)
     # Dealt out anew, so that the many passages of one long text are not aligned by one task.
-    pairs = pairs.withColumn("item_words", F.size("words")).repartition("text_key", "item", "first_word")
+    pairs = pairs.repartition("text_key", "item", "first_word")
     schema = f"{pairs.drop('words', 'passage').schema.toNullable().toDDL()}, points long, start long, end long"
-    evidence, length = F.col("points") / MATCH, F.col("item_words")
-    needed = F.least(F.greatest(rules.min_score * length, F.lit(rules.least_words)), F.lit(rules.ample_words), length)
     leaks = pairs.mapInArrow(_align_batches, schema).where(evidence >= needed)
     start, end = F.col("first_word") + F.col("start"), F.col("first_word") + F.col("end")
     best = F.min(F.struct((-evidence / length).alias("loss"), start.alias("start_word"), end.alias("end_word")))
@@ -204,7 +190,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     nothing, on either side. Items with equal ``text`` count once, under their smallest ``item_id``.
     """
     best = F.min(F.struct(-F.col("score"), F.isnull("item_id"), "item_id", "score", "start_word", "end_word"))
-    leaks = _leaks_by_text(docs, benchmark, rules).groupBy("text_key", "rows")
+    leaks = _leaks_by_text(*_seed(docs, benchmark, rules.seed_words), rules).groupBy("text_key", "rows")
     summary = leaks.agg(F.count("*").alias("n_items"), best.alias("best"))
     return join_groups(_keyed(docs, "doc_id"), summary, ["text_key"], "rows", "key", "left").select(
         "doc_id",
@@ -218,7 +204,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows, unchanged, that ``find_contamination`` finds clean."""
-    leaking = _leaks_by_text(docs, benchmark, rules).select("text_key", "rows").distinct()
+    """The rows, unchanged, that ``find_contamination`` finds clean.
+
+    One leak settles a text, so wording that items share is first aligned once, with a representative of them. Only
+    the texts that this leaves clean meet the other items.
+    """
+    items, suspects, seeds = _seed(docs, benchmark, rules.seed_words)
+
+    def leaking_among(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+        return _leaks_by_text(items, texts, chosen, rules).select("text_key", "rows").distinct()
+
+    settled = materialize(leaking_among(suspects, seeds.where("item = representative")))
+    unsettled = suspects.join(settled.select("text_key"), "text_key", "left_anti")
+    leaking = settled.union(leaking_among(unsettled, seeds.where("item <> representative")))
     marked = join_groups(_keyed(docs, F.struct("*").alias("row")), leaking, ["text_key"], "rows", "key", "left")
     return marked.where(F.col("rows").isNull()).select("row.*")

@@ -97,12 +97,30 @@ def test_the_filter_keeps_exactly_the_clean_rows_when_nothing_may_be_broadcast(s
     assert_clashing_columns_kept(kept)
 
 
-def test_the_wording_that_many_items_share_is_no_seed(spark):
+def test_wording_that_many_items_share_leaks_them_all_and_the_closest_is_named(spark):
     instructions = prose("instructions", 30)
     items = documents(spark, [(item, f"{instructions} no{item} {prose(item, 9)}") for item in range(50)])
     docs = documents(spark, [(0, within(instructions, 0)), (1, within(f"{instructions} no8 {prose(8, 9)}", 1))])
     found = find_contamination(docs, items.withColumnRenamed("doc_id", "item_id"))
-    assert sorted(found.select("doc_id", "n_items", "item_id").collect()) == [(0, 0, None), (1, 1, 8)]
+    assert sorted(found.select("doc_id", "n_items", "item_id").collect()) == [(0, 50, 0), (1, 50, 8)]
+
+
+def test_a_shared_passage_or_template_is_caught_however_many_items_have_it(spark):
+    # The items and their copies are made up for the test.
+    passage, template = prose("passage", 200), f"{prose('head', 10)} {{}} {prose('tail', 10)}"
+    texts = [f"{passage} {prose(n, 20)}" for n in range(40)] + [template.format(f"no{n}") for n in range(40)]
+    items = documents(spark, enumerate(texts)).withColumnRenamed("doc_id", "item_id")
+    docs = documents(spark, enumerate([within(passage, 0), within(template.format("other"), 1), within("", 2)]))
+    assert dict(find_contamination(docs, items).select("doc_id", "n_items").collect()) == {0: 40, 1: 40, 2: 0}
+    assert [row["doc_id"] for row in rows_of(drop_contaminated(docs, items))] == [2]
+
+
+def test_the_filter_finds_the_only_item_for_which_shared_wording_is_a_leak(spark):
+    shared = prose("shared", 8)
+    texts = [f"{shared} no{n} {prose(n, 40)}" for n in range(200)] + [f"{shared} last"]
+    items = documents(spark, enumerate(texts)).withColumnRenamed("doc_id", "item_id")
+    docs = documents(spark, [(0, within(shared, 0)), (1, within(" ".join(shared.split()[:6]), 1))])
+    assert [row["doc_id"] for row in rows_of(drop_contaminated(docs, items))] == [1]
 
 
 def test_a_copy_without_four_unedited_words_in_a_row_is_caught(spark, benchmark):
