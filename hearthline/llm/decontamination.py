@@ -124,8 +124,8 @@ def _seed(docs: DataFrame, benchmark: DataFrame, n: int) -> tuple[DataFrame, Dat
     """The distinct items, the distinct texts that may have a seed, and the seeds that occur, with their ``hits``."""
     use_small_batches(docs)
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("text"))
-    items = materialize(_with_words_and_grams(items, n).drop("positions"))
-    grams = items.select("item", F.size("words").alias("item_words"), F.posexplode("grams").alias("offset", "gram"))
+    items = materialize(_with_words_and_grams(items, n))
+    grams = _listed_grams(items, "item", F.size("words").alias("item_words")).withColumnRenamed("positions", "offset")
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     suspects = _with_words_and_grams(texts, n, _seed_filter(grams, grams.count()))
     suspects = materialize(suspects.groupBy(*suspects.columns).agg(F.count("*").alias("rows")))

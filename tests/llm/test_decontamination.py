@@ -123,6 +123,26 @@ def test_the_filter_finds_the_only_item_for_which_shared_wording_is_a_leak(spark
     assert [row["doc_id"] for row in rows_of(drop_contaminated(docs, items))] == [1]
 
 
+def test_a_partial_leak_is_caught_in_thousands_of_edited_copies(spark, benchmark):
+    # The copies and their corrupted words are made up for the test.
+    part = QUESTION.split()[12:27]
+    original = " ".join([prose("before", 17), *part, prose("after", 18)])
+    texts = [original, *(edited(original, seed, 1) for seed in range(3_000))]
+    item = np.array(QUESTION.split())
+    expected = {doc_id: align(item, np.array(text.split())).score >= 13 * MATCH for doc_id, text in enumerate(texts)}
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark)
+    assert expected[0] and dict(found.select("doc_id", "contaminated").collect()) == expected
+
+
+def test_any_stretch_of_an_item_is_caught_anywhere_in_a_text(spark, benchmark):
+    words = LONG_ITEM.split()
+    cases = [(first, place) for first in (0, 150, 320, 387) for place in range(0, 2_000, 50)]
+    texts = [" ".join(["filler"] * place + words[first : first + 13] + ["filler"]) for first, place in cases]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark)
+    expected = [(doc_id, place, place + 13) for doc_id, (_, place) in enumerate(cases)]
+    assert sorted(found.select("doc_id", "start_word", "end_word").collect()) == expected
+
+
 def test_a_copy_without_four_unedited_words_in_a_row_is_caught(spark, benchmark):
     def every(nth, change):
         return " ".join(change.format(word) if at % nth == 0 else word for at, word in enumerate(QUESTION.split(), 1))
