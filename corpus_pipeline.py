@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.llm.decontamination import drop_contaminated
 from hearthline.llm.jaccard_join import drop_near_duplicates
 from hearthline.llm.language_id import fit_language_model, keep_identified
-from hearthline.llm.line_dedup import strip_boilerplate
+from hearthline.llm.line_dedup import TemplateRules, strip_boilerplate
 from hearthline.llm.mixing import mix_documents
 from hearthline.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, read_corpus
 from hearthline.sources.folders import children, exists, job_folder, make_folder, write_once
@@ -18,9 +18,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_identified(docs, fit_language_model(docs))
 
 
-def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def _strip_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """Take out the lines of recurring templates, drop documents left with nothing, and update ``n_chars``."""
-    return strip_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return strip_boilerplate(docs, rules).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take out the lines that many texts share.
+
+    Long lines that only a few share go in ``remove_leaks_and_repeats``: they are what near copies are recognised by.
+    """
+    rules = TemplateRules()
+    return _strip_lines(docs, rules._replace(long_documents=rules.min_documents))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,6 +42,15 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
+def remove_leaks_and_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the benchmark's leaks, then take out every line that still recurs.
+
+    In this order no near copy or leak is cut into a remnant that passes for new text, and the one text that keeps a
+    line is not dropped as either afterwards.
+    """
+    return _strip_lines(remove_benchmark_leaks(spark, docs, sf_dir), TemplateRules())
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their weights; ``epoch`` numbers a document's copies."""
     return mix_documents(docs, SOURCE_WEIGHTS, MIX_BUDGET)
@@ -42,7 +60,7 @@ STAGES = [
     ("language_id", keep_known_languages),
     ("line_dedup", remove_boilerplate_lines),
     ("jaccard_join", remove_near_duplicates),
-    ("decontamination", remove_benchmark_leaks),
+    ("decontamination", remove_leaks_and_repeats),
     ("source_mixing", mix_sources),
 ]
 

@@ -27,15 +27,18 @@ class TemplateRules(NamedTuple):
     """When lines share a template, and when a template is boilerplate.
 
     ``leading_tokens`` is the depth of the tree below the token count. Lines of a template agree in at least
-    ``similarity_percent`` of their positions. A template recurs if it is in ``min_documents`` different texts, so
-    exact copies of a document count once. With ``keep_first``, the text with the smallest id keeps its lines, so
-    that a much-copied passage is not lost from the corpus altogether.
+    ``similarity_percent`` of their positions. Short lines meet by chance, so their template recurs only if it is in
+    ``min_documents`` different texts. If it has a line of ``long_words`` unmasked tokens or more, ``long_documents``
+    texts are enough. Exact copies of a document count once. With ``keep_first``, the text with the smallest id keeps
+    its lines, so that a much-copied passage is not lost from the corpus altogether.
     """
 
     leading_tokens: int = 2
     similarity_percent: int = 70
     min_documents: int = 10
     keep_first: bool = True
+    long_words: int = 5
+    long_documents: int = 2
 
 
 def _pattern(line: Column) -> Column:
@@ -51,6 +54,15 @@ def _pattern(line: Column) -> Column:
     return F.when(is_plain, F.trim(line)).when(has_constant, masked).otherwise(spaced)
 
 
+def _needed_texts(pattern: Column, rules: TemplateRules) -> Column:
+    """The number of different texts from which a line of this pattern is a repeat."""
+    unmasked = F.array_remove(F.split(pattern, " "), WILDCARD)
+    # Without wildcards, the first few tokens tell whether a line is long.
+    words = F.when(pattern.contains(WILDCARD), unmasked).otherwise(F.split(pattern, " ", rules.long_words))
+    is_long = F.size(words) >= rules.long_words
+    return F.when(is_long, min(rules.long_documents, rules.min_documents)).otherwise(rules.min_documents)
+
+
 def _masked_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """Every line that has a token, with its masked text ``pattern``, that text's ``pattern_key`` and its ``leaf``."""
     keyed = docs.select("doc_id", "text", document_key().alias("key"), F.xxhash64("text").alias("text_key"))
@@ -86,11 +98,11 @@ def _generalise(patterns: DataFrame, rules: TemplateRules) -> DataFrame:
 def _assign_templates(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
     """Every line, without its text, with a ``template_key``; and the templates that differ from their patterns."""
     lines = _masked_lines(docs, rules)
-    places = materialize(lines.drop("pattern"))
+    places = materialize(lines.withColumn("needed", _needed_texts(F.col("pattern"), rules)).drop("pattern"))
     # No template can recur in a leaf with few lines, and a leaf with one pattern has nothing to generalise.
     is_varied = (F.min("pattern_key") < F.max("pattern_key")).alias("is_varied")
-    leaves = places.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), is_varied)
-    busy = leaves.where(F.col("is_varied") & (F.col("leaf_lines") >= rules.min_documents))
+    leaves = places.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), F.min("needed").alias("needed"), is_varied)
+    busy = leaves.where(F.col("is_varied") & (F.col("leaf_lines") >= F.col("needed"))).select("leaf", "leaf_lines")
     patterns = join_groups(lines, busy, ["leaf"], "leaf_lines", "key").groupBy("pattern_key", "leaf", "pattern")
     templates = materialize(_generalise(materialize(patterns.agg(F.count("*").alias("lines"))), rules))
     keys = templates.select("pattern_key", "lines", F.xxhash64("template").alias("template_key"))
@@ -100,12 +112,13 @@ def _assign_templates(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame,
 
 def _recurring(assigned: DataFrame, rules: TemplateRules) -> DataFrame:
     by_text = assigned.groupBy("template_key", "text_key")
-    per_text = by_text.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    needed = F.min("needed").alias("needed")
+    per_text = by_text.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), needed)
     first_text = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"]
     counted = per_text.groupBy("template_key").agg(
-        F.count("*").alias("n_documents"), F.sum("n").alias("n_lines"), first_text.alias("first_text")
+        F.count("*").alias("n_documents"), F.sum("n").alias("n_lines"), first_text.alias("first_text"), needed
     )
-    return counted.where(F.col("n_documents") >= rules.min_documents)
+    return counted.where(F.col("n_documents") >= F.col("needed")).drop("needed")
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:

@@ -35,7 +35,12 @@ def plain_dropped_lines(rows, rules):
     for _, text in sorted(rows):
         for template in filter(None, map(template_of, text.split("\n"))):
             holders[template].setdefault(text)
-    recurring = {found: next(iter(texts)) for found, texts in holders.items() if len(texts) >= rules.min_documents}
+    long = {template_of(" ".join(own)) for own in patterns if len(own) - own.count(WILDCARD) >= rules.long_words}
+    recurring = {
+        found: next(iter(texts))
+        for found, texts in holders.items()
+        if len(texts) >= rules.min_documents or (found in long and len(texts) >= rules.long_documents)
+    }
     return {
         doc_id: [
             number
@@ -66,6 +71,16 @@ def test_random_lines_are_dropped_as_by_brute_force(spark, rules, thresholds):
         assert found[doc_id]["text"] == "\n".join(kept)
 
 
+def test_a_long_line_recurs_in_two_texts_and_a_short_one_in_ten(spark):
+    cases = [(60, 2, True), (11, 7, True), (5, 2, True), (4, 9, False), (4, 10, True)]
+    lines = [(prose(str(case), case[0]), case[2] and copy > 0) for case in cases for copy in range(case[1])]
+    lines += [(f"{prose('template', 12)} {last}", last == "two") for last in ("one", "two")]
+    lines += [("Total 1 2 3 4 5", False), ("Total 6 7 8 9 0", False)]
+    rows = [(doc_id, f"{prose(doc_id, 20)}\n{line}") for doc_id, (line, _) in enumerate(lines)]
+    found = dict(dedup_lines(documents(spark, rows)).select("doc_id", "dropped_lines").collect())
+    assert found == {doc_id: [1] if is_dropped else [] for doc_id, (_, is_dropped) in enumerate(lines)}
+
+
 def posts():
     names = "alice bob carol dave erin".split()
     lines = "Posted by {} in the forum\n{}\n\nPage {} of 9, see https://example.org/{}\r"
