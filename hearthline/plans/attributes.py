@@ -91,16 +91,14 @@ def attributes_by_live_model(
     return model_calls.with_attributes(LiveModel(client, replies_dir, concurrency, policy).answers(asked))
 
 
-def attributes_by_recorded_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def attributes_by_recorded_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every details block the attributes that the hosted model answered when the page was crawled.
 
-    The result is that of ``attributes_by_live_model``, with the recorded replies played back instead of new calls.
+    The result is that of ``attributes_by_live_model``, with the recorded replies read instead of new calls.
     A page that the model was never asked about has no answer.
     """
-    pages = materialize(_block_markup(read_detail_pages(spark, data_dir)).select("detail_id"))
-    requests = model_calls.playback_requests(read_replies(spark, data_dir)).join(pages, "detail_id")
-    folder = job_folder(spark, "attributes_by_recorded_model", out_dir)
-    answers = model_calls.model_answers(_saved_calls(requests, folder, playback_client, PLAYBACK_RETRIES))
+    pages = _block_markup(read_detail_pages(spark, data_dir)).select("detail_id")
+    answers = model_calls.model_answers(read_replies(spark, data_dir))
     return model_calls.with_attributes(pages.join(answers, "detail_id", "left").fillna({"outcome": "no_answer"}))
 
 

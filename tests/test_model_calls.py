@@ -12,6 +12,7 @@ import pytest
 from hearthline.functions.prompts import PROMPT_HEAD, PROMPT_TAIL
 from hearthline.operators.crawl import listing_records, trace_runs
 from hearthline.operators.live_model import LiveModel
+from hearthline.operators.model_calls import ReplyLog
 from hearthline.plans import attributes
 from hearthline.plans.inputs import read_crawl
 from hearthline.schemas import ATTRIBUTES
@@ -81,6 +82,12 @@ def test_a_rerun_of_the_playback_calls_nothing_again(spark, odd_dir, tmp_path):
     assert second_attempts == first_attempts
 
 
+def test_recorded_attributes_are_read_without_any_call(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ReplyLog, "call", lambda *_: pytest.fail("A client was called."))
+    found = rows_of(attributes.attributes_by_recorded_model(spark, odd_dir))
+    assert_same_rows(found, list(crawl.attributes_by_recorded_model(load_tables(odd_dir))))
+
+
 def test_equal_blocks_share_one_call(spark, odd_dir):
     calls, body = spark.sparkContext.accumulator(0), response({"price": "£1"})
 
