@@ -28,6 +28,8 @@ BROADCAST_ROWS = Threshold("spark.hearthline.broadcastRows", 1_000_000)
 DIRECT_QUANTILE_VALUES = Threshold("spark.hearthline.directQuantileValues", 200_000)
 # The edges at which contraction stops and one task joins up what is left of a graph.
 FINISH_EDGES = Threshold("spark.hearthline.finishEdges", 50_000)
+# The least number of groups over which a new stream spreads the links whose state passes through Python.
+STATE_BUCKETS = Threshold("spark.hearthline.stateBuckets", 4_096)
 
 SETTINGS = {
     "spark.ui.enabled": "false",

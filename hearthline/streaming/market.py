@@ -18,8 +18,9 @@ from hearthline.operators.enrich import delivery_facts, priced_deliveries
 from hearthline.operators.messages import accepted_deliveries
 from hearthline.operators.rows import cached
 from hearthline.schemas import MESSAGE_ID, MESSAGE_ORDER
-from hearthline.sources.folders import job_folder, side_by_side
-from hearthline.sources.tables import stream_table
+from hearthline.session import STATE_BUCKETS
+from hearthline.sources.folders import children, files_and_bytes, job_folder, make_folder, side_by_side
+from hearthline.sources.tables import stream_table, table_path
 from hearthline.streaming.copies import MESSAGE, keep_merged
 from hearthline.streaming.live_table import MergedTable, keep_current, sums_by
 from hearthline.streaming.runner import CAUGHT_UP, Position, Until, run_stream
@@ -28,6 +29,7 @@ WATCH_AT_PERCENT = 95
 SPELL_GAP_S = 14 * DAY_S
 
 _DISTRICT_DDL = "district string, listings bigint, priced bigint, total_gbp bigint"
+_TOPIC_BYTES_PER_BUCKET = 1 << 20
 
 
 def stream_new_listings(
@@ -115,14 +117,15 @@ def stream_market_spells(
     return keep_merged(deliveries, MESSAGE, _spells_by_period, merge_spells, folder, until)
 
 
-def _district_moves(offers: DataFrame) -> DataFrame:
-    """What each batch adds to and takes from the sums of the districts, with each link's last offer as its state.
+def _district_moves(offers: DataFrame, buckets: int) -> DataFrame:
+    """What each batch adds to and takes from the sums of the districts, with each link's last offer as state.
 
-    A built-in aggregate would tell a link's new offer, but not the one that it replaces.
+    A built-in aggregate would tell a link's new offer, but not the one that it replaces. A stateful function costs
+    milliseconds per group, however small, so links are hashed into ``buckets`` groups that each keep a list.
     """
     order = ["micros", *MESSAGE_ID]
-    held = offers.select(*order, "district", "priced", "total_gbp").schema
-    fields = held.names
+    fields = ["link", *order, "district", "priced", "total_gbp"]
+    held = offers.select(*[F.array(name).alias(name) for name in fields]).schema
 
     def last_of_each_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Thin out a frequent link before the shuffle, which a stateful function does not do by itself."""
@@ -130,17 +133,32 @@ def _district_moves(offers: DataFrame) -> DataFrame:
             ordered = batch.sort_by([(name, "descending") for name in order])
             yield ordered.filter(~ordered["link"].to_pandas().duplicated().to_numpy())
 
-    def replace_offer(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = state.getOption
-        new = max(offer for batch in batches for offer in zip(*(batch[name].tolist() for name in fields)))
-        if old is None or new > tuple(old):
-            state.update(new)
-            signed = [(1, *new[-3:])] + ([(-1, *old[-3:])] if old else [])
+    def replace_offers(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old, new = {offer[0]: offer for offer in zip(*(state.getOption or ()))}, {}
+        for batch in batches:
+            for offer in zip(*(batch[name].tolist() for name in fields)):
+                link = offer[0]
+                if offer > (new.get(link) or old.get(link, ())):
+                    new[link] = offer
+        if new:
+            state.update(tuple(map(list, zip(*(old | new).values()))))
+            signed = [(1, *offer[-3:]) for offer in new.values()]
+            signed += [(-1, *old[link][-3:]) for link in new if link in old]
             moves = [(district, sign, sign * priced, sign * gbp) for sign, district, priced, gbp in signed]
             yield pd.DataFrame(moves, columns=["district", "listings", "priced", "total_gbp"])
 
-    by_link = offers.mapInArrow(last_of_each_link, offers.schema).groupBy("link")
-    return by_link.applyInPandasWithState(replace_offer, _DISTRICT_DDL, held, "append", GroupStateTimeout.NoTimeout)
+    thinned = offers.mapInArrow(last_of_each_link, offers.schema)
+    grouped = thinned.withColumn("bucket", F.pmod(F.xxhash64("link"), F.lit(buckets))).groupBy("bucket")
+    return grouped.applyInPandasWithState(replace_offers, _DISTRICT_DDL, held, "append", GroupStateTimeout.NoTimeout)
+
+
+def _state_buckets(spark: SparkSession, topic_path: str, position: Position) -> int:
+    """The number of buckets, chosen from the topic's size at the first start. It is saved, so no link ever moves."""
+    folder = f"{position.checkpoint}/buckets"
+    if not children(spark, folder):
+        by_size = files_and_bytes(spark, topic_path)[1] // _TOPIC_BYTES_PER_BUCKET
+        make_folder(spark, f"{folder}/{max(STATE_BUCKETS.get(spark), by_size, 1)}")
+    return int(children(spark, folder)[0])
 
 
 def stream_district_prices(
@@ -168,5 +186,7 @@ def stream_district_prices(
         with cached(add_up(moves)) as sums:
             figures.add(sums, batch_id)
 
-    run_stream(_district_moves(offers), adjust, Position(spark, f"{folder}/position"), until)
+    position = Position(spark, f"{folder}/position")
+    buckets = _state_buckets(spark, table_path(data_dir, "listing_messages"), position)
+    run_stream(_district_moves(offers, buckets), adjust, position, until)
     return figures.read().where(F.col("listings") > 0).withColumn("mean_gbp", F.try_divide("total_gbp", "priced"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hearthline.schemas import USER_COLUMNS
+from hearthline.session import STATE_BUCKETS
 from hearthline.sources import keyed_table
 from hearthline.sources.tables import stream_table
 from hearthline.sources.topics import USER_TOPIC, FolderTopic
@@ -117,6 +118,24 @@ def test_a_later_batch_reads_neither_the_store_nor_its_own_table(spark, tmp_path
     assert sum(row.get("listings", 1) for row in table) == 2
 
 
+def test_links_share_state_entries_whose_number_outlasts_the_setting(spark, tmp_path):
+    def offers(links, day, district, price):
+        listing = {"address": f"1 Mill Lane, {district}", "price": price}
+        return [message(day * 100 + link, listing | {"link": f"é/{link}"}, at(days=day)) for link in links]
+
+    def figures(sent, buckets):
+        live = deliver(tmp_path, "listing_messages", sent)
+        with settings(spark, {STATE_BUCKETS.key: buckets}):
+            return sorted(market.stream_district_prices(spark, live, f"{tmp_path}/out").collect())
+
+    assert figures(offers(range(60), 1, "AB1", "100"), 3) == [("AB1", 60, 60, 6_000, 100.0)]
+    moved, late = offers(range(20), 2, "CD2", "POA"), offers(range(10, 40), 0, "EF3", "7")
+    repeated = offers(range(30, 50), 1, "AB1", "100")
+    assert figures(moved + late + repeated, 7) == [("AB1", 40, 40, 4_000, 100.0), ("CD2", 20, 0, 0, None)]
+    (checkpoint,) = tmp_path.glob("out/position/*")
+    assert spark.read.format("statestore").load(str(checkpoint)).count() == 3
+
+
 def test_a_recovered_price_leaves_the_watch_list(spark, tmp_path):
     def watched(prices):
         sent = [message(offset, {"link": "a", "price": price}) for offset, price in prices.items()]
