@@ -34,6 +34,8 @@ PART_TYPES = {
     "block_texts": "array<struct<text: string, tag: string>>",
     "address_texts": "array<struct<text: string, tag: string>>",
 }
+# As Python objects, parts take several times the size of their markup, so they are handed back after this much of it.
+_CHARS_PER_SLICE = 1 << 18
 
 
 def _scan(pages: DataFrame, find_parts: Callable, parts: Sequence[str], site: Site) -> DataFrame:
@@ -44,9 +46,15 @@ def _scan(pages: DataFrame, find_parts: Callable, parts: Sequence[str], site: Si
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            htmls = batch.column("html").to_numpy(zero_copy_only=False)
-            found = pa.array([{} if html is None else find_parts(html, selectors, parts) for html in htmls], arrow_type)
-            yield pa.record_batch([*batch.select(kept_names).columns, *found.flatten()], names=[*kept_names, *parts])
+            found, chars = [], 0
+            for end, page in enumerate(batch.column("html"), 1):
+                html = page.as_py()
+                found.append({} if html is None else find_parts(html, selectors, parts))
+                chars += len(html or "")
+                if chars >= _CHARS_PER_SLICE or end == len(batch):
+                    own = batch.slice(end - len(found), len(found)).select(kept_names).columns
+                    yield pa.record_batch([*own, *pa.array(found, arrow_type).flatten()], names=[*kept_names, *parts])
+                    found, chars = [], 0
 
     return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(scan_batches, schema)
 
