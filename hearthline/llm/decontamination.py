@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.alignment import MATCH, align
 from hearthline.llm.arrays import list_array, text_batches
-from hearthline.llm.documents import document_key, use_small_batches
+from hearthline.llm.documents import document_key
 from hearthline.llm.words import WHITE_SPACE_AND_PUNCTUATION, Hashes, ngram_hashes, word_hashes
 from hearthline.operators.joins import join_groups, join_salted
+from hearthline.session import use_small_batches
 from hearthline.sources.folders import materialize
 
 # An n-gram sets one bit of its filter word for each of these shifts of its hash.

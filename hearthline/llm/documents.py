@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def document_key() -> Column:
     """A 64-bit hash of ``doc_id`` and ``text``, by which results find their way back to their documents.
@@ -20,13 +18,3 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
-
-
-def use_small_batches(texts: DataFrame) -> None:
-    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size itself.
-
-    Spark's default suits narrow rows. With texts it fills several buffers of that size per core, outside the heap,
-    and workers hold on to them. The setting has to outlast the call, because results are computed later.
-    """
-    if texts.sparkSession.conf.get(_BATCH_BYTES_KEY, None) is None:
-        texts.sparkSession.conf.set(_BATCH_BYTES_KEY, 4 << 20)

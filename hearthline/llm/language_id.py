@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.arrays import byte_balanced, list_array
-from hearthline.llm.documents import unused_name, use_small_batches
+from hearthline.llm.documents import unused_name
 from hearthline.operators.joins import lookup_side
+from hearthline.session import use_small_batches
 from hearthline.sources.folders import materialize
 
 UNDETERMINED = "und"

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.arrays import byte_balanced, list_array, text_batches, utf8_bytes
-from hearthline.llm.documents import document_key, use_small_batches
+from hearthline.llm.documents import document_key
 from hearthline.llm.words import ngram_hashes, word_hashes
 from hearthline.operators.joins import join_groups
+from hearthline.session import use_small_batches
 from hearthline.sources.folders import materialize
 
 _N_FEATURES = 256 + 6

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.arrays import ranges, run_offsets, scramble, text_batches, utf8_bytes
-from hearthline.llm.documents import document_key, use_small_batches
+from hearthline.llm.documents import document_key
 from hearthline.llm.words import Hashes, ngram_hashes, word_hashes
-from hearthline.session import SLICE_ROWS, shuffle_partitions
+from hearthline.session import SLICE_ROWS, shuffle_partitions, use_small_batches
 
 _TOKEN_FIELDS = "frequency long, token long, weight int"
 

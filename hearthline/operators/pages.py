@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from hearthline.functions import urls
 from hearthline.functions.text import squeeze_spaces
 from hearthline.operators import markup
+from hearthline.session import use_small_batches
 from hearthline.website import DEFAULT_SITE, Site
 
 # The helper travels with the tasks, so executors do not need this package installed.
@@ -39,6 +40,7 @@ _CHARS_PER_SLICE = 1 << 18
 
 
 def _scan(pages: DataFrame, find_parts: Callable, parts: Sequence[str], site: Site) -> DataFrame:
+    use_small_batches(pages)
     kept = pages.drop("html").schema
     kept_names, selectors = kept.names, asdict(site)
     added = StructType.fromDDL(", ".join(f"{part} {PART_TYPES[part]}" for part in parts))

@@ -2,10 +2,15 @@
 
 import sys
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from hearthline.operators import pages
 from hearthline.website import DEFAULT_SITE
+from tests.support import settings
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def numbered_pages(spark, count, chars):
@@ -25,3 +30,19 @@ def test_the_parts_of_only_a_few_pages_are_held_at_once(spark):
     rows = pages._scan(numbered_pages(spark, 1_002, 10_000), find_parts, parts, DEFAULT_SITE).collect()
     assert [row[:3] for row in rows] == [(page, f"/{page}", str(page) if page % 7 else None) for page in range(1_002)]
     assert max(int(row.plan_srcset or 0) for row in rows) < 50
+
+
+@pytest.mark.parametrize("scan", [pages.scan_search_pages, pages.scan_detail_pages])
+@pytest.mark.parametrize("chosen", [None, 1 << 20])
+def test_markup_reaches_python_in_small_batches_unless_the_session_chose_a_size(spark, scan, chosen):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    stored = numbered_pages(spark, 2_000, 10_000)
+    with settings(spark, {BATCH_BYTES: chosen or 1}):
+        if chosen is None:
+            spark.conf.unset(BATCH_BYTES)
+        scan(stored, ["has_container", "has_root"])
+        largest = stored.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+    assert largest == pytest.approx(chosen or 4 << 20, rel=0.05)
