@@ -4,17 +4,19 @@ Tokens that are plainly variable are masked. A tree of fixed depth then routes e
 and its leading tokens, to a leaf, where lines that agree in enough positions share a template with wildcards in
 the other positions. Drain visits the lines of a leaf one after another, which depends on their order and puts a
 busy leaf into one task. Here they vote instead: a line keeps the tokens that most lines of its leaf have in the
-same position. Every step is then an aggregate or a join, so a leaf or a template may be of any size.
+same position. A small leaf is shuffled once, as text, and votes within its task. A large one votes by an aggregate
+and a join over its tokens, so a leaf or a template may be of any size.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm.documents import document_key, unused_name
 from hearthline.operators.joins import join_groups
 from hearthline.operators.rows import with_computed
+from hearthline.session import SLICE_ROWS
 from hearthline.sources.folders import materialize
 
 WILDCARD = "<*>"
@@ -64,26 +66,67 @@ def _needed_texts(pattern: Column, rules: TemplateRules) -> Column:
 
 
 def _masked_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Every line that has a token, with its masked text ``pattern``, that text's ``pattern_key`` and its ``leaf``."""
+    """Every line that has a token, with its masked text ``pattern``, its ``pattern_key``, ``leaf`` and ``n_tokens``."""
     keyed = docs.select("doc_id", "text", document_key().alias("key"), F.xxhash64("text").alias("text_key"))
     lines = keyed.select("doc_id", "key", "text_key", F.posexplode(F.split("text", "\n")).alias("line_number", "raw"))
     lines = with_computed(lines, pattern=_pattern(F.col("raw"))).where("pattern <> ''").drop("raw")
     spaces = F.octet_length("pattern") - F.octet_length(F.replace("pattern", F.lit(" ")))
     leaf = F.xxhash64(spaces, F.substring_index("pattern", " ", rules.leading_tokens))
-    return lines.withColumns({"pattern_key": F.xxhash64("pattern"), "leaf": leaf})
+    return lines.withColumns({"pattern_key": F.xxhash64("pattern"), "leaf": leaf, "n_tokens": spaces + 1})
 
 
-def _generalise(patterns: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` of each distinct pattern that shares enough of its tokens with others of its leaf."""
-    tokens = F.split("pattern", " ")
-    fields = patterns.select("pattern_key", "leaf", F.posexplode(tokens).alias("position", "token"))
-    fields = fields.select("pattern_key", "position", F.xxhash64("leaf", "position", "token").alias("field"))
+def _ballot() -> Column:
+    """The aggregate of a pattern's positions whose token others share, those with the most ``votes`` first."""
+    shared = F.when(F.col("votes") > 1, F.struct("votes", "position"))
+    return F.sort_array(F.collect_list(shared), asc=False).alias("ballot")
+
+
+def _fields(patterns: DataFrame) -> DataFrame:
+    """One row per token of each pattern. Tokens that vote for each other have the same ``field``."""
+    tokens = patterns.select("*", F.posexplode(F.split("pattern", " ")).alias("position", "token"))
+    return tokens.withColumn("field", F.xxhash64("leaf", "position", "token")).drop("token")
+
+
+def _vote_in_small_leaves(lines: DataFrame) -> DataFrame:
+    """Each distinct pattern with its ``ballot``. Every step has the leaf among its keys, so no token is shuffled."""
+    by_leaf = lines.select("leaf", "pattern").repartition("leaf").withColumn("pattern_key", F.xxhash64("pattern"))
+    patterns = by_leaf.groupBy("pattern_key", "leaf", "pattern").agg(F.count("*").alias("lines"))
+    # Only a pattern's first token carries its text through the sort.
+    is_first = F.col("position") == 0
+    fields = _fields(patterns).withColumn("pattern", F.when(is_first, F.col("pattern")))
+    voted = fields.withColumn("votes", F.count("*").over(Window.partitionBy("field", "leaf")))
+    by_pattern = voted.where(is_first | (F.col("votes") > 1)).groupBy("pattern_key", "leaf", "lines")
+    return by_pattern.agg(F.max("pattern").alias("pattern"), _ballot())
+
+
+def _vote_in_large_leaves(lines: DataFrame) -> DataFrame:
+    """The distinct patterns that share a token, with their ``ballot``. Each leaf is spread over all tasks."""
+    patterns = materialize(lines.groupBy("pattern_key", "leaf", "pattern").agg(F.count("*").alias("lines")))
+    fields = _fields(patterns).select("pattern_key", "position", "field")
     shared = fields.groupBy("field").agg(F.count("*").alias("votes")).where("votes > 1")
-    voted = join_groups(fields, shared, ["field"], "votes", "pattern_key").groupBy("pattern_key")
-    ballots = voted.agg(F.sort_array(F.collect_list(F.struct("votes", "position")), asc=False).alias("ballot"))
+    voted = join_groups(fields, shared, ["field"], "votes", "pattern_key")
+    return patterns.join(voted.groupBy("pattern_key").agg(_ballot()), "pattern_key")
 
+
+def _vote(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The distinct patterns of the given leaves, with their number of ``lines`` and their ``ballot``."""
+    leaves = materialize(leaves)
+    is_large = F.col("leaf_tokens") > SLICE_ROWS.get(lines.sparkSession)
+
+    def lines_of(wanted: Column) -> DataFrame:
+        return join_groups(lines, leaves.where(wanted).select("leaf", "leaf_lines"), ["leaf"], "leaf_lines", "key")
+
+    ballots = _vote_in_small_leaves(lines_of(~is_large))
+    if leaves.where(is_large).isEmpty():
+        return ballots
+    return ballots.unionByName(_vote_in_large_leaves(lines_of(is_large)))
+
+
+def _generalise(ballots: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The ``template`` of each distinct pattern that shares enough of its tokens with others of its leaf."""
+    tokens = F.split("pattern", " ")
     constants = F.ceil(F.size(tokens).cast("long") * rules.similarity_percent / 100).cast("int")
-    similar = patterns.join(ballots, "pattern_key").where(F.size("ballot") >= constants)
+    similar = ballots.where((F.size("ballot") > 0) & (F.size("ballot") >= constants))
     similar = with_computed(similar, quorum=F.element_at("ballot", constants)["votes"], tokens=tokens)
     kept = F.filter("ballot", lambda field: field["votes"] >= F.col("quorum"))["position"]
     similar = with_computed(similar, kept=F.sort_array(kept))
@@ -101,10 +144,10 @@ def _assign_templates(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame,
     places = materialize(lines.withColumn("needed", _needed_texts(F.col("pattern"), rules)).drop("pattern"))
     # No template can recur in a leaf with few lines, and a leaf with one pattern has nothing to generalise.
     is_varied = (F.min("pattern_key") < F.max("pattern_key")).alias("is_varied")
-    leaves = places.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), F.min("needed").alias("needed"), is_varied)
-    busy = leaves.where(F.col("is_varied") & (F.col("leaf_lines") >= F.col("needed"))).select("leaf", "leaf_lines")
-    patterns = join_groups(lines, busy, ["leaf"], "leaf_lines", "key").groupBy("pattern_key", "leaf", "pattern")
-    templates = materialize(_generalise(materialize(patterns.agg(F.count("*").alias("lines"))), rules))
+    sizes = F.count("*").alias("leaf_lines"), F.sum("n_tokens").alias("leaf_tokens")
+    leaves = places.groupBy("leaf").agg(*sizes, F.min("needed").alias("needed"), is_varied)
+    busy = leaves.where(F.col("is_varied") & (F.col("leaf_lines") >= F.col("needed"))).drop("needed", "is_varied")
+    templates = materialize(_generalise(_vote(lines, busy), rules))
     keys = templates.select("pattern_key", "lines", F.xxhash64("template").alias("template_key"))
     assigned = join_groups(places, keys, ["pattern_key"], "lines", "key", "left").drop("lines")
     return assigned.withColumn("template_key", F.coalesce("template_key", "pattern_key")), templates

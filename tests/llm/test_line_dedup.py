@@ -1,9 +1,12 @@
+import io
 import random
 import re
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
 
 import pytest
 
+from hearthline.llm import line_dedup
 from hearthline.llm.line_dedup import WILDCARD, TemplateRules, dedup_lines, recurring_templates, strip_boilerplate
 from hearthline.session import BROADCAST_ROWS, SLICE_ROWS
 from tests.llm.support import assert_clashing_columns_kept, documents, prose, with_clashing_columns
@@ -81,6 +84,38 @@ def test_a_long_line_recurs_in_two_texts_and_a_short_one_in_ten(spark):
     assert found == {doc_id: [1] if is_dropped else [] for doc_id, (_, is_dropped) in enumerate(lines)}
 
 
+@pytest.mark.parametrize("rules", [RULES, TemplateRules(0, 60, 3)])
+def test_small_and_large_leaves_vote_alike_in_one_corpus(spark, rules):
+    chance = random.Random(1)
+
+    def line():
+        tokens = ["a", "a", "a", "b", "c", "7", prose(chance.random(), 1)]
+        return " ".join(chance.choices(tokens, k=chance.randint(1, 8)))
+
+    rows = [(doc_id, "\n".join(line() for _ in range(4))) for doc_id in range(200)]
+    with settings(spark, {SLICE_ROWS.key: 100 if rules.leading_tokens else 500}):
+        found = dedup_lines(documents(spark, rows), rules).select("doc_id", "dropped_lines").collect()
+    assert dict(found) == plain_dropped_lines(rows, rules)
+
+
+def test_small_leaves_shuffle_whole_lines_and_no_single_tokens(spark, monkeypatch):
+    shuffled, materialize = [], line_dedup.materialize
+
+    def recorded(rows):
+        plan = io.StringIO()
+        with redirect_stdout(plan):
+            rows.explain("formatted")
+        shuffled.extend(re.findall(r"\) Exchange\nInput.*", plan.getvalue()))
+        return materialize(rows)
+
+    monkeypatch.setattr(line_dedup, "materialize", recorded)
+    with settings(spark, {BROADCAST_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = dedup_lines(documents(spark, posts()), RULES).select("doc_id", "dropped_lines").collect()
+    assert dict(found) == plain_dropped_lines(posts(), RULES)
+    assert any("pattern#" in columns for columns in shuffled)
+    assert not any("position#" in columns for columns in shuffled)
+
+
 def posts():
     names = "alice bob carol dave erin".split()
     lines = "Posted by {} in the forum\n{}\n\nPage {} of 9, see https://example.org/{}\r"
