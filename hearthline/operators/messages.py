listing_versions: decode and shuffle the topic once

Symptom: Ten times the messages cost 25 times the shuffle and over 20 times the CPU, once one link had enough messages to be cut into slices.
Evidence: On 3.6 million messages, a tenth of them for one link, the branches for sliced and ordinary links decoded the topic three times, shuffled it five times and then shuffled the versions. Without slices, dropping copies and the window still took a shuffle each.
Fix: Shuffle once by link and slice, drop redelivered copies in the window's own sort, and let both scans and their slice summaries share that shuffle. Copies are still combined beforehand if one message has enough to fill a slice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 461 s, shuffle 4.34 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.65 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 512 -> 386 MB; at 6 GB of input CPU 3145 -> 1508 s, shuffle 25.92 -> 3.62 GB, spill 0.15 -> 0.00 GB, read 7.02 -> 3.88 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 956 -> 419 MB; with hot keys, at 1 GB of input CPU 824 -> 522 s, shuffle 4.34 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.65 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 512 -> 386 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.json_text import plain_number
 from hearthline.functions.listings import MAX_LINK_BYTES, parse_listing, refusal_reason, settle_listing, stored_pictures
+from hearthline.operators.ordered import SlicedWindow
 from hearthline.operators.rows import last_per_key, with_computed, with_fields
 from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, VALUE_COLUMNS
 
@@ -51,9 +52,12 @@ def accepted_deliveries(messages: DataFrame, columns: Sequence[str] = LISTING_CO
     return admitted(decode_messages(messages, columns)).select(*columns, *MESSAGE_ORDER)
 
 
-def accepted_messages(messages: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
-    """Like ``accepted_deliveries``, with every message once."""
-    return accepted_deliveries(messages, columns).distinct()
+def accepted_messages(
+    messages: DataFrame, columns: Sequence[str] = LISTING_COLUMNS, window: SlicedWindow | None = None
+) -> DataFrame:
+    """Like ``accepted_deliveries``, with every message once. Scans by ``window`` need no further shuffle."""
+    deliveries = accepted_deliveries(messages, columns)
+    return deliveries.distinct() if window is None else window.distinct(deliveries)
 
 
 def id_bit(number: str) -> tuple[Column, Column]:

@@ -18,6 +18,7 @@ from hearthline.sources.folders import materialize
 _CUT_BITS = 12
 _MAX_CUTS = 2**_CUT_BITS - 1
 _SAMPLES_PER_SLICE = 16
+_SLICE = ("_slice", "_is_cut")
 
 
 @dataclass(frozen=True)
@@ -109,55 +110,93 @@ def nearest(column: str, rows: int) -> Scan:
     )
 
 
+def _with_lookup(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join to a broadcast table. It is null-safe, so it adds no filter below a shuffle that both sides read."""
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(F.broadcast(small.withColumnsRenamed(renamed)), matches, "left").drop(*renamed.values())
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
-    """Groups by ``keys`` in the given ``order``. Neither may hold nulls, and the order must have no ties."""
+    """Groups by ``keys`` in the given ``order``. Neither may hold nulls, and scanned rows must have no ties."""
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame | None
+    copies_fill_a_slice: bool = False
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedWindow":
-        """Choose cuts that leave about ``SLICE_ROWS`` rows in a slice.
+    def fit(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], copy_id: Sequence[str] = ()
+    ) -> "SlicedWindow":
+        """Choose cuts that leave about ``SLICE_ROWS`` rows in a slice. If rows repeat, ``copy_id`` tells them apart.
 
         On a huge table the slices grow, so that there are never more than 4,095 cuts to broadcast. The sample
-        depends on the order columns only, so it is drawn at the scan, before any decoding.
+        depends on the order and ``copy_id`` columns only, so it is drawn at the scan, before any decoding.
         """
         slice_rows = SLICE_ROWS.get(rows.sparkSession)
         step = min(slice_rows, _SAMPLES_PER_SLICE)
-        draw = F.xxhash64(*order) / 2.0**64 + 0.5
-        sample = rows.where(draw <= step / slice_rows).select(*keys, *order).orderBy(draw).limit(_MAX_CUTS * step)
+        draw = F.xxhash64(*order, *copy_id) / 2.0**64 + 0.5
+        drawn = rows.where(draw <= step / slice_rows).select(*keys, *order, *copy_id)
+        sample = drawn.orderBy(draw).limit(_MAX_CUTS * step)
         points = F.sort_array(F.collect_list(F.struct(*order)))
         spaced = F.filter(points, lambda _, index: (index + 1) % step == 0)
         cuts = materialize(sample.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0))
-        return cls(keys, order, None if cuts.isEmpty() else cuts)
+        if cuts.isEmpty():
+            return cls(keys, order, None)
+        repeated = cuts.where(F.array_distinct("_cuts") != F.col("_cuts"))
+        return cls(keys, order, cuts, copies_fill_a_slice=bool(copy_id) and not repeated.isEmpty())
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that have cuts, with ``_slice``: the number of cuts before them, by binary search."""
+    def _with_slice(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join the rows to the cuts of their group and add ``_slice``: the number before them, by binary search."""
         found = F.col("_slice")
-        rows = rows.join(F.broadcast(self.cuts), list(self.keys)).withColumn("_slice", F.lit(0))
+        rows = rows.join(F.broadcast(self.cuts), list(self.keys), how).withColumn("_slice", F.lit(0))
         for bit in reversed(range(_CUT_BITS)):
             beyond = F.get("_cuts", found + 2**bit - 1) < F.struct(*self.order)
-            rows = rows.withColumn("_slice", F.when(beyond, found + 2**bit).otherwise(found))
+            # Planning a join on the slice expands these steps, so each uses the one before as seldom as it can.
+            rows = rows.withColumn("_slice", found + F.when(beyond, 2**bit).otherwise(0))
         return rows.drop("_cuts")
 
+    def _deal_out(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows so that each group, or each slice of a group that has cuts, is in one task."""
+        if self.cuts is None:
+            return rows.repartition(*self.keys)
+        dealt = self._with_slice(rows, "left").repartition(*self.keys, "_slice")
+        # Windows and summaries share this shuffle, so the groups that need summaries are only picked out after it.
+        return _with_lookup(dealt, self.cuts.select(*self.keys, F.lit(True).alias("_is_cut")), self.keys)
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Each row once, by a shuffle and a sort that all later scans share. Given cuts, rows get their slice too.
+
+        No cut can part the copies of a row, so if they would fill a slice they are combined beforehand.
+        """
+        dealt = self._deal_out(rows.distinct() if self.copies_fill_a_slice else rows)
+        in_order = [*self.keys, *(() if self.cuts is None else _SLICE), *self.order]
+        copies = Window.partitionBy(*in_order, *rows.drop(*in_order).columns).orderBy(*self.order)
+        is_repeat = F.lag(F.lit(True), default=False).over(copies)
+        return dealt.withColumn("_is_repeat", is_repeat).where(~F.col("_is_repeat")).drop("_is_repeat")
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. The rows may be any that have the keys and the order, such as a subset."""
         group = Window.partitionBy(*self.keys)
         whole = {name: scan.within(group.orderBy(*self.order)) for name, scan in scans.items()}
         if self.cuts is None:
             return rows.withColumns(whole)
+        if "_slice" in rows.columns:
+            return self._scan_slices(rows, scans)
         ordinary = rows.join(F.broadcast(self.cuts), list(self.keys), "left_anti").withColumns(whole)
-        slice_keys = [*self.keys, "_slice"]
-        sliced = materialize(self._with_slice(rows))
-        summaries = sliced.groupBy(*slice_keys).agg(
-            *[scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()]
-        )
+        sliced = materialize(self._with_slice(rows, "inner")).withColumn("_is_cut", F.lit(True))
+        return self._scan_slices(sliced, scans).select(*rows.columns, *scans).unionByName(ordinary)
+
+    def _scan_slices(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """Run the scans within each slice, and complete those of a group that has cuts from its other slices."""
+        group, slice_keys = Window.partitionBy(*self.keys), [*self.keys, "_slice"]
+        summary = [scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()]
+        summaries = sliced.where("_is_cut").groupBy(*slice_keys).agg(*summary)
         carry = [scan.across(F.col(name), group.orderBy("_slice")).alias(name) for name, scan in scans.items()]
         carries = summaries.select(*slice_keys, F.struct(*carry).alias("_carry"))
-        inside = Window.partitionBy(*slice_keys).orderBy(*self.order)
+        inside = Window.partitionBy(*self.keys, *_SLICE).orderBy(*self.order)
         scanned = sliced.withColumns({name: scan.within(inside) for name, scan in scans.items()})
         merged = [scan.merge(F.col(name), F.col("_carry")[name]).alias(name) for name, scan in scans.items()]
-        large = scanned.join(F.broadcast(carries), slice_keys).select(*rows.columns, *merged)
-        return large.unionByName(ordinary)
+        return _with_lookup(scanned, carries, slice_keys).select(*sliced.columns, *merged)

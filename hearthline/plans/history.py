@@ -21,18 +21,26 @@ from hearthline.schemas import LISTING_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, VALUE
 from hearthline.sources.folders import job_folder, save_table
 
 
+def _link_histories(deliveries: DataFrame) -> tuple[DataFrame, SlicedWindow]:
+    """The accepted messages of a stored topic, and the window that scans those of each link in message order."""
+    place = ["file_name", "row_index"]
+    placed = deliveries.select("*", *[f"_metadata.{name}" for name in place])
+    history = SlicedWindow.fit(accepted_deliveries(placed, ["link", *place]), ["link"], MESSAGE_ORDER, copy_id=place)
+    return accepted_messages(deliveries, window=history), history
+
+
 def listing_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every version of each listing, with the time during which it was valid."""
-    messages = accepted_messages(read_messages(spark, data_dir))
-    history = SlicedWindow.fit(messages, ["link"], MESSAGE_ORDER)
+    messages, history = _link_histories(read_messages(spark, data_dir))
     scanned = history.scan(messages, before=previous(*VALUE_COLUMNS), place=position(), link_messages=group_size())
     starts = scanned.where(~F.col("before").eqNullSafe(F.struct(*VALUE_COLUMNS))).drop("before")
-    versions = history.scan(starts, version=position(), after=following("msg_time", "place")).select(
+    starts = starts.withColumn("remaining", F.col("link_messages") - F.col("place") + 1)
+    versions = history.scan(starts, version=position(), after=following("msg_time", "remaining")).select(
         *LISTING_COLUMNS,
         F.col("version").cast("int"),
         F.col("msg_time").alias("valid_from"),
         F.col("after.msg_time").alias("valid_to"),
-        (F.coalesce("after.place", F.col("link_messages") + 1) - F.col("place")).alias("messages"),
+        (F.col("remaining") - F.coalesce("after.remaining", F.lit(0))).alias("messages"),
     )
     return save_table(versions, f"{job_folder(spark, 'listing_versions', out_dir)}/versions")
 
