listing_field_changes: decode and shuffle the topic once

Symptom: Ten times the messages cost 14 times the shuffle and 16 times the CPU, once one link had enough messages to be cut into slices.
Evidence: On 3.6 million messages, a tenth of them for one link, sliced and ordinary links each decoded the whole topic and shuffled it to drop copies. The window then shuffled it again, with every value twice in each row.
Fix: Use the one shuffle by link and slice that also drops redelivered copies. Slices now share tasks with ordinary links, so the window shifts single columns instead of a struct, which keeps its buffers small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 302 s, shuffle 2.35 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.53 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 445 -> 352 MB; at 6 GB of input CPU 1952 -> 1079 s, shuffle 14.05 -> 3.62 GB, spill 0.08 -> 0.00 GB, read 4.75 -> 3.16 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 906 -> 386 MB; with hot keys, at 1 GB of input CPU 471 -> 382 s, shuffle 2.35 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.53 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 445 -> 352 MB.

@@ -44,10 +44,15 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _adjacent(value: Column, shift: Callable, edge: Callable) -> Scan:
+def _adjacent(columns: Sequence[str], shift: Callable, edge: Callable) -> Scan:
+    def within(window: WindowSpec) -> Column:
+        # To shift one struct, the window would hold each row's values twice.
+        values = F.struct(*[shift(name).over(window).alias(name) for name in columns])
+        return F.when(shift(F.lit(True)).over(window), values)
+
     return Scan(
-        within=shift(value).over,
-        summary=lambda order: edge(value, order),
+        within=within,
+        summary=lambda order: edge(F.struct(*columns), order),
         across=lambda summary, window: shift(summary).over(window),
         merge=F.coalesce,
     )
@@ -55,12 +60,12 @@ def _adjacent(value: Column, shift: Callable, edge: Callable) -> Scan:
 
 def previous(*columns: str) -> Scan:
     """The columns of the row before, as a struct; null in a group's first row."""
-    return _adjacent(F.struct(*columns), F.lag, F.max_by)
+    return _adjacent(columns, F.lag, F.max_by)
 
 
 def following(*columns: str) -> Scan:
     """The columns of the row after, as a struct; null in a group's last row."""
-    return _adjacent(F.struct(*columns), F.lead, F.min_by)
+    return _adjacent(columns, F.lead, F.min_by)
 
 
 def position() -> Scan:

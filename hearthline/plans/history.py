@@ -47,8 +47,9 @@ def listing_versions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def listing_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce a change feed of the store: which field each message altered, from what to what."""
-    messages = accepted_messages(read_messages(spark, data_dir)).withColumn("pictures", F.array_join("pictures", " "))
-    scanned = SlicedWindow.fit(messages, ["link"], MESSAGE_ORDER).scan(messages, before=previous(*VALUE_COLUMNS))
+    messages, history = _link_histories(read_messages(spark, data_dir))
+    texts = messages.withColumn("pictures", F.array_join("pictures", " "))
+    scanned = history.scan(texts, before=previous(*VALUE_COLUMNS))
     altered = scanned.where(F.col("before") != F.struct(*VALUE_COLUMNS))
     cells = [cell for name in VALUE_COLUMNS for cell in (F.lit(name), F.col("before")[name], F.col(name))]
     fields = altered.select("*", F.stack(F.lit(len(VALUE_COLUMNS)), *cells).alias("field", "old_value", "new_value"))

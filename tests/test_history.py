@@ -14,7 +14,7 @@ from tests.expected import expected_rows
 from tests.odd_rows import at, message
 from tests.support import assert_same_rows, plan_of, rows_of, settings, write_tables
 
-JOBS = [history.listing_versions]
+JOBS = [history.listing_versions, history.listing_field_changes]
 SLICE_SIZES = [SLICE_ROWS.default, 8]
 
 
