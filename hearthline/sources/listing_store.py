@@ -16,6 +16,7 @@ from hearthline.sources.folders import (
     NewFolders,
     children,
     make_folder,
+    materialize,
     qualified,
     read_batches,
     shared_folder,
@@ -176,7 +177,7 @@ class AdoptedStore:
 
     Such a table can neither be changed in place nor hold the message order. So the order is kept in a log below
     ``path``, and each batch writes a whole new version beside the table's first folder and then moves the name to
-    it. That costs a scan and a write of the table per batch, but no shuffle of it unless the batch is huge. Of the
+    it. That costs two scans and a write of the table per batch, but no shuffle of it unless the batch is huge. Of the
     versions that one run wrote, only the last two are kept; the owner's own files are never touched.
     """
 
@@ -198,23 +199,32 @@ class AdoptedStore:
 
     def upsert(self, listings: DataFrame, batch_name: str | None = None) -> None:
         links = lookup_side(listings.select("link").distinct())
+        held = materialize(self._held(links))
         # The owner's rows are saved before a first message replaces them, in case that message is revoked.
         met = self.rows.log().select("link").join(links, "link", "left_semi")
-        displaced = self.spark.table(self.name).join(links, "link", "left_semi").join(met, "link", "left_anti")
+        displaced = held.join(met, "link", "left_anti")
         write_once(displaced.select(*LISTING_COLUMNS), f"{self._displaced_path}/{batch_name or unique_suffix()}")
         self.rows.upsert(listings, batch_name)
-        self._replace(links, self.rows.log())
+        self._replace(links, self.rows.log(), held)
 
     def revoke(self, revoked: DataFrame, standing: DataFrame) -> None:
         self.rows.revoke(revoked, standing)
         displaced = read_batches(self.spark, self._displaced_path, _LOG_DDL)
-        self._replace(lookup_side(revoked.select("link").distinct()), self.rows.log().unionByName(displaced))
+        links = lookup_side(revoked.select("link").distinct())
+        self._replace(links, self.rows.log().unionByName(displaced), self._held(links))
 
-    def _replace(self, links: DataFrame, messages: DataFrame) -> None:
-        """Give each of the links the listing columns of its last message, or no row if it has none."""
+    def _held(self, links: DataFrame) -> DataFrame:
+        """The rows that the table holds for these links."""
+        return self.spark.table(self.name).join(links, "link", "left_semi")
+
+    def _replace(self, links: DataFrame, messages: DataFrame, held: DataFrame) -> None:
+        """Give each of the links the listing columns of its last message, or no row if it has none.
+
+        The owner's columns come from ``held``, the rows that are replaced.
+        """
         table, description = self.spark.table(self.name), _describe(self.spark, self.name)
         newest = last_per_key(messages.join(links, "link", "left_semi"), ["link"], MESSAGE_ORDER).drop(*MESSAGE_ORDER)
-        changed = newest.join(table.drop(*VALUE_COLUMNS).join(links, "link", "left_semi"), "link", "left")
+        changed = newest.join(held.drop(*VALUE_COLUMNS), "link", "left")
         rows = table.join(links, "link", "left_anti").unionByName(changed).to(table.schema)
         version = self._versions.new_path(description["location"].rsplit(_VERSIONS_FOLDER, 1)[0] + _VERSIONS_FOLDER)
         rows.write.format(description["provider"]).save(version)

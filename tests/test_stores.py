@@ -1,10 +1,12 @@
 """Which table the consumer writes to, and the jobs that repair, republish and archive a store."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hearthline.operators.messages import accepted_deliveries, current_listings
@@ -12,7 +14,7 @@ from hearthline.plans.store import stale_listing_archive, store_messages
 from hearthline.schemas import LISTING_COLUMNS, listing_ddl
 from hearthline.session import BROADCAST_ROWS
 from hearthline.sources.folders import unique_suffix
-from hearthline.sources.listing_store import STORE_TABLE, CassandraStore, CatalogStore, table_of_folder
+from hearthline.sources.listing_store import STORE_TABLE, CassandraStore, CatalogStore, open_store, table_of_folder
 from hearthline.sources.tables import read_table
 from hearthline.streaming.consumer import listing_consumer, quarantine_redrive
 from tests.expected import expected_rows
@@ -57,6 +59,48 @@ def test_an_existing_table_keeps_its_rows_and_columns_and_gets_the_upserts(spark
     assert len(list(Path(f"{originals[0].parent}-versions").iterdir())) == 2
 
 
+def test_a_batch_scans_an_adopted_table_once_for_its_links_and_once_for_the_rest(spark, tmp_path, monkeypatch):
+    name, plans = owners_table(spark), []
+    listings = accepted_deliveries(read_table(spark, topic_of(tmp_path, {"link": "a"}), "listing_messages"))
+
+    def record(owner, action, frame_of):
+        run = getattr(owner, action)
+
+        def recorded(self, *args):
+            plans.append(plan_of(frame_of(self)))
+            return run(self, *args)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    record(type(listings), "checkpoint", lambda frame: frame)
+    for action in ("parquet", "save"):
+        record(DataFrameWriter, action, lambda writer: writer._df)
+    open_store(spark, f"{tmp_path}/store", name).upsert(listings)
+    assert "".join(plans).count(f"FileScan parquet spark_catalog.{name}") == 2
+
+
+def test_odd_rows_of_an_adopted_table_outlast_repeated_batches_and_a_withdrawal(spark, tmp_path):
+    def with_odd_rows(rows):
+        first = rows.where("link = 'a'")
+        return rows.union(first.withColumn("note", F.lit(None))).union(first.withColumn("link", F.lit(None)))
+
+    def contents():
+        return Counter(map(tuple, spark.table(name).select("link", "price", "note").collect()))
+
+    name = owners_table(spark, with_odd_rows)
+    original, store = contents(), open_store(spark, f"{tmp_path}/store", name)
+    data = topic_of(tmp_path, {"link": "a", "price": "late"}, {"link": "b"}, {"link": "a", "price": "2"}, {"link": "c"})
+    listings = accepted_deliveries(read_table(spark, data, "listing_messages"))
+    listings = listings.withColumn("msg_partition", F.col("msg_partition").cast("bigint"))
+    batches = {"first": "msg_offset >= 2", "empty": "msg_offset < 0", "late": "msg_offset < 2"}
+    for batch in [*batches, "late"]:
+        store.upsert(listings.where(batches[batch]), batch)
+    upserted = [("a", "2", "theirs"), ("a", "2", None), ("b", None, "theirs"), ("c", None, None)]
+    assert contents() == Counter([(None, "1", "theirs"), ("", "1", "theirs"), *upserted])
+    store.revoke(listings, listings.limit(0))
+    assert contents() == original
+
+
 @pytest.mark.parametrize("change", [lambda rows: rows.drop("tenure"), lambda rows: rows.withColumn("tenure", F.lit(1))])
 def test_a_table_that_does_not_fit_is_refused_untouched(spark, tmp_path, change):
     name = owners_table(spark, change)
